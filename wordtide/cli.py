@@ -1,0 +1,168 @@
+"""Command line for the jobs and reports; Spark's own settings come from ``spark-submit``."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wordtide.functions.text import TARGET_WORDS
+from wordtide.jobs import word_count
+from wordtide.jobs.archive import migrate
+from wordtide.jobs.backfill import backfill
+from wordtide.jobs.ingest import load_deliveries
+from wordtide.operators.counting import most_frequent
+from wordtide.plans import (
+    archive,
+    counts,
+    estimates,
+    graphs,
+    groups,
+    ingest,
+    models,
+    revisions,
+    streams,
+    targets,
+    trends,
+    vocabulary,
+)
+from wordtide.sources.json_lines import stream_daily_lines
+from wordtide.sources.result_files import read_result_files
+from wordtide.streaming.counts import FileWordCount, IngestMonitor
+
+_REPORT_MODULES = (counts, ingest, targets, vocabulary, groups, trends, archive, revisions, streams, estimates, graphs, models)
+
+
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The ready-made reports by name."""
+    return {
+        name: function
+        for module in _REPORT_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def read_config(path: str) -> dict:
+    """The settings in a JSON or YAML file, named like the fields of ``JobConfig``."""
+    text = Path(path).read_text(encoding="utf-8")
+    if path.endswith(".json"):
+        return json.loads(text)
+    try:
+        import yaml
+    except ImportError as error:
+        raise SystemExit("Reading YAML needs PyYAML; install it or use a .json file") from error
+    return yaml.safe_load(text) or {}
+
+
+def _count(spark: SparkSession, args: argparse.Namespace) -> None:
+    given = {field.name: getattr(args, field.name) for field in fields(word_count.JobConfig)}
+    values = read_config(args.config) if args.config else {}
+    values.update({name: value for name, value in given.items() if value is not None})
+    if not {"input_path", "output_dir"} <= values.keys() <= given.keys():
+        raise SystemExit(f"Give input_path and output_dir, and no settings other than {', '.join(given)}")
+    if isinstance(values.get("run_date"), str):
+        values["run_date"] = date.fromisoformat(values["run_date"])
+
+    config = word_count.JobConfig(**values)
+    for report in word_count.run(spark, args.mode, config):
+        print(json.dumps(asdict(report)))
+        if args.preview:
+            result = word_count.read_result(spark, config.output_dir, report.mode, config.run_date)
+            most_frequent(result).show(truncate=False)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    days = backfill(spark, args.input, args.output, args.mode, args.targets, args.until)
+    print(f"Published {len(days)} days")
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"The table holds {load_deliveries(spark, args.input, args.output).count()} records")
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    migrated = migrate(read_result_files(spark, dict(enumerate(args.input))), args.output)
+    print(f"The table holds {migrated.count()} counts")
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    jobs = [FileWordCount(spark, f"{args.output}/word_count"), IngestMonitor(spark, f"{args.output}/files")]
+    lines = stream_daily_lines(spark, args.input)
+    for job in jobs:
+        if args.interval:
+            job.start(lines, interval=args.interval)
+        else:
+            print(f"{job.folder} holds {job.catch_up(lines).count()} rows")
+    if args.interval:
+        spark.streams.awaitAnyTermination()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = reports()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wordtide", description="Word frequencies of news text.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action: Callable, summary: str, **options) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, **options)
+        added.set_defaults(action=action)
+        return added
+
+    def on_deliveries(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        added = command(name, action, summary)
+        added.add_argument("--input", required=True, help="folder of delivery_date=YYYY-MM-DD folders")
+        added.add_argument("--output", required=True, help="output folder")
+        return added
+
+    count = command("count", _count, "count the words of JSON Lines files and publish a dated result")
+    count.add_argument("mode", choices=word_count.MODES)
+    count.add_argument("--config", help="JSON or YAML file with input_path and other settings; options override it")
+    count.add_argument("--input", dest="input_path", help="file, pattern or folder")
+    count.add_argument("--output", dest="output_dir", help="output folder")
+    count.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+    count.add_argument("--targets", nargs="+", help=f"default: {' '.join(TARGET_WORDS)}")
+    count.add_argument("--single-file", action="store_true", default=None, help="write all words as one file")
+    count.add_argument("--infer-schema", action="store_true", default=None, help="report the schema found in the input")
+    count.add_argument("--preview", action="store_true", help="show the 20 most frequent words")
+
+    fill = on_deliveries("backfill", _backfill, "publish a result for every delivery day that lacks one")
+    fill.add_argument("--mode", choices=word_count.RESULT_NAMES, default="all")
+    fill.add_argument("--targets", nargs="+", default=TARGET_WORDS)
+    fill.add_argument("--until", type=date.fromisoformat, help="last day to publish")
+
+    on_deliveries("load", _load, "load the deliveries into a table of typed records")
+
+    watch = on_deliveries("watch", _watch, "keep word counts and per-file figures current as files land")
+    watch.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
+
+    move = command("migrate", _migrate, "gather date-stamped result files into one table")
+    move.add_argument("--input", nargs="+", required=True, help="folders of results, numbered as datasets from 0")
+    move.add_argument("--output", required=True, help="output folder")
+
+    listing = "\n".join(f"  {name}: {function.__doc__}" for name, function in reports().items())
+    layout = {"epilog": f"reports:\n{listing}".replace("%", "%%"), "formatter_class": argparse.RawTextHelpFormatter}
+    report = command("report", _report, "run a report on a folder of tables", **layout)
+    report.add_argument("name", choices=reports(), metavar="NAME")
+    report.add_argument("--tables", required=True, help="folder of <table>.parquet")
+    report.add_argument("--output", help="new folder for the whole result as Parquet; default: show the first rows")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("wordtide").setLevel(logging.INFO)
+    args.action(SparkSession.builder.appName(f"wordtide {args.command}").getOrCreate(), args)

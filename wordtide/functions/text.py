@@ -5,7 +5,7 @@ underscore is deleted, inside a piece too: ``U.S.`` gives ``us`` and ``Café`` g
 Pieces that end up empty are no words.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ TARGET_WORDS = ("president", "the", "asia")
 WORD_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789_"
 WHITE_SPACE = r" \t\n\x0B\f\r"
 
+# A few wanted words are found fastest by one pattern, many by a set lookup on every word.
+_MAX_WORDS_IN_PATTERN = 16
+
 
 def raw_pieces(text: Column | str) -> Column:
     """The pieces between runs of white space; white space at either end gives an empty piece."""
@@ -29,18 +32,20 @@ def clean(piece: Column | str) -> Column:
     return F.regexp_replace(F.lower(piece), f"[^{WORD_CHARACTERS}]", "")
 
 
-def _clean_text(text: Column | str) -> Column:
-    cleaned = F.regexp_replace(F.lower(text), f"[^{WORD_CHARACTERS}{WHITE_SPACE}]", "")
-    return F.coalesce(cleaned, F.lit(""))
-
-
-def words(text: Column | str) -> Column:
-    """The words of a text in order; an empty array for null text.
+def words(text: Column | str, among: Sequence[str] | None = None) -> Column:
+    """The words of a text in order, or only those ``among`` the given ones; none for null text.
 
     Equal to cleaning each of the raw pieces and dropping the empty ones, but about twice as fast,
     because the text is cleaned as a whole.
     """
-    return F.regexp_extract_all(_clean_text(text), F.lit(r"\w+"), 0)
+    cleaned = F.regexp_replace(F.lower(text), f"[^{WORD_CHARACTERS}{WHITE_SPACE}]", "")
+    padded = F.concat_ws(" ", F.lit(""), cleaned)
+    if among is None:
+        return F.regexp_extract_all(padded, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+    if len(among) > _MAX_WORDS_IN_PATTERN:
+        return F.filter(words(text), lambda word: word.isin(*among))
+    possible = "|".join(word for word in among if word and not word.strip(WORD_CHARACTERS)) or "(?!)"
+    return F.regexp_extract_all(padded, F.lit(f"[{WHITE_SPACE}]({possible})(?![{WORD_CHARACTERS}])"), 1)
 
 
 def has_words(text: Column | str) -> Column:

@@ -84,7 +84,7 @@ def run(spark: SparkSession, mode: str, config: JobConfig) -> list[RunReport]:
         raise ValueError(f"Unknown mode {mode!r}; use one of {', '.join(MODES)}")
     lines = read_lines(spark, config.input_path)
     schema = _inferred_schema(lines) if config.infer_schema else RECORD_SCHEMA
-    tallies = _tally(descriptions(lines))
+    tallies = _tally(descriptions(lines), config.targets if mode == "targets" else None)
     if mode != "both":
         return [_publish(tallies, mode, config, schema)]
 
@@ -126,14 +126,14 @@ def _inferred_schema(lines: DataFrame) -> str:
     return f"struct<{','.join(named)}{',...' if len(fields) > _REPORTED_FIELDS else ''}>"
 
 
-def _tally(records: DataFrame) -> DataFrame:
+def _tally(records: DataFrame, targets: Sequence[str] | None) -> DataFrame:
     """Count words and records in one aggregation.
 
     An accumulator on the scan would count records twice when a lost executor's tasks run again;
     marks that travel through the shuffle stay exact.
     """
     mark = F.when(F.col("malformed"), _MALFORMED).otherwise(_VALID)
-    marked = records.select(F.explode(F.array_append(words("description"), mark)).alias("word"))
+    marked = records.select(F.explode(F.array_append(words("description", among=targets), mark)).alias("word"))
     return marked.groupBy("word").count()
 
 

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import words
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.skew import with_group_totals
+from wordtide.operators.tokens import term_rows
 from wordtide.sources.scratch import materialize_measured
 
 
 def article_keywords(articles: DataFrame, size: int = 5) -> DataFrame:
     """Each article's ``size`` best words by tf-idf ``score``; ``articles`` holds each article once."""
-    tokens = articles.select("article_id", F.posexplode(words("description")).alias("position", "word"))
-    terms = tokens.groupBy("article_id", "word").agg(
-        F.count("*").alias("count"), (F.min("position") == 0).alias("opens_article")
-    )
-    terms, corpus = materialize_measured(terms, articles=F.count_if("opens_article"))
+    terms = term_rows(articles, keep=["article_id"])
+    terms, corpus = materialize_measured(terms, articles=F.count_if(F.col("term") == 0))
     spread = with_group_totals(terms, ["word"], spread_by="article_id", articles=F.count("*"))
     scored = spread.withColumn("score", F.col("count") * F.log(corpus["articles"] / F.col("articles")))
     best = top_per_group(scored, ["article_id"], [F.round("score", 9).desc(), F.asc("word")], size)

@@ -17,8 +17,9 @@ def session_fragments(articles: DataFrame, targets: Sequence[str] = TARGET_WORDS
     Mentions within one hour always share a session, so even the busiest source shrinks to one row
     per hour before anything is sorted.
     """
-    placed = articles.dropna(subset=["source_id", "published_at"]).withColumn("words", words("description"))
-    mentions = placed.select("source_id", "published_at", F.inline(target_counts("words", targets)))
+    placed = articles.dropna(subset=["source_id", "published_at"])
+    split = placed.withColumn("words", words("description", among=targets))
+    mentions = split.select("source_id", "published_at", F.inline(target_counts("words", targets)))
     hours = mentions.where(F.col("count") > 0).groupBy(*SESSION_KEY, period_start("published_at", HOUR).alias("hour"))
     return hours.agg(
         F.min("published_at").alias("first_at"),

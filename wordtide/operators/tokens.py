@@ -27,8 +27,28 @@ def word_rows(
     texts: DataFrame, text: str = "description", keep: Columns = (), targets: Sequence[str] | None = None
 ) -> DataFrame:
     """One row per occurrence of a ``word``; only of the ``targets`` if these are given."""
-    rows = texts.select(*keep, F.explode(words(text)).alias("word"))
-    return rows if targets is None else rows.where(F.col("word").isin(*targets))
+    return texts.select(*keep, F.explode(words(text, among=targets)).alias("word"))
+
+
+def term_rows(texts: DataFrame, text: str = "description", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per text and distinct ``word``, with its ``count`` there; ``term`` numbers them from 0.
+
+    Each text's words are sorted and cut into runs within its own row. Unlike grouping by text and
+    word, this needs no shuffle and no hash table that grows with the partition.
+    """
+    ordered = texts.select(*keep, F.sort_array(words(text)).alias("words"))
+    return equal_runs(ordered).select(*keep, "term", "word", "count")
+
+
+def equal_runs(rows: DataFrame) -> DataFrame:
+    """One row per run of equal values in the array ``words``: its ``term`` number, ``start``, ``count`` and ``word``."""
+    places = F.sequence(F.lit(0), F.size("words"))
+    cut = rows.withColumn("cuts", F.filter(places, lambda at: ~F.get("words", at).eqNullSafe(F.get("words", at - 1))))
+    runs = cut.select("*", F.posexplode(F.slice("cuts", 2, F.size("cuts"))).alias("term", "end"))
+    start = F.get("cuts", F.col("term"))
+    return runs.withColumns(
+        {"start": start, "count": (F.col("end") - start).cast("long"), "word": F.get("words", start)}
+    ).drop("cuts", "end")
 
 
 def word_runs(texts: DataFrame, names: Sequence[str], text: str = "description") -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wordtide import settings
 from wordtide.functions.numbers import total
-from wordtide.operators.counting import count_words
 from wordtide.operators.ranking import with_running_totals
+from wordtide.operators.tokens import term_rows
 from wordtide.sources.scratch import materialize_measured
 
 
@@ -15,7 +15,7 @@ def document_frequency(articles: DataFrame) -> DataFrame:
 
     ``articles`` holds each article once; those without words count towards the total behind ``idf``.
     """
-    per_article = count_words(articles, by=["article_id", "source_id"])
+    per_article = term_rows(articles, keep=["source_id"])
     per_source = per_article.groupBy("word", "source_id").agg(
         F.sum("count").alias("count"), F.count("*").alias("articles"), F.max("count").alias("most")
     )

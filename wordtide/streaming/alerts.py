@@ -97,7 +97,7 @@ class RevisionAlerts(StreamJob):
 
     def transform(self, articles: DataFrame, revisions: DataFrame) -> DataFrame:
         def events(feed: DataFrame, key: str, time: str) -> DataFrame:
-            split = feed.withColumn("words", words("description"))
+            split = feed.withColumn("words", words("description", among=self._targets))
             counts = target_counts("words", self._targets).alias("counts")
             return first_deliveries(split.select(*{key, "article_id"}, F.col(time).alias("at"), counts), key)
 
