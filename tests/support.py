@@ -1,11 +1,11 @@
 """Helpers shared by the tests: comparisons, DuckDB access and plain-Python word rules."""
 
-import math
 import re
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -30,36 +30,35 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """All rows in a fixed order, with timestamps as UTC instants."""
+def _in_order(table: DataFrame | pa.Table) -> pa.Table:
+    """The table sorted by its exact columns, with UTC timestamps and plain list types."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    instant = pa.timestamp("us", "UTC")
-    columns = [column.cast(instant) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    exact = [index for index, column in enumerate(columns) if not pa.types.is_floating(column.type)]
-    rows = zip(*[column.to_pylist() for column in columns])
-    return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in exact])
-
 
-def _columns_of(table: pa.Table) -> list[tuple[str, str]]:
-    def name_of(kind: pa.DataType) -> str:
+    def plain(kind: pa.DataType) -> pa.DataType:
         if pa.types.is_list(kind):
-            return f"array<{kind.value_type}>"
-        return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
+            return pa.list_(kind.value_type)
+        return pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind
 
-    return [(field.name, name_of(field.type)) for field in table.schema]
+    table = pa.table([column.cast(plain(column.type)) for column in table.columns], names=table.column_names)
+    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not field.type.num_fields]
+    return table.sort_by([(name, "ascending") for name in exact])
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
-    return left == right
+def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+    """All rows as tuples, sorted column by column with nulls last."""
+    return list(zip(*[column.to_pylist() for column in _in_order(table).columns]))
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """Fail unless column names, types and rows agree; row order does not matter."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert _columns_of(actual) == _columns_of(expected), f"{_columns_of(actual)} != {_columns_of(expected)}"
-    for found, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert all(map(_same, found, wanted)), f"found {found}, expected {wanted}"
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Fail unless column names, types and rows agree; row order and rounding noise do not matter."""
+    actual, expected = _in_order(actual), _in_order(expected)
+    assert actual.schema == expected.schema, f"found {actual.schema}, expected {expected.schema}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
+    for name in actual.column_names:
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_floating(found.type):
+            assert found.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not found.equals(wanted):
+            row = next(row for row in range(len(found)) if found[row] != wanted[row])
+            raise AssertionError(f"found {actual.take([row]).to_pylist()}, expected {expected.take([row]).to_pylist()}")

@@ -2,24 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordtide.functions.text import is_clean_word
 from wordtide.operators.quality import require_count_schema
 from wordtide.operators.stored import monthly_counts, result_months, with_run
 from wordtide.sources.dated import DatedTable
+from wordtide.sources.files import Folder
+from wordtide.sources.frames import empty_table
 
-_MIGRATED_SCHEMA = "dataset_id bigint, word string, count bigint, mode string, run_date date"
-_QUARANTINE_SCHEMA = "dataset_id bigint, file_name string, word string, count bigint, reason string"
+_MIGRATED_SCHEMA = "dataset_id bigint, mode string, run_date date, word string, count bigint"
+_QUARANTINE_SCHEMA = "dataset_id bigint, file_name string, word string, count bigint, reason string, copies bigint"
 _MONTHLY_SCHEMA = "word string, count bigint, days bigint, peak_date date"
 
 
 def migrate(stored: DataFrame, output_dir: str) -> DataFrame:
-    """Build one table by ``mode`` and ``run_date`` from all stored files; return it as read back.
+    """Gather the stored files in one table by ``mode`` and ``run_date``; return it as read back.
 
     Nothing is repaired. Rows of other files, unclean words and counts below 1 go to a quarantine with
-    their reason. The source files stay as they are, and a second run builds the same two tables.
+    their reason. The source files stay as they are. A run adds only what the two tables lack, so it
+    can finish a stopped one or bring in further datasets.
     """
     require_count_schema(stored)
+    spark = stored.sparkSession
     reason = (
         F.when(F.col("run_date").isNull(), "not_a_result")
         .when(~is_clean_word(F.col("word")), "bad_word")
@@ -27,19 +32,36 @@ def migrate(stored: DataFrame, output_dir: str) -> DataFrame:
     )
     judged = with_run(stored).withColumns({"reason": reason, "count": F.col("count").cast("long")})
 
-    rejected = judged.dropna(subset="reason").select("dataset_id", "file_name", "word", "count", "reason")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    row = ["dataset_id", "file_name", "word", "count"]
+    rejected = judged.dropna(subset="reason").groupBy(*row, "reason").agg(F.count("*").alias("copies"))
+    _lacking(rejected, read_quarantine(spark, output_dir), row).write.mode("append").parquet(f"{output_dir}/quarantine")
 
     key = ["dataset_id", "mode", "run_date", "word"]
     counts = judged.where(F.col("reason").isNull()).groupBy(*key).agg(F.sum("count").alias("count"))
-    writer = counts.hint("rebalance", "mode", "run_date").write.partitionBy("mode", "run_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{output_dir}/counts")
-    return stored.sparkSession.read.schema(_MIGRATED_SCHEMA).parquet(f"{output_dir}/counts").select(*key, "count")
+    added = _lacking(counts, read_migrated(spark, output_dir), key).hint("rebalance", "mode", "run_date")
+    added.write.mode("append").partitionBy("mode", "run_date").parquet(f"{output_dir}/counts")
+    return read_migrated(spark, output_dir)
+
+
+def read_migrated(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that ``migrate`` builds; a filter on ``mode`` or ``run_date`` skips whole folders."""
+    return _read_if_written(spark, f"{output_dir}/counts", _MIGRATED_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The rows that ``migrate`` set aside, each with its ``reason``."""
-    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(f"{output_dir}/quarantine")
+    """The rows that ``migrate`` set aside, each with its ``reason`` and its number of ``copies``."""
+    return _read_if_written(spark, f"{output_dir}/quarantine", _QUARANTINE_SCHEMA)
+
+
+def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    columns = StructType.fromDDL(schema)
+    if not Folder(spark, path).exists():
+        return empty_table(spark, columns)
+    return spark.read.schema(columns).parquet(path).select(*columns.names)
+
+
+def _lacking(rows: DataFrame, written: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(written, [rows[key].eqNullSafe(written[key]) for key in keys], "left_anti")
 
 
 def compact_months(stored: DataFrame, table_dir: str) -> DataFrame:

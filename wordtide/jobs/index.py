@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import words
-from wordtide.operators.tokens import equal_runs
+from wordtide.operators.tokens import posting_rows
 
 _SCHEMA = "word string, article_id bigint, count bigint, positions array<int>, bucket int"
 _BUCKETS = 64
@@ -29,12 +28,7 @@ class InvertedIndex:
 
     def build(self, articles: DataFrame) -> None:
         """Write the index, which must not exist yet; ``articles`` holds each article once."""
-        split = articles.select("article_id", words("description").alias("words"))
-        tokens = F.transform("words", lambda word, at: F.struct(word.alias("word"), at.alias("position")))
-        ordered = split.select("article_id", F.sort_array(tokens).alias("tokens"))
-        runs = equal_runs(ordered.select("article_id", F.col("tokens.word").alias("words"), "tokens.position"))
-        positions = F.slice("position", F.col("start") + 1, F.col("count").cast("int"))
-        postings = runs.select("word", "article_id", "count", positions.alias("positions"))
+        postings = posting_rows(articles, keep=["article_id"])
         placed = postings.withColumn("bucket", _bucket(F.col("word"))).hint("rebalance", "bucket")
         placed.sortWithinPartitions("bucket", "word", "article_id").write.partitionBy("bucket").parquet(self._path)
 

@@ -34,7 +34,6 @@ def cluster_articles(features: Features, clusters: int = 8, tolerance: float = 0
             used=F.collect_set("cluster"),
             farthest=F.max(F.when(own > 0, F.struct(own, "article_id")))["article_id"],
         )
-        print(state)
         unused = sorted(set(range(clusters)).difference(state["used"]))
         needs_seed = bool(unused) and state["farthest"] is not None
         if not needs_seed and not just_seeded and state["misplaced"] <= tolerance * state["articles"]:
@@ -50,7 +49,10 @@ def _first_grouping(features: Features, clusters: int, seed: int) -> DataFrame:
     if features.size == 0:
         return features.terms.select("article_id", F.lit(0).alias("cluster"))
     vectors = Normalizer(inputCol="features", outputCol="unit").transform(features.vectors())
-    k_means = KMeans(featuresCol="unit", predictionCol="cluster", k=clusters, seed=seed, maxIter=20, distanceMeasure="cosine")
+    # Sparse texts lie far apart, so the default seeding, which favours distant points, leaves clusters of one.
+    k_means = KMeans(
+        featuresCol="unit", predictionCol="cluster", k=clusters, initMode="random", maxIter=40, tol=1e-3, seed=seed
+    )
     return k_means.fit(vectors).transform(vectors).select("article_id", "cluster")
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide import settings
-from wordtide.operators.counting import count_words
 from wordtide.operators.ranking import with_running_totals
 from wordtide.operators.skew import Lookup
-from wordtide.operators.tokens import without_stop_words
+from wordtide.operators.tokens import term_rows, without_stop_words
 from wordtide.sources.scratch import materialize
 
 # MLlib keeps a model on one machine and broadcasts it, so its vectors get at most this many slots.
@@ -24,7 +23,7 @@ class Features:
     """
 
     def __init__(self, articles: DataFrame, stop_words: DataFrame, min_articles: int = 5, max_slots: int = MAX_SLOTS):
-        counts = materialize(without_stop_words(count_words(articles, by=["article_id"]), stop_words))
+        counts = materialize(without_stop_words(term_rows(articles, keep=["article_id"]).drop("term"), stop_words))
         spread = counts.groupBy("word").agg(F.count("*").alias("articles")).where(F.col("articles") >= min_articles)
         ranked = with_running_totals(spread, [F.desc("articles"), F.asc("word")], rank=F.lit(1))
         numbered = Lookup(ranked.select("word", "articles", (F.col("rank") - 1).alias("feature")), ["word"], "articles")

@@ -50,51 +50,67 @@ def distinctive_words(texts: DataFrame, group: str, size: int = 25) -> DataFrame
 
 
 def length_profile(texts: DataFrame, group: str) -> DataFrame:
-    """Each group's words per text: mean, exact median, exact 95th percentile and maximum.
+    """Each group's words per text: mean, exact median, exact 95th percentile and maximum."""
+    lengths = _length_histogram(texts, group).groupBy(group)
+    return lengths.agg(
+        F.sum("count").alias("records"),
+        total("count", where=F.col("length") == 0).alias("wordless"),
+        (F.sum(F.col("length") * F.col("count")) / F.sum("count")).alias("mean_words"),
+        _length_at(F.lit(50)).alias("median_words"),
+        _length_at(F.lit(95)).alias("p95_words"),
+        F.max("length").alias("max_words"),
+    )
+
+
+def length_percentiles(texts: DataFrame, group: str, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Each group's ``words`` per text at each ``percentile``, beside its number of ``records``."""
+    lengths = _length_histogram(texts, group).withColumn("percentile", F.explode(F.lit(list(percentiles))))
+    return lengths.groupBy(group, "percentile", "records").agg(_length_at(F.col("percentile")).alias("words"))
 
-    The percentiles come from a histogram of lengths, so no group's rows are ever sorted.
+
+def _length_histogram(texts: DataFrame, group: str) -> DataFrame:
+    """The ``count`` of a group's texts of each ``length``, those ``so_far`` and all its ``records``.
+
+    Texts have few different lengths, so this summary is smaller than a quantile sketch, yet exact,
+    and no group's rows are ever sorted.
     """
     histogram = texts.groupBy(group, length_in_words("description").alias("length")).count()
     by_group = Window.partitionBy(group)
-    histogram = histogram.withColumns(
+    return histogram.withColumns(
         {"so_far": F.sum("count").over(by_group.orderBy("length")), "records": F.sum("count").over(by_group)}
     )
 
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("records"), F.col("length")))
 
-    return histogram.groupBy(group).agg(
-        F.sum("count").alias("records"),
-        total("count", where=F.col("length") == 0).alias("wordless"),
-        (F.sum(F.col("length") * F.col("count")) / F.sum("count")).alias("mean_words"),
-        percentile(50).alias("median_words"),
-        percentile(95).alias("p95_words"),
-        F.max("length").alias("max_words"),
-    )
+def _length_at(percentile: Column) -> Column:
+    return F.min(F.when(100 * F.col("so_far") >= percentile * F.col("records"), F.col("length")))
 
 
 def source_area_rollup(articles: DataFrame, sources: DataFrame, targets: Sequence[str] = TARGET_WORDS) -> DataFrame:
     """Records, words, target words and distinct words at ``level`` source, area and total.
 
-    The text is reduced to counts per source and word before the rollup multiplies any rows.
+    Each level's word counts are summed from those of the level below. That reads the text once, as
+    ``rollup`` would, but does not copy every row to every level.
     """
     # Each record adds one null to its words, so the same aggregation counts records too.
     with_mark = F.array_append(words("description"), F.lit(None).cast("string"))
     counts = articles.select("source_id", F.explode(with_mark).alias("word")).groupBy("source_id", "word").count()
-    located = counts.join(sources.select("source_id", "area"), "source_id", "left").fillna({"area": "unknown"})
-
-    word = F.col("word")
-    level = F.when(F.grouping("area") == 1, "total").when(F.grouping("source_id") == 1, "area").otherwise("source")
-    figures = {
-        "records": total("count", where=word.isNull()),
-        "tokens": total("count", where=word.isNotNull()),
-        "target_tokens": total("count", where=word.isin(*targets)),
-        "distinct_words": F.count_distinct(word),
-    }
-    levels = located.rollup("area", "source_id").agg(
-        level.alias("level"), *[value.alias(name) for name, value in figures.items()]
+    per_source = counts.join(sources.select("source_id", "area"), "source_id", "left").fillna({"area": "unknown"})
+    per_area = per_source.groupBy("area", "word").agg(F.sum("count").alias("count"))
+    overall = per_area.groupBy("word").agg(F.sum("count").alias("count"))
+
+    def figures(level: str, counts: DataFrame, *keys: str) -> DataFrame:
+        word = F.col("word")
+        return counts.groupBy(*keys).agg(
+            F.lit(level).alias("level"),
+            total("count", where=word.isNull()).alias("records"),
+            total("count", where=word.isNotNull()).alias("tokens"),
+            total("count", where=word.isin(*targets)).alias("target_tokens"),
+            F.count(word).alias("distinct_words"),
+        )
+
+    levels = (
+        figures("source", per_source, "area", "source_id")
+        .unionByName(figures("area", per_area, "area"), allowMissingColumns=True)
+        .unionByName(figures("total", overall), allowMissingColumns=True)
     )
-    # A rollup of no rows lacks its total, which a row without figures supplies.
-    bare_total = articles.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("level"))
-    complete = levels.unionByName(bare_total, allowMissingColumns=True)
-    return complete.groupBy("level", "area", "source_id").agg(*[total(name).alias(name) for name in figures])
+    return levels.select("level", "area", "source_id", "records", "tokens", "target_tokens", "distinct_words")

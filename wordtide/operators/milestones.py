@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.dates import HOUR, SECOND, floor_to
+from wordtide.operators.skew import possible_matches
 
 # Every power of ten from 10 that a 64-bit count can reach.
 THRESHOLDS = [10**exponent for exponent in range(1, 19)]
@@ -17,7 +18,7 @@ def milestones(mentions: DataFrame, totals: DataFrame) -> DataFrame:
 
     Sorting the mentions of a common word would fall to one task. The search narrows instead: to the
     hour in which a threshold is passed, then to the second, then to the microsecond. No window holds
-    more rows than there are such periods.
+    more rows than there are such periods, and few mentions outside the periods found are shuffled.
     """
     timed = mentions.select("word", "count", F.unix_micros("received_at").alias("at"))
 
@@ -29,8 +30,9 @@ def milestones(mentions: DataFrame, totals: DataFrame) -> DataFrame:
     found = hours.withColumn("threshold", F.explode(thresholds)).where(passes)
 
     for coarse, fine in ((HOUR, SECOND), (SECOND, 1)):
-        periods = timed.groupBy("word", floor_to(F.col("at"), fine).alias("at")).agg(F.sum("count").alias("within"))
-        periods = periods.withColumn("start", floor_to(F.col("at"), coarse))
+        near = possible_matches(timed.withColumn("start", floor_to(F.col("at"), coarse)), found, ["word", "start"])
+        periods = near.groupBy("word", "start", floor_to(F.col("at"), fine).alias("at"))
+        periods = periods.agg(F.sum("count").alias("within"))
         inside = found.select("word", "threshold", "start", "before").join(periods, ["word", "start"])
         so_far = F.sum("within").over(Window.partitionBy("word", "start", "threshold").orderBy("at"))
         before = F.col("before") + so_far - F.col("within")

@@ -1,12 +1,11 @@
 """Estimates from summaries whose size does not grow with the text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide import settings
 from wordtide.functions.dates import week_start
-from wordtide.functions.text import is_clean_word, length_in_words
+from wordtide.functions.text import is_clean_word
 from wordtide.operators.counting import count_words
 from wordtide.operators.tokens import word_rows
 from wordtide.operators.trends import with_day
@@ -19,9 +18,7 @@ HLL_BITS = 15
 COUNT_MIN_WIDTH = 1 << 16
 COUNT_MIN_DEPTH = 5
 
-# Frequent-items sketches: words are hashed into shards so that merging them is spread over tasks.
-# With this many items tracked, a count is off by at most 0.011% of its shard's words.
-HEAVY_HITTER_SHARDS = 8
+# Frequent-items sketch: with this many items tracked, a count is off by at most 0.011% of all words.
 HEAVY_HITTER_ITEMS = 24_576
 
 
@@ -44,16 +41,23 @@ def heavy_hitters(texts: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every word with at least ``min_share`` of all words, in one pass and in bounded memory.
 
     An ``estimate`` is never too low and at most 0.011% of the exact ``total`` too high, so a word
-    that falls short of the share by less than that may be reported too.
+    that falls short of the share by less than that may be reported too. Each task fills one sketch,
+    and the sketches are merged in two steps so that no task has to take them all.
     """
     most = int(1 / min_share) * 2
     if most > HEAVY_HITTER_ITEMS:
         raise ValueError(f"min_share must be at least {2 / HEAVY_HITTER_ITEMS:.6f}")
-    top = F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(HEAVY_HITTER_ITEMS))
-    shards = word_rows(texts).groupBy(F.pmod(F.xxhash64("word"), F.lit(HEAVY_HITTER_SHARDS)))
-    shards = shards.agg(top.alias("top"), F.count("*").alias("total"))
-    merged = shards.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("total").alias("total"))
-    hitters = merged.select(F.inline("top").alias("word", "estimate"), "total")
+    tracked = F.lit(HEAVY_HITTER_ITEMS)
+    bundle = F.spark_partition_id() % settings.shuffle_partitions(texts.sparkSession)
+    bundles = word_rows(texts).groupBy(bundle).agg(
+        F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"), F.count("*").alias("total")
+    )
+    # Without a grouping key, Spark would try to combine the sketches of empty partitions too, and fail.
+    merged = bundles.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("total").alias("total")
+    )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
+    hitters = merged.select(F.inline(top).alias("word", "estimate"), "total")
     return hitters.where(F.col("estimate") / F.col("total") >= min_share)
 
 
@@ -77,17 +81,6 @@ def estimate_counts(sketch: DataFrame, terms: DataFrame) -> DataFrame:
     return found.groupBy("term").agg(estimate.alias("estimate"))
 
 
-def length_quantiles(texts: DataFrame, group: str, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Each group's ``words`` per text at each ``percentile``, to within 0.05% of its ``records``."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    lengths = texts.select(group, length_in_words("description").alias("length"))
-    groups = lengths.groupBy(group).agg(
-        F.count("*").alias("records"), F.percentile_approx("length", fractions, 2000).alias("words")
-    )
-    quantiles = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "words")
-    return groups.select(group, "records", F.inline(quantiles)).select(group, "percentile", "records", "words")
-
-
 def sampled_counts(articles: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """An ``estimate`` of every word's count from one in ``one_in`` articles.
 

@@ -14,6 +14,9 @@ MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_ROWS = 2_000_000
 SHARD = "_shard"
 
+# The most entries in a broadcast table of hash slots. More keys only make more of them share a slot.
+MAX_SLOT_ENTRIES = 1 << 22
+
 
 class Lookup:
     """A table with one row per key, prepared for joining to a far larger and skewed one.
@@ -91,3 +94,17 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     """
     needed = rows.groupBy(*keys).agg(F.count("*").alias("_matches")).join(table, list(keys), "left")
     return Lookup(needed, keys, "_matches").join(rows, spread_by).drop("_matches")
+
+
+def hash_slot(*values: Column | str, slots: int = MAX_SLOT_ENTRIES) -> Column:
+    """The slot, from 0, that the values are hashed into."""
+    return F.pmod(F.xxhash64(*values), F.lit(slots))
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most ``rows`` whose key is not in ``wanted``, without shuffling them; matching rows all stay.
+
+    Like a Bloom filter, this compares hash slots, so the broadcast is bounded however many keys are wanted.
+    """
+    taken = wanted.select(hash_slot(*keys).alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), hash_slot(*keys) == F.col("_slot"), "left_semi")

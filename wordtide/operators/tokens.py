@@ -1,6 +1,6 @@
 """From texts to one row per token."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +36,29 @@ def term_rows(texts: DataFrame, text: str = "description", keep: Sequence[str] =
     Each text's words are sorted and cut into runs within its own row. Unlike grouping by text and
     word, this needs no shuffle and no hash table that grows with the partition.
     """
-    ordered = texts.select(*keep, F.sort_array(words(text)).alias("words"))
-    return equal_runs(ordered).select(*keep, "term", "word", "count")
+    ordered = texts.select(*keep, F.sort_array(words(text)).alias("sorted"))
+    return _equal_runs(ordered, word_of=lambda item: item).select(*keep, "term", "word", "count")
 
 
-def equal_runs(rows: DataFrame) -> DataFrame:
-    """One row per run of equal values in the array ``words``: its ``term`` number, ``start``, ``count`` and ``word``."""
-    places = F.sequence(F.lit(0), F.size("words"))
-    cut = rows.withColumn("cuts", F.filter(places, lambda at: ~F.get("words", at).eqNullSafe(F.get("words", at - 1))))
+def posting_rows(texts: DataFrame, text: str = "description", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per text and distinct ``word``, with its ``count`` and ascending ``positions`` there."""
+    placed = F.transform(words(text), lambda word, at: F.struct(word.alias("word"), at.alias("position")))
+    runs = _equal_runs(texts.select(*keep, F.sort_array(placed).alias("sorted")), word_of=lambda item: item["word"])
+    run = F.slice("sorted", F.col("start") + 1, F.col("count").cast("int"))
+    return runs.select(*keep, "word", "count", run["position"].alias("positions"))
+
+
+def _equal_runs(rows: DataFrame, word_of: Callable[[Column], Column]) -> DataFrame:
+    """One row per run of one ``word`` in the array ``sorted``, with its ``term`` number, ``start`` and ``count``."""
+
+    def word_at(place: Column) -> Column:
+        return word_of(F.get("sorted", place))
+
+    places = F.sequence(F.lit(0), F.size("sorted"))
+    cut = rows.withColumn("cuts", F.filter(places, lambda place: ~word_at(place).eqNullSafe(word_at(place - 1))))
     runs = cut.select("*", F.posexplode(F.slice("cuts", 2, F.size("cuts"))).alias("term", "end"))
     start = F.get("cuts", F.col("term"))
-    return runs.withColumns(
-        {"start": start, "count": (F.col("end") - start).cast("long"), "word": F.get("words", start)}
-    ).drop("cuts", "end")
+    return runs.withColumns({"start": start, "count": (F.col("end") - start).cast("long"), "word": word_at(start)})
 
 
 def word_runs(texts: DataFrame, names: Sequence[str], text: str = "description") -> DataFrame:

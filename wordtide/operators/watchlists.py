@@ -4,16 +4,13 @@ Text is always counted per word or phrase first. Only those totals meet the list
 not multiply when a common word stands on many lists.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import is_clean_word, words
-from wordtide.operators.skew import attach
+from wordtide.operators.skew import MAX_SLOT_ENTRIES, attach, hash_slot
 from wordtide.sources.scratch import materialize, materialize_measured
 
-# The most entries in a broadcast table of hash slots. More terms only make more of them share a slot.
-MAX_SLOT_ENTRIES = 1 << 22
-
 
 def watched_words(watch_terms: DataFrame) -> DataFrame:
     """The distinct ``list_id`` and ``word`` of the terms that can match a word."""
@@ -65,24 +62,13 @@ def phrase_counts(articles: DataFrame, watch_terms: DataFrame) -> DataFrame:
     return found.select("list_id", "phrase", "count", "articles").fillna(0)
 
 
-def possibly_watched(rows: DataFrame, watch_terms: DataFrame) -> DataFrame:
-    """Drop most rows whose ``word`` is on no list, without a shuffle; watched words always stay."""
-    slot = _slot(MAX_SLOT_ENTRIES, F.col("word"))
-    taken = watched_words(watch_terms).select(slot.alias("slot")).distinct()
-    return rows.join(F.broadcast(taken), slot == F.col("slot"), "left_semi")
-
-
-def _slot(slots: int, *values: Column) -> Column:
-    return F.pmod(F.xxhash64(*values), F.lit(slots))
-
-
 def _possible_phrases(articles: DataFrame, phrases: DataFrame, slots: int) -> DataFrame:
     """Every run of words that opens like a listed phrase and is as long as one.
 
     Openings are compared by hash slot, which bounds the broadcast however many phrases there are.
     A shared slot only adds runs that the exact join on the phrase drops later.
     """
-    opening = _slot(slots, F.get("words", F.col("position")), F.get("words", F.col("position") + 1))
+    opening = hash_slot(F.get("words", F.col("position")), F.get("words", F.col("position") + 1), slots=slots)
     lengths = phrases.withColumn("position", F.lit(0)).groupBy(opening.alias("slot"))
     lengths = lengths.agg(F.collect_set(F.size("words")).alias("lengths"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.operators import sketches
+from wordtide.operators import groups, sketches
 from wordtide.plans.counts import word_count_all
 from wordtide.sources.scratch import scratch_folder, write_table
 from wordtide.sources.tables import read_deliveries, read_table
@@ -27,8 +27,8 @@ def approx_watchlist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each source's percentiles of words per description, to spot cut-off or overlong text."""
-    return sketches.length_quantiles(read_deliveries(spark, data_dir), "source_id")
+    """Give each source's percentiles of words per description, to spot cut-off or overlong text."""
+    return groups.length_percentiles(read_deliveries(spark, data_dir), "source_id")
 
 
 def sampled_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._root)
+
     def matches(self, pattern: str) -> Iterator[str]:
         """The relative paths below the folder that match a pattern, the greatest name first."""
         depth = pattern.count("/") + 1
@@ -41,7 +45,7 @@ class Folder:
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._root):
+        if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)

@@ -36,10 +36,10 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table as a stream of its files, present and future."""
+    """One table as a stream of its files, present and future. A missing table fails."""
     # A file stream takes a folder or a pattern. This pattern also covers a table of one file.
     pattern = f"{glob_escape(str(data_dir))}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
 
 

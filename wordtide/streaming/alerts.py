@@ -11,8 +11,9 @@ from wordtide.jobs.revisions import CORRECT, RETRACT
 from wordtide.operators.counting import COUNTS_SCHEMA
 from wordtide.operators.milestones import milestones
 from wordtide.operators.sessions import SESSION_KEY, merge_sessions, session_fragments
+from wordtide.operators.skew import possible_matches
 from wordtide.operators.tokens import word_rows
-from wordtide.operators.watchlists import possibly_watched, watched_words
+from wordtide.operators.watchlists import watched_words
 from wordtide.sources.keyed import KeyedTable
 from wordtide.sources.timeline import Timeline
 from wordtide.streaming.job import StreamJob, first_deliveries
@@ -61,7 +62,7 @@ class WatchlistAlerts(StreamJob):
 
     def transform(self, articles: DataFrame) -> DataFrame:
         fresh = first_deliveries(articles.select("article_id", "received_at", "description"), "article_id")
-        return possibly_watched(word_rows(fresh, keep=["received_at"]), self._watch_terms)
+        return possible_matches(word_rows(fresh, keep=["received_at"]), watched_words(self._watch_terms), ["word"])
 
     def store(self, mentions: DataFrame, batch_id: int) -> None:
         earliest = self._mentions.add(mentions, batch_id)
