@@ -1,7 +1,6 @@
 """Command line for the jobs and reports; Spark's own settings come from ``spark-submit``."""
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -9,44 +8,19 @@ from dataclasses import asdict, fields
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wordtide.functions.text import TARGET_WORDS
 from wordtide.jobs import word_count
-from wordtide.jobs.archive import migrate
+from wordtide.jobs.archive import find_problems, migrate
 from wordtide.jobs.backfill import backfill
 from wordtide.jobs.ingest import load_deliveries
 from wordtide.operators.counting import most_frequent
-from wordtide.plans import (
-    archive,
-    counts,
-    estimates,
-    graphs,
-    groups,
-    ingest,
-    models,
-    revisions,
-    streams,
-    targets,
-    trends,
-    vocabulary,
-)
+from wordtide.plans.catalog import REPORTS
 from wordtide.sources.json_lines import stream_daily_lines
 from wordtide.sources.result_files import read_result_files
 from wordtide.streaming.counts import FileWordCount, IngestMonitor
 
-_REPORT_MODULES = (counts, ingest, targets, vocabulary, groups, trends, archive, revisions, streams, estimates, graphs, models)
-
-
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made reports by name."""
-    return {
-        name: function
-        for module in _REPORT_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def read_config(path: str) -> dict:
     """The settings in a JSON or YAML file, named like the fields of ``JobConfig``."""
@@ -86,6 +60,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"The table holds {load_deliveries(spark, args.input, args.output).count()} records")
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    problems = find_problems(read_result_files(spark, dict(enumerate(args.input))), args.targets)
+    found = {kind: rows for kind, rows in problems.items() if not rows.isEmpty()}
+    for kind, rows in found.items():
+        print(f"Found {kind}:")
+        rows.show(truncate=False)
+    if found:
+        raise SystemExit(f"The results have problems: {', '.join(found)}")
+    print("The results are in order")
+
+
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     migrated = migrate(read_result_files(spark, dict(enumerate(args.input))), args.output)
     print(f"The table holds {migrated.count()} counts")
@@ -104,7 +89,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = reports()[args.name](spark, args.tables)
+    result = REPORTS[args.name](spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -126,6 +111,11 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--output", required=True, help="output folder")
         return added
 
+    def on_results(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        added = command(name, action, summary)
+        added.add_argument("--input", nargs="+", required=True, help="folders of results, numbered as datasets from 0")
+        return added
+
     count = command("count", _count, "count the words of JSON Lines files and publish a dated result")
     count.add_argument("mode", choices=word_count.MODES)
     count.add_argument("--config", help="JSON or YAML file with input_path and other settings; options override it")
@@ -147,14 +137,16 @@ def _parser() -> argparse.ArgumentParser:
     watch = on_deliveries("watch", _watch, "keep word counts and per-file figures current as files land")
     watch.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
 
-    move = command("migrate", _migrate, "gather date-stamped result files into one table")
-    move.add_argument("--input", nargs="+", required=True, help="folders of results, numbered as datasets from 0")
+    check = on_results("check", _check, "check stored results; fail if any is damaged, missing or inconsistent")
+    check.add_argument("--targets", nargs="+", default=TARGET_WORDS)
+
+    move = on_results("migrate", _migrate, "gather date-stamped result files into one table")
     move.add_argument("--output", required=True, help="output folder")
 
-    listing = "\n".join(f"  {name}: {function.__doc__}" for name, function in reports().items())
+    listing = "\n".join(f"  {name}: {function.__doc__}" for name, function in REPORTS.items())
     layout = {"epilog": f"reports:\n{listing}".replace("%", "%%"), "formatter_class": argparse.RawTextHelpFormatter}
     report = command("report", _report, "run a report on a folder of tables", **layout)
-    report.add_argument("name", choices=reports(), metavar="NAME")
+    report.add_argument("name", choices=REPORTS, metavar="NAME")
     report.add_argument("--tables", required=True, help="folder of <table>.parquet")
     report.add_argument("--output", help="new folder for the whole result as Parquet; default: show the first rows")
     return parser
@@ -165,4 +157,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wordtide").setLevel(logging.INFO)
-    args.action(SparkSession.builder.appName(f"wordtide {args.command}").getOrCreate(), args)
+    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(f"wordtide {args.command}").getOrCreate()
+    args.action(spark, args)

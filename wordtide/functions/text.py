@@ -18,6 +18,9 @@ TARGET_WORDS = ("president", "the", "asia")
 WORD_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789_"
 WHITE_SPACE = r" \t\n\x0B\f\r"
 
+# Letters, marks, decimal digits and underscore, in any script.
+UNICODE_WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
+
 # A few wanted words are found fastest by one pattern, many by a set lookup on every word.
 _MAX_WORDS_IN_PATTERN = 16
 
@@ -86,5 +89,5 @@ def has_non_ascii(text: Column | str) -> Column:
 
 def unicode_words(text: Column | str) -> Column:
     """Words in any script: split at Unicode white space, keeping letters, marks, digits and ``_``."""
-    cleaned = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{Nd}_\p{IsWhite_Space}]", "")
+    cleaned = F.regexp_replace(F.lower(text), rf"[^{UNICODE_WORD_CHARACTERS}\p{{IsWhite_Space}}]", "")
     return F.regexp_extract_all(cleaned, F.lit(r"\P{IsWhite_Space}+"), 0)

@@ -1,12 +1,22 @@
-"""Housekeeping for date-stamped result files: migration into one table, and monthly compaction."""
+"""Housekeeping for date-stamped result files: checks, migration into one table, and monthly compaction."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.functions.text import is_clean_word
+from wordtide.functions.text import TARGET_WORDS, is_clean_word
 from wordtide.operators.quality import require_count_schema
-from wordtide.operators.stored import monthly_counts, result_months, with_run
+from wordtide.operators.stored import (
+    missing_results,
+    monthly_counts,
+    reconcile_modes,
+    result_months,
+    target_presence,
+    validate_files,
+    with_run,
+)
 from wordtide.sources.dated import DatedTable
 from wordtide.sources.files import Folder
 from wordtide.sources.frames import empty_table
@@ -16,6 +26,16 @@ _QUARANTINE_SCHEMA = "dataset_id bigint, file_name string, word string, count bi
 _MONTHLY_SCHEMA = "word string, count bigint, days bigint, peak_date date"
 
 
+def find_problems(stored: DataFrame, targets: Sequence[str] = TARGET_WORDS) -> dict[str, DataFrame]:
+    """What is wrong with the stored files, by kind of problem; all tables are empty if nothing is."""
+    return {
+        "invalid files": validate_files(stored).where(~F.col("valid")),
+        "missing results": missing_results(stored),
+        "absent targets": target_presence(stored, targets).where(~F.col("present")),
+        "modes that disagree": reconcile_modes(stored, targets).where(~F.col("consistent")),
+    }
+
+
 def migrate(stored: DataFrame, output_dir: str) -> DataFrame:
     """Gather the stored files in one table by ``mode`` and ``run_date``; return it as read back.
 

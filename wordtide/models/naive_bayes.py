@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.functions.numbers import total
 from wordtide.functions.text import words
+from wordtide.operators.groups import TOPIC_LABELS
 from wordtide.operators.ranking import with_running_totals
 from wordtide.operators.skew import attach
 from wordtide.sources.frames import empty_table
@@ -22,8 +23,6 @@ from wordtide.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-TOPIC_LABELS = (1, 2, 3, 4)
-
 # Each training article adds this mark to its words, so its row in the model counts articles.
 _ARTICLE_MARK = "#article"
 _PREDICTION_SCHEMA = "article_id bigint, predicted_label bigint, probability double"

@@ -1,10 +1,12 @@
 """What the cleaning does to the text: which spellings it merges and how much it loses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import total
-from wordtide.functions.text import clean, has_non_ascii, has_words, raw_pieces
+from wordtide.functions.text import TARGET_WORDS, UNICODE_WORD_CHARACTERS, clean, has_non_ascii, has_words, raw_pieces
 from wordtide.operators.tokens import raw_tokens
 
 # An HTML entity such as '&amp;', or a numeric one that has lost its ampersand, such as '#39;'.
@@ -47,3 +49,18 @@ def cleaning_loss(texts: DataFrame, group: str, text: str = "description") -> Da
         F.count_if(piece != "").alias("pieces"),
         *[F.count_if(F.when(F.col("touched"), found)).alias(name) for name, found in damage.items()],
     )
+
+
+def hidden_targets(texts: DataFrame, targets: Sequence[str] = TARGET_WORDS, text: str = "description") -> DataFrame:
+    """The mentions of each ``target`` that the count misses, by the word they are ``counted_as``.
+
+    The cleaning deletes punctuation without splitting there, so 'AP:Asia' counts as 'apasia' and
+    "president's" as 'presidents'.
+    """
+    piece = F.col("raw_token")
+    holds_target = F.array_contains(F.array(*[piece.contains(target) for target in targets]), True)
+    pieces = raw_tokens(texts.select(F.lower(text).alias(text)), text).where(holds_target).groupBy(piece).count()
+    parts = F.explode(F.split(piece, f"[^{UNICODE_WORD_CHARACTERS}]+"))
+    mentions = pieces.select(parts.alias("target"), clean(piece).alias("counted_as"), "count")
+    hidden = mentions.where(F.col("target").isin(*targets) & (F.col("target") != F.col("counted_as")))
+    return hidden.groupBy("target", "counted_as").agg(F.sum("count").alias("count"))

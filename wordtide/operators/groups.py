@@ -13,6 +13,9 @@ from wordtide.operators.skew import with_group_totals
 from wordtide.operators.tokens import without_stop_words
 from wordtide.sources.scratch import materialize, materialize_measured
 
+# The labels that stand for a topic; other codes are strays.
+TOPIC_LABELS = (1, 2, 3, 4)
+
 
 def word_shares(texts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each word's ``count`` within each group, and its ``share`` of the group's words."""
@@ -49,6 +52,30 @@ def distinctive_words(texts: DataFrame, group: str, size: int = 25) -> DataFrame
     return best.select(group, "rank", "word", "count", "score")
 
 
+def suggest_stop_words(
+    articles: DataFrame,
+    stop_words: DataFrame,
+    labels: Sequence[int] = TOPIC_LABELS,
+    one_in: int = 100,
+    max_ratio: int = 2,
+) -> DataFrame:
+    """Unlisted words that say nothing about the topic, with their ``lowest_share`` and ``highest_share``.
+
+    A share is the part of one topic's articles that hold the word. The lowest must reach one in
+    ``one_in``, and the highest may be ``max_ratio`` times as large. ``articles`` holds each article once.
+    """
+    labelled = articles.where(F.col("label").isin(*labels))
+    per_topic = F.array(*[F.count_if(F.col("label") == label) for label in labels])
+    held = labelled.select("label", F.explode(F.array_distinct(words("description"))).alias("word"))
+    spread = without_stop_words(held.groupBy("word").agg(per_topic.alias("holders")), stop_words)
+
+    sized = spread.withColumn("articles", labelled.agg(per_topic).scalar())
+    shares = F.array(*[F.try_divide(F.get("holders", at), F.get("articles", at)) for at in range(len(labels))])
+    extremes = sized.select("word", F.array_min(shares).alias("lowest_share"), F.array_max(shares).alias("highest_share"))
+    lowest = F.col("lowest_share")
+    return extremes.where((lowest >= 1 / one_in) & (F.col("highest_share") <= max_ratio * lowest))
+
+
 def length_profile(texts: DataFrame, group: str) -> DataFrame:
     """Each group's words per text: mean, exact median, exact 95th percentile and maximum."""
     lengths = _length_histogram(texts, group).groupBy(group)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators import groups, sketches
 from wordtide.plans.counts import word_count_all
+from wordtide.plans.sql import words_of
 from wordtide.sources.scratch import scratch_folder, write_table
 from wordtide.sources.tables import read_deliveries, read_table
 
@@ -31,6 +32,14 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.length_percentiles(read_deliveries(spark, data_dir), "source_id")
 
 
+LENGTH_PERCENTILES_SQL = f"""
+SELECT source_id, percentile, count(*) AS records,
+       list(length ORDER BY length)[(percentile * count(*) + 99) // 100] AS words
+FROM (SELECT source_id, len({words_of("description")}) AS length, unnest([50, 90, 99]) AS percentile FROM news_articles)
+GROUP BY source_id, percentile
+"""
+
+
 def sampled_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate all word counts from a repeatable 10% sample of the articles."""
     return sketches.sampled_counts(read_table(spark, data_dir, "news_articles"))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.operators import groups, similarity, vocabulary
 from wordtide.operators.counting import count_words
 from wordtide.operators.tokens import without_stop_words
-from wordtide.plans.sql import STOP_WORDS, TARGETS, TOKENS, words_of
-from wordtide.sources.tables import read_deliveries, read_table
+from wordtide.plans.sql import ARTICLE_TOKENS, ARTICLES, STOP_WORDS, TARGETS, TOKENS, words_of
+from wordtide.sources.tables import read_articles, read_deliveries, read_table
 
 
 def word_count_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,22 @@ FROM scored QUALIFY rank <= 25
 """
 
 
+def stop_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest words for the stop list: unlisted ones that are common, and about equally so, in every topic."""
+    return groups.suggest_stop_words(read_articles(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+
+
+STOP_WORD_SUGGESTIONS_SQL = f"""
+WITH topics AS (SELECT label, count(*) AS articles FROM {ARTICLES} WHERE label BETWEEN 1 AND 4 GROUP BY label),
+shares AS (
+    SELECT word, count(DISTINCT article_id) / articles AS share
+    FROM {ARTICLE_TOKENS} JOIN topics USING (label) WHERE word NOT IN {STOP_WORDS} GROUP BY word, label, articles
+)
+SELECT word, min(share) AS lowest_share, max(share) AS highest_share FROM shares GROUP BY word
+HAVING count(*) = (SELECT count(*) FROM topics) AND lowest_share >= 0.01 AND highest_share <= 2 * lowest_share
+"""
+
+
 def description_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the number of words per description for each topic, with exact percentiles."""
     return groups.length_profile(read_deliveries(spark, data_dir), "label")

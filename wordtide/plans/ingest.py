@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.jobs.ingest import screen_lines
 from wordtide.operators import cleaning_audit
 from wordtide.operators.json_schema import infer_fields
-from wordtide.plans.sql import cleaned, lowered, pieces_of, words_of
+from wordtide.operators.redeliveries import redelivered_share
+from wordtide.plans.sql import TARGETS, cleaned, lowered, pieces_of, words_of
 from wordtide.sources.scratch import scratch_folder
 from wordtide.sources.tables import read_deliveries, read_table, spread
 
@@ -82,3 +83,35 @@ SELECT source_id, count(piece) AS pieces, count(*) FILTER ({cleaned("piece")} =
 FROM (SELECT * FROM {_PIECES} WHERE piece <> '' UNION ALL SELECT source_id, NULL FROM news_articles)
 GROUP BY source_id
 """
+
+
+def hidden_target_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the mentions of a target that go uncounted because the cleaning glues them to a neighbour."""
+    return cleaning_audit.hidden_targets(read_deliveries(spark, data_dir))
+
+
+HIDDEN_TARGET_MENTIONS_SQL = rf"""
+SELECT target, counted_as, count(*) AS count
+FROM (
+    SELECT unnest(regexp_extract_all({lowered("piece")}, '[\pL\pM\p{{Nd}}_]+')) AS target,
+           {cleaned("piece")} AS counted_as
+    FROM {_PIECES}
+)
+WHERE target IN {TARGETS} AND target <> counted_as GROUP BY ALL
+"""
+
+
+def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per delivered file how many records and words only repeat an earlier line."""
+    return redelivered_share(spread(read_table(spark, data_dir, "news_lines")))
+
+
+REDELIVERED_LINES_SQL = f"""
+SELECT delivery_date, file_name, count(*) AS records, count(*) FILTER (again) AS repeated_records,
+       sum(length)::BIGINT AS tokens, coalesce(sum(length) FILTER (again), 0)::BIGINT AS repeated_tokens
+FROM (
+    SELECT *, len({words_of("description")}) AS length, line_id > min(line_id) OVER (PARTITION BY raw_line) AS again
+    FROM {PARSED_LINES} WHERE NOT blank
+)
+GROUP BY delivery_date, file_name
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.models import clusters, naive_bayes, themes, word_vectors
 from wordtide.models.features import Features
+from wordtide.operators.groups import TOPIC_LABELS
 from wordtide.plans.sql import ARTICLE_TOKENS, ARTICLES
 from wordtide.sources.scratch import scratch_folder
 from wordtide.sources.tables import read_articles, read_table
@@ -19,7 +20,7 @@ def label_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = read_table(spark, data_dir, "news_articles")
     model_dir = f"{scratch_folder(spark, 'output')}/model"
     naive_bayes.train(articles.dropDuplicates(["article_id"]), model_dir)
-    unlabelled = articles.where(F.col("label").isNull() | ~F.col("label").isin(*naive_bayes.TOPIC_LABELS))
+    unlabelled = articles.where(F.col("label").isNull() | ~F.col("label").isin(*TOPIC_LABELS))
     return naive_bayes.Classifier(spark, model_dir).predict(unlabelled.dropDuplicates(["article_id"]))
 
 

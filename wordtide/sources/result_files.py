@@ -1,4 +1,4 @@
-"""Output folders that hold one date-stamped Parquet file per run."""
+"""Output folders as one table of rows, for the checks in ``operators.stored`` and for the migration."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from wordtide.sources.files import Folder
 
+# A part of a result that the daily job has published, and the date-stamped name that it goes by.
+_PUBLISHED_PART = r"^(word_count(?:_all)?)/run_date=([0-9]{4})-([0-9]{2})-([0-9]{2})/[^/]+$"
+_STAMPED_NAME = "$1_$2$3$4.parquet"
+
 
 def read_result_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
     """All rows of all files below each dataset's folder: ``dataset_id``, ``file_name``, ``word``, ``count``.
 
-    ``file_name`` is the path within the folder. This is the input of the checks in
-    ``operators.stored`` and of the migration.
+    ``file_name`` is the path within the folder. The parts of a published result share one name, such
+    as ``word_count_all_20250106.parquet``, so single-file results and published ones are read alike.
     """
 
     def read(dataset_id: int, folder: str) -> DataFrame:
         rows = spark.read.schema("word string, count bigint").parquet(str(folder), recursiveFileLookup=True)
         below_folder = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{Folder(spark, folder).depth()}}}", "")
-        return rows.select(F.lit(dataset_id).cast("long").alias("dataset_id"), below_folder.alias("file_name"), "*")
+        file_name = F.regexp_replace(below_folder, _PUBLISHED_PART, _STAMPED_NAME)
+        return rows.select(F.lit(dataset_id).cast("long").alias("dataset_id"), file_name.alias("file_name"), "*")
 
     return reduce(DataFrame.unionByName, [read(dataset_id, folder) for dataset_id, folder in folders.items()])
