@@ -1,13 +1,20 @@
-"""Helpers shared by the tests: comparisons, DuckDB access and plain-Python word rules."""
+"""Helpers shared by the tests: small inputs, comparisons, DuckDB access and plain-Python word rules."""
 
+import json
 import re
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wordtide import settings
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -30,6 +37,39 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def large_cluster_session(spark: SparkSession) -> SparkSession:
+    """A session in which small tables take the paths of huge ones: no lookup is broadcast, and hot keys are split."""
+    session = spark.newSession()
+    session.conf.set(settings.ROWS_PER_TASK, "40")
+    session.conf.set(settings.BROADCAST_BYTES, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table from tuples."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """Tuples as an Arrow table with the given Spark schema."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+
+
+def write_lines(path: Path, *lines: str | dict) -> Path:
+    """Write a JSON Lines file; a text is written as it is."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    written = [line if isinstance(line, str) else json.dumps(line) for line in lines]
+    path.write_text("".join(f"{line}\n" for line in written), encoding="utf-8")
+    return path
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but any job that computes them fails, as if the cluster had been stopped."""
+    return rows.where(F.assert_true(F.rand() < 0, "stopped").isNull())
+
+
 def _in_order(table: DataFrame | pa.Table) -> pa.Table:
     """The table sorted by its exact columns, with UTC timestamps and plain list types."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
