@@ -15,7 +15,7 @@ from wordtide.jobs.revisions import AdjustableCounts, ArticleStore
 from wordtide.jobs.totals import RunningTotals, monthly_batches
 from wordtide.operators.counting import count_words
 from wordtide.operators.quality import ResultError
-from wordtide.operators.stored import validate_files
+from wordtide.operators.stored import validate_files, with_run
 from wordtide.plans.archive import STORED_RESULTS_MIGRATION_SQL
 from wordtide.plans.revisions import ARTICLE_REVISION_UPSERT_SQL
 from wordtide.sources.result_files import read_result_files
@@ -151,3 +151,11 @@ def test_an_index_lookup_reads_one_folder_per_word(spark, odd_dir, tmp_path, cap
     found.explain("formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [bucket" in plan and "PushedFilters: [In(word" in plan
+
+
+def test_only_exact_names_with_real_dates_are_results(spark):
+    results = {"word_count_20240229.parquet": "targets", "word_count_all_20240229.parquet": "all"}
+    impossible = [f"word_count_{stamp}.parquet" for stamp in ("20250229", "20251301", "20250100", "00000101", "2025011")]
+    others = ["2025-01-01", "20250101", "word_count_20250101.parquet\n", "old/word_count_20250101.parquet", ""]
+    named = with_run(frame(spark, "file_name string", [(name,) for name in [*results, *impossible, *others]]))
+    assert rows_of(named.dropna()) == [(*result, date(2024, 2, 29)) for result in results.items()]

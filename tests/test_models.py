@@ -128,7 +128,7 @@ def test_themes_of_odd_articles(spark, odd_dir):
     features = Features(read_articles(spark, odd_dir), read_table(spark, odd_dir, "stop_words"), max_slots=16)
     learned = themes.learn_themes(features, iterations=3)
     assert learned.top_words.count() == 8 * 15
-    assert learned.mixes.count() == 8 * features.terms.select("article_id").distinct().count()
+    assert learned.mixes.count() == 8 * features.articles.count()
 
 
 def test_suggestions_come_from_the_watched_words_topic_and_are_new_to_the_list(spark, topical):

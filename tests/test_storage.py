@@ -3,6 +3,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tests.support import at, failing, frame, rows_of
 from wordtide.sources import keyed
 from wordtide.sources.keyed import KeyedTable
 from wordtide.sources.scratch import materialize_measured, shared_folder
-from wordtide.sources.tables import stream_table
+from wordtide.sources.tables import spread, stream_table
 from wordtide.sources.timeline import Timeline
 
 SCHEMA = "word string, count bigint"
@@ -87,6 +89,17 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("row_groups", [1, 200])
+def test_a_scan_is_spread_only_if_too_few_of_its_splits_hold_rows(spark, tmp_path, capsys, row_groups):
+    cores, file = spark.sparkContext.defaultParallelism, tmp_path / "rows.parquet"
+    pq.write_table(pa.table({"id": range(200_000)}), file, row_group_size=200_000 // row_groups)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", file.stat().st_size // cores)
+
+    spread(session.read.parquet(str(file))).explain()
+    assert ("Exchange" in capsys.readouterr().out) == (row_groups <= cores / 2)
+
+
 def test_streaming_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         stream_table(spark, tmp_path, "news_articles")

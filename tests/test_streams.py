@@ -103,17 +103,31 @@ def test_counts_follow_files_as_they_land(spark, tmp_path):
     assert rows_of(job.read()) == [("a", 1, date(2025, 2, 2)), ("b", 2, date(2025, 2, 1)), ("c", 1, date(2025, 2, 1))]
 
 
-def test_a_late_article_joins_two_sessions(spark, tmp_path):
-    def mention(clock):
-        return (1, 5, at(f"2025-01-01 {clock}"), at("2025-01-09"), None, None, "Asia asia")
+def mentions_at(spark, *clocks):
+    rows = [(1, 5, at(f"2025-01-01 {clock}"), at("2025-01-09"), None, None, "Asia asia") for clock in clocks]
+    return frame(spark, SCHEMAS["news_articles"], rows)
+
 
+def test_a_late_article_joins_two_sessions(spark, tmp_path):
     job = MentionSessions(spark, tmp_path / "job")
-    job.store(frame(spark, SCHEMAS["news_articles"], [mention("10:00"), mention("12:00")]), 0)
+    job.store(mentions_at(spark, "10:00", "12:00"), 0)
     assert job.read().count() == 2
-    job.store(frame(spark, SCHEMAS["news_articles"], [mention("11:00")]), 1)
+    job.store(mentions_at(spark, "11:00"), 1)
     assert rows_of(job.read()) == [(5, "asia", at("2025-01-01 10:00"), at("2025-01-01 12:00"), 3, 6)]
 
 
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path):
+    job = MentionSessions(spark, tmp_path / "job")
+    job.store(mentions_at(spark, "01:00", "10:00", "15:00", "20:00"), 0)
+    job.store(mentions_at(spark, "10:00", "14:30", "15:00", "16:00"), 1)
+
+    sessions = [("01:00", "01:00", 1), ("10:00", "10:00", 2), ("14:30", "16:00", 4), ("20:00", "20:00", 1)]
+    expected = [(at(f"2025-01-01 {first}"), at(f"2025-01-01 {last}"), records) for first, last, records in sessions]
+    assert rows_of(job.read().select("first_at", "last_at", "records")) == expected
+    (second_batch,) = (tmp_path / "job/table").glob("commit=*.1")
+    assert rows_of(spark.read.parquet(str(second_batch)).select("records")) == [(0,), (2,), (4,)]
+
+
 def test_first_deliveries_keeps_one_row_per_id(spark):
     rows = frame(spark, "id bigint, text string", [(2**62 + 1, "a"), (2**62, None)] * 50)
     assert rows_of(first_deliveries(rows, "id")) == [(2**62, None), (2**62 + 1, "a")]

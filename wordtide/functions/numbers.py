@@ -13,3 +13,11 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 def exact_product(left: Column, right: Column) -> Column:
     """The product of two counts as a decimal: beyond three billion each, 64 bits cannot hold it."""
     return left.cast("decimal(19,0)") * right.cast("decimal(19,0)")
+
+
+def highest_first(score: str, decimals: int = 9) -> Column:
+    """A descending order in which scores that agree at this many decimals are ties.
+
+    Spark's ``round`` goes through a decimal string for every row; this stays in floating point.
+    """
+    return F.rint(F.col(score) * 10.0**decimals).desc()

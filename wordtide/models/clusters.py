@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import total
@@ -17,60 +17,75 @@ _DECIMALS = 13
 def cluster_articles(features: Features, clusters: int = 8, tolerance: float = 0.01, seed: int = 1) -> DataFrame:
     """k-means on unit-length count vectors: each article's ``cluster`` and ``distance`` to its centre.
 
+    Articles with equal counts become one weighted point, so a much-copied text is worked on once.
     MLlib finds a first grouping on vectors of bounded size. Lloyd's steps over the full vocabulary,
     with the centres as a table, then run until at most ``tolerance`` of the articles have a nearer
     centre and no cluster that could be used is empty.
     """
-    norm = F.sqrt(F.sum(F.pow("count", 2)).over(Window.partitionBy("article_id")))
-    terms = materialize(features.terms.select("article_id", "feature", (F.col("count") / norm).alias("weight")))
-    assignment = _first_grouping(features, clusters, seed)
+    # Two hashes make a digest of 128 bits, too wide for different articles to share one by chance.
+    articles = features.articles.withColumn("digest", F.array(F.xxhash64("terms"), F.xxhash64(F.lit(1), "terms")))
+    points = articles.groupBy("digest", "terms").agg(F.min("article_id").alias("point"), F.count("*").alias("copies"))
+    norm = F.sqrt(F.aggregate("terms.count", F.lit(0.0), lambda squares, count: squares + count * count))
+    points = materialize(points.withColumn("norm", norm))
+
+    settled = _settle(points, _first_grouping(features, points, clusters, seed), clusters, tolerance)
+    by_digest = Lookup(settled.join(points.select("point", "digest"), "point"), ["digest"], "copies")
+    return by_digest.join(articles, spread_by="article_id").select("article_id", "cluster", "distance")
+
+
+def _first_grouping(features: Features, points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """A ``cluster`` for every ``point``."""
+    if features.size == 0:
+        return points.select("point", F.lit(0).alias("cluster"))
+    vectors = features.as_vectors(points.select("point", "copies", "terms"))
+    vectors = materialize(Normalizer(inputCol="features", outputCol="unit").transform(vectors).drop("features"))
+    # Sparse texts lie far apart, so the default seeding, which favours distant points, leaves clusters of one.
+    k_means = KMeans(featuresCol="unit", weightCol="copies", predictionCol="cluster", initMode="random")
+    k_means.setParams(k=clusters, maxIter=40, tol=1e-3, seed=seed)
+    return k_means.fit(vectors).transform(vectors).select("point", "cluster")
+
+
+def _settle(points: DataFrame, assignment: DataFrame, clusters: int, tolerance: float) -> DataFrame:
+    """Move points to their nearest centre until few are misplaced; an empty cluster gets the farthest point."""
+    own, nearest = F.get("squared", F.col("cluster")), F.array_min("squared")
     just_seeded = False
     while True:
-        own, nearest = F.get("squared", F.col("cluster")), F.array_min("squared")
         distances, state = materialize_measured(
-            _squared_distances(terms, assignment, clusters),
-            articles=F.count("*"),
-            misplaced=F.count_if(nearest < own),
+            _squared_distances(points.drop("digest").join(assignment, "point"), clusters),
+            articles=total("copies"),
+            misplaced=total("copies", where=nearest < own),
             used=F.collect_set("cluster"),
-            farthest=F.max(F.when(own > 0, F.struct(own, "article_id")))["article_id"],
+            farthest=F.max(F.when(own > 0, F.struct(own, "point")))["point"],
         )
         unused = sorted(set(range(clusters)).difference(state["used"]))
         needs_seed = bool(unused) and state["farthest"] is not None
         if not needs_seed and not just_seeded and state["misplaced"] <= tolerance * state["articles"]:
-            return distances.select("article_id", "cluster", F.sqrt(own).alias("distance"))
+            return distances.select("point", "copies", "cluster", F.sqrt(own).alias("distance"))
 
         cluster = (F.array_position("squared", nearest) - 1).cast("int")
         if needs_seed:
-            cluster = F.when(F.col("article_id") == state["farthest"], unused[0]).otherwise(cluster)
-        assignment, just_seeded = distances.select("article_id", cluster.alias("cluster")), needs_seed
-
-
-def _first_grouping(features: Features, clusters: int, seed: int) -> DataFrame:
-    if features.size == 0:
-        return features.terms.select("article_id", F.lit(0).alias("cluster"))
-    vectors = Normalizer(inputCol="features", outputCol="unit").transform(features.vectors())
-    # Sparse texts lie far apart, so the default seeding, which favours distant points, leaves clusters of one.
-    k_means = KMeans(
-        featuresCol="unit", predictionCol="cluster", k=clusters, initMode="random", maxIter=40, tol=1e-3, seed=seed
-    )
-    return k_means.fit(vectors).transform(vectors).select("article_id", "cluster")
+            cluster = F.when(F.col("point") == state["farthest"], unused[0]).otherwise(cluster)
+        assignment, just_seeded = distances.select("point", cluster.alias("cluster")), needs_seed
 
 
-def _squared_distances(terms: DataFrame, assignment: DataFrame, clusters: int) -> DataFrame:
-    """Each article's ``squared`` distances to the means of all clusters; null for an empty cluster."""
+def _squared_distances(placed: DataFrame, clusters: int) -> DataFrame:
+    """Each point's ``squared`` distances to the means of all clusters; null for an empty cluster."""
     members = [F.col("cluster") == index for index in range(clusters)]
-    assignment, measured = materialize_measured(assignment, sizes=F.array(*map(F.count_if, members)))
-    placed = terms.join(assignment, "article_id")
+    placed, measured = materialize_measured(placed, sizes=F.array(*[total("copies", inside) for inside in members]))
+    terms = placed.select("point", "copies", "cluster", "norm", F.inline("terms"))
+    weight = F.col("count") / F.col("norm")
 
-    means = [F.try_divide(total("weight", where=inside), F.lit(size)) for inside, size in zip(members, measured["sizes"])]
-    centres = placed.groupBy("feature").agg(F.count("*").alias("articles"), F.array(*means).alias("means"))
-    centres = Lookup(centres, ["feature"], "articles")
+    means = [
+        F.try_divide(total(weight * F.col("copies"), where=inside), F.lit(size))
+        for inside, size in zip(members, measured["sizes"])
+    ]
+    centres = terms.groupBy("feature").agg(F.count("*").alias("points"), F.array(*means).alias("means"))
+    centres = Lookup(centres, ["feature"], "points")
     mean = [F.col("means")[index] for index in range(clusters)]
     lengths = centres.table.agg(*[F.sum(value * value) for value in mean]).first()
 
     squared = [
-        F.abs(F.round(1 - 2 * F.sum(F.col("weight") * value) + F.lit(length), _DECIMALS))
-        for value, length in zip(mean, lengths)
+        F.abs(F.round(1 - 2 * F.sum(weight * value) + F.lit(length), _DECIMALS)) for value, length in zip(mean, lengths)
     ]
-    joined = centres.join(placed, spread_by="article_id")
-    return joined.groupBy("article_id", "cluster").agg(F.array(*squared).alias("squared"))
+    joined = centres.join(terms, spread_by="point")
+    return joined.groupBy("point", "copies", "cluster").agg(F.array(*squared).alias("squared"))

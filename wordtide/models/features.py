@@ -1,11 +1,10 @@
 """Articles as vectors of word counts."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide import settings
 from wordtide.operators.ranking import with_running_totals
 from wordtide.operators.skew import Lookup
 from wordtide.operators.tokens import term_rows, without_stop_words
@@ -19,7 +18,8 @@ class Features:
     """The words, stop words apart, that at least ``min_articles`` articles hold.
 
     ``vocabulary`` numbers each such ``word`` as a ``feature`` from 0, the most widely held first.
-    ``terms`` has the ``count`` of each ``feature`` per ``article_id``.
+    ``articles`` has, for each ``article_id`` with a feature, its ``terms``: an ascending array of
+    ``feature`` and ``count``.
     """
 
     def __init__(self, articles: DataFrame, stop_words: DataFrame, min_articles: int = 5, max_slots: int = MAX_SLOTS):
@@ -28,25 +28,29 @@ class Features:
         ranked = with_running_totals(spread, [F.desc("articles"), F.asc("word")], rank=F.lit(1))
         numbered = Lookup(ranked.select("word", "articles", (F.col("rank") - 1).alias("feature")), ["word"], "articles")
         self.vocabulary = numbered.table
-        self.terms = numbered.join(counts, spread_by="article_id").select("article_id", "feature", "count")
+        self.articles = materialize(numbered.join(counts, spread_by="article_id").groupBy("article_id").agg(_terms()))
         self.size = numbered.size
         self.slots = min(self.size, max_slots)
 
-    def vectors(self) -> DataFrame:
-        """An MLlib vector ``features`` of counts for each ``article_id`` that has a feature.
+    def as_vectors(self, rows: DataFrame) -> DataFrame:
+        """Replace ``terms`` by an MLlib vector ``features``; the other columns must tell the rows apart.
 
         No feature is dropped: if there are more than slots, the rarer ones share those of the others.
         """
-        by_article = self.terms.repartition(settings.shuffle_partitions(self.terms.sparkSession), "article_id")
-        slots = by_article.groupBy("article_id", (F.col("feature") % self.slots).alias("slot"))
-        entries = F.sort_array(F.collect_list(F.struct("slot", "count")))
-        rows = slots.agg(F.sum("count").alias("count")).groupBy("article_id").agg(entries.alias("entries"))
+        keys = [name for name in rows.columns if name != "terms"]
+        if self.size > self.slots:
+            shared = rows.select(*keys, F.inline("terms")).withColumn("feature", F.col("feature") % self.slots)
+            rows = shared.groupBy(*keys, "feature").agg(F.sum("count").alias("count")).groupBy(*keys).agg(_terms())
         # Parsing a sparse vector's JSON form is the one way to build it without a Python UDF.
         sparse = F.struct(
             F.lit(0).alias("type"),
             F.lit(self.slots).alias("size"),
-            F.col("entries.slot").alias("indices"),
-            F.col("entries.count").alias("values"),
+            F.col("terms.feature").alias("indices"),
+            F.col("terms.count").alias("values"),
         )
         vector = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
-        return materialize(rows.select("article_id", vector["features"].alias("features")))
+        return rows.select(*keys, vector["features"].alias("features"))
+
+
+def _terms() -> Column:
+    return F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("terms")

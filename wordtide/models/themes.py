@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.models.features import Features
 from wordtide.sources.frames import empty_table
+from wordtide.sources.scratch import materialize
 
 
 class Themes(NamedTuple):
@@ -33,9 +34,9 @@ def learn_themes(features: Features, themes: int = 8, top: int = 15, iterations:
     """
     if features.size == 0:
         schemas = ("theme int, rank int, word string, weight double", "article_id bigint, theme int, weight double")
-        return Themes(*[empty_table(features.terms.sparkSession, StructType.fromDDL(schema)) for schema in schemas])
+        return Themes(*[empty_table(features.articles.sparkSession, StructType.fromDDL(schema)) for schema in schemas])
 
-    vectors = features.vectors()
+    vectors = materialize(features.as_vectors(features.articles))
     lda = LDA(k=themes, maxIter=iterations, seed=seed, optimizer="online", subsamplingRate=0.1, learningOffset=1.0)
     model = lda.fit(vectors)
 

@@ -20,12 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ties form the next, much smaller graph. The number of passes grows with the logarithm of the
     graph's size, not with the length of its chains.
     """
-    levels = []
+    spark, levels = edges.sparkSession, []
     while True:
         edges, measured = materialize_measured(edges, edges=F.count("*"))
         if levels and measured["edges"] == 0:
             break
-        tasks = max(1, math.ceil(2 * measured["edges"] / settings.rows_per_task(edges.sparkSession)))
+        fewest_tasks = 1 if levels else settings.shuffle_partitions(spark)
+        tasks = max(fewest_tasks, math.ceil(2 * measured["edges"] / settings.rows_per_task(spark)))
         roots = materialize(_local_roots(edges, tasks, seed=len(levels)))
         if tasks == 1:
             levels.append(roots.toDF("node", "component"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.numbers import exact_product, total
+from wordtide.functions.numbers import exact_product, highest_first, total
 from wordtide.functions.text import TARGET_WORDS, length_in_words, words
 from wordtide.operators.counting import count_words
 from wordtide.operators.ranking import top_per_group
@@ -48,7 +48,7 @@ def distinctive_words(texts: DataFrame, group: str, size: int = 25) -> DataFrame
 
     overused = counts.where(exact_product(inside, outside_tokens) > exact_product(outside, inside_tokens))
     scored = overused.withColumn("score", 2 * (surprise(inside, inside_tokens) + surprise(outside, outside_tokens)))
-    best = top_per_group(scored, [group], [F.round("score", 6).desc(), F.asc("word")], size)
+    best = top_per_group(scored, [group], [highest_first("score", decimals=6), F.asc("word")], size)
     return best.select(group, "rank", "word", "count", "score")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.numbers import highest_first
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.skew import with_group_totals
 from wordtide.operators.tokens import term_rows
@@ -15,5 +16,5 @@ def article_keywords(articles: DataFrame, size: int = 5) -> DataFrame:
     terms, corpus = materialize_measured(terms, articles=F.count_if(F.col("term") == 0))
     spread = with_group_totals(terms, ["word"], spread_by="article_id", articles=F.count("*"))
     scored = spread.withColumn("score", F.col("count") * F.log(corpus["articles"] / F.col("articles")))
-    best = top_per_group(scored, ["article_id"], [F.round("score", 9).desc(), F.asc("word")], size)
+    best = top_per_group(scored, ["article_id"], [highest_first("score"), F.asc("word")], size)
     return best.select("article_id", "rank", "word", "count", "score")

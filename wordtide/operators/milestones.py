@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.dates import HOUR, SECOND, floor_to
+from wordtide.functions.dates import DAY, SECOND, floor_to
 from wordtide.operators.skew import possible_matches
 
 # Every power of ten from 10 that a 64-bit count can reach.
@@ -17,19 +17,19 @@ def milestones(mentions: DataFrame, totals: DataFrame) -> DataFrame:
     ``totals`` has each word's ``count`` of all time, so earlier mentions need not be read.
 
     Sorting the mentions of a common word would fall to one task. The search narrows instead: to the
-    hour in which a threshold is passed, then to the second, then to the microsecond. No window holds
+    day on which a threshold is passed, then to the second, then to the microsecond. No window holds
     more rows than there are such periods, and few mentions outside the periods found are shuffled.
     """
     timed = mentions.select("word", "count", F.unix_micros("received_at").alias("at"))
 
-    hours = timed.groupBy("word", floor_to(F.col("at"), HOUR).alias("start")).agg(F.sum("count").alias("within"))
+    days = timed.groupBy("word", floor_to(F.col("at"), DAY).alias("start")).agg(F.sum("count").alias("within"))
     from_here_on = F.sum("within").over(Window.partitionBy("word").orderBy(F.desc("start")))
-    hours = hours.join(totals, "word").withColumn("before", F.col("count") - from_here_on)
+    days = days.join(totals, "word").withColumn("before", F.col("count") - from_here_on)
     thresholds = F.array(*[F.lit(threshold).cast("long") for threshold in THRESHOLDS])
     passes = F.col("threshold").between(F.col("before") + 1, F.col("before") + F.col("within"))
-    found = hours.withColumn("threshold", F.explode(thresholds)).where(passes)
+    found = days.withColumn("threshold", F.explode(thresholds)).where(passes)
 
-    for coarse, fine in ((HOUR, SECOND), (SECOND, 1)):
+    for coarse, fine in ((DAY, SECOND), (SECOND, 1)):
         near = possible_matches(timed.withColumn("start", floor_to(F.col("at"), coarse)), found, ["word", "start"])
         periods = near.groupBy("word", "start", floor_to(F.col("at"), fine).alias("at"))
         periods = periods.agg(F.sum("count").alias("within"))

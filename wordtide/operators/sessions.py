@@ -29,15 +29,21 @@ def session_fragments(articles: DataFrame, targets: Sequence[str] = TARGET_WORDS
     ).drop("hour")
 
 
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Join fragments and earlier sessions that overlap or lie at most an hour apart."""
-    in_order = Window.partitionBy(*SESSION_KEY).orderBy("first_at")
+def session_changes(sessions: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The changes that new ``fragments`` make to ``sessions``; pieces at most an hour apart are joined.
+
+    Returns every session that is new or has grown. One that has become part of a session with an
+    earlier start is returned with 0 ``records``, and one that no fragment touches is left out.
+    """
+    pieces = sessions.withColumn("is_new", F.lit(False)).unionByName(fragments.withColumn("is_new", F.lit(True)))
+    in_order = Window.partitionBy(*SESSION_KEY).orderBy("first_at", "is_new")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("opens", F.unix_micros("first_at") - F.unix_micros(reach) > HOUR)
-    sessions = marked.withColumn("session", F.count_if("opens").over(in_order)).groupBy(*SESSION_KEY, "session")
-    return sessions.agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("records").alias("records"),
-        F.sum("count").alias("count"),
-    ).drop("session")
+    opens = F.coalesce(F.unix_micros("first_at") - F.unix_micros(reach) > HOUR, F.lit(True))
+    numbered = pieces.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
+
+    session = Window.partitionBy(*SESSION_KEY, "session")
+    totals = {name: F.when(F.col("opens"), F.sum(name).over(session)).otherwise(0) for name in ("records", "count")}
+    merged = numbered.withColumns(
+        {**totals, "last_at": F.max("last_at").over(session), "touched": F.bool_or("is_new").over(session)}
+    )
+    return merged.where(F.col("touched") & (F.col("opens") | ~F.col("is_new"))).select(*sessions.columns)

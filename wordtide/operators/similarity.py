@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide import settings
+from wordtide.functions.numbers import highest_first
 from wordtide.operators.ranking import top_per_group
-from wordtide.operators.skew import Lookup
+from wordtide.operators.skew import Lookup, hash_slot
 from wordtide.sources.scratch import materialize
 
 _WORDS_PER_PRODUCT = 4096
@@ -20,25 +21,43 @@ def similar_sources(counts: DataFrame, size: int = 5, sources_per_block: int = 5
 
     A self-join on the word would emit every pair of sources for every word. Instead, sources are
     hashed into blocks and words into shards. A task multiplies two blocks over one shard and emits
-    one partial sum per pair, so its input and its output are both bounded.
+    one partial sum per pair that shares a word, so its input and its output are both bounded.
     """
     spark = counts.sparkSession
     counts = materialize(counts)
-    lengths = counts.groupBy("source_id").agg(F.count("*").alias("words"), F.sqrt(F.sum(F.pow("count", 2))).alias("norm"))
+    norm = F.sqrt(F.sum(F.pow("count", 2)))
+    lengths = counts.groupBy("source_id").agg(F.count("*").alias("words"), norm.alias("norm"))
     sources = Lookup(lengths, ["source_id"], "words")
+    weights = sources.join(counts, spread_by="word").withColumn("weight", F.col("count") / F.col("norm"))
+
     blocks = max(1, math.ceil(sources.size / sources_per_block))
-    tiles = blocks * (blocks + 1) // 2
     tasks = max(settings.shuffle_partitions(spark), math.ceil(sources.matches * blocks / settings.rows_per_task(spark)))
+    parts = _partial_products(_deal_out(weights.select("source_id", "word", "weight"), blocks, tasks))
 
-    cells = sources.join(counts, spread_by="word").select(
-        "source_id",
-        "word",
-        (F.col("count") / F.col("norm")).alias("weight"),
-        F.pmod(F.xxhash64("source_id"), F.lit(blocks)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"),
+    pairs = parts.groupBy("left", "right").agg(F.least(F.sum("product"), F.lit(1.0)).alias("similarity"))
+    both_ways = pairs.select(
+        F.stack(F.lit(2), "left", "right", "right", "left").alias("source_id", "other_source_id"), "similarity"
     )
-    tile = F.least("block", "partner") * blocks + F.greatest("block", "partner")
-    shard = F.pmod(F.xxhash64("word"), F.lit(math.ceil(tasks / tiles)))
+    best = top_per_group(both_ways, ["source_id"], [highest_first("similarity"), F.asc("other_source_id")], size)
+    return best.select("source_id", "rank", "other_source_id", "similarity")
+
+
+def _deal_out(weights: DataFrame, blocks: int, tasks: int) -> DataFrame:
+    """Send each row to one ``task`` for every ``partner`` block that its own ``block`` has to meet."""
+    tiles = blocks * (blocks + 1) // 2
+    shards = math.ceil(tasks / tiles)
+    copies = weights.withColumn("block", hash_slot("source_id", slots=blocks))
+    copies = copies.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tile = high * (high + 1) / 2 + low
+    task = (tile * shards + hash_slot("word", slots=shards)).cast("int")
+    # Hashing so few task numbers would give some partitions several and others none.
+    return copies.withColumn("task", task).repartitionById(tiles * shards, "task")
+
+
+def _partial_products(dealt: DataFrame) -> DataFrame:
+    """Per task, the ``product`` of the weights of a ``left`` and a ``right`` source, summed over its words."""
 
     def multiply(rows: pd.DataFrame) -> pd.DataFrame:
         word, distinct_words = pd.factorize(rows["word"])
@@ -54,15 +73,4 @@ def similar_sources(counts: DataFrame, size: int = 5, sources_per_block: int = 5
         left, right = np.nonzero(np.triu(products * belongs, 1))
         return pd.DataFrame({"left": ids[left], "right": ids[right], "product": products[left, right]})
 
-    parts = (
-        cells.withColumns({"tile": tile, "shard": shard})
-        .repartition(tasks, "tile", "shard")
-        .groupBy("tile", "shard")
-        .applyInPandas(multiply, "left bigint, right bigint, product double")
-    )
-    pairs = parts.groupBy("left", "right").agg(F.least(F.sum("product"), F.lit(1.0)).alias("similarity"))
-    both_ways = pairs.select(
-        F.stack(F.lit(2), "left", "right", "right", "left").alias("source_id", "other_source_id"), "similarity"
-    )
-    best = top_per_group(both_ways, ["source_id"], [F.round("similarity", 9).desc(), F.asc("other_source_id")], size)
-    return best.select("source_id", "rank", "other_source_id", "similarity")
+    return dealt.groupBy("task").applyInPandas(multiply, "left bigint, right bigint, product double")

@@ -14,6 +14,9 @@ MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_ROWS = 2_000_000
 SHARD = "_shard"
 
+# Shards are hashed to tasks, so each must be well below a task's share for the load to come out even.
+_SHARDS_PER_TASK = 4
+
 # The most entries in a broadcast table of hash slots. More keys only make more of them share a slot.
 MAX_SLOT_ENTRIES = 1 << 22
 
@@ -23,8 +26,8 @@ class Lookup:
 
     The table's column ``matches`` tells how many rows of the larger table carry each key. The table
     is written once and measured. If it is small, it is broadcast. Otherwise the join shuffles, and
-    each hot key is split into shards that one task can take. A hot key must hold more than one in
-    ``MAX_HOT_KEYS`` of all rows, so the broadcast list of their hashes is shorter than that.
+    each key that would unbalance a task is split into shards. Such a hot key must hold more than one
+    in ``MAX_HOT_KEYS`` of all rows, so the broadcast list of their hashes is shorter than that.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], matches: str):
@@ -38,7 +41,8 @@ class Lookup:
         self.matches: int = measured["matches"]
         self._small = self.size <= MAX_BROADCAST_ROWS and Folder(spark, path).size() <= settings.broadcast_bytes(spark)
 
-        shard_rows = max(settings.rows_per_task(spark), self.matches / MAX_HOT_KEYS)
+        fair_share = self.matches / (_SHARDS_PER_TASK * settings.shuffle_partitions(spark))
+        shard_rows = max(min(settings.rows_per_task(spark), fair_share), self.matches / MAX_HOT_KEYS, 1)
         self._hot = None
         if (measured["most"] or 0) > shard_rows:
             hot = self.table.where(F.col(matches) > shard_rows).groupBy(F.xxhash64(*keys).alias("_hot_key"))

@@ -8,7 +8,7 @@ one of mode ``all``. Other names and impossible dates are no results.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.dates import month_start
@@ -16,20 +16,24 @@ from wordtide.functions.numbers import total
 from wordtide.functions.text import TARGET_WORDS, is_clean_word, word_array
 from wordtide.operators.quality import require_count_schema
 from wordtide.operators.skew import Lookup, with_group_totals
+from wordtide.sources.scratch import materialize
 
-# The name of a finished result, and of a file that a stopped run left behind.
-_RESULT_NAME = r"\Aword_count_(all_)?([0-9]{8})\.parquet\z"
-_UNFINISHED_NAME = r"\Atemp_word_count_(all_)?([0-9]{8})/"
+# The name of a finished result, and of a file that a stopped run left behind. There is no year 0.
+_RESULT_NAME = r"\Aword_count_(?:all_)?(?!0000)[0-9]{8}\.parquet\z"
+_UNFINISHED_NAME = r"\Atemp_([^/]+)/"
+_ALL_WORDS_PREFIX = "word_count_all_"
 
 RUN = ["dataset_id", "run_date"]
 
 
-def with_run(stored: DataFrame, pattern: str = _RESULT_NAME) -> DataFrame:
+def with_run(stored: DataFrame) -> DataFrame:
     """Add the ``mode`` and ``run_date`` in the file's name; ``run_date`` is null for other files."""
-    stamp = F.regexp_extract("file_name", pattern, 2)
-    run_date = F.when(stamp >= "0001", F.try_to_date(stamp, "yyyyMMdd"))
-    mode = F.when(F.regexp_extract("file_name", pattern, 1) == "", "targets").otherwise("all")
-    return stored.withColumns({"mode": mode, "run_date": run_date})
+    name = F.col("file_name")
+    stamp = F.substring_index(name, "_", -1)
+    # This runs on every row, and a cast is far cheaper than parsing by a date pattern.
+    day = F.concat_ws("-", stamp.substr(1, 4), stamp.substr(5, 2), stamp.substr(7, 2)).try_cast("date")
+    mode = F.when(name.startswith(_ALL_WORDS_PREFIX), "all").otherwise("targets")
+    return stored.withColumns({"mode": mode, "run_date": F.when(name.rlike(_RESULT_NAME), day)})
 
 
 def _results(stored: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def _results(stored: DataFrame) -> DataFrame:
 
 
 def _all_words_results(stored: DataFrame) -> DataFrame:
-    return _results(stored.where(F.col("file_name").startswith("word_count_all_"))).select(*RUN, "word", "count")
+    return _results(stored.where(F.col("file_name").startswith(_ALL_WORDS_PREFIX))).select(*RUN, "word", "count")
 
 
 def all_words_counts(stored: DataFrame) -> DataFrame:
@@ -108,10 +112,12 @@ def missing_results(stored: DataFrame) -> DataFrame:
 
     ``stopped`` tells whether a run began writing the result and left its temporary folder behind.
     """
-    files = stored.select("dataset_id", "file_name").distinct()
+    files = materialize(stored.select("dataset_id", "file_name").distinct())
     key = [*RUN, "mode"]
     results = with_run(files).where(F.col("run_date").isNotNull())
-    unfinished = with_run(files, _UNFINISHED_NAME).select(*key, F.lit(True).alias("stopped")).distinct()
+    intended_name = F.concat(F.regexp_extract("file_name", _UNFINISHED_NAME, 1), F.lit(".parquet"))
+    unfinished = with_run(files.withColumn("file_name", intended_name).distinct())
+    unfinished = unfinished.select(*key, F.lit(True).alias("stopped"))
 
     calendar = results.agg(F.sequence(F.min("run_date"), F.max("run_date"))).scalar()
     datasets = files.select("dataset_id").distinct().withColumn("calendar", calendar)

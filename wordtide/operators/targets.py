@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.dates import utc_date
+from wordtide.functions.numbers import highest_first
 from wordtide.functions.text import TARGET_WORDS, occurrences, word_array, words
 from wordtide.operators.ranking import top_overall, top_per_group
 from wordtide.operators.tokens import without_stop_words
@@ -119,5 +120,5 @@ def search(articles: DataFrame, targets: Sequence[str] = TARGET_WORDS, size: int
         rarity = math.log1p((corpus["articles"] - corpus[name] + 0.5) / (corpus[name] + 0.5))
         score += rarity * (BM25_K1 + 1) * F.col(name) / (F.col(name) + damping)
     hits = figures.select("article_id", score.alias("score")).where(F.col("score") > 0)
-    best = top_overall(hits, [F.round("score", 9).desc(), F.asc("article_id")], size)
+    best = top_overall(hits, [highest_first("score"), F.asc("article_id")], size)
     return best.select("rank", "article_id", "score")

@@ -5,6 +5,8 @@ A written table cuts the lineage, outlives any executor, and gives the optimizer
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -55,3 +57,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     """``materialize``, and also return the named aggregates over all rows."""
     rows, observation = observed(rows, **measures)
     return materialize(rows), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block; what a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder: ``<data_dir>/<name>.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.sources.files import glob_escape
 
@@ -46,7 +47,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores; one that already keeps half of them busy is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # A Parquet row group goes whole to one split and may leave others empty. This probe reads no column.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits <= cores / 2 else scan
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

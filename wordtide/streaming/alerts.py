@@ -10,11 +10,12 @@ from wordtide.functions.text import TARGET_WORDS, target_counts, words
 from wordtide.jobs.revisions import CORRECT, RETRACT
 from wordtide.operators.counting import COUNTS_SCHEMA
 from wordtide.operators.milestones import milestones
-from wordtide.operators.sessions import SESSION_KEY, merge_sessions, session_fragments
+from wordtide.operators.sessions import SESSION_KEY, session_changes, session_fragments
 from wordtide.operators.skew import possible_matches
 from wordtide.operators.tokens import word_rows
 from wordtide.operators.watchlists import watched_words
 from wordtide.sources.keyed import KeyedTable
+from wordtide.sources.scratch import cached
 from wordtide.sources.timeline import Timeline
 from wordtide.streaming.job import StreamJob, first_deliveries
 
@@ -23,7 +24,8 @@ class MentionSessions(StreamJob):
     """Each source's bursts of coverage of a target, on a feed of articles.
 
     The table of sessions is the only state. A late article can extend a session or join two, which
-    Spark's session windows allow only until a watermark closes them.
+    Spark's session windows allow only until a watermark closes them. A batch looks back only as far
+    as its earliest article, and writes only the sessions that it changes.
     """
 
     schema = "source_id bigint, word string, first_at timestamp, last_at timestamp, records bigint, count bigint"
@@ -38,8 +40,14 @@ class MentionSessions(StreamJob):
         return articles.select("source_id", "published_at", "description")
 
     def store(self, articles: DataFrame, batch_id: int) -> None:
-        pieces = self.read().unionByName(session_fragments(articles, self._targets))
-        self.table.replace(merge_sessions(pieces), str(batch_id))
+        with cached(session_fragments(articles, self._targets)) as fragments:
+            (earliest,) = fragments.agg(F.unix_micros(F.min("first_at"))).first()
+            if earliest is not None:
+                within_reach = self.read().where(F.col("last_at") >= F.timestamp_micros(F.lit(earliest - HOUR)))
+                self.table.upsert(session_changes(within_reach, fragments), str(batch_id))
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.col("records") > 0)
 
 
 class WatchlistAlerts(StreamJob):
