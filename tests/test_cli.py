@@ -5,9 +5,12 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, rows_of, run_sql, write_lines
+from tests.odd_tables import add_file
+from tests.support import assert_same_table, at, rows_of, run_sql, write_lines
 from wordtide.cli import main
+from wordtide.jobs.totals import RunningTotals
 from wordtide.plans.counts import WORD_COUNT_TARGETS_SQL
+from wordtide.streaming.counts import ReplaySafeCount
 
 
 @pytest.fixture
@@ -62,6 +65,7 @@ def test_published_results_can_be_checked_and_migrated(run, landing, tmp_path):
     run("backfill", "--input", landing, "--output", output, "--mode", "targets")
     assert "The results are in order" in run("check", "--input", output, "--targets", "the")
     assert run("migrate", "--input", output, "--output", tmp_path / "table") == "The table holds 10 counts\n"
+    assert run("compact", "--input", output, "--output", tmp_path / "months") == "The table holds 5 counts\n"
 
 
 def test_load_and_watch(run, landing, tmp_path):
@@ -70,6 +74,54 @@ def test_load_and_watch(run, landing, tmp_path):
     assert "word_count holds 5 rows" in printed and "files holds 2 rows" in printed
 
 
+def test_screen_shows_why_lines_were_quarantined(run, landing, tmp_path):
+    assert "|malformed|    1|" in run("screen", "--input", landing, "--output", tmp_path / "lines")
+    assert pq.read_table(tmp_path / "lines/verdict=quarantined")["file_name"].to_pylist() == ["a.jsonl"]
+
+
+def article(article_id, text, received="2025-03-01 12:00"):
+    return (article_id, 1, at("2025-03-01 11:00"), at(received), 1, None, text)
+
+
+@pytest.fixture
+def folders(tmp_path):
+    """The options for a folder of two articles, the second of them late and retracted, and for an output folder."""
+    add_file(tmp_path, "news_articles", [article(1, "the sun"), article(2, "the moon", "2025-03-02 01:00")])
+    add_file(tmp_path, "article_revisions", [(1, 2, at("2025-03-03"), "retract", None, None, None)])
+    return "--tables", tmp_path, "--output", tmp_path / "output"
+
+
+def test_follow_resumes_when_the_table_has_grown(run, spark, folders, tmp_path):
+    assert "holds 3 rows" in run("follow", "word-count", *folders)
+    add_file(tmp_path, "news_articles", [article(1, "the sun"), article(3, "the stars")])
+    assert "holds 4 rows" in run("follow", "word-count", *folders)
+    assert ("the", 3) in rows_of(ReplaySafeCount(spark, tmp_path / "output").read())
+
+
+def test_accumulate_starts_from_daily_results_and_takes_a_batch_once(run, spark, folders, landing, tmp_path):
+    run("backfill", "--input", landing, "--output", tmp_path / "daily")
+    for _ in range(2):
+        assert "hold 7 words" in run("accumulate", *folders, "--batch", "2025-03", "--start-from", tmp_path / "daily")
+    assert ("the", 4) in rows_of(RunningTotals(spark, tmp_path / "output").read().select("word", "count"))
+
+
+def test_revise_applies_a_revision_once_even_under_another_batch_name(run, folders):
+    assert "of 2 words" in run("revise", *folders, "--batch", "first")
+    assert "of 0 words" in run("revise", *folders, "--batch", "second")
+
+
+def test_a_closed_day_is_restated(run, folders, tmp_path):
+    assert run("close", *folders) == "Published 1 days\n"
+    assert run("restate", *folders) == "Restated 1 days\n"
+    assert rows_of(pq.read_table(tmp_path / "output/day=2025-03-01")) == [("moon", 0, 1), ("sun", 1, 1), ("the", 1, 2)]
+
+
+def test_words_are_looked_up_in_a_built_index(run, folders, tmp_path):
+    run("index", *folders)
+    printed = run("lookup", "the", "absent", "--index", tmp_path / "output")
+    assert "|the |2    |2       |" in printed and "absent" not in printed
+
+
 def test_a_report_is_shown_or_written(run, sample_dir, tmp_path):
     assert "president" in run("report", "word_count_targets", "--tables", sample_dir)
     run("report", "word_count_targets", "--tables", sample_dir, "--output", tmp_path / "counts")

@@ -11,7 +11,7 @@ from tests.support import arrow_table, assert_same_table, at, failing, frame, ro
 from wordtide.jobs import archive
 from wordtide.jobs.index import InvertedIndex
 from wordtide.jobs.restatement import DailyCounts
-from wordtide.jobs.revisions import AdjustableCounts, ArticleStore
+from wordtide.jobs.revisions import AdjustableCounts, ArticleStore, CurrentEdition
 from wordtide.jobs.totals import RunningTotals, monthly_batches
 from wordtide.operators.counting import count_words
 from wordtide.operators.quality import ResultError
@@ -50,7 +50,7 @@ def test_revisions_may_come_in_any_order_and_again(spark, odd_dir, tmp_path):
 def test_adjusted_counts_equal_a_recount_and_are_adjusted_once(spark, odd_dir, tmp_path):
     articles, revisions = (read_table(spark, odd_dir, name) for name in ("news_articles", "article_revisions"))
     counts = AdjustableCounts(spark, tmp_path)
-    counts.publish(articles)
+    counts.add(articles, "articles")
     assert counts.adjust(articles, revisions, "first").where("new_count = 0").count() > 0
     assert counts.adjust(articles, revisions, "first").count() == 0
 
@@ -58,6 +58,26 @@ def test_adjusted_counts_equal_a_recount_and_are_adjusted_once(spark, odd_dir, t
     assert_same_table(counts.read(), count_words(current_texts))
 
 
+def test_texts_and_counts_stay_in_step_over_unordered_batches_and_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    def batch(number):
+        tables = [frame(spark, SCHEMAS[name], ROWS[name][number::3]) for name in ("news_articles", "article_revisions")]
+        return *tables, str(number)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    edition = CurrentEdition(spark, tmp_path)
+    edition.update(*batch(0))
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(ArticleStore, "merge", stop)
+        edition.update(*batch(1))
+    for number in (1, 2):
+        edition.update(*batch(number))
+
+    assert_same_table(edition.articles.read(), run_sql(ARTICLE_REVISION_UPSERT_SQL, odd_dir))
+    assert_same_table(edition.counts.read(), count_words(edition.articles.read()))
+
+
 def test_running_totals_take_each_month_once_and_survive_a_stop(spark, tmp_path):
     totals = RunningTotals(spark, tmp_path)
     stored = stored_of(spark, (1, "word_count_all_20241231.parquet", "a", 5), (1, "word_count_20241231.parquet", "a", 7))

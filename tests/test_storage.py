@@ -77,6 +77,15 @@ def test_a_look_back_opens_only_the_batches_that_reach_into_its_period(spark, tm
     assert not any("batch=1" in file for file in recent.inputFiles())
 
 
+def test_a_retried_batch_stands_once_on_the_timeline(spark, tmp_path):
+    timeline = Timeline(spark, tmp_path / "timeline", "at timestamp", "at")
+    rows = frame(spark, "at timestamp", [(at("2025-01-01"),)])
+    with pytest.raises(Exception, match="stopped"):
+        timeline.add(failing(rows), 0)
+    timeline.add(rows, 0)
+    assert rows_of(timeline.since(timeline.add(rows, 0))) == [(at("2025-01-01"), 0)]
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     rows, measured = materialize_measured(spark.range(5), total=F.sum("id"))
     assert measured == {"total": 10}

@@ -124,6 +124,8 @@ def test_the_schema_found_in_the_input_is_reported_on_request(spark, config):
 def test_bad_requests_fail_before_anything_is_written(spark, config):
     with pytest.raises(ValueError, match="Unknown mode"):
         word_count.run(spark, "some", config)
+    with pytest.raises(ValueError, match="list of words"):
+        replace(config, targets="asia")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         word_count.run(spark, "all", replace(config, input_path=f"{config.input_path}.missing"))
     with pytest.raises(FileNotFoundError):

@@ -41,5 +41,9 @@ class InvertedIndex:
         in_bucket = F.col("bucket").isin(*[_bucket(F.lit(word)) for word in wanted])
         return self._scan().where(in_bucket & F.col("word").isin(*wanted)).drop("bucket")
 
+    def count(self, wanted: Sequence[str]) -> DataFrame:
+        """The ``count`` of each given word that occurs, and the ``articles`` holding it."""
+        return self.look_up(wanted).groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("articles"))
+
     def _scan(self) -> DataFrame:
         return self._spark.read.schema(_SCHEMA).parquet(self._path)

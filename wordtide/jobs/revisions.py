@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import total
-from wordtide.operators.counting import COUNTS_SCHEMA, count_words
+from wordtide.operators.counting import COUNTS_SCHEMA
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.tokens import word_rows
 from wordtide.sources.keyed import KeyedTable
@@ -14,18 +14,17 @@ from wordtide.sources.scratch import materialize
 CORRECT, RETRACT = "correct", "retract"
 
 _ARTICLE_COLUMNS = ["article_id", "label", "title", "description"]
+_REVISION_TYPES = {"revision_id": "bigint", "revised_at": "timestamp", "change_kind": "string"}
 _STORE_SCHEMA = (
     "article_id bigint, label bigint, title string, description string, "
-    "revision_id bigint, revised_at timestamp, retracted boolean"
+    "revision_id bigint, revised_at timestamp, change_kind string"
 )
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """Each article's winning revision: the latest, and among equals the one with the greatest id."""
     applicable = revisions.where(F.col("change_kind").isin(CORRECT, RETRACT))
-    winners = top_per_group(applicable, ["article_id"], [F.desc("revised_at"), F.desc("revision_id")], 1)
-    retracted = F.col("change_kind") == RETRACT
-    return winners.select(*_ARTICLE_COLUMNS, "revision_id", "revised_at", retracted.alias("retracted"))
+    return top_per_group(applicable, ["article_id"], [F.desc("revised_at"), F.desc("revision_id")], 1).drop("rank")
 
 
 class ArticleStore:
@@ -38,27 +37,31 @@ class ArticleStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, _STORE_SCHEMA, ["article_id"])
 
-    def add(self, articles: DataFrame, batch: str) -> None:
-        """Insert the articles that the store does not know yet; they may be repeated."""
+    def unknown(self, articles: DataFrame) -> DataFrame:
+        """The articles that the store has not heard of, each once."""
         distinct = articles.select(*_ARTICLE_COLUMNS).dropDuplicates(["article_id"])
-        unknown = distinct.join(self._table.read(), "article_id", "left_anti")
-        unrevised = {
-            "revision_id": F.lit(None).cast("long"),
-            "revised_at": F.lit(None).cast("timestamp"),
-            "retracted": F.lit(False),
-        }
-        self._table.upsert(unknown.withColumns(unrevised), batch)
+        return distinct.join(self._table.read(), "article_id", "left_anti")
 
-    def merge(self, revisions: DataFrame, batch: str) -> None:
-        """Update, insert and delete articles by the revisions that are newer than those applied."""
+    def pending(self, revisions: DataFrame) -> DataFrame:
+        """The winning revisions that are newer than those applied."""
         version = F.struct("revised_at", "revision_id")
         applied = self._table.read().dropna(subset="revision_id").select("article_id", version.alias("applied"))
         offered = latest_revisions(revisions).join(applied, "article_id", "left")
-        self._table.upsert(offered.where(F.col("applied").isNull() | (version > F.col("applied"))), batch)
+        return offered.where(F.col("applied").isNull() | (version > F.col("applied"))).drop("applied")
+
+    def add(self, articles: DataFrame, batch: str) -> None:
+        """Insert the unknown articles; ``articles`` may be repeated."""
+        unrevised = {name: F.lit(None).cast(kind) for name, kind in _REVISION_TYPES.items()}
+        self._table.upsert(self.unknown(articles).withColumns(unrevised), batch)
+
+    def merge(self, revisions: DataFrame, batch: str) -> None:
+        """Update, insert and delete articles by the pending revisions."""
+        self._table.upsert(self.pending(revisions), batch)
 
     def read(self) -> DataFrame:
         """The articles that are not retracted, with the ``revision_id`` that last changed them."""
-        return self._table.read().where(~F.col("retracted")).select(*_ARTICLE_COLUMNS, "revision_id")
+        standing = self._table.read().where(~F.col("change_kind").eqNullSafe(RETRACT))
+        return standing.select(*_ARTICLE_COLUMNS, "revision_id")
 
 
 class AdjustableCounts:
@@ -67,9 +70,10 @@ class AdjustableCounts:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, COUNTS_SCHEMA, ["word"])
 
-    def publish(self, articles: DataFrame) -> None:
-        """Write the counts before any revision, once; ``articles`` may be repeated."""
-        self._table.replace(count_words(articles.dropDuplicates(["article_id"])), "unrevised")
+    def add(self, articles: DataFrame, batch: str) -> None:
+        """Add the words of articles that were not counted before; they may be repeated."""
+        added = word_rows(articles.dropDuplicates(["article_id"])).withColumn("count", F.lit(1))
+        self._table.replace(self.read().unionByName(added).groupBy("word").agg(F.sum("count").alias("count")), batch)
 
     def adjust(self, articles: DataFrame, revisions: DataFrame, batch: str) -> DataFrame:
         """Merge in what ``revisions`` change in ``articles``, the texts that the counts now reflect.
@@ -80,10 +84,10 @@ class AdjustableCounts:
         winners = latest_revisions(revisions.where(F.lit(not self._table.has(batch))))
         replaced = articles.dropDuplicates(["article_id"]).join(winners, "article_id", "left_semi")
         signed = replaced.select("description", F.lit(-1).alias("delta")).union(
-            winners.where(~F.col("retracted")).select("description", F.lit(1))
+            winners.where(F.col("change_kind") == CORRECT).select("description", F.lit(1))
         )
-        merged = self.read().unionByName(word_rows(signed, keep=["delta"]), allowMissingColumns=True)
-        merged = materialize(merged.groupBy("word").agg(total("count").alias("old_count"), total("delta").alias("delta")))
+        by_word = self.read().unionByName(word_rows(signed, keep=["delta"]), allowMissingColumns=True).groupBy("word")
+        merged = materialize(by_word.agg(total("count").alias("old_count"), total("delta").alias("delta")))
 
         new_count = F.col("old_count") + F.col("delta")
         self._table.replace(merged.where(new_count > 0).select("word", new_count.alias("count")), batch)
@@ -92,3 +96,24 @@ class AdjustableCounts:
     def read(self) -> DataFrame:
         """The current counts."""
         return self._table.read()
+
+
+class CurrentEdition:
+    """The ``articles`` as they now read and their word ``counts``, kept in step from batch to batch."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.articles = ArticleStore(spark, f"{folder}/articles")
+        self.counts = AdjustableCounts(spark, f"{folder}/counts")
+
+    def update(self, articles: DataFrame, revisions: DataFrame, batch: str) -> DataFrame:
+        """Take in a batch of articles and revisions; return the counts that its revisions changed.
+
+        The counts go first in each step, as they depend on what the store still lacks. After a stop,
+        offer the same batch again before any other: the steps that were finished are skipped.
+        """
+        arrived, revised = f"articles-{batch}", f"revisions-{batch}"
+        self.counts.add(self.articles.unknown(articles), arrived)
+        self.articles.add(articles, arrived)
+        changed = self.counts.adjust(self.articles.read(), self.articles.pending(revisions), revised)
+        self.articles.merge(revisions, revised)
+        return changed

@@ -51,6 +51,10 @@ class JobConfig:
     single_file: bool = False
     infer_schema: bool = False
 
+    def __post_init__(self):
+        if isinstance(self.targets, str) or not all(isinstance(target, str) for target in self.targets):
+            raise ValueError(f"targets must be a list of words, not {self.targets!r}")
+
 
 @dataclass(frozen=True)
 class RunReport:

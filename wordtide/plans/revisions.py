@@ -32,7 +32,7 @@ def revision_count_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct published counts for revised and retracted articles, and list the words that changed."""
     articles = read_table(spark, data_dir, "news_articles")
     counts = AdjustableCounts(spark, scratch_folder(spark, "output"))
-    counts.publish(articles)
+    counts.add(articles, batch="articles")
     return counts.adjust(articles, read_table(spark, data_dir, "article_revisions"), batch="revisions")
 
 

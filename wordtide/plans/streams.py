@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.plans.ingest import PARSED_LINES
 from wordtide.plans.sql import ARTICLE_TOKENS, ARTICLES, STOP_WORDS, TARGET_TABLE, TARGETS, TOKENS, utc, words_of
 from wordtide.sources.scratch import scratch_folder
-from wordtide.sources.tables import read_table, stream_table
 from wordtide.streaming.alerts import MentionSessions, RevisionAlerts, WatchlistAlerts
 from wordtide.streaming.counts import HourlyTargets, IngestMonitor, ReplaySafeCount, SlidingTopWords
+from wordtide.streaming.job import StreamJob
+
+
+def _caught_up(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind.on_tables(spark, data_dir, scratch_folder(spark, "stream"))
+    return job.catch_up(*job.feeds_in(data_dir))
 
 
 def _mentions(text: str) -> str:
@@ -16,8 +21,7 @@ def _mentions(text: str) -> str:
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving lines and flag the files with many malformed records or no words."""
-    job = IngestMonitor(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "news_lines"))
+    return _caught_up(IngestMonitor, spark, data_dir)
 
 
 STREAM_INGEST_MONITOR_SQL = f"""
@@ -30,8 +34,7 @@ FROM {PARSED_LINES} GROUP BY delivery_date, file_name
 
 def stream_target_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the target words per hour on the live feed, setting aside articles over a day late."""
-    job = HourlyTargets(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "news_articles"))
+    return _caught_up(HourlyTargets, spark, data_dir)
 
 
 STREAM_TARGET_HOURLY_SQL = f"""
@@ -42,8 +45,7 @@ FROM {TOKENS} WHERE word IN {TARGETS} AND {utc("received_at")} <= {utc("publishe
 
 def stream_replay_safe_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all words on a feed that redelivers records, so that each article counts exactly once."""
-    job = ReplaySafeCount(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "news_articles"))
+    return _caught_up(ReplaySafeCount, spark, data_dir)
 
 
 STREAM_REPLAY_SAFE_COUNT_SQL = f"SELECT word, count(*) AS count FROM {ARTICLE_TOKENS} GROUP BY word"
@@ -51,8 +53,7 @@ STREAM_REPLAY_SAFE_COUNT_SQL = f"SELECT word, count(*) AS count FROM {ARTICLE_TO
 
 def stream_sliding_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten most frequent words of the last 24 hours, every six hours, stop words left out."""
-    job = SlidingTopWords(spark, scratch_folder(spark, "stream"), read_table(spark, data_dir, "stop_words"))
-    return job.catch_up(stream_table(spark, data_dir, "news_articles"))
+    return _caught_up(SlidingTopWords, spark, data_dir)
 
 
 STREAM_SLIDING_TOP_WORDS_SQL = f"""
@@ -68,8 +69,7 @@ QUALIFY rank <= 10
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert a list's owner when a watched word's count on the live feed reaches a power of ten."""
-    job = WatchlistAlerts(spark, scratch_folder(spark, "stream"), read_table(spark, data_dir, "watch_terms"))
-    return job.catch_up(stream_table(spark, data_dir, "news_articles"))
+    return _caught_up(WatchlistAlerts, spark, data_dir)
 
 
 STREAM_WATCHLIST_ALERTS_SQL = f"""
@@ -84,8 +84,7 @@ FROM (SELECT DISTINCT list_id, term AS word FROM watch_terms) JOIN (
 
 def stream_mention_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each source's mentions of a target word on the live feed into bursts of coverage."""
-    job = MentionSessions(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "news_articles"))
+    return _caught_up(MentionSessions, spark, data_dir)
 
 
 STREAM_MENTION_SESSIONS_SQL = f"""
@@ -104,8 +103,7 @@ GROUP BY source_id, word, burst
 
 def stream_target_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the article and revision feeds, and report early revisions that add or remove a target."""
-    feeds = [stream_table(spark, data_dir, name) for name in ("news_articles", "article_revisions")]
-    return RevisionAlerts(spark, scratch_folder(spark, "stream")).catch_up(*feeds)
+    return _caught_up(RevisionAlerts, spark, data_dir)
 
 
 STREAM_TARGET_REVISION_ALERTS_SQL = f"""

@@ -15,6 +15,7 @@ from wordtide.sources.tables import batch_bytes
 
 RECORD_SCHEMA = "struct<description:string,label:bigint,title:string>"
 _DAILY_SCHEMA = "raw_line string, delivery_date date"
+_DAILY_COLUMNS = ["delivery_date", "_metadata.file_name", "raw_line"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,8 +24,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_daily_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the daily deliveries; a filter on ``delivery_date`` skips whole folders."""
-    return spark.read.schema(_DAILY_SCHEMA).text(str(folder))
+    """Every ``raw_line`` delivered, with its ``file_name``; a filter on ``delivery_date`` skips whole folders."""
+    return spark.read.schema(_DAILY_SCHEMA).text(str(folder)).select(*_DAILY_COLUMNS)
 
 
 def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
@@ -36,7 +37,7 @@ def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
 def stream_daily_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The daily deliveries as a stream of ``delivery_date``, ``file_name`` and ``raw_line``."""
     reader = spark.readStream.schema(_DAILY_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.text(str(folder)).select("delivery_date", "_metadata.file_name", "raw_line")
+    return reader.text(str(folder)).select(*_DAILY_COLUMNS)
 
 
 def with_record(lines: DataFrame, *fields: str) -> DataFrame:

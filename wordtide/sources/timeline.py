@@ -1,5 +1,8 @@
 """The rows of past micro-batches, kept so that later ones can look back in time."""
 
+import uuid
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,29 +20,32 @@ class Timeline:
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = f"{schema}, batch bigint"
+        self._schema = f"{schema}, batch bigint, attempt string"
         self._time_column = time_column
 
     def add(self, rows: DataFrame, batch_id: int) -> int | None:
-        """Store a batch, again if it is retried; return its earliest time in microseconds, if it has rows."""
-        time = F.unix_micros(self._time_column)
+        """Store a batch; return its earliest time in microseconds, if it has rows.
+
+        A retried batch brings the same rows, so any one of its finished attempts stands for it.
+        """
+        time, attempt = F.unix_micros(self._time_column), uuid.uuid4().hex[:8]
         rows, observation = observed(rows, earliest=F.min(time), latest=F.max(time))
-        rows.write.mode("overwrite").parquet(f"{self._folder.path}/batch={batch_id}")
+        rows.write.parquet(self._path_of(batch_id, attempt))
         span = observation.get
         if span["latest"] is not None:
-            self._folder.touch(f"_latest/{_sortable(span['latest'])}.{batch_id}")
+            self._folder.touch(f"_latest/{_sortable(span['latest'])}.{batch_id}.{attempt}")
         return span["earliest"]
 
     def since(self, micros: int) -> DataFrame:
         """The rows at or after a time that some stored batch reaches, with the ``batch`` they came in."""
-        paths = set()
-        for note in self._folder.matches("_latest/[0-9]*"):
-            latest, batch_id = note.partition("/")[2].split(".")
-            if latest < _sortable(micros):
-                break
-            paths.add(f"{self._folder.path}/batch={batch_id}")
-        rows = self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)
-        return rows.where(F.col(self._time_column) >= F.timestamp_micros(F.lit(micros)))
+        notes = (name.partition("/")[2].split(".") for name in self._folder.matches("_latest/[0-9]*"))
+        reaching = takewhile(lambda note: note[0] >= _sortable(micros), notes)
+        paths = {batch_id: self._path_of(batch_id, attempt) for _, batch_id, attempt in reaching}
+        rows = self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths.values())
+        return rows.where(F.col(self._time_column) >= F.timestamp_micros(F.lit(micros))).drop("attempt")
+
+    def _path_of(self, batch_id: int | str, attempt: str) -> str:
+        return f"{self._folder.path}/batch={batch_id}/attempt={attempt}"
 
 
 def _sortable(micros: int) -> str:

@@ -61,6 +61,7 @@ class WatchlistAlerts(StreamJob):
     schema = "list_id bigint, word string, threshold bigint, reached_at timestamp"
     keys = ("list_id", "word", "threshold")
     output_mode = "append"
+    lookup_tables = ("watch_terms",)
 
     def __init__(self, spark: SparkSession, folder: str, watch_terms: DataFrame):
         super().__init__(spark, folder)
@@ -95,14 +96,15 @@ class RevisionAlerts(StreamJob):
     schema = "revision_id bigint, word string, article_id bigint, old_count bigint, new_count bigint"
     keys = ("revision_id", "word")
     output_mode = "append"
+    feed_tables = ("news_articles", "article_revisions")
 
     _REACH = 48 * HOUR
-    _EVENT_SCHEMA = "article_id bigint, revision_id bigint, at timestamp, counts array<struct<word:string,count:bigint>>"
+    _EVENTS = "article_id bigint, revision_id bigint, at timestamp, counts array<struct<word:string,count:bigint>>"
 
     def __init__(self, spark: SparkSession, folder: str, targets: Sequence[str] = TARGET_WORDS):
         super().__init__(spark, folder)
         self._targets = targets
-        self._events = Timeline(spark, f"{folder}/events", self._EVENT_SCHEMA, "at")
+        self._events = Timeline(spark, f"{folder}/events", self._EVENTS, "at")
 
     def transform(self, articles: DataFrame, revisions: DataFrame) -> DataFrame:
         def events(feed: DataFrame, key: str, time: str) -> DataFrame:

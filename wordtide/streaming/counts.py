@@ -22,6 +22,7 @@ class FileWordCount(StreamJob):
 
     schema = "word string, count bigint, first_date date"
     keys = ("word",)
+    feed_tables = ("news_lines",)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         rows = word_rows(descriptions(lines), keep=["delivery_date"])
@@ -36,6 +37,7 @@ class IngestMonitor(StreamJob):
         "tokens bigint, alert boolean"
     )
     keys = ("delivery_date", "file_name")
+    feed_tables = ("news_lines",)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         parsed = with_record(lines, "description").withColumn("is_record", ~is_blank(F.col("raw_line")))
@@ -89,7 +91,8 @@ class HourlyTargets(StreamJob):
     @staticmethod
     def _with_reason(articles: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("published_at")
-        return articles.withColumn("reason", F.when(F.col("published_at").isNull(), "undated").when(delay > DAY, "late"))
+        reason = F.when(F.col("published_at").isNull(), "undated").when(delay > DAY, "late")
+        return articles.withColumn("reason", reason)
 
 
 class SlidingTopWords(StreamJob):
@@ -101,6 +104,7 @@ class SlidingTopWords(StreamJob):
 
     schema = "window_start timestamp, rank int, word string, count bigint"
     keys = ("window_start", "rank")
+    lookup_tables = ("stop_words",)
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: DataFrame, size: int = 10):
         super().__init__(spark, folder)

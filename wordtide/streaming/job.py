@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordtide.sources.keyed import KeyedTable
+from wordtide.sources.tables import read_table, stream_table
 
 # Defaults for sessions that choose no state store. State here is as large as the vocabulary or the
 # set of article ids, so it lives in RocksDB, and each batch uploads only what it changed.
@@ -33,11 +34,24 @@ class StreamJob:
     keys: tuple[str, ...]
     output_mode = "update"
 
+    # By name: the tables that feed ``transform``, and those that the constructor takes to look things up in.
+    feed_tables: tuple[str, ...] = ("news_articles",)
+    lookup_tables: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
         self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
 
+    @classmethod
+    def on_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> "StreamJob":
+        """The job with its lookup tables taken from a folder of tables."""
+        return cls(spark, folder, *[read_table(spark, data_dir, name) for name in cls.lookup_tables])
+
+    def feeds_in(self, data_dir: str) -> list[DataFrame]:
+        """The job's feeds, as streams of the files in a folder of tables."""
+        return [stream_table(self.spark, data_dir, name) for name in self.feed_tables]
+
     def transform(self, *feeds: DataFrame) -> DataFrame:
         """The stream whose micro-batches go to ``store``."""
         raise NotImplementedError
