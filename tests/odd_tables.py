@@ -151,6 +151,7 @@ def _watch_terms() -> list[tuple]:
 
 
 _ARTICLES = _articles()
+_SOURCES = [(1, "Wire", "north"), (2, "Post", "north"), (3, None, None), (4, "Sun", "unknown"), (5, "Idle", "")]
 
 ROWS = {
     "news_articles": _ARTICLES,
@@ -158,7 +159,7 @@ ROWS = {
     "news_lines": _lines(),
     "stored_counts": _stored_counts(),
     "watch_terms": _watch_terms(),
-    "news_sources": [(1, "Wire", "north"), (2, "Post", "north"), (3, None, None), (4, "Sun", "unknown"), (5, "Idle", "")],
+    "news_sources": _SOURCES,
     "stop_words": [("the",), ("the",), ("of",), ("A",), (" and",), ("",), (None,)],
     "documents": [(number, text, ["en", "fr", None][number % 3]) for number, text in enumerate(ODD_TEXTS * 2)],
     "conversations": [(1, text) for text in ODD_TEXTS],

@@ -41,11 +41,14 @@ def test_count_takes_its_input_from_a_configuration_file(run, landing, tmp_path)
 
 def test_options_override_the_configuration_file(run, landing, tmp_path):
     settings = {"input_path": "elsewhere", "output_dir": str(tmp_path), "run_date": "2025-03-02", "targets": ["end"]}
-    report = json.loads(run("count", "targets", "--config", write_lines(tmp_path / "job.json", settings), "--input", landing))
+    config = write_lines(tmp_path / "job.json", settings)
+    report = json.loads(run("count", "targets", "--config", config, "--input", landing))
     assert rows_of(pq.read_table(report["path"])) == [("end", 1)]
 
 
-@pytest.mark.parametrize("settings", [{"input_path": "input"}, {"input_path": "input", "output_dir": "output", "typo": 1}])
+@pytest.mark.parametrize(
+    "settings", [{"input_path": "input"}, {"input_path": "input", "output_dir": "output", "typo": 1}]
+)
 def test_missing_and_unknown_settings_are_refused(run, tmp_path, settings):
     with pytest.raises(SystemExit, match="input_path and output_dir"):
         run("count", "all", "--config", write_lines(tmp_path / "job.json", settings))

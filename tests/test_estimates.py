@@ -61,7 +61,8 @@ def test_heavy_hitters_are_complete_and_close(large_cluster, data_dir, counts):
 
 def test_heavy_hitters_among_far_more_words_than_the_sketch_holds(spark):
     number = F.col("id")
-    text = F.when(number % 3 == 0, F.format_string("w%d", F.floor(F.sqrt(number % 200_000)))).otherwise(number.cast("string"))
+    common_word = F.format_string("w%d", F.floor(F.sqrt(number % 200_000)))
+    text = F.when(number % 3 == 0, common_word).otherwise(number.cast("string"))
     texts = spark.range(600_000, numPartitions=6).select(text.alias("description"))
     counts = Counter(texts.toArrow()["description"].to_pylist())
     found = rows_of(sketches.heavy_hitters(texts))
@@ -80,7 +81,8 @@ def test_term_estimates_are_never_too_low_and_rarely_too_high(spark, data_dir, c
 
 def test_count_min_sketches_of_two_parts_add_up_to_that_of_the_whole(spark, odd_dir):
     articles = read_table(spark, odd_dir, "news_articles")
-    parts = [sketches.count_min_sketch(count_words(articles.where(side))) for side in ("article_id < 99", "article_id >= 99")]
+    sides = [articles.where("article_id < 99"), articles.where("article_id >= 99")]
+    parts = [sketches.count_min_sketch(count_words(side)) for side in sides]
     combined = parts[0].union(parts[1]).groupBy("cell").agg(F.sum("count").alias("count"))
     assert_same_table(combined, sketches.count_min_sketch(count_words(articles)))
 

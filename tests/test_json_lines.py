@@ -116,7 +116,8 @@ def test_loading_keeps_corrupt_lines_and_replaces_a_day_that_is_loaded_again(spa
     write_lines(landing / "delivery_date=2025-02-01/a.jsonl", good, good, "", "not json", bad_label)
     write_lines(landing / "delivery_date=2025-02-02/a.jsonl", good)
     first, second = date(2025, 2, 1), date(2025, 2, 2)
-    first_day = [(first, "T", "a", 1, None)] * 2 + [(first, None, "b", None, bad_label), (first, None, None, None, "not json")]
+    corrupt = [(first, None, "b", None, bad_label), (first, None, None, None, "not json")]
+    first_day = [(first, "T", "a", 1, None)] * 2 + corrupt
     assert rows_of(load_deliveries(spark, landing, table)) == [*first_day, (second, "T", "a", 1, None)]
 
     write_lines(landing / "delivery_date=2025-02-02/a.jsonl", " ")

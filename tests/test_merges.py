@@ -80,7 +80,8 @@ def test_texts_and_counts_stay_in_step_over_unordered_batches_and_a_stop(spark,
 
 def test_running_totals_take_each_month_once_and_survive_a_stop(spark, tmp_path):
     totals = RunningTotals(spark, tmp_path)
-    stored = stored_of(spark, (1, "word_count_all_20241231.parquet", "a", 5), (1, "word_count_20241231.parquet", "a", 7))
+    all_words, targets = "word_count_all_20241231.parquet", "word_count_20241231.parquet"
+    stored = stored_of(spark, (1, all_words, "a", 5), (1, targets, "a", 7))
     totals.start_from(stored)
     totals.start_from(stored)
     batches = monthly_batches(
@@ -175,7 +176,7 @@ def test_an_index_lookup_reads_one_folder_per_word(spark, odd_dir, tmp_path, cap
 
 def test_only_exact_names_with_real_dates_are_results(spark):
     results = {"word_count_20240229.parquet": "targets", "word_count_all_20240229.parquet": "all"}
-    impossible = [f"word_count_{stamp}.parquet" for stamp in ("20250229", "20251301", "20250100", "00000101", "2025011")]
+    impossible = [f"word_count_{day}.parquet" for day in ("20250229", "20251301", "20250100", "00000101", "2025011")]
     others = ["2025-01-01", "20250101", "word_count_20250101.parquet\n", "old/word_count_20250101.parquet", ""]
     named = with_run(frame(spark, "file_name string", [(name,) for name in [*results, *impossible, *others]]))
     assert rows_of(named.dropna()) == [(*result, date(2024, 2, 29)) for result in results.items()]

@@ -51,7 +51,8 @@ def assert_settled_clusters(found, vectors, used):
         members[cluster].append(vectors[article_id])
     centres = {cluster: np.mean(inside, axis=0) for cluster, inside in members.items()}
     assert len(centres) == used and set(centres) <= set(range(8))
-    assert len({(tuple(vectors[row[0]].round(9)), row[1]) for row in found}) == len({tuple(v.round(9)) for v in vectors.values()})
+    placements = {(tuple(vectors[article_id].round(9)), cluster) for article_id, cluster, _ in found}
+    assert len(placements) == len({tuple(vector.round(9)) for vector in vectors.values()})
 
     misplaced = 0
     for article_id, cluster, distance in found:
@@ -133,7 +134,8 @@ def test_themes_of_odd_articles(spark, odd_dir):
 
 def test_suggestions_come_from_the_watched_words_topic_and_are_new_to_the_list(spark, topical):
     terms = [(1, "sport0"), (1, "sport0"), (1, "sport1"), (2, "trade0"), (2, "Space0"), (2, "unseen"), (3, None)]
-    vectors = word_vectors.learn_word_vectors(topical.union(frame(spark, topical.schema.toDDL(), [(-1, None), (-2, "alone")])))
+    without_company = frame(spark, topical.schema.toDDL(), [(-1, None), (-2, "alone")])
+    vectors = word_vectors.learn_word_vectors(topical.union(without_company))
     found = rows_of(word_vectors.suggest_words(vectors, frame(spark, "list_id bigint, term string", terms), size=5))
 
     assert {row[:2] for row in found} == {(1, "sport0"), (1, "sport1"), (2, "trade0")}
@@ -145,7 +147,8 @@ def test_suggestions_come_from_the_watched_words_topic_and_are_new_to_the_list(s
 def test_nearest_words_against_a_comparison_of_all_pairs(spark, cell_size, recall):
     points = np.random.default_rng(0).standard_normal((600, 4)).astype("f4")
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    table = frame(spark, "word string, vector array<float>", [(str(at), list(point)) for at, point in enumerate(points)])
+    rows = [(str(at), list(point)) for at, point in enumerate(points)]
+    table = frame(spark, "word string, vector array<float>", rows)
     expected = {(str(at), str(other)) for at, point in enumerate(points) for other in np.argsort(-points @ point)[1:4]}
     found = {row[:2] for row in rows_of(nearest_words(table, table, size=3, cell_size=cell_size))}
     assert len(found) == len(expected) and len(found & expected) >= recall * len(expected)

@@ -39,7 +39,13 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["document_frequency", "missing_results_check", "source_area_rollup", "target_daily_trend", "watchlist_phrase_counts"],
+    [
+        "document_frequency",
+        "missing_results_check",
+        "source_area_rollup",
+        "target_daily_trend",
+        "watchlist_phrase_counts",
+    ],
 )
 def test_reports_use_neither_python_nor_a_join_of_all_pairs(plan_of, name):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(name))

@@ -118,7 +118,8 @@ def test_spelling_groups_equal_a_comparison_of_all_pairs(session):
 def test_similar_sources_do_not_depend_on_the_tiling(spark):
     chance = random.Random(0)
     cells = {(chance.randrange(30), f"w{chance.randrange(60)}"): chance.randint(1, 9) for _ in range(300)}
-    counts = frame(spark, "source_id bigint, word string, count bigint", [(*key, count) for key, count in cells.items()])
+    rows = [(*key, count) for key, count in cells.items()]
+    counts = frame(spark, "source_id bigint, word string, count bigint", rows)
     whole, tiled = (rows_of(similar_sources(counts, sources_per_block=size)) for size in (100, 7))
     assert [row[:3] for row in tiled] == [row[:3] for row in whole]
     assert [row[3] for row in tiled] == pytest.approx([row[3] for row in whole])

@@ -41,7 +41,9 @@ def visible_files(folder):
     return sorted(path.name for path in Path(folder).iterdir() if not path.name.endswith(".crc"))
 
 
-@pytest.mark.parametrize(("mode", "name", "counts"), [("targets", "word_count", TARGET_COUNTS), ("all", "word_count_all", ALL_COUNTS)])
+@pytest.mark.parametrize(
+    ("mode", "name", "counts"), [("targets", "word_count", TARGET_COUNTS), ("all", "word_count_all", ALL_COUNTS)]
+)
 def test_a_run_publishes_a_dated_result_and_reports_its_figures(spark, config, mode, name, counts):
     (report,) = word_count.run(spark, mode, config)
 
@@ -111,7 +113,8 @@ def test_a_single_file_is_written_for_targets_and_on_request(spark, config):
 
 def test_input_may_be_a_tree_of_compressed_files_with_any_line_ends(spark, config, tmp_path):
     (tmp_path / "input/more").mkdir()
-    (tmp_path / "input/more/news.jsonl.gz").write_bytes(gzip.compress(b'{"description":"asia"}\r\n\r\n{"description":"asia"}'))
+    lines = b'{"description":"asia"}\r\n\r\n{"description":"asia"}'
+    (tmp_path / "input/more/news.jsonl.gz").write_bytes(gzip.compress(lines))
     (report,) = word_count.run(spark, "targets", replace(config, input_path=str(tmp_path / "input")))
     assert (report.records, report.malformed, report.tokens) == (7, 1, 8)
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def test_cleaning_the_whole_text_equals_cleaning_piece_by_piece(spark, noise):
 
 @pytest.mark.parametrize(
     "targets",
-    [[], ["the"], ["a", "az", "the", "theasia"], ["The", " the", "t.e", "a|z", ""], ["the", *"abcdefghijklmnopqrstuvwxyz"]],
+    [[], ["the"], ["a", "az", "the", "theasia"], ["The", " the", "t.e", "a|z", ""], ["the", *ascii_lowercase]],
     ids=["none", "one", "prefixes", "unclean", "many"],
 )
 def test_targets_match_whole_words_and_are_never_cleaned(spark, noise, targets):

@@ -71,9 +71,9 @@ def suggest_stop_words(
 
     sized = spread.withColumn("articles", labelled.agg(per_topic).scalar())
     shares = F.array(*[F.try_divide(F.get("holders", at), F.get("articles", at)) for at in range(len(labels))])
-    extremes = sized.select("word", F.array_min(shares).alias("lowest_share"), F.array_max(shares).alias("highest_share"))
-    lowest = F.col("lowest_share")
-    return extremes.where((lowest >= 1 / one_in) & (F.col("highest_share") <= max_ratio * lowest))
+    lowest, highest = F.array_min(shares), F.array_max(shares)
+    even = sized.where((lowest >= 1 / one_in) & (highest <= max_ratio * lowest))
+    return even.select("word", lowest.alias("lowest_share"), highest.alias("highest_share"))
 
 
 def length_profile(texts: DataFrame, group: str) -> DataFrame:

@@ -20,7 +20,9 @@ _SCHEMA = "word string, neighbour string, similarity double"
 _WORDS_PER_PRODUCT = 256
 
 
-def nearest_words(queries: DataFrame, candidates: DataFrame, size: int, cell_size: int = 2048, probes: int = 8) -> DataFrame:
+def nearest_words(
+    queries: DataFrame, candidates: DataFrame, size: int, cell_size: int = 2048, probes: int = 8
+) -> DataFrame:
     """The ``size`` nearest other candidates of each query; both tables hold a ``word`` and a unit ``vector``.
 
     Candidates are filed in cells around randomly drawn centres, and a query searches its ``probes``

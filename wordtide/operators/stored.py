@@ -126,6 +126,18 @@ def missing_results(stored: DataFrame) -> DataFrame:
     return expected.join(results, key, "left_anti").join(unfinished, key, "left").fillna({"stopped": False})
 
 
+def run_volumes(stored: DataFrame, max_ratio: int = 2) -> DataFrame:
+    """The ``tokens`` of each all-words result, beside the median of its dataset as ``typical_tokens``.
+
+    A run on part of a delivery, or on repeated ones, passes every other check. It is ``unusual``
+    if it is more than ``max_ratio`` times smaller or larger than is typical.
+    """
+    runs = _all_words_results(stored).groupBy(*RUN).agg(F.sum("count").alias("tokens"))
+    compared = runs.withColumn("typical_tokens", F.median("tokens").over(Window.partitionBy("dataset_id")))
+    both = ["tokens", "typical_tokens"]
+    return compared.withColumn("unusual", F.greatest(*both) > max_ratio * F.least(*both))
+
+
 def diff_runs(stored: DataFrame) -> DataFrame:
     """The words that are ``new``, ``gone`` or ``changed`` since a dataset's previous all-words result."""
     rows = _all_words_results(stored)
@@ -136,8 +148,8 @@ def diff_runs(stored: DataFrame) -> DataFrame:
     # Each row takes part in two comparisons: with the run before its own, and with the one after.
     zero = F.lit(0).cast("long")
     sides = F.stack(F.lit(2), "earlier", "run_date", zero, "count", "run_date", "later", "count", zero)
-    compared = Lookup(runs, RUN, "rows").join(rows, spread_by="word")
-    compared = compared.select("dataset_id", "word", sides.alias("previous_date", "run_date", "previous_count", "count"))
+    dated = Lookup(runs, RUN, "rows").join(rows, spread_by="word")
+    compared = dated.select("dataset_id", "word", sides.alias("previous_date", "run_date", "previous_count", "count"))
     counts = (
         compared.dropna()
         .groupBy(*RUN, "word", "previous_date")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.dates import utc_date, week_start
 from wordtide.functions.numbers import total
-from wordtide.functions.text import words
+from wordtide.functions.text import length_in_words, words
 from wordtide.operators.counting import count_words
 from wordtide.operators.groups import word_shares
 from wordtide.operators.ranking import top_per_group
@@ -47,6 +47,18 @@ def vocabulary_growth(articles: DataFrame) -> DataFrame:
     return days.withColumn("vocabulary", F.sum("new_words").over(Window.orderBy("day")))
 
 
+def arrival_completeness(articles: DataFrame) -> DataFrame:
+    """Per day, the ``tokens`` that came ``days_late`` days after it, and the ``share_arrived`` by then.
+
+    Articles received before the end of their day are 0 days late. A day without words has null shares.
+    """
+    days_late = F.greatest(F.datediff(utc_date("received_at"), "day"), F.lit(0)).alias("days_late")
+    delays = with_day(articles).groupBy("day", days_late).agg(F.sum(length_in_words("description")).alias("tokens"))
+    same_day = Window.partitionBy("day")
+    so_far = F.sum("tokens").over(same_day.orderBy("days_late"))
+    return delays.withColumn("share_arrived", F.try_divide(so_far, F.sum("tokens").over(same_day)))
+
+
 def weekly_drift(articles: DataFrame, group: str) -> DataFrame:
     """Per group and week, the Jensen-Shannon ``divergence`` of its words from those of the week before.
 

@@ -102,6 +102,21 @@ FROM expected ANTI JOIN {RESULTS} USING (dataset_id, run_date, mode)
 """
 
 
+def stored_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the stored all-words results that counted under half or over twice their dataset's usual words."""
+    return stored.run_volumes(_stored_counts(spark, data_dir))
+
+
+STORED_VOLUME_CHECK_SQL = f"""
+WITH runs AS (
+    SELECT dataset_id, run_date, coalesce(sum(count), 0)::BIGINT AS tokens
+    FROM {RESULTS} LEFT JOIN {RESULT_COUNTS} USING (dataset_id, run_date, mode) WHERE mode = 'all' GROUP BY ALL
+)
+SELECT *, tokens NOT BETWEEN typical_tokens / 2 AND typical_tokens * 2 AS unusual
+FROM runs JOIN (SELECT dataset_id, median(tokens) AS typical_tokens FROM runs GROUP BY ALL) USING (dataset_id)
+"""
+
+
 def run_to_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the new, vanished and changed words of each stored all-words result against the one before."""
     return stored.diff_runs(_stored_counts(spark, data_dir))

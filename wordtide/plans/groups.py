@@ -91,9 +91,9 @@ def source_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SOURCE_AREA_ROLLUP_SQL = f"""
-SELECT CASE grouping(area, source_id) WHEN 0 THEN 'source' WHEN 1 THEN 'area' ELSE 'total' END AS level, area, source_id,
-       count(*) - count(word) AS records, count(word) AS tokens, count(*) FILTER (word IN {TARGETS}) AS target_tokens,
-       count(DISTINCT word) AS distinct_words
+SELECT CASE grouping(area, source_id) WHEN 0 THEN 'source' WHEN 1 THEN 'area' ELSE 'total' END AS level,
+       area, source_id, count(*) - count(word) AS records, count(word) AS tokens,
+       count(*) FILTER (word IN {TARGETS}) AS target_tokens, count(DISTINCT word) AS distinct_words
 FROM (
     SELECT coalesce(area, 'unknown') AS area, source_id, word
     FROM (SELECT source_id, word FROM {TOKENS} UNION ALL SELECT source_id, NULL FROM news_articles)

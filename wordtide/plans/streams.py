@@ -26,8 +26,8 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_INGEST_MONITOR_SQL = f"""
 SELECT delivery_date, file_name, count(*) AS lines, count(*) FILTER (NOT blank) AS records,
-       count(*) FILTER (NOT blank AND record IS NULL) AS malformed, sum(len({words_of("description")}))::BIGINT AS tokens,
-       tokens = 0 OR 20 * malformed > records AS alert
+       count(*) FILTER (NOT blank AND record IS NULL) AS malformed,
+       sum(len({words_of("description")}))::BIGINT AS tokens, tokens = 0 OR 20 * malformed > records AS alert
 FROM {PARSED_LINES} GROUP BY delivery_date, file_name
 """
 

@@ -59,7 +59,8 @@ def target_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TARGET_COOCCURRENCE_SQL = f"""
 WITH held AS (
-    SELECT *, count(*) OVER (PARTITION BY word) AS articles FROM (SELECT DISTINCT article_id, word FROM {ARTICLE_TOKENS})
+    SELECT *, count(*) OVER (PARTITION BY word) AS articles
+    FROM (SELECT DISTINCT article_id, word FROM {ARTICLE_TOKENS})
 ), pairs AS (
     SELECT one.word AS target, other.word, count(*) AS together, 2 * together / (one.articles + other.articles) AS dice
     FROM held one JOIN held other USING (article_id)
@@ -86,7 +87,8 @@ lengths AS (
     FROM tokens WHERE word IN {TARGETS} GROUP BY article_id, word
 ), scores AS (
     SELECT article_id, sum(
-        ln(1 + (articles - holders + 0.5) / (holders + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))
+        ln(1 + (articles - holders + 0.5) / (holders + 0.5))
+        * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))
     ) AS score
     FROM hits JOIN lengths USING (article_id) GROUP BY article_id
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators import trends
-from wordtide.plans.sql import DATED, tokens_of
+from wordtide.plans.sql import DATED, tokens_of, utc, words_of
 from wordtide.sources.tables import read_deliveries
 
 _DAILY_COUNTS = f"(SELECT day, word, count(*) AS count FROM {tokens_of(DATED)} GROUP BY ALL)"
@@ -45,6 +45,22 @@ FROM (
 """
 
 
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete each day's counts were after each day of waiting, to choose when to close a day."""
+    return trends.arrival_completeness(read_deliveries(spark, data_dir))
+
+
+ARRIVAL_COMPLETENESS_SQL = f"""
+SELECT *, sum(tokens) OVER (same_day ORDER BY days_late) / nullif(sum(tokens) OVER same_day, 0) AS share_arrived
+FROM (
+    SELECT day, greatest({utc("received_at")}::DATE - day, 0)::INT AS days_late,
+           sum(len({words_of("description")}))::BIGINT AS tokens
+    FROM {DATED} GROUP BY ALL
+)
+WINDOW same_day AS (PARTITION BY day)
+"""
+
+
 def weekly_word_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each topic how far its word distribution moved from one week to the next."""
     return trends.weekly_drift(read_deliveries(spark, data_dir), "label")

@@ -40,7 +40,8 @@ def frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENCY_SPECTRUM_SQL = f"""
 SELECT *, sum(words) OVER kept::BIGINT AS words_kept,
        sum(frequency * words) OVER kept / sum(frequency * words) OVER () AS share_kept
-FROM (SELECT count AS frequency, count(*) AS words FROM {COUNTS} GROUP BY count) WINDOW kept AS (ORDER BY frequency DESC)
+FROM (SELECT count AS frequency, count(*) AS words FROM {COUNTS} GROUP BY count)
+WINDOW kept AS (ORDER BY frequency DESC)
 """
 
 
