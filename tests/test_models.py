@@ -74,6 +74,14 @@ def test_clusters_are_settled_when_features_have_to_share_slots(large_cluster):
     assert_settled_clusters(rows_of(found), unit_vectors(texts, set()), used=8)
 
 
+def test_copies_of_one_text_weigh_in_their_centre_as_often_as_they_occur(large_cluster):
+    chance = random.Random(0)
+    texts = dict(enumerate(["a b c"] * 60 + [" ".join(chance.choices("abcdefghijkl", k=4)) for _ in range(120)]))
+    articles = frame(large_cluster, "article_id bigint, description string", texts.items())
+    found = clusters.cluster_articles(Features(articles, no_stop_words(large_cluster)))
+    assert_settled_clusters(rows_of(found), unit_vectors(texts, set()), used=8)
+
+
 def test_fewer_different_articles_than_clusters(spark):
     texts = dict(enumerate(["a b", "a a b b", "c", "rare"] * 4 + ["a b", "c", None]))
     articles = frame(spark, "article_id bigint, description string", texts.items())
@@ -125,6 +133,14 @@ def test_themes_recover_the_topics(spark, topical):
     assert [total for *_, total in found] == pytest.approx([1] * 900)
 
 
+def test_themes_of_the_sample_follow_the_labels_that_they_never_saw(spark, medium_dir):
+    mixes = models.topic_model(spark, medium_dir).where("kind = 'article_theme'")
+    main_themes = mixes.groupBy("article_id").agg(F.max_by("theme", "weight").alias("theme"))
+    labelled = read_articles(spark, medium_dir).where("label BETWEEN 1 AND 4").join(main_themes, "article_id")
+    table = np.array(rows_of(labelled.crosstab("theme", "label").drop("theme_label")))
+    assert table.max(axis=1).sum() / table.sum() > table.sum(axis=0).max() / table.sum() + 0.25
+
+
 def test_themes_of_odd_articles(spark, odd_dir):
     features = Features(read_articles(spark, odd_dir), read_table(spark, odd_dir, "stop_words"), max_slots=16)
     learned = themes.learn_themes(features, iterations=3)

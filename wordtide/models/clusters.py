@@ -5,6 +5,7 @@ from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.hashes import digest
 from wordtide.functions.numbers import total
 from wordtide.models.features import Features
 from wordtide.operators.skew import Lookup
@@ -22,8 +23,7 @@ def cluster_articles(features: Features, clusters: int = 8, tolerance: float = 0
     with the centres as a table, then run until at most ``tolerance`` of the articles have a nearer
     centre and no cluster that could be used is empty.
     """
-    # Two hashes make a digest of 128 bits, too wide for different articles to share one by chance.
-    articles = features.articles.withColumn("digest", F.array(F.xxhash64("terms"), F.xxhash64(F.lit(1), "terms")))
+    articles = features.articles.withColumn("digest", digest("terms"))
     points = articles.groupBy("digest", "terms").agg(F.min("article_id").alias("point"), F.count("*").alias("copies"))
     norm = F.sqrt(F.aggregate("terms.count", F.lit(0.0), lambda squares, count: squares + count * count))
     points = materialize(points.withColumn("norm", norm))

@@ -10,7 +10,10 @@ from pyspark.sql.types import StructType
 
 from wordtide.models.features import Features
 from wordtide.sources.frames import empty_table
-from wordtide.sources.scratch import materialize
+from wordtide.sources.scratch import materialize_measured
+
+# A batch of fewer articles shows too few of the words for an iteration to learn much.
+_SMALLEST_BATCH = 5000
 
 
 class Themes(NamedTuple):
@@ -29,15 +32,18 @@ class Themes(NamedTuple):
 def learn_themes(features: Features, themes: int = 8, top: int = 15, iterations: int = 20, seed: int = 1) -> Themes:
     """Each theme's ``top`` words, and the mix of themes, adding up to 1, of each article with a feature.
 
-    The online optimizer learns from a fresh tenth of the articles in each iteration, and sends only
-    the themes-by-slots matrix between machines.
+    The online optimizer learns from a fresh batch of articles in each iteration, together at least as
+    many as there are, and sends only the themes-by-slots matrix between machines.
     """
     if features.size == 0:
         schemas = ("theme int, rank int, word string, weight double", "article_id bigint, theme int, weight double")
         return Themes(*[empty_table(features.articles.sparkSession, StructType.fromDDL(schema)) for schema in schemas])
 
-    vectors = materialize(features.as_vectors(features.articles))
-    lda = LDA(k=themes, maxIter=iterations, seed=seed, optimizer="online", subsamplingRate=0.1, learningOffset=1.0)
+    vectors, measured = materialize_measured(features.as_vectors(features.articles), articles=F.count("*"))
+    rate = min(max(1 / iterations, _SMALLEST_BATCH / measured["articles"]), 1.0)
+    lda = LDA(k=themes, maxIter=iterations, seed=seed, optimizer="online", subsamplingRate=rate, learningOffset=1.0)
+    # With the default sparse priors, texts as short as these stay with their random first themes.
+    lda.setParams(docConcentration=[1.0], topicConcentration=1.0, optimizeDocConcentration=False)
     model = lda.fit(vectors)
 
     described = model.describeTopics(top).select(

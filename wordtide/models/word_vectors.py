@@ -5,12 +5,15 @@ by a truncated singular value decomposition (Levy and Goldberg, 2014). Unlike ML
 holds all vectors on one machine, this keeps them in a table and needs no limit on the vocabulary.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide import settings
+from wordtide.functions.hashes import hash_slot
 from wordtide.operators.neighbours import nearest_words
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.skew import attach
@@ -19,12 +22,15 @@ from wordtide.operators.watchlists import watched_words
 from wordtide.sources.scratch import materialize
 
 # Context words are hashed into this many slots. That bounds each word's row, however common the word
-# is, and the slots-by-dimensions basis, which is the only thing collected and broadcast.
+# is, and all that is collected and broadcast: one row of the basis and one total per slot.
 CONTEXT_SLOTS = 1 << 14
 
 # Raising context counts to this power keeps rare contexts from dominating.
 _SMOOTHING = 0.75
 
+# From a batch of words to the entries of their rows in the matrix: row numbers, slots and weights.
+_Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 def learn_word_vectors(
     texts: DataFrame, window: int = 4, dimensions: int = 32, passes: int = 2, seed: int = 1
@@ -34,15 +40,12 @@ def learn_word_vectors(
     The decomposition is a randomized subspace iteration: each pass multiplies a random basis by the
     matrix and its transpose, task by task, and makes the summed result orthonormal again.
     """
-    rows = _association_rows(texts, window)
-    basis = np.random.default_rng(seed).standard_normal((CONTEXT_SLOTS, dimensions))
+    rows = materialize(_context_rows(texts, window))
+    entries = _mutual_information(rows)
+    basis = np.random.default_rng(seed).standard_normal((dimensions, CONTEXT_SLOTS))
     for _ in range(passes):
-        sums = _multiply(rows, basis, back=True).groupBy("slot")
-        sums = sums.agg(*[F.sum(F.col("vector")[index]).alias(f"d{index}") for index in range(dimensions)]).toArrow()
-        slots, *columns = [column.to_numpy() for column in sums.columns]
-        basis = np.zeros_like(basis)
-        basis[slots] = np.linalg.svd(_padded(np.column_stack(columns)), full_matrices=False)[0][: len(slots)]
-    return materialize(_multiply(rows, basis, back=False))
+        basis = np.linalg.svd(_there_and_back(rows, entries, basis), full_matrices=False)[2]
+    return materialize(_project(rows, entries, basis))
 
 
 def suggest_words(vectors: DataFrame, watch_terms: DataFrame, size: int = 10, min_contexts: int = 30) -> DataFrame:
@@ -65,56 +68,72 @@ def suggest_words(vectors: DataFrame, watch_terms: DataFrame, size: int = 10, mi
     return ranked.select("list_id", "word", "rank", "suggestion", "similarity")
 
 
-def _padded(matrix: np.ndarray) -> np.ndarray:
-    """The matrix with rows of zeros added until it is at least square."""
-    return np.pad(matrix, ((0, max(matrix.shape[1] - matrix.shape[0], 0)), (0, 0)))
+def _context_rows(texts: DataFrame, window: int) -> DataFrame:
+    """Per word, its number of ``contexts`` and its ``cells``.
 
-
-def _association_rows(texts: DataFrame, window: int) -> DataFrame:
-    """Per word, the context ``slots`` that it favours, with the ``weights`` of these associations."""
+    A cell packs a slot and its count as ``count * CONTEXT_SLOTS + slot``, because Spark gathers plain
+    numbers much faster than structs.
+    """
     names = [f"word_{distance}" for distance in range(window + 1)]
     both_ways = [name for other in names[1:] for name in (names[0], other, other, names[0])]
     pairs = word_runs(texts, names).select(F.stack(F.lit(2 * window), *both_ways).alias("word", "context")).dropna()
-    slot = F.pmod(F.hash("context"), F.lit(CONTEXT_SLOTS)).alias("slot")
-    counts = materialize(pairs.groupBy("word", slot).count())
-
-    slots = counts.groupBy("slot").agg(F.pow(F.sum("count"), _SMOOTHING).alias("mass"))
-    slots = slots.select("slot", (F.col("mass") / slots.agg(F.sum("mass")).scalar()).alias("chance"))
-    by_word = counts.repartition(settings.shuffle_partitions(texts.sparkSession), "word").join(F.broadcast(slots), "slot")
-    rows = by_word.groupBy("word").agg(
-        F.sum("count").alias("contexts"),
-        F.collect_list(F.struct("slot", (F.col("count") / F.col("chance")).alias("scaled"))).alias("cells"),
-    )
-    rows = rows.withColumn("cells", F.filter("cells", lambda cell: cell["scaled"] > F.col("contexts")))
-    weights = F.transform("cells", lambda cell: F.log(cell["scaled"] / F.col("contexts")).cast("float"))
-    return materialize(rows.select("word", "contexts", F.col("cells.slot").alias("slots"), weights.alias("weights")))
+    counts = pairs.groupBy("word", hash_slot("context", slots=CONTEXT_SLOTS).alias("slot")).count()
+    by_word = counts.repartition(settings.shuffle_partitions(texts.sparkSession), "word").groupBy("word")
+    cell = F.col("count") * CONTEXT_SLOTS + F.col("slot")
+    return by_word.agg(F.sum("count").alias("contexts"), F.collect_list(cell).alias("cells"))
+
+
+def _mutual_information(rows: DataFrame) -> _Entries:
+    """Weigh each cell by how much more often its slot stands near its word than near any word."""
+    cells = rows.select(F.explode("cells").alias("cell"))
+    count = F.call_function("div", F.col("cell"), F.lit(CONTEXT_SLOTS))
+    used, totals = cells.groupBy(F.col("cell") % CONTEXT_SLOTS).agg(F.sum(count)).toArrow().columns
+    mass = np.bincount(used.to_numpy(), totals.to_numpy() ** _SMOOTHING, CONTEXT_SLOTS)
+    chance = mass / max(mass.sum(), 1)
+
+    def entries(batch):
+        owner = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
+        counts, slots = np.divmod(batch["cells"].flatten().to_numpy(), CONTEXT_SLOTS)
+        weights = np.log(counts / (batch["contexts"].to_numpy()[owner] * chance[slots]))
+        favoured = weights > 0
+        return owner[favoured], slots[favoured], weights[favoured]
+
+    return entries
+
+
+def _there_and_back(rows: DataFrame, entries: _Entries, basis: np.ndarray) -> np.ndarray:
+    """The basis multiplied by the matrix and then by its transpose; each task adds its own words' share."""
+    shared = rows.sparkSession.sparkContext.broadcast(basis)
+    names = [f"dimension_{index}" for index in range(len(basis))]
+
+    def multiply(batches):
+        sums = np.zeros_like(shared.value)
+        for owner, slots, weights in map(entries, batches):
+            for direction, summed in zip(shared.value, sums):
+                per_word = np.bincount(owner, weights * direction[slots])
+                summed += np.bincount(slots, weights * per_word[owner], CONTEXT_SLOTS)
+        touched = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([touched, *sums[:, touched].astype("f4")], names=["slot", *names])
 
+    shares = rows.mapInArrow(multiply, ", ".join(["slot bigint", *[f"{name} float" for name in names]]))
+    used, *totals = [column.to_numpy() for column in shares.groupBy("slot").sum(*names).toArrow().columns]
+    product = np.zeros_like(basis)
+    product[:, used] = totals
+    return product
 
-def _multiply(rows: DataFrame, basis: np.ndarray, back: bool) -> DataFrame:
-    """The rows times the basis, as unit vectors per word; or, ``back`` through the rows, as sums per slot."""
-    shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis.T))
 
-    def as_lists(matrix: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.astype("f4").ravel())
+def _project(rows: DataFrame, entries: _Entries, basis: np.ndarray) -> DataFrame:
+    """Each word's row in terms of the basis, as a unit ``vector``."""
+    shared = rows.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches):
-        columns = shared.value
-        sums = np.zeros_like(columns)
         for batch in batches:
-            owner = np.repeat(np.arange(len(batch)), batch["slots"].value_lengths().to_numpy())
-            slots = batch["slots"].flatten().to_numpy().astype(np.intp)
-            weights = batch["weights"].flatten().to_numpy().astype(float)
-            product = np.array([np.bincount(owner, weights * column[slots], len(batch)) for column in columns])
-            if back:
-                sums += [np.bincount(slots, weights * column[owner], CONTEXT_SLOTS) for column in product]
-            else:
-                lengths = np.linalg.norm(product, axis=0)
-                placed = lengths > 0
-                vectors = as_lists((product[:, placed] / lengths[placed]).T)
-                yield batch.select(["word", "contexts"]).filter(placed).append_column("vector", vectors)
-        if back:
-            used = np.flatnonzero(sums.any(axis=0))
-            yield pa.record_batch({"slot": used, "vector": as_lists(sums.T[used])})
-
-    key = "slot bigint" if back else "word string, contexts bigint"
-    return rows.mapInArrow(multiply, f"{key}, vector array<float>")
+            owner, slots, weights = entries(batch)
+            per_word = [np.bincount(owner, weights * direction[slots], len(batch)) for direction in shared.value]
+            lengths = np.linalg.norm(per_word, axis=0)
+            placed = lengths > 0
+            units = (np.column_stack(per_word)[placed] / lengths[placed, None]).astype("f4")
+            vectors = pa.ListArray.from_arrays(np.arange(0, units.size + 1, len(per_word)), units.ravel())
+            yield batch.select(["word", "contexts"]).filter(placed).append_column("vector", vectors)
+
+    return rows.mapInArrow(multiply, "word string, contexts bigint, vector array<float>")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide import settings
+from wordtide.functions.hashes import hash_slot
 from wordtide.operators.ranking import top_per_group
 from wordtide.sources.frames import empty_table
 from wordtide.sources.scratch import materialize
@@ -79,7 +80,7 @@ def _cut_into_tiles(filed: DataFrame, side: int) -> DataFrame:
     sized = filed.join(F.broadcast(parts.where(F.least("query_parts", "candidate_parts") > 0)), "cell")
 
     def part(own_side: Column, count: str) -> Column:
-        one, every = F.array(F.pmod(F.xxhash64("word"), F.col(count))), F.sequence(F.lit(0), F.col(count) - 1)
+        one, every = F.array(hash_slot("word", slots=F.col(count))), F.sequence(F.lit(0), F.col(count) - 1)
         return F.explode(F.when(own_side, one).otherwise(every))
 
     with_query_part = sized.withColumn("query_part", part(is_query, "query_parts"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.hashes import digest
 from wordtide.functions.numbers import total
 from wordtide.functions.text import length_in_words
 from wordtide.sources.json_lines import descriptions
@@ -16,7 +17,7 @@ def redelivered_share(lines: DataFrame) -> DataFrame:
     shuffled, and a line's copies collapse within each task.
     """
     file = ["delivery_date", "file_name"]
-    records = descriptions(lines.withColumn("digest", F.unhex(F.sha2("raw_line", 256))))
+    records = descriptions(lines.withColumn("digest", digest("raw_line")))
     records = materialize(records.select("digest", "line_id", *file, length_in_words("description").alias("tokens")))
     firsts = records.groupBy("digest").agg(F.min(F.struct("line_id", *file, "tokens")).alias("first"))
 

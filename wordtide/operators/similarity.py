@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide import settings
+from wordtide.functions.hashes import hash_slot
 from wordtide.functions.numbers import highest_first
 from wordtide.operators.ranking import top_per_group
-from wordtide.operators.skew import Lookup, hash_slot
+from wordtide.operators.skew import Lookup
 from wordtide.sources.scratch import materialize
 
 _WORDS_PER_PRODUCT = 4096

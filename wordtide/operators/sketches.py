@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide import settings
 from wordtide.functions.dates import week_start
+from wordtide.functions.hashes import hash_slot
 from wordtide.functions.text import is_clean_word
 from wordtide.operators.counting import count_words
 from wordtide.operators.tokens import word_rows
@@ -63,7 +64,7 @@ def heavy_hitters(texts: DataFrame, min_share: float = 0.001) -> DataFrame:
 
 def _cells(word: str) -> Column:
     """The word's cell in each row of the count-min sketch."""
-    columns = [F.pmod(F.xxhash64(F.lit(row), word), F.lit(COUNT_MIN_WIDTH)) for row in range(COUNT_MIN_DEPTH)]
+    columns = [hash_slot(F.lit(row), word, slots=COUNT_MIN_WIDTH) for row in range(COUNT_MIN_DEPTH)]
     return F.array(*[column + row * COUNT_MIN_WIDTH for row, column in enumerate(columns)])
 
 

@@ -1,11 +1,12 @@
 """Joins that stay even when one word, source or label holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide import settings
+from wordtide.functions.hashes import hash_slot
 from wordtide.functions.numbers import total
 from wordtide.sources.files import Folder
 from wordtide.sources.scratch import observed, scratch_folder, write_table
@@ -55,7 +56,7 @@ class Lookup:
 
     def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row of the large side one of its key's shards, chosen by ``spread_by``."""
-        return self._with_shard(rows, lambda shards: F.pmod(F.xxhash64(spread_by), shards))
+        return self._with_shard(rows, lambda shards: hash_slot(spread_by, slots=shards))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row of the small side to all of its key's shards."""
@@ -74,7 +75,7 @@ class Lookup:
         same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
         return rows.join(table.withColumnsRenamed(renamed), same_key).drop(SHARD, *renamed.values())
 
-    def _with_shard(self, rows: DataFrame, choose) -> DataFrame:
+    def _with_shard(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         if self._hot is None:
             return rows
         marked = rows.join(F.broadcast(self._hot), F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
@@ -100,15 +101,11 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return Lookup(needed, keys, "_matches").join(rows, spread_by).drop("_matches")
 
 
-def hash_slot(*values: Column | str, slots: int = MAX_SLOT_ENTRIES) -> Column:
-    """The slot, from 0, that the values are hashed into."""
-    return F.pmod(F.xxhash64(*values), F.lit(slots))
-
-
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most ``rows`` whose key is not in ``wanted``, without shuffling them; matching rows all stay.
 
     Like a Bloom filter, this compares hash slots, so the broadcast is bounded however many keys are wanted.
     """
-    taken = wanted.select(hash_slot(*keys).alias("_slot")).distinct()
-    return rows.join(F.broadcast(taken), hash_slot(*keys) == F.col("_slot"), "left_semi")
+    slot = hash_slot(*keys, slots=MAX_SLOT_ENTRIES)
+    taken = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")

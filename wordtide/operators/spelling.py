@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.hashes import digest
 from wordtide.operators.components import connected_components
 from wordtide.operators.skew import with_group_totals
 from wordtide.sources.scratch import materialize
 from wordtide.sources.tables import spread
 
-# Stems longer than a SHA-256 digest travel as that digest, so a word sends bytes in proportion to its length.
-_DIGEST_LENGTH = 64
-
 
 def variant_groups(counts: DataFrame, min_length: int = 7) -> DataFrame:
     """Group the words that chains of one-letter edits connect, under the most frequent as ``main_word``.
@@ -37,16 +35,16 @@ def _one_edit_links(vocabulary: DataFrame) -> DataFrame:
     Deleting the letter at some ``gap`` leaves a ``stem``; gap 0 leaves the word whole. Words with the
     same stem and gap differ by a replacement, and a word that is itself the stem differs from all
     the others by an insertion. Each word is tied to one such partner. A stem is shared by at most
-    26 words per gap.
+    26 words per gap, and travels as a digest, so a word sends bytes in proportion to its length.
     """
-    word, gap = F.col("word"), F.col("gap")
-    gaps = vocabulary.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(word))))
-    stems = gaps.withColumn("stem", F.concat(F.left(word, gap - 1), F.substr(word, gap + 1)))
-    stem = F.when(F.octet_length("stem") < _DIGEST_LENGTH, F.col("stem")).otherwise(F.sha2("stem", 256))
-
-    same_stem = Window.partitionBy("stem")
-    whole_word = F.min(F.when(gap == 0, F.col("node"))).over(same_stem)
-    same_gap = F.min("node").over(Window.partitionBy("stem", "gap"))
-    stems = stems.select("node", "gap", stem.alias("stem")).withColumn("whole_word", whole_word)
-    links = stems.select(F.col("node").alias("a"), F.coalesce("whole_word", same_gap).alias("b"))
+    # Bytes are cut by position, whereas text would be walked letter by letter for every gap.
+    letters, gap = F.col("word").cast("binary"), F.col("gap")
+    gaps = vocabulary.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("word"))))
+    stem = F.concat(F.substring(letters, 1, gap - 1), F.substring(letters, gap + 1, F.length(letters)))
+    stems = gaps.select("node", "gap", digest(stem).alias("stem")).select("node", "gap", "stem.*")
+
+    whole_word = F.min(F.when(gap == 0, F.col("node"))).over(Window.partitionBy("high", "low"))
+    same_gap = F.min("node").over(Window.partitionBy("high", "low", "gap"))
+    partnered = stems.withColumn("whole_word", whole_word)
+    links = partnered.select(F.col("node").alias("a"), F.coalesce("whole_word", same_gap).alias("b"))
     return links.where(F.col("a") != F.col("b"))

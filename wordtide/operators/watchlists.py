@@ -7,8 +7,9 @@ not multiply when a common word stands on many lists.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.hashes import hash_slot
 from wordtide.functions.text import is_clean_word, words
-from wordtide.operators.skew import MAX_SLOT_ENTRIES, attach, hash_slot
+from wordtide.operators.skew import MAX_SLOT_ENTRIES, attach
 from wordtide.sources.scratch import materialize, materialize_measured
 
 

@@ -1,6 +1,6 @@
 """The graph in which words are linked by standing next to each other."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -11,8 +11,9 @@ from wordtide.operators.phrases import word_pairs
 from wordtide.operators.skew import Lookup
 from wordtide.operators.tokens import without_stop_words
 from wordtide.sources.frames import word_table
-from wordtide.sources.scratch import materialize, materialize_measured
+from wordtide.sources.scratch import cached, materialize, materialize_measured
 
+# The scores are written after this many iterations, so a lost executor costs no more than that many.
 _ITERATIONS_PER_WRITE = 5
 
 
@@ -29,50 +30,29 @@ def neighbour_links(texts: DataFrame, stop_words: DataFrame, min_weight: int = 1
     return links.where(F.col("count") >= min_weight).select(both_ways, F.col("count").alias("weight"))
 
 
-class _Graph:
-    """Links that are partitioned once and then joined many times; a hub's links span several tasks."""
-
-    def __init__(self, links: DataFrame):
-        links = materialize(links)
-        degrees = links.groupBy("word").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
-        self.words = Lookup(degrees, ["word"], "links")
-        self.links = self.words.split(links, spread_by="neighbour").repartition(*self.words.shard_keys)
-
-    def follow(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every link of its ``word``. Only ``rows`` move; the links stay in place."""
-        return self.links.join(self.words.replicate(rows).hint("shuffle_hash"), self.words.shard_keys)
-
-
-@contextmanager
-def _cached_graph(links: DataFrame) -> Iterator[_Graph]:
-    graph = _Graph(links)
-    graph.links.persist()
-    try:
-        yield graph
-    finally:
-        graph.links.unpersist()
-
-
 def rank_words(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each linked word's number of ``links`` and its weighted PageRank ``score``."""
-    with _cached_graph(links) as graph:
-        even_share = 1 / max(graph.words.size, 1)
-        scores = graph.words.table.withColumn("score", F.lit(even_share))
+    """Each linked word's number of ``links`` and its weighted PageRank ``score``.
+
+    The words are numbered first, as numbers join and group faster than text.
+    """
+    links = materialize(links.select("word", "neighbour", "weight"))
+    degrees = links.groupBy("word").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
+    words = Lookup(degrees.withColumn("node", F.monotonically_increasing_id()), ["word"], "links")
+    # Links are symmetric, so each is read from its far end: its word becomes the numbered neighbour.
+    turned = words.join(links, spread_by="neighbour").select("neighbour", "node", "weight").toDF(*links.columns)
+    share = F.col("weight") / F.col("strength")
+    edges = words.join(turned, spread_by="neighbour").select("node", "neighbour", share.alias("share"))
+
+    even_share = 1 / max(words.size, 1)
+    received = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
+    nodes = Lookup(words.table.select("node", "links"), ["node"], "links")
+    scores = nodes.table.select("node", F.lit(even_share).alias("score"))
+    with _following(edges, nodes) as follow:
         for iteration in range(1, iterations + 1):
-            offers = scores.select("word", (F.col("score") / F.col("strength")).alias("offer"))
-            # Links are symmetric, so a word's incoming links also give its degree and strength.
-            scores = (
-                graph.follow(offers)
-                .groupBy(F.col("neighbour").alias("word"))
-                .agg(
-                    F.count("*").alias("links"),
-                    F.sum("weight").alias("strength"),
-                    ((1 - damping) * even_share + damping * F.sum(F.col("offer") * F.col("weight"))).alias("score"),
-                )
-            )
+            scores = follow(scores).groupBy(F.col("neighbour").alias("node")).agg(received.alias("score"))
             if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
                 scores = materialize(scores)
-    return scores.select("word", "links", "score")
+    return words.table.join(scores, "node").select("word", "links", "score")
 
 
 def association_hops(links: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -80,19 +60,28 @@ def association_hops(links: DataFrame, targets: Sequence[str]) -> DataFrame:
 
     A breadth-first search that runs until nothing new is reached.
     """
-    start = word_table(links.sparkSession, targets).select(
-        F.col("word").alias("target"), "word", F.lit(0).alias("hops"), F.col("word").alias("via")
-    )
-    layers = [start]
-    with _cached_graph(links) as graph:
+    links = materialize(links)
+    words = Lookup(links.groupBy("word").count(), ["word"], "count")
+    word, hops = F.col("word"), F.col("hops")
+    layers = [word_table(links.sparkSession, targets).withColumns({"target": word, "hops": F.lit(0), "via": word})]
+    with _following(links, words) as follow:
         while True:
-            steps = graph.follow(layers[-1]).select(
-                "target", F.col("neighbour").alias("word"), (F.col("hops") + 1).alias("hops"), F.col("word").alias("via")
-            )
+            steps = follow(layers[-1]).withColumns({"word": F.col("neighbour"), "hops": hops + 1, "via": word})
             # Links are symmetric, so a step can only lead back into the last two layers.
-            reached = reduce(DataFrame.unionByName, layers[-2:], steps).groupBy("target", "word")
-            reached = reached.agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
-            layer, measured = materialize_measured(reached.where(F.col("hops") == len(layers)), words=F.count("*"))
+            reached = reduce(DataFrame.unionByName, layers[-2:], steps.select(*layers[-1].columns))
+            nearest = reached.groupBy("target", "word").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
+            layer, measured = materialize_measured(nearest.where(hops == len(layers)), words=F.count("*"))
             layers.append(layer)
             if measured["words"] == 0:
                 return reduce(DataFrame.unionByName, layers[1:])
+
+
+@contextmanager
+def _following(links: DataFrame, degrees: Lookup) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins rows to all links that leave their key.
+
+    The links are partitioned once, those of a hub over several tasks, and then stay in place.
+    """
+    keys = degrees.shard_keys
+    with cached(degrees.split(links, spread_by="neighbour").repartition(*keys)) as placed:
+        yield lambda rows: placed.join(degrees.replicate(rows).hint("shuffle_hash"), keys)
