@@ -10,14 +10,18 @@ from tests.support import large_cluster_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One session for all tests. Its time zone is not UTC, so that no result can depend on that."""
+    """One session for all tests, which retries a failed task once, as a cluster would.
+
+    Its time zone is not UTC, so that no result can depend on that.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
+        .config("spark.local.dir", str(folder / "local"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -54,6 +54,17 @@ def test_missing_and_unknown_settings_are_refused(run, tmp_path, settings):
         run("count", "all", "--config", write_lines(tmp_path / "job.json", settings))
 
 
+def test_a_missing_input_ends_the_command_with_a_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="PATH_NOT_FOUND"):
+        run("count", "all", "--input", tmp_path / "missing", "--output", tmp_path / "output")
+
+
+def test_an_output_folder_is_never_taken_for_a_pattern(run, landing, tmp_path):
+    output = tmp_path / "counts [1]*"
+    assert json.loads(run("count", "all", "--input", landing, "--output", output))["distinct_words"] == 5
+    assert run("compact", "--input", output, "--output", tmp_path / "{months}") == "The table holds 5 counts\n"
+
+
 def test_an_unknown_mode_is_refused(run):
     with pytest.raises(SystemExit):
         run("count", "some", "--input", "input", "--output", "output")

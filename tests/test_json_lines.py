@@ -8,7 +8,7 @@ import pytest
 from tests.support import frame, rows_of, write_lines
 from wordtide.jobs.ingest import load_deliveries, screen_lines
 from wordtide.operators.json_schema import infer_fields
-from wordtide.sources.json_lines import descriptions, typed_records
+from wordtide.sources.json_lines import descriptions, read_daily_lines, typed_records
 from wordtide.sources.tables import read_table
 
 MALFORMED = [
@@ -110,6 +110,13 @@ def test_schema_inference_shows_rare_mixed_and_differently_cased_fields(spark):
     ]
 
 
+def test_a_file_may_have_any_name_a_byte_order_mark_and_bad_bytes(spark, tmp_path):
+    file = write_lines(tmp_path / "delivery_date=2025-02-01/a+b 100%.jsonl")
+    file.write_bytes(b'\xef\xbb\xbf{"description": "a\xffb"}')
+    found = rows_of(descriptions(read_daily_lines(spark, tmp_path)))
+    assert found == [(date(2025, 2, 1), file.name, "a\N{REPLACEMENT CHARACTER}b", False)]
+
+
 def test_loading_keeps_corrupt_lines_and_replaces_a_day_that_is_loaded_again(spark, tmp_path):
     landing, table = tmp_path / "landing", tmp_path / "table"
     good, bad_label = {"title": "T", "description": "a", "label": 1}, '{"description": "b", "label": "z"}'

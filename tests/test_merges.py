@@ -151,14 +151,19 @@ def test_output_folders_of_either_layout_are_read_as_stored_files(spark, tmp_pat
         "old output/word_count_20250101.parquet": ("count int", 1),
         "old output/temp_word_count_20250102/part-0.parquet": ("count bigint", 2),
         "new/word_count_all/run_date=2025-01-03/part-0.parquet": ("count bigint", 3),
+        "new/word_count_all/run_date=2025-01-04/part-0.parquet": ("count bigint", 4),
+        "new/a+b 100%.parquet": ("count bigint", 5),
     }
     for name, (column, count) in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(f"word string, {column}", [("the", count)]), tmp_path / name)
+    (tmp_path / "new/word_count_all/run_date=2025-01-03/_SUCCESS").touch()
 
     assert rows_of(read_result_files(spark, {7: tmp_path / "old output", 8: f"file://{tmp_path}/new/"})) == [
         (7, "temp_word_count_20250102/part-0.parquet", "the", 2),
         (7, "word_count_20250101.parquet", "the", 1),
+        (8, "a+b 100%.parquet", "the", 5),
+        (8, "temp_word_count_all_20250104/part-0.parquet", "the", 4),
         (8, "word_count_all_20250103.parquet", "the", 3),
     ]
 

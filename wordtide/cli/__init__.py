@@ -4,9 +4,11 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wordtide.cli import deliveries, results, tables
+from wordtide.operators.quality import ResultError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -21,4 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wordtide").setLevel(logging.INFO)
     # Scheduled jobs open no web page; the history server shows them from their event log.
     builder = SparkSession.builder.appName(f"wordtide {args.command}").config("spark.ui.enabled", "false")
-    args.action(SparkSession.getActiveSession() or builder.getOrCreate(), args)
+    try:
+        args.action(SparkSession.getActiveSession() or builder.getOrCreate(), args)
+    except (AnalysisException, FileNotFoundError, ResultError) as error:
+        raise SystemExit(f"wordtide {args.command}: {error}") from error

@@ -18,7 +18,7 @@ from wordtide.operators.stored import (
     with_run,
 )
 from wordtide.sources.dated import DatedTable
-from wordtide.sources.files import Folder
+from wordtide.sources.files import Folder, read_parquet
 from wordtide.sources.frames import empty_table
 
 _MIGRATED_SCHEMA = "dataset_id bigint, mode string, run_date date, word string, count bigint"
@@ -77,7 +77,7 @@ def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     columns = StructType.fromDDL(schema)
     if not Folder(spark, path).exists():
         return empty_table(spark, columns)
-    return spark.read.schema(columns).parquet(path).select(*columns.names)
+    return read_parquet(spark, path, schema=columns).select(*columns.names)
 
 
 def _lacking(rows: DataFrame, written: DataFrame, keys: list[str]) -> DataFrame:

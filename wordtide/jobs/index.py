@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.tokens import posting_rows
+from wordtide.sources.files import read_parquet
 
 _SCHEMA = "word string, article_id bigint, count bigint, positions array<int>, bucket int"
 _BUCKETS = 64
@@ -46,4 +47,4 @@ class InvertedIndex:
         return self.look_up(wanted).groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("articles"))
 
     def _scan(self) -> DataFrame:
-        return self._spark.read.schema(_SCHEMA).parquet(self._path)
+        return read_parquet(self._spark, self._path, schema=_SCHEMA)

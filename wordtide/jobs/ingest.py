@@ -10,6 +10,7 @@ from wordtide.functions.json import is_blank
 from wordtide.functions.text import has_words
 from wordtide.operators.quality import ResultError
 from wordtide.sources.dated import DatedTable
+from wordtide.sources.files import read_parquet
 from wordtide.sources.json_lines import delivery_dates, read_daily_lines, typed_records
 
 log = logging.getLogger(__name__)
@@ -63,7 +64,7 @@ def screen_lines(lines: DataFrame, output_dir: str) -> Screened:
     )
     rows.write.partitionBy("verdict").parquet(str(output_dir))
 
-    written = lines.sparkSession.read.schema(rows.schema).parquet(str(output_dir))
+    written = read_parquet(lines.sparkSession, output_dir, schema=rows.schema)
     is_accepted = F.col("verdict") == "accepted"
     accepted, quarantined = written.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
     delivered = lines.count()

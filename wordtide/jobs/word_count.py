@@ -19,6 +19,7 @@ from wordtide.operators.counting import COUNTS_SCHEMA
 from wordtide.operators.json_schema import infer_fields
 from wordtide.operators.quality import ResultError, reconcile, require_count_schema
 from wordtide.sources.dated import DatedTable
+from wordtide.sources.files import read_parquet
 from wordtide.sources.json_lines import RECORD_SCHEMA, descriptions, read_lines
 from wordtide.sources.scratch import materialize, observed
 
@@ -166,7 +167,7 @@ def _publish(tallies: DataFrame, mode: str, config: JobConfig, input_schema: str
 
 
 def _verify(spark: SparkSession, report: RunReport) -> None:
-    published = spark.read.parquet(report.path)
+    published = read_parquet(spark, report.path)
     require_count_schema(published)
     distinct_words, tokens = published.agg(F.count("*"), total("count")).first()
     if (distinct_words, tokens) != (report.distinct_words, report.tokens):

@@ -18,6 +18,7 @@ from wordtide.functions.text import words
 from wordtide.operators.groups import TOPIC_LABELS
 from wordtide.operators.ranking import with_running_totals
 from wordtide.operators.skew import attach
+from wordtide.sources.files import read_parquet
 from wordtide.sources.frames import empty_table
 from wordtide.sources.scratch import materialize, materialize_measured
 
@@ -40,7 +41,7 @@ class Classifier:
     """A stored model, ready to label articles."""
 
     def __init__(self, spark: SparkSession, model_dir: str):
-        self._counts = spark.read.parquet(str(model_dir))
+        self._counts = read_parquet(spark, model_dir)
         columns = [name for name in self._counts.columns if name != "word"]
         is_mark = F.col("word") == _ARTICLE_MARK
         sums = [F.struct(total(name, where=is_mark), total(name, where=~is_mark)) for name in columns]

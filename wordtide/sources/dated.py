@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.sources.files import Folder
+from wordtide.sources.files import Folder, read_parquet
 from wordtide.sources.frames import empty_table
 from wordtide.sources.scratch import observed
 
-_FINISHED = "_SUCCESS"
+PUBLISHED_MARK = "_SUCCESS"
 
 
 class DatedTable:
@@ -34,7 +34,7 @@ class DatedTable:
 
     def dates(self) -> list[date]:
         """The published dates in ascending order, those with an empty result included."""
-        markers = self._folder.matches(f"{self._date_column}=*/{_FINISHED}")
+        markers = self._folder.matches(f"{self._date_column}=*/{PUBLISHED_MARK}")
         return sorted(date.fromisoformat(name.split("/")[0].partition("=")[2]) for name in markers)
 
     def publish(self, rows: DataFrame, dates: Iterable[date] = ()) -> list[date]:
@@ -52,7 +52,7 @@ class DatedTable:
             if day not in filled:
                 no_rows = empty_table(self._spark, self._schema).drop(self._date_column)
                 no_rows.write.mode("overwrite").parquet(self.path_of(day))
-            self._folder.touch(f"{self._date_column}={day.isoformat()}/{_FINISHED}")
+            self._folder.touch(f"{self._date_column}={day.isoformat()}/{PUBLISHED_MARK}")
         return published
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
@@ -64,5 +64,5 @@ class DatedTable:
             raise FileNotFoundError(f"No published result at {self.path_of(min(missing))}")
         if not wanted:
             return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*map(self.path_of, wanted)).select(*self._schema.names)
+        rows = read_parquet(self._spark, *map(self.path_of, wanted), schema=self._schema, basePath=self._folder.path)
+        return rows.select(*self._schema.names)

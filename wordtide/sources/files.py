@@ -3,7 +3,9 @@
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def glob_escape(path: str) -> str:
@@ -11,6 +13,16 @@ def glob_escape(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def read_parquet(spark: SparkSession, *paths: str, schema: StructType | str | None = None, **options) -> DataFrame:
+    """Read exactly these paths. Spark writes to a path as it is spelled, but would read it as a pattern."""
+    return spark.read.load([glob_escape(str(path)) for path in paths], "parquet", schema, **options)
+
+
+def decoded(path: Column | str) -> Column:
+    """A name or path from a scan's ``_metadata``, where it is percent-encoded, as it is really spelled."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 

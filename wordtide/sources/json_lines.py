@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.json import is_blank, kind_of, object_of, outline, parse_line
-from wordtide.sources.files import Folder
+from wordtide.sources.files import Folder, decoded, glob_escape
 from wordtide.sources.tables import batch_bytes
 
 RECORD_SCHEMA = "struct<description:string,label:bigint,title:string>"
 _DAILY_SCHEMA = "raw_line string, delivery_date date"
-_DAILY_COLUMNS = ["delivery_date", "_metadata.file_name", "raw_line"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,7 +24,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_daily_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``raw_line`` delivered, with its ``file_name``; a filter on ``delivery_date`` skips whole folders."""
-    return spark.read.schema(_DAILY_SCHEMA).text(str(folder)).select(*_DAILY_COLUMNS)
+    return _with_file_name(spark.read.schema(_DAILY_SCHEMA).text(glob_escape(str(folder))))
 
 
 def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
@@ -37,7 +36,11 @@ def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
 def stream_daily_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The daily deliveries as a stream of ``delivery_date``, ``file_name`` and ``raw_line``."""
     reader = spark.readStream.schema(_DAILY_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.text(str(folder)).select(*_DAILY_COLUMNS)
+    return _with_file_name(reader.text(str(folder)))
+
+
+def _with_file_name(scan: DataFrame) -> DataFrame:
+    return scan.select("delivery_date", decoded("_metadata.file_name").alias("file_name"), "raw_line")
 
 
 def with_record(lines: DataFrame, *fields: str) -> DataFrame:

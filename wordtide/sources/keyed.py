@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.sources.files import Folder
+from wordtide.sources.files import Folder, read_parquet
 from wordtide.sources.frames import empty_table
 
 # After this many batches of changes, the next one rewrites the table so that reads stay cheap.
@@ -84,8 +84,8 @@ class KeyedTable:
         self._folder.touch(f"_commits/{self._write(rows, kind, batch)}")
 
     def _scan(self, commits: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*[f"{self._folder.path}/commit={commit}" for commit in commits])
+        paths = [f"{self._folder.path}/commit={commit}" for commit in commits]
+        return read_parquet(self._spark, *paths, schema=self._schema, basePath=self._folder.path)
 
     def _combine(self, live: list[str]) -> DataFrame:
         """Lay the changes over the full rows, which are not shuffled while the changes are few."""

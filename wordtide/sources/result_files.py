@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.sources.files import Folder
+from wordtide.sources.dated import PUBLISHED_MARK
+from wordtide.sources.files import Folder, decoded, read_parquet
 
-# A part of a result that the daily job has published, and the date-stamped name that it goes by.
-_PUBLISHED_PART = r"^(word_count(?:_all)?)/run_date=([0-9]{4})-([0-9]{2})-([0-9]{2})/[^/]+$"
-_STAMPED_NAME = "$1_$2$3$4.parquet"
+# A part of a result of the daily job, and the date-stamped name that it goes by once published and before.
+_DATED_PART = r"^(word_count(?:_all)?)/run_date=([0-9]{4})-([0-9]{2})-([0-9]{2})/([^/]+)$"
+_PUBLISHED_NAME = "$1_$2$3$4.parquet"
+_UNFINISHED_NAME = "temp_$1_$2$3$4/$5"
 
 
 def read_result_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
@@ -18,12 +20,18 @@ def read_result_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFr
 
     ``file_name`` is the path within the folder. The parts of a published result share one name, such
     as ``word_count_all_20250106.parquet``, so single-file results and published ones are read alike.
+    A date that was written but never published is named like the leftovers of a stopped run.
     """
-
-    def read(dataset_id: int, folder: str) -> DataFrame:
-        rows = spark.read.schema("word string, count bigint").parquet(str(folder), recursiveFileLookup=True)
-        below_folder = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{Folder(spark, folder).depth()}}}", "")
-        file_name = F.regexp_replace(below_folder, _PUBLISHED_PART, _STAMPED_NAME)
-        return rows.select(F.lit(dataset_id).cast("long").alias("dataset_id"), file_name.alias("file_name"), "*")
-
-    return reduce(DataFrame.unionByName, [read(dataset_id, folder) for dataset_id, folder in folders.items()])
+    datasets = [
+        _read_folder(spark, Folder(spark, path)).select(F.lit(dataset_id).cast("long").alias("dataset_id"), "*")
+        for dataset_id, path in folders.items()
+    ]
+    return reduce(DataFrame.unionByName, datasets)
+
+
+def _read_folder(spark: SparkSession, folder: Folder) -> DataFrame:
+    rows = read_parquet(spark, folder.path, schema="word string, count bigint", recursiveFileLookup=True)
+    path = decoded(F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{folder.depth()}}}", ""))
+    published = [name.rpartition("/")[0] for name in folder.matches(f"*/run_date=*/{PUBLISHED_MARK}")]
+    name = F.when(F.substring_index(path, "/", 2).isin(published), _PUBLISHED_NAME).otherwise(_UNFINISHED_NAME)
+    return rows.select(F.regexp_replace(path, F.lit(_DATED_PART), name).alias("file_name"), "word", "count")

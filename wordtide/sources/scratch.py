@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from wordtide.sources.files import Folder
+from wordtide.sources.files import Folder, read_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +45,7 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return it as read back."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, path, schema=rows.schema)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

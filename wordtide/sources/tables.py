@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.sources.files import glob_escape
+from wordtide.sources.files import glob_escape, read_parquet
 
 # Tables not listed here are read with the schema found in their files.
 SCHEMAS = {
@@ -27,8 +27,7 @@ BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, as stored."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", schema=SCHEMAS.get(name))
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.sources.files import Folder
+from wordtide.sources.files import Folder, read_parquet
 from wordtide.sources.scratch import observed
 
 
@@ -41,7 +41,7 @@ class Timeline:
         notes = (name.partition("/")[2].split(".") for name in self._folder.matches("_latest/[0-9]*"))
         reaching = takewhile(lambda note: note[0] >= _sortable(micros), notes)
         paths = {batch_id: self._path_of(batch_id, attempt) for _, batch_id, attempt in reaching}
-        rows = self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths.values())
+        rows = read_parquet(self._spark, *paths.values(), schema=self._schema, basePath=self._folder.path)
         return rows.where(F.col(self._time_column) >= F.timestamp_micros(F.lit(micros))).drop("attempt")
 
     def _path_of(self, batch_id: int | str, attempt: str) -> str:

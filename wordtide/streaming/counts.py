@@ -96,7 +96,7 @@ class HourlyTargets(StreamJob):
 
 
 class SlidingTopWords(StreamJob):
-    """The ``size`` most frequent words of each 24 hours starting at 0, 6, 12 and 18 o'clock UTC.
+    """The most frequent words, ten by default, of each 24 hours starting at 0, 6, 12 and 18 o'clock UTC.
 
     Counts only grow, so a window's new top words are among its old ones and those that the batch
     changed. A batch therefore ranks just these, however large the window's vocabulary is.
