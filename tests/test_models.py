@@ -89,6 +89,13 @@ def test_fewer_different_articles_than_clusters(spark):
     assert_settled_clusters(rows_of(found), unit_vectors(texts, set()), used=2)
 
 
+def test_multiples_of_one_text_share_a_cluster(spark):
+    texts = dict(enumerate(text * times for text in ("a b b c c c ", "d e ") for times in range(1, 40)))
+    articles = frame(spark, "article_id bigint, description string", texts.items())
+    found = clusters.cluster_articles(Features(articles, no_stop_words(spark)))
+    assert_settled_clusters(rows_of(found), unit_vectors(texts, set()), used=2)
+
+
 def test_the_latest_fifth_is_tested_on_a_model_of_the_rest(spark, odd_dir, tmp_path):
     labelled = {row[0]: row for row in ROWS["news_articles"] if row[4] in (1, 2, 3, 4)}
     ordered = sorted(labelled.values(), key=lambda row: (row[3], row[0]))

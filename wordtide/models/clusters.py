@@ -46,25 +46,28 @@ def _first_grouping(features: Features, points: DataFrame, clusters: int, seed:
 
 
 def _settle(points: DataFrame, assignment: DataFrame, clusters: int, tolerance: float) -> DataFrame:
-    """Move points to their nearest centre until few are misplaced; an empty cluster gets the farthest point."""
+    """Move points to their nearest centre until few are misplaced; an empty cluster gets the farthest point.
+
+    Ties go to the first centre, so multiples of one vector cannot stay split between two equal centres.
+    """
     own, nearest = F.get("squared", F.col("cluster")), F.array_min("squared")
+    best = (F.array_position("squared", nearest) - 1).cast("int")
     just_seeded = False
     while True:
         distances, state = materialize_measured(
             _squared_distances(points.drop("digest").join(assignment, "point"), clusters),
             articles=total("copies"),
             misplaced=total("copies", where=nearest < own),
+            tied=F.count_if((nearest == own) & (F.col("cluster") != best)),
             used=F.collect_set("cluster"),
             farthest=F.max(F.when(own > 0, F.struct(own, "point")))["point"],
         )
         unused = sorted(set(range(clusters)).difference(state["used"]))
         needs_seed = bool(unused) and state["farthest"] is not None
-        if not needs_seed and not just_seeded and state["misplaced"] <= tolerance * state["articles"]:
+        if not (needs_seed or just_seeded or state["tied"] or state["misplaced"] > tolerance * state["articles"]):
             return distances.select("point", "copies", "cluster", F.sqrt(own).alias("distance"))
 
-        cluster = (F.array_position("squared", nearest) - 1).cast("int")
-        if needs_seed:
-            cluster = F.when(F.col("point") == state["farthest"], unused[0]).otherwise(cluster)
+        cluster = F.when(F.col("point") == state["farthest"], unused[0]).otherwise(best) if needs_seed else best
         assignment, just_seeded = distances.select("point", cluster.alias("cluster")), needs_seed
 
 

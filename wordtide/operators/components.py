@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, measured = materialize_measured(edges, edges=F.count("*"))
         if levels and measured["edges"] == 0:
             break
-        fewest_tasks = 1 if levels else settings.shuffle_partitions(spark)
+        fewest_tasks = 1 if levels else spark.sparkContext.defaultParallelism
         tasks = max(fewest_tasks, math.ceil(2 * measured["edges"] / settings.rows_per_task(spark)))
         roots = materialize(_local_roots(edges, tasks, seed=len(levels)))
         if tasks == 1:

@@ -1,6 +1,11 @@
-"""The moments at which a running count reaches 10, 100, 1,000 and so on."""
+"""The moments at which a running count reaches 10, 100, 1,000 and so on.
 
-from pyspark.sql import DataFrame, Window
+Sorting the mentions of a common word would fall to one task. The search narrows instead: to the day on
+which a threshold is passed, then to the second, then to the microsecond. No window holds more rows than
+there are such periods, and few mentions outside the periods found are shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.dates import DAY, SECOND, floor_to
@@ -10,32 +15,38 @@ from wordtide.operators.skew import possible_matches
 THRESHOLDS = [10**exponent for exponent in range(1, 19)]
 
 
-def milestones(mentions: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each ``threshold`` that a ``word`` reaches during ``mentions``, and when: ``reached_at``.
+def milestone_days(mentions: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each ``threshold`` that a ``word`` reaches in ``mentions``, with that day's ``start`` and the count ``before``.
 
     ``mentions`` has a ``count`` per ``word`` and ``received_at``, from some moment up to now.
     ``totals`` has each word's ``count`` of all time, so earlier mentions need not be read.
-
-    Sorting the mentions of a common word would fall to one task. The search narrows instead: to the
-    day on which a threshold is passed, then to the second, then to the microsecond. No window holds
-    more rows than there are such periods, and few mentions outside the periods found are shuffled.
     """
-    timed = mentions.select("word", "count", F.unix_micros("received_at").alias("at"))
-
-    days = timed.groupBy("word", floor_to(F.col("at"), DAY).alias("start")).agg(F.sum("count").alias("within"))
+    days = mentions.groupBy("word", _period(DAY).alias("start")).agg(F.sum("count").alias("within"))
     from_here_on = F.sum("within").over(Window.partitionBy("word").orderBy(F.desc("start")))
     days = days.join(totals, "word").withColumn("before", F.col("count") - from_here_on)
     thresholds = F.array(*[F.lit(threshold).cast("long") for threshold in THRESHOLDS])
+    return _passing(days.withColumn("threshold", F.explode(thresholds)))
+
+
+def milestone_moments(mentions: DataFrame, days: DataFrame) -> DataFrame:
+    """The exact time, ``reached_at``, for each row of ``milestone_days``, which is read several times."""
+    moments = _narrow(mentions, _narrow(mentions, days, DAY, SECOND), SECOND, 1)
+    return moments.select("word", "threshold", F.timestamp_micros("start").alias("reached_at"))
+
+
+def _narrow(mentions: DataFrame, found: DataFrame, coarse: int, fine: int) -> DataFrame:
+    """From the ``coarse`` periods in which thresholds are passed to the ``fine`` periods within them."""
+    near = possible_matches(mentions.withColumn("start", _period(coarse)), found, ["word", "start"])
+    periods = near.groupBy("word", "start", _period(fine).alias("at")).agg(F.sum("count").alias("within"))
+    so_far = F.sum("within").over(Window.partitionBy("word", "start", "threshold").orderBy("at"))
+    inside = found.join(periods, ["word", "start"]).withColumn("before", F.col("before") + so_far - F.col("within"))
+    return _passing(inside.withColumn("start", F.col("at")))
+
+
+def _passing(periods: DataFrame) -> DataFrame:
     passes = F.col("threshold").between(F.col("before") + 1, F.col("before") + F.col("within"))
-    found = days.withColumn("threshold", F.explode(thresholds)).where(passes)
-
-    for coarse, fine in ((DAY, SECOND), (SECOND, 1)):
-        near = possible_matches(timed.withColumn("start", floor_to(F.col("at"), coarse)), found, ["word", "start"])
-        periods = near.groupBy("word", "start", floor_to(F.col("at"), fine).alias("at"))
-        periods = periods.agg(F.sum("count").alias("within"))
-        inside = found.select("word", "threshold", "start", "before").join(periods, ["word", "start"])
-        so_far = F.sum("within").over(Window.partitionBy("word", "start", "threshold").orderBy("at"))
-        before = F.col("before") + so_far - F.col("within")
-        found = inside.select("word", "threshold", F.col("at").alias("start"), before.alias("before"), "within")
-        found = found.where(passes)
-    return found.select("word", "threshold", F.timestamp_micros("start").alias("reached_at"))
+    return periods.where(passes).select("word", "threshold", "start", "before")
+
+
+def _period(length: int) -> Column:
+    return floor_to(F.unix_micros("received_at"), length)

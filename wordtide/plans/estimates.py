@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.operators import groups, sketches
+from wordtide.operators import lengths, sketches
 from wordtide.plans.counts import word_count_all
 from wordtide.plans.sql import words_of
 from wordtide.sources.scratch import scratch_folder, write_table
@@ -29,7 +29,7 @@ def approx_watchlist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each source's percentiles of words per description, to spot cut-off or overlong text."""
-    return groups.length_percentiles(read_deliveries(spark, data_dir), "source_id")
+    return lengths.length_percentiles(read_deliveries(spark, data_dir), "source_id")
 
 
 LENGTH_PERCENTILES_SQL = f"""

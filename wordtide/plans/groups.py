@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.operators import groups, similarity, vocabulary
+from wordtide.operators import groups, lengths, similarity, vocabulary
 from wordtide.operators.counting import count_words
 from wordtide.operators.tokens import without_stop_words
 from wordtide.plans.sql import ARTICLE_TOKENS, ARTICLES, STOP_WORDS, TARGETS, TOKENS, words_of
@@ -59,7 +59,7 @@ HAVING count(*) = (SELECT count(*) FROM topics) AND lowest_share >= 0.01 AND hig
 
 def description_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the number of words per description for each topic, with exact percentiles."""
-    return groups.length_profile(read_deliveries(spark, data_dir), "label")
+    return lengths.length_profile(read_deliveries(spark, data_dir), "label")
 
 
 DESCRIPTION_LENGTH_PROFILE_SQL = f"""

@@ -5,17 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.jobs.index import InvertedIndex
 from wordtide.operators import targets, watchlists
 from wordtide.plans.counts import word_count_all
-from wordtide.plans.sql import (
-    ARTICLE_TOKENS,
-    ARTICLES,
-    COUNTS,
-    DATED,
-    STOP_WORDS,
-    TARGET_TABLE,
-    TARGETS,
-    tokens_of,
-    words_of,
-)
+from wordtide.plans.sql import ARTICLE_TOKENS, COUNTS, DATED, STOP_WORDS, TARGET_TABLE, TARGETS, tokens_of, words_of
 from wordtide.sources.scratch import scratch_folder
 from wordtide.sources.tables import read_articles, read_deliveries, read_table
 

@@ -47,10 +47,17 @@ def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores; one that already keeps half of them busy is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.rdd.getNumPartitions()
-    if cores / 2 < splits <= 2 * cores:
-        # A Parquet row group goes whole to one split and may leave others empty. This probe reads no column.
-        splits = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if splits <= cores / 2 else scan
+    leaves_cores_idle = splits <= cores / 2 or (splits <= 2 * cores and _has_large_row_groups(scan))
+    return scan.repartition(cores) if leaves_cores_idle else scan
+
+
+def _has_large_row_groups(scan: DataFrame) -> bool:
+    """Whether most splits are empty, judged by the first; this reads one row and no column.
+
+    A Parquet row group goes whole to the split that holds its middle, so the first split gets none
+    if a row group is longer than two splits.
+    """
+    return scan.select(F.spark_partition_id()).first() != (0,)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

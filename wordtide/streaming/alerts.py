@@ -9,7 +9,7 @@ from wordtide.functions.dates import HOUR
 from wordtide.functions.text import TARGET_WORDS, target_counts, words
 from wordtide.jobs.revisions import CORRECT, RETRACT
 from wordtide.operators.counting import COUNTS_SCHEMA
-from wordtide.operators.milestones import milestones
+from wordtide.operators.milestones import milestone_days, milestone_moments
 from wordtide.operators.sessions import SESSION_KEY, session_changes, session_fragments
 from wordtide.operators.skew import possible_matches
 from wordtide.operators.tokens import word_rows
@@ -81,8 +81,9 @@ class WatchlistAlerts(StreamJob):
         added = recent.where(F.col("batch") == batch_id).select("word", "count")
         totals = self._totals.read().unionByName(added).groupBy("word").agg(F.sum("count").alias("count"))
         self._totals.replace(totals, str(batch_id))
-        alerts = watched_words(self._watch_terms).join(milestones(recent, self._totals.read()), "word")
-        self.table.upsert(alerts, str(batch_id))
+        with cached(milestone_days(recent, self._totals.read())) as days:
+            alerts = watched_words(self._watch_terms).join(milestone_moments(recent, days), "word")
+            self.table.upsert(alerts, str(batch_id))
 
 
 class RevisionAlerts(StreamJob):
