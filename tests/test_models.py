@@ -166,12 +166,29 @@ def test_suggestions_come_from_the_watched_words_topic_and_are_new_to_the_list(s
         assert suggestion[:5] == word[:5] and (list_id, suggestion) not in terms and 0 < similarity <= 1
 
 
-@pytest.mark.parametrize(("cell_size", "recall"), [(100, 1.0), (20, 0.9)])
-def test_nearest_words_against_a_comparison_of_all_pairs(spark, cell_size, recall):
-    points = np.random.default_rng(0).standard_normal((600, 4)).astype("f4")
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    rows = [(str(at), list(point)) for at, point in enumerate(points)]
-    table = frame(spark, "word string, vector array<float>", rows)
-    expected = {(str(at), str(other)) for at, point in enumerate(points) for other in np.argsort(-points @ point)[1:4]}
-    found = {row[:2] for row in rows_of(nearest_words(table, table, size=3, cell_size=cell_size))}
-    assert len(found) == len(expected) and len(found & expected) >= recall * len(expected)
+def random_unit_vectors(count):
+    points = np.random.default_rng(0).standard_normal((count, 4)).astype("f4")
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def vector_table(spark, points):
+    return frame(spark, "word string, vector array<float>", [(str(at), list(point)) for at, point in enumerate(points)])
+
+
+@pytest.mark.parametrize("cell_size", [100, 20, 3])
+def test_nearest_words_equal_a_comparison_of_all_pairs(spark, cell_size):
+    points = random_unit_vectors(600)
+    table = vector_table(spark, points)
+    expected = [(str(at), str(other)) for at, point in enumerate(points) for other in np.argsort(-points @ point)[1:4]]
+    assert [row[:2] for row in rows_of(nearest_words(table, table, size=3, cell_size=cell_size))] == sorted(expected)
+
+
+def test_nearest_words_when_a_third_of_the_vectors_are_equal(spark):
+    points = random_unit_vectors(300)
+    points[:100] = points[0]
+    table = vector_table(spark, points)
+    found = defaultdict(list)
+    for word, _, similarity in rows_of(nearest_words(table, table, size=3, cell_size=30)):
+        found[int(word)].append(similarity)
+    expected = np.sort(points @ points.T)[:, -4:-1]
+    np.testing.assert_allclose([sorted(found[at]) for at in range(len(points))], expected, atol=1e-6)

@@ -1,9 +1,11 @@
-"""Nearest neighbours among word vectors, without comparing all pairs."""
+"""Exact nearest neighbours among word vectors, cell by cell."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,54 +22,92 @@ MAX_CELLS = 1 << 16
 _SCHEMA = "word string, neighbour string, similarity double"
 _WORDS_PER_PRODUCT = 256
 
+# Well above the rounding error of a product of two unit vectors in single precision.
+_SLACK = 1e-5
 
-def nearest_words(
-    queries: DataFrame, candidates: DataFrame, size: int, cell_size: int = 2048, probes: int = 8
-) -> DataFrame:
+
+def nearest_words(queries: DataFrame, candidates: DataFrame, size: int, cell_size: int = 8192) -> DataFrame:
     """The ``size`` nearest other candidates of each query; both tables hold a ``word`` and a unit ``vector``.
 
-    Candidates are filed in cells around randomly drawn centres, and a query searches its ``probes``
-    nearest cells in full. The result is exact while there are no more cells than probes, and
-    approximate beyond. A crowded cell is cut into tiles of about ``cell_size`` words a side.
+    Candidates are filed in cells around randomly drawn centres. A query first searches its own cell,
+    which shows how far away its neighbours are at most, and then every cell that comes that close.
+    A crowded cell is cut into tiles of about ``cell_size`` words a side.
     """
     spark = queries.sparkSession
     cells = min(math.ceil(candidates.count() / cell_size), MAX_CELLS)
     if cells == 0:
         return empty_table(spark, StructType.fromDDL(_SCHEMA))
     drawn = candidates.orderBy(F.xxhash64("word"), "word").select("vector").take(cells)
-    centres = spark.sparkContext.broadcast(np.array([row.vector for row in drawn], dtype="f4"))
+    centres = spark.sparkContext.broadcast(np.array([row.vector for row in drawn], dtype=float))
+
+    def filed(rows: DataFrame, cell: Column) -> DataFrame:
+        return materialize(rows.select("word", "vector", cell.alias("cell")))
+
+    offered, asked = filed(candidates, _own_cell(centres)), filed(queries, _own_cell(centres))
+    nearby = _search(asked, offered, size, cell_size)
+    if cells == 1:
+        return nearby.drop("rank")
+    floors = nearby.where(F.col("rank") == size).select("word", F.col("similarity").alias("floor"))
+    asked = filed(asked.join(floors, "word", "left").fillna({"floor": -1.0}), F.explode(_cells_in_reach(centres)))
+    return _search(asked, offered, size, cell_size).drop("rank")
+
+
+def _own_cell(centres: Broadcast) -> Column:
+    """The cell whose centre is nearest to ``vector``."""
 
-    def file_in_cells(rows: DataFrame, copies: int, is_query: bool) -> DataFrame:
-        @F.pandas_udf("array<int>")
-        def nearest_cells(vectors: pd.Series) -> pd.Series:
-            chunks = np.array_split(np.stack(vectors), math.ceil(len(vectors) / _WORDS_PER_PRODUCT))
-            best = [np.argpartition(chunk @ centres.value.T, -copies)[:, -copies:] for chunk in chunks]
-            return pd.Series(list(np.concatenate(best).astype("i4")))
+    @F.pandas_udf("int")
+    def nearest_centre(vectors: pd.Series) -> pd.Series:
+        chunks = np.array_split(np.stack(vectors), math.ceil(len(vectors) / _WORDS_PER_PRODUCT))
+        return pd.Series(np.concatenate([(chunk @ centres.value.T).argmax(axis=1) for chunk in chunks]))
 
-        cell = F.explode(nearest_cells("vector")).alias("cell")
-        return rows.select("word", "vector", F.lit(is_query).alias("is_query"), cell)
+    return nearest_centre("vector")
+
+
+def _cells_in_reach(centres: Broadcast) -> Column:
+    """The cells that can hold a word whose similarity to ``vector`` is ``floor`` or more.
+
+    Another cell lies wholly beyond the plane that parts its centre from that of the own cell. It is
+    out of reach if that plane already is.
+    """
 
-    filed = materialize(file_in_cells(queries, min(probes, cells), True).union(file_in_cells(candidates, 1, False)))
+    @F.pandas_udf("array<int>")
+    def reachable(vectors: pd.Series, floors: pd.Series) -> pd.Series:
+        reaches = np.sqrt(1 - (floors - _SLACK).clip(0, 1) ** 2)
+        cells = []
+        for vector, reach in zip(vectors, reaches):
+            normals = centres.value[(centres.value @ vector).argmax()] - centres.value
+            cells.append(np.flatnonzero(normals @ vector <= np.linalg.norm(normals, axis=1) * reach + _SLACK))
+        return pd.Series(cells)
+
+    return reachable("vector", "floor")
+
+
+def _search(asked: DataFrame, offered: DataFrame, size: int, side: int) -> DataFrame:
+    """Each asked word's best ``size`` among the other words offered in its cells, with their ``rank``."""
+
+    def best_pairs(queries: pd.DataFrame, candidates: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        matrix, names = np.stack(candidates["vector"]).T, candidates["word"].to_numpy()
+        kept = min(size + 1, len(names))
+        for _, chunk in queries.groupby(np.arange(len(queries)) // _WORDS_PER_PRODUCT):
+            similarity = np.stack(chunk["vector"]) @ matrix
+            best = np.argpartition(similarity, -kept)[:, -kept:]
+            yield pd.DataFrame(
+                {
+                    "word": np.repeat(chunk["word"].to_numpy(), kept),
+                    "neighbour": names[best.ravel()],
+                    "similarity": np.take_along_axis(similarity, best, axis=1).ravel().clip(-1, 1).astype(float),
+                }
+            )
 
     def search_tile(rows: pd.DataFrame) -> pd.DataFrame:
-        asked, offered = rows[rows["is_query"]], rows[~rows["is_query"]]
-        if asked.empty or offered.empty:
-            return pd.DataFrame()
-        similarity = np.stack(asked["vector"]) @ np.stack(offered["vector"]).T
-        kept = min(size + 1, len(offered))
-        best = np.argpartition(similarity, -kept)[:, -kept:]
-        return pd.DataFrame(
-            {
-                "word": np.repeat(asked["word"].to_numpy(), kept),
-                "neighbour": offered["word"].to_numpy()[best.ravel()],
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel().clip(-1, 1).astype(float),
-            }
-        )
+        queries, candidates = rows[rows["is_query"]], rows[~rows["is_query"]]
+        return pd.DataFrame() if queries.empty or candidates.empty else pd.concat(best_pairs(queries, candidates))
 
+    both = asked.withColumn("is_query", F.lit(True)).union(offered.withColumn("is_query", F.lit(False)))
     tile = ["cell", "query_part", "candidate_part"]
-    tiles = _cut_into_tiles(filed, cell_size).repartition(settings.shuffle_partitions(spark), *tile).groupBy(*tile)
-    found = tiles.applyInPandas(search_tile, _SCHEMA).where(F.col("word") != F.col("neighbour"))
-    return top_per_group(found, ["word"], [F.desc("similarity"), F.asc("neighbour")], size).drop("rank")
+    tiles = _cut_into_tiles(both, side).repartition(settings.shuffle_partitions(asked.sparkSession), *tile)
+    found = tiles.groupBy(*tile).applyInPandas(search_tile, _SCHEMA).where(F.col("word") != F.col("neighbour"))
+    return top_per_group(found, ["word"], [F.desc("similarity"), F.asc("neighbour")], size)
 
 
 def _cut_into_tiles(filed: DataFrame, side: int) -> DataFrame:
