@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from wordtide.operators.ranking import with_running_totals
 from wordtide.operators.similarity import similar_sources
 from wordtide.operators.skew import Lookup, attach, possible_matches, with_group_totals
 from wordtide.operators.spelling import variant_groups
+from wordtide.operators.word_graph import rank_words
 
 KEYS = ["hot"] * 600 + [None] * 300 + [f"key{number}" for number in range(100)]
 
@@ -94,6 +96,20 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(session):
     assert sorted(found.values()) == groups_of(links)
 
 
+def test_word_ranks_around_a_hub_in_a_session_wider_than_the_graph_needs(large_cluster):
+    large_cluster.conf.set("spark.sql.shuffle.partitions", 3 * large_cluster.sparkContext.defaultParallelism + 10)
+    weights = np.zeros((61, 61), dtype=int)
+    weights[0, 1:], weights[1, 2] = np.arange(1, 61), 7
+    weights += weights.T
+    expected = np.full(61, 1 / 61)
+    for _ in range(3):
+        expected = 0.15 / 61 + 0.85 * weights @ (expected / weights.sum(axis=0))
+
+    links = [(f"w{one:02}", f"w{other:02}", weights[one, other]) for one, other in np.argwhere(weights)]
+    ranks = rank_words(frame(large_cluster, "word string, neighbour string, weight bigint", links), iterations=3)
+    assert [score for *_, score in rows_of(ranks)] == pytest.approx(expected)
+
+
 def test_spelling_groups_equal_a_comparison_of_all_pairs(session):
     def one_edit_apart(short, long):
         if len(short) == len(long):

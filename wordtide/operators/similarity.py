@@ -24,7 +24,6 @@ def similar_sources(counts: DataFrame, size: int = 5, sources_per_block: int = 5
     hashed into blocks and words into shards. A task multiplies two blocks over one shard and emits
     one partial sum per pair that shares a word, so its input and its output are both bounded.
     """
-    spark = counts.sparkSession
     counts = materialize(counts)
     norm = F.sqrt(F.sum(F.pow("count", 2)))
     lengths = counts.groupBy("source_id").agg(F.count("*").alias("words"), norm.alias("norm"))
@@ -32,7 +31,7 @@ def similar_sources(counts: DataFrame, size: int = 5, sources_per_block: int = 5
     weights = sources.join(counts, spread_by="word").withColumn("weight", F.col("count") / F.col("norm"))
 
     blocks = max(1, math.ceil(sources.size / sources_per_block))
-    tasks = max(settings.shuffle_partitions(spark), math.ceil(sources.matches * blocks / settings.rows_per_task(spark)))
+    tasks = settings.tasks_for(counts.sparkSession, sources.matches * blocks)
     parts = _partial_products(_deal_out(weights.select("source_id", "word", "weight"), blocks, tasks))
 
     pairs = parts.groupBy("left", "right").agg(F.least(F.sum("product"), F.lit(1.0)).alias("similarity"))

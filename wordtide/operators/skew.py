@@ -54,7 +54,7 @@ class Lookup:
         """The columns on which the results of ``split`` and ``replicate`` are joined."""
         return self.keys if self._hot is None else [*self.keys, SHARD]
 
-    def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def split(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Give each row of the large side one of its key's shards, chosen by ``spread_by``."""
         return self._with_shard(rows, lambda shards: hash_slot(spread_by, slots=shards))
 
@@ -62,10 +62,10 @@ class Lookup:
         """Copy each row of the small side to all of its key's shards."""
         return self._with_shard(rows, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
 
-    def join(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def join(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Add the table's columns to the ``rows`` whose key it holds; null keys match each other.
 
-        ``spread_by`` names a column that varies among the rows of one key.
+        ``spread_by`` is a value that varies among the rows of one key.
         """
         if self._small:
             keys, table = self.keys, F.broadcast(self.table)
@@ -82,7 +82,7 @@ class Lookup:
         return marked.withColumn(SHARD, choose(F.coalesce("_shards", F.lit(1)))).drop("_hot_key", "_shards")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column | str, **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, as a window would, without gathering a group in one task.
 
     ``rows`` are read twice, so they should be a stored table.
@@ -92,7 +92,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     return Lookup(groups, keys, "_matches").join(rows, spread_by).drop("_matches")
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
     """Left-join ``table``, which holds each key once, to ``rows``, whose keys may be skewed.
 
     ``rows`` are read twice, so they should be a stored table.

@@ -39,7 +39,7 @@ def audit_terms(counts: DataFrame, watch_terms: DataFrame) -> DataFrame:
         .otherwise("unseen")
     )
     cleaned = terms.withColumn("word", F.array_join("words", " ")).withColumn("reason", reason).drop("words")
-    found = attach(materialize(cleaned), counts, ["word"], spread_by="list_id")
+    found = attach(materialize(cleaned), counts, ["word"], spread_by=F.struct("list_id", "term"))
     unmatched = found.where((F.col("reason") != "unseen") | F.col("count").isNull())
     return unmatched.select(
         "list_id", "term", "reason", F.col("word").alias("suggestion"), F.zeroifnull("count").alias("missed")

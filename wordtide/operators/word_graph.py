@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide import settings
 from wordtide.operators.phrases import word_pairs
 from wordtide.operators.skew import Lookup
 from wordtide.operators.tokens import without_stop_words
@@ -82,6 +83,15 @@ def _following(links: DataFrame, degrees: Lookup) -> Iterator[Callable[[DataFram
 
     The links are partitioned once, those of a hub over several tasks, and then stay in place.
     """
-    keys = degrees.shard_keys
-    with cached(degrees.split(links, spread_by="neighbour").repartition(*keys)) as placed:
-        yield lambda rows: placed.join(degrees.replicate(rows).hint("shuffle_hash"), keys)
+    keys, session_width = degrees.shard_keys, settings.shuffle_partitions(links.sparkSession)
+    width = min(settings.tasks_for(links.sparkSession, degrees.matches), session_width)
+    placed = degrees.split(links, spread_by="neighbour").repartition(width, *keys)
+
+    def follow(rows: DataFrame) -> DataFrame:
+        rows = degrees.replicate(rows)
+        # Given two widths, Spark would move the links to match the rows.
+        matched = rows.repartition(width, *keys) if width < session_width else rows
+        return placed.join(matched.hint("shuffle_hash"), keys)
+
+    with cached(placed):
+        yield follow

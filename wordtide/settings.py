@@ -1,5 +1,7 @@
 """Tuning values, read from the Spark session so that ``--conf`` can set them per cluster."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.wordtide.rowsPerTask"
@@ -19,3 +21,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose few rows stand for much work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for a measured number of rows, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark)))
