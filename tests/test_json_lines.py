@@ -117,6 +117,13 @@ def test_a_file_may_have_any_name_a_byte_order_mark_and_bad_bytes(spark, tmp_pat
     assert found == [(date(2025, 2, 1), file.name, "a\N{REPLACEMENT CHARACTER}b", False)]
 
 
+def test_a_landing_folder_may_be_empty_but_not_hold_undated_files(spark, tmp_path):
+    assert rows_of(read_daily_lines(spark, tmp_path)) == []
+    write_lines(tmp_path / "undated.jsonl", {"description": "a"})
+    with pytest.raises(Exception, match="delivery_date"):
+        read_daily_lines(spark, tmp_path)
+
+
 def test_loading_keeps_corrupt_lines_and_replaces_a_day_that_is_loaded_again(spark, tmp_path):
     landing, table = tmp_path / "landing", tmp_path / "table"
     good, bad_label = {"title": "T", "description": "a", "label": 1}, '{"description": "b", "label": "z"}'

@@ -86,6 +86,12 @@ def test_undated_and_late_articles_are_set_aside_once(finished_jobs):
     assert rows_of(set_aside.select("article_id", "reason")) == sorted(expected)
 
 
+def wait_for_batch(job, query, batch):
+    deadline = time.monotonic() + 120
+    while not job.table.has(batch) and query.isActive and time.monotonic() < deadline:
+        time.sleep(0.2)
+
+
 def test_counts_follow_files_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     write_lines(landing / "delivery_date=2025-02-02/a.jsonl", {"description": "a b"}, "not json")
@@ -95,14 +101,27 @@ def test_counts_follow_files_as_they_land(spark, tmp_path):
     job = FileWordCount(spark, tmp_path / "job")
     (query,) = job.start(stream_daily_lines(spark, landing), interval="100 milliseconds")
     try:
-        deadline = time.monotonic() + 120
-        while not job.table.has("1") and query.isActive and time.monotonic() < deadline:
-            time.sleep(0.2)
+        wait_for_batch(job, query, "1")
     finally:
         query.stop()
     assert rows_of(job.read()) == [("a", 1, date(2025, 2, 2)), ("b", 2, date(2025, 2, 1)), ("c", 1, date(2025, 2, 1))]
 
 
+def test_a_stream_may_start_before_the_first_delivery(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = FileWordCount(spark, tmp_path / "job")
+    (query,) = job.start(stream_daily_lines(spark, landing), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        day = write_lines(tmp_path / "delivery_date=2025-02-01/a.jsonl", {"description": "a"}).parent
+        day.rename(landing / day.name)
+        wait_for_batch(job, query, "0")
+    finally:
+        query.stop()
+    assert rows_of(job.read()) == [("a", 1, date(2025, 2, 1))]
+
+
 def mentions_at(spark, *clocks):
     rows = [(1, 5, at(f"2025-01-01 {clock}"), at("2025-01-09"), None, None, "Asia asia") for clock in clocks]
     return frame(spark, SCHEMAS["news_articles"], rows)

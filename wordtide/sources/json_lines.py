@@ -6,7 +6,7 @@ Daily deliveries lie in one folder per day: ``<folder>/delivery_date=YYYY-MM-DD/
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.json import is_blank, kind_of, object_of, outline, parse_line
@@ -14,17 +14,20 @@ from wordtide.sources.files import Folder, decoded, glob_escape
 from wordtide.sources.tables import batch_bytes
 
 RECORD_SCHEMA = "struct<description:string,label:bigint,title:string>"
-_DAILY_SCHEMA = "raw_line string, delivery_date date"
+_LINE_SCHEMA = "raw_line string"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line, as ``raw_line``, of a file, a pattern or a folder tree. A missing path fails."""
-    return spark.read.schema("raw_line string").text(str(path), recursiveFileLookup=True)
+    return spark.read.schema(_LINE_SCHEMA).text(str(path), recursiveFileLookup=True)
 
 
 def read_daily_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``raw_line`` delivered, with its ``file_name``; a filter on ``delivery_date`` skips whole folders."""
-    return _with_file_name(spark.read.schema(_DAILY_SCHEMA).text(glob_escape(str(folder))))
+    scan = spark.read.schema(_LINE_SCHEMA).text(glob_escape(str(folder)))
+    # Spark finds the date column in the names of folders only once one of them holds a file.
+    nothing_delivered = "delivery_date" not in scan.columns and scan.isEmpty()
+    return _with_origin(scan, F.lit(None) if nothing_delivered else F.col("delivery_date"))
 
 
 def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
@@ -35,12 +38,15 @@ def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
 
 def stream_daily_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The daily deliveries as a stream of ``delivery_date``, ``file_name`` and ``raw_line``."""
-    reader = spark.readStream.schema(_DAILY_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
-    return _with_file_name(reader.text(str(folder)))
+    reader = spark.readStream.schema(_LINE_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
+    # The date is taken from each file's path, so the stream can start before the first folder exists.
+    day = F.regexp_extract("_metadata.file_path", "/delivery_date=([^/]+)/", 1)
+    return _with_origin(reader.text(str(folder), recursiveFileLookup=True), day)
 
 
-def _with_file_name(scan: DataFrame) -> DataFrame:
-    return scan.select("delivery_date", decoded("_metadata.file_name").alias("file_name"), "raw_line")
+def _with_origin(scan: DataFrame, day: Column) -> DataFrame:
+    file_name = decoded("_metadata.file_name")
+    return scan.select(day.cast("date").alias("delivery_date"), file_name.alias("file_name"), "raw_line")
 
 
 def with_record(lines: DataFrame, *fields: str) -> DataFrame:
