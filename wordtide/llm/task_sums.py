@@ -1,0 +1,54 @@
+"""Add up fixed-size arrays that every task computes, such as the counters of a model."""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SCHEMA = "task bigint, part bigint, start bigint, size bigint, numbers binary"
+_SLICE_NUMBERS = 1 << 15
+
+
+def sum_over_tasks(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Sequence[np.ndarray]], fan_in: int = 256
+) -> list[np.ndarray]:
+    """The flat sums of the arrays that ``compute`` returns for each partition; it may also return none.
+
+    The arrays travel as compressed slices and are added in levels of ``fan_in`` tasks, so that no step
+    grows with the number of tasks. Sums are taken in double and returned in single precision.
+    """
+
+    def slices(batches):
+        for part, array in enumerate(compute(batches)):
+            for start in range(0, array.size, _SLICE_NUMBERS):
+                yield _row(TaskContext.get().partitionId(), part, start, array.ravel()[start : start + _SLICE_NUMBERS])
+
+    def add(group):
+        terms = group.sort_by("task").to_pylist()
+        summed = sum(_numbers(term) for term in terms)
+        return pa.table(_row(terms[0]["merge"], terms[0]["part"], terms[0]["start"], summed))
+
+    tasks, sums = rows.rdd.getNumPartitions(), rows.mapInArrow(slices, _SCHEMA)
+    for _ in range(math.ceil(math.log(max(tasks, 1), fan_in)) - 1):
+        merges = sums.withColumn("merge", F.floor(F.col("task") / fan_in))
+        sums = merges.groupBy("merge", "part", "start").applyInArrow(add, _SCHEMA)
+    sums = sums.withColumn("merge", F.lit(0)).groupBy("part", "start").applyInArrow(add, _SCHEMA)
+
+    in_order = sorted(sums.collect(), key=lambda row: (row["part"], row["start"]))
+    parts = groupby(in_order, key=lambda row: row["part"])
+    return [np.concatenate([_numbers(row).astype(np.float32) for row in part]) for _, part in parts]
+
+
+def _row(task: int, part: int, start: int, numbers: np.ndarray) -> pa.RecordBatch:
+    compressed = pa.compress(numbers.astype(np.float64).tobytes(), "zstd", asbytes=True)
+    row = {"task": task, "part": part, "start": start, "size": len(numbers), "numbers": compressed}
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _numbers(row) -> np.ndarray:
+    return np.frombuffer(pa.decompress(row["numbers"], 8 * row["size"], "zstd"), np.float64)
