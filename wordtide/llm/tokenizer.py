@@ -1,6 +1,7 @@
 """A public tokenizer inside tasks: texts are cut at safe boundaries, and each distinct piece is encoded once."""
 
 import os
+import unicodedata
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -124,7 +125,8 @@ def _load(vocabulary: bytes, suffix: str) -> Callable[[list[str]], list[list[int
 
 
 def _kind_of(character: str) -> int:
-    if character.isalpha():
+    # Some letters end in a combining mark once they are normalized, and a mark joins the punctuation after it.
+    if character.isalpha() and unicodedata.normalize("NFC", character).lower().isalpha():
         return _LETTER
     if character in " \n":
         return _BLANK
