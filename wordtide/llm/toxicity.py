@@ -4,27 +4,31 @@ The method is that of Wang and Manning, "Baselines and Bigrams" (2012).
 """
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.functions.numbers import total
-from wordtide.llm.arrays import PLANE, code_points, offsets_of, python_strings, sorted_distinct
+from wordtide.llm.arrays import offsets_of
 from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, whole_text
+from wordtide.llm.char_ngrams import SLOT_BITS, NgramFinder
 from wordtide.operators.skew import Lookup
 from wordtide.sources.scratch import materialize_measured
 
-_SLOT_BITS = 22
-_MULTIPLIER = np.uint32(0x9E3779B1)
 _BLOCK_BYTES = MEGABYTE // 4
-_WINDOW_CHARS = 1 << 16
+
+# A text's occurrences of one n-gram count this often at most, so that a repetitive text cannot pass for many.
+_MOST_PER_TEXT = 3
+
+# Chance alone gives a G statistic this high about once in 15,000 n-grams.
+_SIGNIFICANT = 16.0
+_FEWEST_FEATURES = 128
 
 
 @dataclass(frozen=True)
@@ -46,14 +50,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, doc_id: str =
 
 
 def train_toxicity(
-    examples: DataFrame, orders: tuple[int, ...] = (4, 5, 6), features: int = 4096, penalty: float = 1.0
+    examples: DataFrame, orders: tuple[int, ...] = (4, 5, 6), features: int = 8192, penalty: float = 5.0
 ) -> ToxicityModel:
     """Learn from all rows of ``text`` and ``label``, where 0 is clean and anything else toxic.
 
-    The first pass counts, per class, the texts that hold each n-gram of the given ``orders``. The model
-    uses the ``features`` n-grams that mark toxic texts most clearly, and none that mark clean ones, so
-    that harmless words cannot buy back an insult. A present n-gram has its log-count ratio as its
-    value. ``penalty`` weighs the elastic-net regularization against the summed loss.
+    The first pass counts the n-grams of the given ``orders`` per class. The model uses up to ``features``
+    of those that are significantly commoner in toxic texts, and none that mark clean ones, so that
+    harmless words cannot buy back an insult. The second pass gives each present n-gram its log-count
+    ratio as its value and fits the regression, with ``penalty`` on the squared weights.
 
     Null labels are skipped, null texts are empty, repeated rows count each time, and other columns are
     ignored. Without examples of both classes the model scores every text by the smoothed share of toxic
@@ -63,18 +67,15 @@ def train_toxicity(
     examples, measured = materialize_measured(examples.dropna(subset="label"), size=F.count("*"), toxic=total("label"))
     toxic, clean = measured["toxic"], measured["size"] - measured["toxic"]
 
-    chosen = _log_count_ratios(examples, orders, clean, toxic).orderBy(F.desc("evidence"), "slot").limit(features)
-    chosen = chosen.toArrow()
+    chosen = _log_count_ratios(examples, orders).orderBy(F.desc("evidence"), "slot").limit(features).toArrow()
+    chosen = chosen.slice(0, max(_FEWEST_FEATURES, (chosen["evidence"].to_numpy() >= _SIGNIFICANT).sum()))
     slots, ratios = chosen["slot"].to_numpy(), chosen["ratio"].to_numpy()
     if not len(slots):
         return ToxicityModel(orders, slots, ratios, math.log((toxic + 0.5) / (clean + 1)))
 
-    regression = LogisticRegression(
-        regParam=penalty / measured["size"], elasticNetParam=0.5, standardization=False, maxIter=40, tol=1e-4
-    )
-    fitted = regression.fit(_scaled_features(examples, orders, slots, ratios))
-    weights = fitted.coefficients.toArray() * ratios
-    return ToxicityModel(orders, slots[weights != 0], weights[weights != 0], fitted.intercept)
+    regression = LogisticRegression(regParam=penalty / measured["size"], standardization=False, maxIter=50, tol=1e-4)
+    fitted = regression.fit(_scaled_features(examples, NgramFinder(orders, slots), ratios))
+    return ToxicityModel(orders, slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -83,96 +84,57 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     Only the text counts, so equal texts score equally. A null text scores as an empty one, an empty
     table stays empty, and other columns pass through, except that an earlier ``score`` is replaced.
     """
-    present = _feature_finder(model.orders, model.slots)
+    finder = NgramFinder(model.orders, model.slots)
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, features = present(texts)
+        rows, features = finder.find(texts)
         log_odds = model.bias + np.bincount(rows, model.weights[features], len(texts))
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
     return docs.withColumn("score", per_text(text, score, "double", _BLOCK_BYTES))
 
 
-def _log_count_ratios(examples: DataFrame, orders: tuple[int, ...], clean: int, toxic: int) -> DataFrame:
-    """The ``ratio`` of each ``slot`` that is commoner in toxic texts, and the ``evidence`` for it (chi-squared)."""
-    present = _feature_finder(orders)
+def _log_count_ratios(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame:
+    """The ``ratio`` of each ``slot`` that is commoner in toxic texts, and the ``evidence`` for that (G statistic)."""
+    finder = NgramFinder(orders)
 
     def count(batches):
-        counts = np.zeros(2 << _SLOT_BITS, np.int32)
+        counts = np.zeros(2 << SLOT_BITS, np.int32)
         for texts, block in text_blocks(batches, _BLOCK_BYTES):
-            rows, slots = present(texts)
+            rows, slots = finder.find(texts, _MOST_PER_TEXT)
             np.add.at(counts, 2 * slots + block["label"].to_numpy()[rows], np.int32(1))
         seen = np.flatnonzero(counts[0::2] | counts[1::2])
         yield pa.record_batch({"slot": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
 
     counts = examples.mapInArrow(count, "slot bigint, clean int, toxic int").groupBy("slot")
-    counts = counts.agg(*[F.sum(name).cast("double").alias(name) for name in ("clean", "toxic")])
-    ratio = F.log((F.col("toxic") + 1) / (toxic + 2)) - F.log((F.col("clean") + 1) / (clean + 2))
-    excess, holders = F.col("toxic") * clean - F.col("clean") * toxic, F.col("toxic") + F.col("clean")
-    evidence = excess * excess / (holders * (toxic + clean - holders))
-    return counts.where(excess > 0).select("slot", ratio.alias("ratio"), evidence.alias("evidence"))
+    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts, totals = materialize_measured(counts, clean=total("clean"), toxic=total("toxic"))
+    shares = {name: value / max(sum(totals.values()), 1) for name, value in totals.items()}
+
+    def expected(name: str) -> Column:
+        return (F.col("clean") + F.col("toxic")) * shares[name]
+
+    def surprise(name: str) -> Column:
+        return F.when(F.col(name) > 0, 2 * F.col(name) * F.log(F.col(name) / expected(name))).otherwise(0)
+
+    ratio = F.log1p(F.col("toxic") / shares["toxic"]) - F.log1p(F.col("clean") / shares["clean"])
+    marking = counts.where(F.col("toxic") > expected("toxic"))
+    return marking.select("slot", ratio.alias("ratio"), (surprise("toxic") + surprise("clean")).alias("evidence"))
 
 
-def _scaled_features(examples: DataFrame, orders: tuple[int, ...], slots: np.ndarray, ratios: np.ndarray) -> DataFrame:
+def _scaled_features(examples: DataFrame, finder: NgramFinder, ratios: np.ndarray) -> DataFrame:
     """Each example's ``label`` and sparse vector of ``features``."""
-    present = _feature_finder(orders, slots)
 
     def vectorize(batches):
         for texts, block in text_blocks(batches, _BLOCK_BYTES):
-            rows, features = present(texts)
+            rows, features = finder.find(texts)
             offsets = pa.array(offsets_of(np.bincount(rows, minlength=len(texts))), pa.int32())
             vectors = struct_of(
                 type=np.zeros(len(texts), np.int8),
-                size=np.full(len(texts), len(slots), np.int32),
+                size=np.full(len(texts), len(ratios), np.int32),
                 indices=pa.ListArray.from_arrays(offsets, features.astype(np.int32)),
                 values=pa.ListArray.from_arrays(offsets, ratios[features]),
             )
             yield pa.record_batch({"label": block["label"], "features": vectors})
 
     return examples.mapInArrow(vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
-
-
-def _feature_finder(
-    orders: tuple[int, ...], slots: np.ndarray | None = None
-) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function that lists the distinct pairs of a text's row and a feature that occurs in it, in order.
-
-    A feature is a position in ``slots``, or without them the slot itself.
-    """
-    tables: dict[str, np.ndarray] = {}
-
-    def present(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not tables:
-            characters = map(chr, range(PLANE))
-            tables["fold"] = np.array([ord(" " if one.isspace() else one.lower()[0]) for one in characters], np.uint32)
-            chosen = np.arange(1 << _SLOT_BITS, dtype=np.int32) if slots is None else slots
-            tables["feature"] = np.full(1 << _SLOT_BITS, -1, np.int32)
-            tables["feature"][chosen] = np.arange(len(chosen), dtype=np.int32)
-            tables["is_used"] = tables["feature"] >= 0
-
-        # Blanks before each text keep n-grams from reaching into the next.
-        gap = " " * (max(orders) - 1)
-        strings = python_strings(texts)
-        points = code_points(gap.join(["", *strings, ""]))
-        rows = np.repeat(np.arange(len(strings), dtype=np.int32), [len(gap) + len(one) for one in strings])
-        found = [np.empty(0, np.int64)]
-        for start in range(0, len(rows), _WINDOW_CHARS):
-            window = points[start : start + _WINDOW_CHARS + len(gap)]
-            folded = np.where(window < PLANE, tables["fold"].take(window, mode="clip"), window)
-            for hashed in _ngram_slots(folded, orders):
-                used = np.flatnonzero(tables["is_used"].take(hashed))
-                pairs = rows[start + used].astype(np.int64) << _SLOT_BITS | tables["feature"][hashed[used]]
-                found.append(sorted_distinct(pairs))
-        return np.divmod(sorted_distinct(np.concatenate(found)), 1 << _SLOT_BITS)
-
-    return present
-
-
-def _ngram_slots(points: np.ndarray, orders: tuple[int, ...]) -> Iterator[np.ndarray]:
-    """Per order, the slot of the n-gram at each place where the longest order fits."""
-    places = len(points) - max(orders) + 1
-    hashes = np.ones(places, np.uint32)
-    for order in range(1, max(orders) + 1):
-        hashes = (hashes ^ (hashes >> 15) ^ points[order - 1 : order - 1 + places]) * _MULTIPLIER
-        if order in orders:
-            yield hashes >> (32 - _SLOT_BITS)
