@@ -18,7 +18,7 @@ _LEARNING_RATE = 0.4
 class Crf:
     """``emissions`` scores each state per feature, and ``transitions`` each state after each other one.
 
-    A sequence starts as if state 0 came before it. Feature 0 stands for all unknown ones and scores nothing.
+    A sequence starts as if state 0 came before it.
     """
 
     emissions: np.ndarray
@@ -65,9 +65,11 @@ class Crf:
         return forward * backward, moves * (before.T @ (backward * local))
 
 
-def train_crf(features: np.ndarray, states: np.ndarray, lengths: np.ndarray, allowed: np.ndarray, epochs: int) -> Crf:
+def train_crf(
+    features: np.ndarray, states: np.ndarray, lengths: np.ndarray, feature_count: int, allowed: np.ndarray, epochs: int
+) -> Crf:
     """Maximise the likelihood of the ``states`` by AdaGrad; only ``allowed`` transitions are ever taken."""
-    emissions = np.zeros((features.max(initial=0) + 1, len(allowed)), np.float32)
+    emissions = np.zeros((feature_count, len(allowed)), np.float32)
     crf = Crf(emissions, np.where(allowed, 0, -np.inf).astype(np.float32))
     emission_squares, transition_squares = np.full(emissions.shape, 0.1), np.full(allowed.shape, 0.1)
     offsets, random = offsets_of(lengths), np.random.default_rng(0)
@@ -84,7 +86,6 @@ def train_crf(features: np.ndarray, states: np.ndarray, lengths: np.ndarray, all
 
             used, places = np.unique(features[:, tokens].ravel(), return_inverse=True)
             slopes = np.stack([np.bincount(places, np.tile(state, len(features))) for state in excess.T], axis=1)
-            slopes[used == 0] = 0
             emission_squares[used] += slopes**2
             crf.emissions[used] -= _LEARNING_RATE * slopes / np.sqrt(emission_squares[used])
             transition_squares += excess_moves**2

@@ -75,7 +75,8 @@ def train_tagger(examples: DataFrame, max_characters: int = 2_000_000, epochs: i
     after, before = np.meshgrid(*[np.arange(2 * len(kinds) + 1)] * 2)
     allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
     states = _states(tokens, [spans for _, spans in rows], kinds)
-    crf = train_crf(_features(tokens, known_values), states, tokens.line_lengths, allowed, epochs)
+    feature_count = sum(len(window) * (len(known) + 2) for known, window in zip(known_values, _WINDOWS))
+    crf = train_crf(_features(tokens, known_values), states, tokens.line_lengths, feature_count, allowed, epochs)
     return PiiTagger(kinds, known_values, classes, crf)
 
 
@@ -140,7 +141,7 @@ def _features(tokens: Tokens, known_values: Sequence[np.ndarray]) -> np.ndarray:
     """
     reach = max(abs(shift) for window in _WINDOWS for shift in window)
     places = np.arange(len(tokens.starts)) + reach * (run_indices(tokens.line_lengths) + 1)
-    rows, first_number = [], 1
+    rows, first_number = [], 0
     for values, known, window in zip(tokens.attributes, known_values, _WINDOWS):
         spaced = np.zeros(len(places) + reach * (len(tokens.line_lengths) + 1), np.int32)
         spaced[places] = pc.index_in(values, value_set=pa.array(known)).fill_null(-1).to_numpy() + 2

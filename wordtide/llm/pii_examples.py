@@ -34,6 +34,7 @@ _PERSONAL = (
 # What looks similar and is harmless.
 _HARMLESS = (
     "<{Word} {Word}|{Word} {Word} {Word}|{WORD}|{WORD} {WORD} {WORD}|{Word}: {Word} {Word}|{WORD} {Word} {Word}>",
+    "<{Word}|{word}|In|De|La|Er|Es|Der|Die|The>. {Word} {Word}",
     "<Version|version|release|section> <#|#.#|#.#.#|#.##.#>",
     "<Copyright|©|Copyright (c)|in|since> <19##|20##|20##-20##>< {Word}| {Word} {Word}|>",
     "<on|Date:|until|updated> <##/##/20##|20##-##-##|##.##.20##>",
@@ -70,7 +71,8 @@ def _example(random: Random) -> dict:
 
 def _prose(random: Random) -> str:
     forms = ["{word}"] * 5 + random.choices(_COMMON_WORDS, k=3) + ["{word},", "{word}.", "{word}. {Word}", "{Word}"]
-    return " ".join(random.choices(forms, k=random.randint(1, 5)))
+    stutter = [random.choice(_COMMON_WORDS)] * random.choice([0] * 9 + [8])
+    return " ".join(random.choices(forms, k=random.randint(1, 5)) + stutter)
 
 
 def _filled(form: str, random: Random) -> str:
@@ -88,7 +90,7 @@ def _filled(form: str, random: Random) -> str:
         "{hex}": lambda: drawn(digits + "abcdef", 12, 44),
         "{key}": lambda: drawn(ascii_letters + digits, 8, 32),
         "{KEY}": lambda: drawn(ascii_uppercase + digits, 16, 16),
-        "{noise}": lambda: drawn(random.choice([punctuation, punctuation + digits, ascii_letters + punctuation]), 1, 12),
+        "{noise}": lambda: drawn(punctuation + random.choice(["", digits, ascii_letters]), 1, 12),
     }
     chosen = re.sub("<([^>]*)>", lambda choice: random.choice(choice[1].split("|")), form)
     return re.sub(r"#|\{\w+\}", lambda name: values[name[0]](), chosen)
