@@ -36,7 +36,7 @@ def sequence_lengths(pieces):
 
 def test_every_token_lies_in_one_piece_and_leftovers_are_merged(spark, path, ids_of):
     texts = [*ODD_TEXTS, *(prose(number % 60, number) for number in range(400))]
-    pieces = pack_documents(documents(spark, texts).repartition(35), path, end_id=1, capacity=64, open_windows=4)
+    pieces = pack_documents(documents(spark, texts).repartition(7), path, end_id=1, capacity=64, open_windows=4)
     rebuilt = defaultdict(bytes)
     for doc_id, start, length, doc_tokens, token_ids, *_ in rows_of(pieces):
         assert (4 * start, 4 * length, doc_tokens) == (len(rebuilt[doc_id]), len(token_ids), len(ids_of(texts[doc_id])))
@@ -76,5 +76,5 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 def test_empty_tables_and_clashing_columns(spark, path):
     assert rows_of(pack_documents(documents(spark, []), path, end_id=1)) == []
-    docs = with_clashes(documents(spark, ["a"]), "offset", "sequence_id", "merge_group")
+    docs = with_clashes(documents(spark, ["a"]), "offset", "sequence_id", "merge")
     assert rows_of(pack_documents(docs, path, end_id=1).select("length", "offset")) == [(2, 0)]

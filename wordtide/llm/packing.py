@@ -12,18 +12,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.hashes import hash_slot
+from wordtide.functions.numbers import total
 from wordtide.llm.blocks import text_blocks, whole_text
 from wordtide.llm.tokenizer import BLOCK_BYTES, shared_encoder
-from wordtide.sources.scratch import materialize
+from wordtide.sources.scratch import materialize_measured
 
 _ID_BYTES = 4
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "token_ids", "sequence_id", "offset")
 _PIECE_SCHEMA = ", ".join(f"`{name}` {'binary' if name == 'token_ids' else 'bigint'}" for name in _PIECE_COLUMNS)
 _PIECES_PER_BATCH = 1024
 
-# A sequence id is its task's number, then a counter of so many bits, whose upper half is left to merged leftovers.
+# A sequence id is the number of its task or merge, then a counter of so many bits, whose upper half is for merges.
 _COUNTER_BITS = 33
-_TASKS_PER_MERGE = 32
+_SEQUENCES_PER_MERGE = 256
 
 
 class _Piece(NamedTuple):
@@ -75,8 +77,8 @@ def pack_documents(
 
     A document is its token ids and then ``end_id``; it is cut only where it outgrows a whole sequence.
     Each task keeps ``open_windows`` sequences open, places a piece in the one that it fills best, and
-    emits the fullest when none has room. Finally the leftovers of every 32 tasks are packed together,
-    longest first. Only those leftovers are shuffled.
+    emits the fullest when none has room. Finally the leftovers of all tasks are dealt into groups of
+    about 256 sequences, and each group is packed anew, longest first. Only the leftovers are shuffled.
 
     Returns one row per piece: ``doc_id``, its ``start`` in the document, ``length``, ``doc_tokens``,
     ``token_ids`` (little-endian unsigned 32-bit numbers), ``sequence_id`` and its ``offset`` there.
@@ -111,11 +113,11 @@ def pack_documents(
         return pa.Table.from_batches(_batches(_placed(merged, first_id)))
 
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), whole_text(text))
-    pieces = materialize(texts.mapInArrow(pack, _PIECE_SCHEMA))
-    merge_group = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / _TASKS_PER_MERGE)
-    leftovers = pieces.where(F.col("offset").isNull()).withColumn("merge_group", merge_group)
-    merged = leftovers.groupBy("merge_group").applyInArrow(merge, _PIECE_SCHEMA)
-    return pieces.where(F.col("offset").isNotNull()).unionByName(merged)
+    is_left = F.col("offset").isNull()
+    pieces, left = materialize_measured(texts.mapInArrow(pack, _PIECE_SCHEMA), tokens=total("length", where=is_left))
+    merges = 1 + left["tokens"] // (capacity * _SEQUENCES_PER_MERGE)
+    leftovers = pieces.where(is_left).withColumn("merge", hash_slot("sequence_id", "doc_id", slots=merges))
+    return pieces.where(~is_left).unionByName(leftovers.groupBy("merge").applyInArrow(merge, _PIECE_SCHEMA))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
