@@ -71,7 +71,7 @@ def test_small_sets_on_long_lists_enumerate_and_large_sets_scan(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = prose(150_000, 1)
-    kept = [(1, long), (3, "twice"), (4, None), (5, ""), (5, "same id, other text"), (None, "no id at all")]
+    kept = [(1, long), (3, "twice"), (4, None), (4, None), (5, ""), (5, "same id, other text"), (None, "no id at all")]
     dropped = [(2, f"{long} and a little more"), (3, "twice"), (9, "TWICE"), (None, "twice"), (None, "no id at all")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", kept + dropped), "identity", "row", "rank")
     assert rows_of(drop_near_duplicates(docs)) == [(*row, *["clash"] * 4) for row in kept]

@@ -5,13 +5,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.hashes import digest
+from wordtide.functions.hashes import digest, hash_slot
 from wordtide.functions.numbers import total
 from wordtide.llm.set_join import link_sets
 from wordtide.llm.shingles import least_overlap, set_summary, shared_shingles, shingle_set
 from wordtide.operators.components import connected_components
 from wordtide.operators.ranking import top_per_group
-from wordtide.operators.skew import Lookup, possible_matches, with_group_totals
+from wordtide.operators.skew import MAX_SLOT_ENTRIES, Lookup, possible_matches, with_group_totals
 from wordtide.sources.scratch import materialize, materialize_measured
 
 _SET = ["high", "low"]
@@ -49,16 +49,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each component of ``similarity_groups``, the one with the smallest id, with all its columns.
 
-    If several rows of a component carry that id, one of them stays. Rows without words link to nothing,
-    so they all stay, except that rows with the same id and text stay once.
+    If several rows of a component carry that id, one of them stays. Rows without words link to nothing, so
+    they all stay. Most rows without links are recognised by a broadcast of bounded size and not shuffled.
     """
-    grouped = _grouped(docs, threshold, width, 2, None, doc_id, text)
-    firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    alone = F.when(F.col("size") == 0, F.col("identity"))
-    kept = firsts.groupBy("component", alone).agg(F.min("identity").alias("identity")).select("identity")
+    grouped = _grouped(docs, threshold, width, 2, None, doc_id, text).where(F.col("n_links") > 0)
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
+    linked = materialize(grouped.select("identity", "component", is_first).distinct())
+    kept = linked.where("is_first").groupBy("component").agg(F.min("identity").alias("identity"))
+    verdicts = linked.join(kept.select("identity", F.lit(True).alias("stays")), "identity", "left")
+
     rows = docs.select(F.struct("*").alias("row"), _identity(F.col(doc_id), F.col(text)))
-    rows = top_per_group(rows, ["identity"], [F.col("identity")], 1)
-    return rows.join(materialize(kept), "identity", "left_semi").select("row.*")
+    slot = hash_slot("identity", slots=MAX_SLOT_ENTRIES)
+    slots = F.broadcast(linked.select(slot.alias("slot")).distinct())
+    may_link = (slot == F.col("slot")) & F.col("row")[text].rlike(r"[^\x20\x09-\x0D]")
+    doubtful = top_per_group(rows.join(slots, may_link, "left_semi"), ["identity"], [F.col("identity")], 1)
+    doubtful = doubtful.join(verdicts, "identity", "left").where(F.col("component").isNull() | F.col("stays"))
+    return rows.join(slots, may_link, "left_anti").select("row.*").union(doubtful.select("row.*"))
 
 
 def _identity(doc_id: Column, text: Column) -> Column:
@@ -87,7 +93,7 @@ def _grouped(
     suspects = materialize(suspects.select("identity", "node", "size", "copies"))
     their_texts = possible_matches(texts.drop("doc_id"), suspects, ["identity"]).dropDuplicates(["identity"])
     suspects = their_texts.join(suspects, "identity").withColumn("elements", shingle_set("text", width))
-    links = materialize(link_sets(materialize(suspects.drop("identity", "text")), share, subset_size, boundary))
+    links = materialize(link_sets(suspects.drop("identity", "text"), share, subset_size, boundary))
 
     rows = Lookup(_with_components(sets, links), _SET, "copies").join(members, spread_by="identity")
     has_words = F.col("size") > 0

@@ -6,6 +6,7 @@ boundary chosen by cost: Deng, Tao and Li, "Overlap Set Similarity Joins with Th
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
 from operator import mul
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordtide import settings
 from wordtide.functions.hashes import hash_slot
-from wordtide.llm.arrays import run_indices
+from wordtide.llm.arrays import even_slices, run_indices, starts_run
 from wordtide.llm.shingles import least_overlap
 from wordtide.operators.skew import Lookup, with_group_totals
 from wordtide.sources.scratch import materialize
@@ -25,12 +26,16 @@ from wordtide.sources.scratch import materialize
 # Shuffling one signature costs about as much as scanning so many list entries inside a task.
 _SIGNATURE_COST = 1000.0
 
+_HELD_SCHEMA = (
+    "holders bigint, members array<struct<node: bigint, size: bigint, copies: bigint>>, elements array<bigint>"
+)
+_BLOCK_ELEMENTS = 1 << 20
 _TILE_SETS = 1024
 _LISTS_PER_STEP = 1024
 
 
 def link_sets(sets: DataFrame, threshold: Fraction, subset_size: int, boundary: int | None = None) -> DataFrame:
-    """Compare the stored, distinct ``sets`` of ``node``, ``size``, ``copies`` and ``elements``.
+    """Compare the distinct, non-empty ``sets`` of ``node``, ``size``, ``copies`` and ``elements``.
 
     Returns rows of ``node``, ``root`` and ``links``. A node's ``links`` add up to the copies of all sets
     that resemble it, and the edges from nodes to roots connect exactly what the links connect. No
@@ -45,7 +50,8 @@ def link_sets(sets: DataFrame, threshold: Fraction, subset_size: int, boundary:
     visitors = visits.join(profiles, "node").select(
         "low", "high", "tile", "node", "size", "copies", "lists.list", "lists.weight"
     )
-    meetings = visitors.repartition(settings.shuffle_partitions(sets.sparkSession), "low", "high").groupBy("low", "high")
+    tasks = settings.shuffle_partitions(sets.sparkSession)
+    meetings = visitors.repartition(tasks, "low", "high").groupBy("low", "high")
     return meetings.applyInArrow(lambda rows: _compare(rows, threshold), "node bigint, root bigint, links bigint")
 
 
@@ -70,14 +76,18 @@ def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     number as its ``weight``. A list's ``slack`` is how many elements, from it on, the set has beyond
     the ``needed`` overlap. A set that shares fewer than that is left out.
     """
-    postings = sets.select("node", F.explode("elements").alias("element"))
-    lists = postings.groupBy("element").agg(F.count("*").alias("length"), F.bit_xor(F.xxhash64("node")).alias("list"))
-    entries = Lookup(lists.where(F.col("length") > 1), ["element"], "length").join(postings, spread_by="node")
-    entries = entries.groupBy("node", "length", "list").agg(F.count("*").alias("weight"))
+    held = materialize(sets.withColumn("mark", F.xxhash64("node")).mapInArrow(_by_holders, _HELD_SCHEMA))
+    postings = held.select("holders", F.size("members").alias("count"), F.explode("elements").alias("element"))
+    # An element has one row per block, however many sets hold it.
+    same_element = Window.partitionBy("element")
+    length, all_holders = F.sum("count").over(same_element), F.bit_xor("holders").over(same_element)
+    lists = postings.select("holders", length.alias("length"), all_holders.alias("list"))
+    lists = lists.groupBy("holders", "length", "list").agg(F.count("*").alias("weight"))
 
     from_the_end = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("list"))
     entries = (
-        entries.join(sets.select("node", "size", "copies"), "node")
+        lists.join(held.drop("elements"), "holders")
+        .select("length", "list", "weight", F.inline("members"))
         .withColumn("needed", least_overlap(F.col("size"), threshold))
         .withColumn("slack", F.sum("weight").over(from_the_end) - F.col("needed"))
     )
@@ -85,6 +95,34 @@ def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return entries.groupBy("node", "size", "copies", "needed").agg(lists).where(F.col("lists")[0]["slack"] >= 0)
 
 
+def _by_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Block by block, the ``elements`` that the same sets hold, with those ``members`` and a hash of them."""
+    for batch in batches:
+        for part in even_slices(batch["elements"].value_lengths().to_numpy(), _BLOCK_ELEMENTS):
+            sets = batch[part]
+            elements = sets["elements"].flatten().to_numpy()
+            order = np.argsort(elements)
+            elements, rows = elements[order], run_indices(sets["elements"].value_lengths())[order]
+            firsts = np.flatnonzero(starts_run(elements))
+            holders = np.bitwise_xor.reduceat(sets["mark"].to_numpy()[rows], firsts)
+
+            order = np.argsort(holders)
+            groups = np.flatnonzero(starts_run(holders[order]))
+            held_by = _runs(rows, firsts).take(order[groups])
+            members = sets.select(["node", "size", "copies"]).take(held_by.values).to_struct_array()
+            yield pa.record_batch(
+                {
+                    "holders": holders[order[groups]],
+                    "members": pa.ListArray.from_arrays(held_by.offsets, members),
+                    "elements": _runs(elements[firsts[order]], groups),
+                }
+            )
+
+
+def _runs(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)), values)
+
+
 def _rarest_lists() -> Column:
     """The lists among which lies the first that a set has in common with any similar set."""
     return F.filter("lists", lambda one: one["slack"] >= 0)

@@ -4,7 +4,9 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from wordtide.llm.arrays import (
 )
 from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, whole_text
 
+# Few enough bytes that 16 bits can number a block's texts with words.
 _BLOCK_BYTES = 4 * MEGABYTE
+_REPLY = "block binary, owners binary, places binary"
 
 # The fingerprint of a shingle that is already known to be shared.
 _SHARED = 0
@@ -57,45 +61,69 @@ def set_summary(text: Column | str, width: int) -> Column:
 def shared_shingles(texts: DataFrame, width: int, shingles: int) -> DataFrame:
     """For each set, known by its ``high``, no less than the number of its shingles that are ``shared`` with another.
 
-    This is the only step that shuffles all of the about ``shingles`` shingles, so it sends each as a 32-bit
-    fingerprint within a bucket of bounded size. A collision can only make a shingle look shared. Two
-    holders of a shingle in a block prove it shared; further holders are sent on as proven, to buckets
-    of their own, so that a shingle which most texts hold crowds no task.
+    This is the only step that shuffles all of the about ``shingles`` shingles, so each takes six bytes: a
+    fingerprint within a bucket of bounded size, and the place of its set in its block. The buckets send
+    back the places of the shared ones. A collision can only make a shingle look shared.
     """
     buckets = settings.tasks_for(texts.sparkSession, shingles)
 
     def post(batches):
-        for block, _ in text_blocks(batches, _BLOCK_BYTES):
-            sets = list({one.tobytes(): one for one in _shingle_sets(block, width)}.values())
-            hashes, owners = np.concatenate(sets), np.repeat(_digests(sets)[0], [len(one) for one in sets])
-            bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-            fingerprints, by_hash = hashes.astype(np.uint32), np.argsort(hashes)
-            hashes = hashes[by_hash]
-            proven = by_hash[2:][hashes[2:] == hashes[:-2]]
-            fingerprints[proven], bucket[proven] = _SHARED, owners[proven] % buckets
-
-            order = np.argsort(bucket, kind="stable")
-            offsets = np.append(np.flatnonzero(starts_run(bucket[order])), len(order))
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[order[offsets[:-1]]].astype(np.int64),
-                    "fingerprints": packed(fingerprints[order], offsets),
-                    "owners": packed(owners[order], offsets),
-                }
-            )
-
-    def holders_of_shared(postings):
-        fingerprints = unpacked(postings["fingerprints"], np.uint32)
-        owners = pa.array(unpacked(postings["owners"], np.int64)).dictionary_encode()
-        keys = fingerprints.astype(np.uint64) << 32 | owners.indices.to_numpy().view(np.uint32)
-        proven, keys = keys[fingerprints == _SHARED], sorted_distinct(keys[fingerprints != _SHARED])
-        is_first = starts_run(keys >> 32)
-        shared = np.concatenate([proven, keys[~(is_first & np.roll(is_first, -1))]])
-        return pa.table({"high": owners.dictionary.take(shared.astype(np.uint32))})
-
-    postings = texts.select(whole_text("text")).mapInArrow(post, "bucket bigint, fingerprints binary, owners binary")
-    holders = postings.repartitionById(buckets, F.col("bucket").cast("int")).groupBy(F.col("bucket").cast("int"))
-    return holders.applyInArrow(holders_of_shared, "high bigint").groupBy("high").agg(F.count("*").alias("shared"))
+        for number, (block, _) in enumerate(text_blocks(batches, _BLOCK_BYTES)):
+            sets = {one.tobytes(): one for one in _shingle_sets(block, width) if len(one)}
+            if sets:
+                yield _postings(list(sets.values()), buckets, TaskContext.get().partitionId() << 32 | number)
+
+    postings = texts.select(whole_text("text")).mapInArrow(post, f"bucket int, fingerprints binary, {_REPLY}")
+    replies = postings.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_shared_places, _REPLY)
+    counts = replies.groupBy("block").applyInArrow(_count_places, "high bigint, shared bigint")
+    return counts.groupBy("high").agg(F.max("shared").alias("shared"))
+
+
+def _postings(sets: list[np.ndarray], buckets: int, seed: int) -> pa.RecordBatch:
+    """A block's shingles in one row per bucket. The first row also names the ``owners`` of the places.
+
+    Two holders of a shingle prove it shared. Further holders are sent on as proven, each to a bucket
+    of its own, so that a shingle which most texts hold crowds no task.
+    """
+    hashes, owners = np.concatenate(sets), _digests(sets)[0]
+    places = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(one) for one in sets])
+    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    fingerprints, by_hash = hashes.astype(np.uint32), np.argsort(hashes)
+    hashes = hashes[by_hash]
+    proven = by_hash[2:][hashes[2:] == hashes[:-2]]
+    fingerprints[proven], bucket[proven] = _SHARED, (owners % buckets)[places[proven]]
+
+    order = np.argsort(bucket, kind="stable")
+    firsts = np.flatnonzero(starts_run(bucket[order]))
+    offsets = np.append(firsts, len(order))
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[firsts]].astype(np.int32),
+            "fingerprints": packed(fingerprints[order], offsets),
+            "block": pa.repeat(xxhash.xxh3_128_digest(owners.tobytes(), seed), len(firsts)),
+            "owners": [owners.tobytes()] + [b""] * (len(firsts) - 1),
+            "places": packed(places[order], offsets),
+        }
+    )
+
+
+def _shared_places(postings: pa.Table) -> pa.Table:
+    """The rows of one bucket, with only the places whose fingerprint is not alone in it."""
+    keys = unpacked(postings["fingerprints"], np.uint32).astype(np.uint64) << 32
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    fingerprints = (keys >> 32).astype(np.uint32)
+    is_first = starts_run(fingerprints)
+    shared = np.sort(keys[~(is_first & np.roll(is_first, -1)) | (fingerprints == _SHARED)].astype(np.uint32))
+    offsets = np.searchsorted(shared, offsets_of(pc.binary_length(postings["places"]).to_numpy() // 2))
+    places = packed(unpacked(postings["places"], np.uint16)[shared], offsets)
+    return postings.select(["block", "owners"]).append_column("places", places)
+
+
+def _count_places(replies: pa.Table) -> pa.Table:
+    owners = unpacked(replies["owners"], np.int64)
+    shared = np.bincount(unpacked(replies["places"], np.uint16), minlength=len(owners))
+    return pa.table({"high": owners, "shared": shared}).filter(shared > 0)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
