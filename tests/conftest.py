@@ -37,16 +37,22 @@ def large_cluster(spark):
     return large_cluster_session(spark)
 
 
+def _sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Sample tables with enough text for estimates and models to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +65,20 @@ def odd_dir(spark, tmp_path_factory):
 def empty_dir(spark, tmp_path_factory):
     """Every table, without rows."""
     return odd_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables.ROWS, []))
+
+
+@pytest.fixture
+def losing_executor(spark, tmp_path):
+    """Wrap a table so that the first task to finish its rows fails, and earlier stages have to run again."""
+    shuffle_folder, lost = Path(spark.conf.get("spark.local.dir")), tmp_path / "lost"
+
+    def crash_once(batches):
+        yield from batches
+        if not lost.exists():
+            lost.touch()
+            for file in shuffle_folder.rglob("shuffle_*"):
+                file.unlink(missing_ok=True)
+            raise RuntimeError("executor lost")
+
+    yield lambda rows: rows.mapInArrow(crash_once, rows.schema)
+    assert lost.exists()

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,23 +11,6 @@ from wordtide.jobs import word_count
 from wordtide.operators.skew import Lookup
 
 
-@pytest.fixture
-def losing_executor(spark, tmp_path):
-    """Wrap a table so that the first task to finish its rows fails, and earlier stages have to run again."""
-    shuffle_folder, lost = Path(spark.conf.get("spark.local.dir")), tmp_path / "lost"
-
-    def crash_once(batches):
-        yield from batches
-        if not lost.exists():
-            lost.touch()
-            for file in shuffle_folder.rglob("shuffle_*"):
-                file.unlink(missing_ok=True)
-            raise RuntimeError("executor lost")
-
-    yield lambda rows: rows.mapInArrow(crash_once, rows.schema)
-    assert lost.exists()
-
-
 @pytest.mark.parametrize("mode", ["all", "both"])
 def test_a_run_counts_each_record_once(spark, tmp_path, monkeypatch, losing_executor, mode):
     for name in "abc":

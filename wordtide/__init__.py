@@ -1,3 +1,10 @@
 """Word frequencies of news text, computed with Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The code of Python tasks travels with them, so executors need no copy of wordtide.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

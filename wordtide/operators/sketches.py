@@ -1,5 +1,7 @@
 """Estimates from summaries whose size does not grow with the text."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,20 +45,22 @@ def heavy_hitters(texts: DataFrame, min_share: float = 0.001) -> DataFrame:
 
     An ``estimate`` is never too low and at most 0.011% of the exact ``total`` too high, so a word
     that falls short of the share by less than that may be reported too. Each task fills one sketch,
-    and the sketches are merged in two steps so that no task has to take them all.
+    and the sketches are merged in three levels so that no task has to take them all.
     """
     most = int(1 / min_share) * 2
     if most > HEAVY_HITTER_ITEMS:
         raise ValueError(f"min_share must be at least {2 / HEAVY_HITTER_ITEMS:.6f}")
     tracked = F.lit(HEAVY_HITTER_ITEMS)
-    bundle = F.spark_partition_id() % settings.shuffle_partitions(texts.sparkSession)
-    bundles = word_rows(texts).groupBy(bundle).agg(
+    bundles = settings.shuffle_partitions(texts.sparkSession)
+    merged = word_rows(texts).groupBy((F.spark_partition_id() % bundles).alias("bundle"))
+    merged = merged.agg(
         F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"), F.count("*").alias("total")
     )
-    # Without a grouping key, Spark would try to combine the sketches of empty partitions too, and fail.
-    merged = bundles.groupBy(F.lit(True)).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("total").alias("total")
-    )
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
+    # The last level keeps its one key: without any, Spark would combine the sketches of empty partitions, and fail.
+    for level_size in (math.isqrt(bundles), 1):
+        level = merged.groupBy((F.col("bundle") % level_size).alias("bundle"))
+        merged = level.agg(combined, F.sum("total").alias("total"))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
     hitters = merged.select(F.inline(top).alias("word", "estimate"), "total")
     return hitters.where(F.col("estimate") / F.col("total") >= min_share)

@@ -12,7 +12,7 @@ from wordtide.sources.files import Folder
 from wordtide.sources.scratch import observed, scratch_folder, write_table
 
 MAX_HOT_KEYS = 100_000
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 SHARD = "_shard"
 
 # Shards are hashed to tasks, so each must be well below a task's share for the load to come out even.
@@ -56,11 +56,11 @@ class Lookup:
 
     def split(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Give each row of the large side one of its key's shards, chosen by ``spread_by``."""
-        return self._with_shard(rows, lambda shards: hash_slot(spread_by, slots=shards))
+        return rows if self._hot is None else _split(rows, self.keys, self._hot, spread_by)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row of the small side to all of its key's shards."""
-        return self._with_shard(rows, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
+        return rows if self._hot is None else _replicate(rows, self.keys, self._hot)
 
     def join(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Add the table's columns to the ``rows`` whose key it holds; null keys match each other.
@@ -75,11 +75,19 @@ class Lookup:
         same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
         return rows.join(table.withColumnsRenamed(renamed), same_key).drop(SHARD, *renamed.values())
 
-    def _with_shard(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-        if self._hot is None:
-            return rows
-        marked = rows.join(F.broadcast(self._hot), F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
-        return marked.withColumn(SHARD, choose(F.coalesce("_shards", F.lit(1)))).drop("_hot_key", "_shards")
+
+def split_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, fan_out: int = 1
+) -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a ``table`` that holds each key about ``fan_out`` times.
+
+    The hottest keys are split as in ``Lookup``, but nothing is written, so a stream can do this in every
+    batch. ``rows`` are read twice.
+    """
+    shard_rows = max(1, settings.rows_per_task(rows.sparkSession) // fan_out)
+    shards = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
+    hot = shards.where(F.col("_shards") > 1).orderBy(F.desc("_shards"), "_hot_key").limit(MAX_HOT_KEYS)
+    return _split(rows, keys, hot, spread_by).join(_replicate(table, keys, hot), [*keys, SHARD]).drop(SHARD)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column | str, **totals: Column) -> DataFrame:
@@ -109,3 +117,16 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     slot = hash_slot(*keys, slots=MAX_SLOT_ENTRIES)
     taken = wanted.select(slot.alias("_slot")).distinct()
     return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
+
+
+def _split(rows: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Column | str) -> DataFrame:
+    return _with_shard(rows, keys, hot, lambda shards: hash_slot(spread_by, slots=shards))
+
+
+def _replicate(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    return _with_shard(rows, keys, hot, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
+
+
+def _with_shard(rows: DataFrame, keys: Sequence[str], hot: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    return marked.withColumn(SHARD, choose(F.coalesce("_shards", F.lit(1)))).drop("_hot_key", "_shards")

@@ -5,10 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide import settings
+from wordtide.functions.hashes import hash_slot
+from wordtide.functions.numbers import total
 from wordtide.functions.text import TARGET_WORDS, clean, raw_pieces, words
 
 Columns = Sequence[Column | str]
 
+_ROW_BYTES = 8
+_STOP_SHARDS = 64
+
 
 def raw_tokens(texts: DataFrame, text: str = "description", keep: Columns = ()) -> DataFrame:
     """One row per piece between white space, empty ones too: ``position`` and ``raw_token``."""
@@ -69,6 +75,16 @@ def word_runs(texts: DataFrame, names: Sequence[str], text: str = "description")
 
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame, column: str = "word") -> DataFrame:
-    """The rows whose word is not exactly one of ``stop_words.word``."""
+    """The rows whose word is not exactly one of ``stop_words.word``.
+
+    A list of measured, small size is broadcast. A larger one is copied to several shards, over which the
+    rows are spread, because stop words are the very words that would crowd a task.
+    """
     listed = stop_words.select(F.col("word").alias("stop_word"))
-    return rows.join(listed, F.col(column) == F.col("stop_word"), "left_anti")
+    is_listed = F.col(column) == F.col("stop_word")
+    (size,) = listed.agg(total(F.octet_length("stop_word") + _ROW_BYTES)).first()
+    if size <= settings.broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(listed), is_listed, "left_anti")
+    listed = listed.withColumn("stop_shard", F.explode(F.sequence(F.lit(0), F.lit(_STOP_SHARDS - 1))))
+    in_shard = hash_slot(*rows.columns, slots=_STOP_SHARDS) == F.col("stop_shard")
+    return rows.join(listed, is_listed & in_shard, "left_anti")
