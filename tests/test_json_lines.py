@@ -22,6 +22,11 @@ MALFORMED = [
     '{"description": "first"}{"description": "second"}',
     '{"description": "first"},{"description": "second"}',
     '{"description": "closes too much"}]',
+    '{"description":"x"},{"_wordtide_end_of_line":""}]',
+    '{"description": "a", 1.5: "number as key"}',
+    '{"description": 1.5.5}',
+    '{"description": 1.}',
+    '{"description": -01.5}',
     '[{"description": "in an array"}]',
     '{"description": "raw\ttab"}',
     '{"description": "bad \\x escape"}',
@@ -59,6 +64,13 @@ def test_description_is_the_last_top_level_value_of_that_exact_key(spark):
         '{"description": [ "the", 2 ]}': '["the",2]',
         '{"description": { "a" : true }}': '{"a":true}',
         '{"description": 3.5}': "3.5",
+        '{"description":["the😀","😀"]}': '["the😀","😀"]',
+        '{"description": {"😀\\"": "\\\\uD83D\\n"}}': '{"😀\\"":"\\\\uD83D\\n"}',
+        '{"description": "[\\"\\\\uD83D\\\\uDE00\\"] 1.50"}': '["\\uD83D\\uDE00"] 1.50',
+        '{"description":12345678.9}': "12345678.9",
+        '{"description":1e400}': "1e400",
+        '{"a": -7, "description": [1.50, -0, {"2.0": 2E+0}, "3.0"]}': '[1.50,-0,{"2.0":2E+0},"3.0"]',
+        f'{{"other": {"9" * 1100}, "description": "beside a long number"}}': "beside a long number",
         "{}": None,
     }
     found = rows_of(descriptions(lines_of(spark, expected)))
@@ -94,14 +106,14 @@ def test_schema_inference_shows_rare_mixed_and_differently_cased_fields(spark):
     lines = [
         '{"a": 1, "A": "x", "big": 1, "none": null, "list": [], "twice": "x", "twice": true}',
         '{"a": 2.5, "big": 99999999999999999999, "list": [1], "object": {"inner": 1}, "mixed": 1}',
-        '{"a": null, "mixed": "1", "": 3}',
+        '{"a": null, "mixed": "1", "": 3, "big": -' + "9" * 1100 + "}",
         '{"cut": 1',
     ]
     assert rows_of(infer_fields(lines_of(spark, lines))) == [
         ("", "bigint", 1, 0, False),
         ("A", "string", 1, 0, False),
         ("a", "double", 3, 1, False),
-        ("big", "double", 2, 0, False),
+        ("big", "double", 3, 0, False),
         ("list", "array", 2, 0, False),
         ("mixed", "string", 2, 0, True),
         ("none", "string", 1, 1, False),

@@ -2,6 +2,7 @@
 
 import gzip
 import logging
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -14,6 +15,7 @@ from wordtide.jobs import word_count
 from wordtide.jobs.backfill import backfill
 from wordtide.jobs.word_count import JobConfig, read_result, result_table
 from wordtide.operators.quality import ResultError, require_count_schema
+from wordtide.sources.json_lines import read_lines
 
 DAY, NEXT_DAY, THIRD_DAY = date(2025, 3, 1), date(2025, 3, 2), date(2025, 3, 3)
 TARGET_COUNTS = [("asia", 1), ("president", 2), ("the", 3)]
@@ -52,7 +54,7 @@ def test_a_run_publishes_a_dated_result_and_reports_its_figures(spark, config, m
     assert spark.read.parquet(report.path).dtypes == [("word", "string"), ("count", "bigint")]
     assert (report.records, report.malformed) == (5, 1)
     assert (report.tokens, report.distinct_words) == (sum(dict(counts).values()), len(counts))
-    assert report.input_schema == "struct<description:string,label:bigint,title:string>"
+    assert report.input_schema == "struct<description:string,label:string,title:string>"
     assert visible_files(config.output_dir) == [name]
     assert set(visible_files(f"{config.output_dir}/{name}")) <= {"run_date=2025-03-01", "_SUCCESS"}
 
@@ -119,9 +121,42 @@ def test_input_may_be_a_tree_of_compressed_files_with_any_line_ends(spark, confi
     assert (report.records, report.malformed, report.tokens) == (7, 1, 8)
 
 
-def test_the_schema_found_in_the_input_is_reported_on_request(spark, config):
-    (report,) = word_count.run(spark, "targets", replace(config, infer_schema=True))
-    assert report.input_schema == "struct<description:string,label:string,title:string>"
+@pytest.mark.parametrize("mode", ["targets", "all"])
+def test_the_report_shows_a_renamed_field_and_every_field_of_a_wide_record(spark, config, mode):
+    wide = {f"field{number:03}": number for number in range(120)}
+    write_lines(Path(config.input_path), {"body": "the x", **wide})
+    (report,) = word_count.run(spark, mode, config)
+    assert report.input_schema == f"struct<body:string,{','.join(f'{name}:bigint' for name in wide)}>"
+    assert (report.records, report.malformed, report.tokens) == (1, 0, 0)
+
+
+def test_the_input_is_scanned_once(spark, config, monkeypatch):
+    scanned, lines = spark.sparkContext.accumulator(0), read_lines(spark, config.input_path)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(word_count, "read_lines", lambda *_: lines.mapInArrow(counting, lines.schema))
+    word_count.run(spark, "both", config)
+    assert scanned.value == lines.count()
+
+
+def test_counting_starts_no_python_worker(spark, config, capsys):
+    word_count._tally(read_lines(spark, config.input_path), None).explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("targets", [("the",), ("absent",)])
+def test_a_result_that_fails_its_check_is_not_published(spark, config, monkeypatch, targets):
+    def refuse(*_):
+        raise ResultError("made to fail")
+
+    monkeypatch.setattr(word_count, "_verify", refuse)
+    with pytest.raises(ResultError):
+        word_count.run(spark, "targets", replace(config, targets=targets))
+    assert result_table(spark, config.output_dir, "targets").dates() == []
 
 
 def test_bad_requests_fail_before_anything_is_written(spark, config):

@@ -7,14 +7,17 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.cli.command import Action, add_command
 from wordtide.functions.text import TARGET_WORDS
 from wordtide.jobs import backfill as backfill_job
 from wordtide.jobs import word_count
 from wordtide.jobs.ingest import load_deliveries, screen_lines
+from wordtide.jobs.schema_history import schema_history
 from wordtide.operators.counting import most_frequent
 from wordtide.sources.json_lines import read_daily_lines, stream_daily_lines
+from wordtide.sources.scratch import write_table
 from wordtide.streaming.counts import FileWordCount, IngestMonitor
 
 
@@ -45,6 +48,13 @@ def screen(spark: SparkSession, args: Namespace) -> None:
     screened.quarantined.groupBy("reason").count().orderBy("reason").show()
 
 
+def schemas(spark: SparkSession, args: Namespace) -> None:
+    """Write the input schema of every delivery day, and show the fields that changed."""
+    history = write_table(schema_history(spark, args.input), args.output)
+    changes = history.where(F.size(F.concat("added", "removed", "retyped")) > 0)
+    changes.drop("input_schema").orderBy(F.desc("run_date")).show(truncate=False)
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep word counts and per-file figures current as files land."""
     lines = stream_daily_lines(spark, args.input)
@@ -67,7 +77,6 @@ def add_commands(commands) -> None:
     parser.add_argument("--run-date", type=date.fromisoformat, help="default: today")
     parser.add_argument("--targets", nargs="+", help=f"default: {' '.join(TARGET_WORDS)}")
     parser.add_argument("--single-file", action="store_true", default=None, help="write all words as one file")
-    parser.add_argument("--infer-schema", action="store_true", default=None, help="report the fields the input has")
     parser.add_argument("--preview", action="store_true", help="show the 20 most frequent words")
 
     parser = _on_daily_folders(commands, backfill)
@@ -77,6 +86,7 @@ def add_commands(commands) -> None:
 
     _on_daily_folders(commands, load)
     _on_daily_folders(commands, screen)
+    _on_daily_folders(commands, schemas)
 
     parser = _on_daily_folders(commands, watch)
     parser.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")

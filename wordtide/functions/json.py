@@ -4,14 +4,31 @@ Spark's JSON reader is lenient: it takes single quotes and ``NaN``, turns an arr
 records and ignores whatever follows the first value. These expressions take none of that.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_wordtide_end_of_line"
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
+
+# Drawn anew in every process, so that no input can hold it.
+_MARK = f"_{secrets.token_hex(8)}"
+
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
+# A number that the parser would respell, with everything since the last one. Where a key belongs, it is left to fail.
+_RESPELLED_NUMBER = (
+    rf'\G((?:"{_STRING_BODY}"|[^"0-9-]++|(?:-(?!0))?[0-9]{{1,18}}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
@@ -22,30 +39,46 @@ def parse_line(line: Column, fields: list[str]) -> Column:
     """Parse a line once; select the result as a column and hand that to ``object_of``.
 
     The line is parsed as the first item of an array whose second item is an end mark, so the
-    parser reaches the mark only if nothing else follows the value.
+    parser reaches the mark only if nothing else follows the value. Numbers other than plain
+    integers pass through the parser as marked strings, which keeps their spelling.
     """
-    item = StructType([StructField(name, StringType()) for name in [*fields, _END_MARK]])
-    marked = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":""}}]'))
-    return F.from_json(marked, ArrayType(item), _STRICT)
+    item = StructType([StructField(name, StringType()) for name in [*fields, _MARK]])
+    shielded = F.regexp_replace(line, _RESPELLED_NUMBER, f'$1"{_MARK}$2"')
+    return F.from_json(F.concat(F.lit("["), shielded, F.lit(f',{{"{_MARK}":""}}]')), ArrayType(item), _STRICT)
 
 
-def object_of(parsed: Column) -> Column:
+def object_of(parsed: Column, line: Column, fields: list[str]) -> Column:
     """The fields of a parsed line as a struct, or null if the line is no valid JSON object.
 
     Key case matters and a repeated key's last value wins. Strings are decoded, and other values
-    come as compact JSON text.
+    come as compact JSON text with their numbers as written.
     """
-    complete = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
-    return F.when(complete, F.get(parsed, 0).dropFields(_END_MARK))
+
+    def value_of(name: str) -> Column:
+        value = F.get(parsed, 0)[name]
+        unshielded = F.regexp_replace(value, f'^{_MARK}|"{_MARK}([^"]*)"', "$1")
+        has_escapes = value.contains("\\uD") & (outline(line, f"`{name}` string")[name] != "")
+        restored = F.when(has_escapes, _without_surrogate_escapes(unshielded)).when(value.contains(_MARK), unshielded)
+        return restored.otherwise(value).alias(name)
+
+    complete = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[_MARK].isNotNull()
+    return F.when(complete, F.struct(*map(value_of, fields)))
+
+
+def skeleton(line: Column) -> Column:
+    """A valid line with its string values emptied and its numbers cut short: the same types in a few bytes."""
+    key_or_string = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"'
+    short_integer, fraction = r"-?([0-9])[0-9]{0,17}+(?![0-9.eE])", r"-?([0-9])[0-9]*+([.eE])[+-]?([0-9])[0-9eE+-]*+"
+    long_integer = r"(-?[0-9]{19,20}+)[0-9]*+"
+    return F.regexp_replace(line, f"{key_or_string}|{short_integer}|{fraction}|{long_integer}", "$1$2$2$3$4$5$6$7")
 
 
 def outline(line: Column, schema: str) -> Column:
-    """A valid line parsed with its string values emptied, which tells ``2`` from ``"2"``.
+    """The parsed skeleton of a valid line, which tells ``2`` from ``"2"``.
 
     ``schema`` is a struct of strings or a map of strings; ``kind_of`` names its values.
     """
-    key_or_value = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"'
-    return F.from_json(F.regexp_replace(line, key_or_value, "$1$2$2"), schema, _STRICT)
+    return F.from_json(skeleton(line), schema, _STRICT)
 
 
 def kind_of(outlined: Column) -> Column:
@@ -58,3 +91,12 @@ def kind_of(outlined: Column) -> Column:
         .when(outlined.rlike(r"^-?\d+$") & outlined.try_cast("long").isNotNull(), "bigint")
         .when(outlined.isNotNull(), "double")
     )
+
+
+def _without_surrogate_escapes(text: Column) -> Column:
+    """JSON text with the characters beyond U+FFFF, which the parser writes as two escapes, as themselves.
+
+    The text is quoted as a JSON string, in which only those escapes are left active, and decoded.
+    """
+    quoted = F.regexp_replace(F.to_json(F.array(text)), r"(\\{4})|\\(\\uD[89A-F])", "$1$2")
+    return F.from_json(quoted, "array<string>", _STRICT)[0]

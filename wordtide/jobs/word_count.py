@@ -2,7 +2,7 @@
 
 Mode ``targets`` publishes ``<output>/word_count/run_date=...`` and mode ``all`` publishes
 ``<output>/word_count_all/run_date=...``. Mode ``both`` publishes the two and compares them. In
-every mode the input is read once, and that pass also yields the figures of the run's report.
+every mode the input is read once, and that pass also yields the run's figures and input schema.
 """
 
 import logging
@@ -13,15 +13,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions.json import is_blank, skeleton
 from wordtide.functions.numbers import total
 from wordtide.functions.text import TARGET_WORDS, words
 from wordtide.operators.counting import COUNTS_SCHEMA
-from wordtide.operators.json_schema import infer_fields
+from wordtide.operators.json_types import field_types, struct_type
 from wordtide.operators.quality import ResultError, reconcile, require_count_schema
 from wordtide.sources.dated import DatedTable
-from wordtide.sources.files import read_parquet
-from wordtide.sources.json_lines import RECORD_SCHEMA, descriptions, read_lines
-from wordtide.sources.scratch import materialize, observed
+from wordtide.sources.json_lines import read_lines, with_record
+from wordtide.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +29,8 @@ log = logging.getLogger(__name__)
 RESULT_NAMES = {"targets": "word_count", "all": "word_count_all"}
 MODES = (*RESULT_NAMES, "both")
 
-# Every record adds one of these marks to its words. No word holds '#', so they cannot be confused.
-_VALID, _MALFORMED = "#valid", "#malformed"
-
-# A report names this many of the most common input fields; ``infer_fields`` lists them all.
-_REPORTED_FIELDS = 100
+# Every record adds this mark to its words, followed by its skeleton if it is valid. No word holds the mark.
+_RECORD = "#"
 
 
 @dataclass(frozen=True)
@@ -41,8 +38,7 @@ class JobConfig:
     """What to count and where to put it.
 
     ``single_file`` delivers the all-words result as one file, which one task has to write; the
-    target result is always one file. ``infer_schema`` reports the schema found in the input instead
-    of the declared one, at the price of a second pass.
+    target result is always one file.
     """
 
     input_path: str
@@ -50,7 +46,6 @@ class JobConfig:
     run_date: date = field(default_factory=date.today)
     targets: Sequence[str] = TARGET_WORDS
     single_file: bool = False
-    infer_schema: bool = False
 
     def __post_init__(self):
         if isinstance(self.targets, str) or not all(isinstance(target, str) for target in self.targets):
@@ -59,7 +54,10 @@ class JobConfig:
 
 @dataclass(frozen=True)
 class RunReport:
-    """The figures of one published result. Malformed lines count as records, blank ones do not."""
+    """The figures of one published result. Malformed lines count as records, blank ones do not.
+
+    ``input_schema`` is the whole joint type of the valid lines, so it shows a field that was renamed.
+    """
 
     mode: str
     path: str
@@ -87,15 +85,25 @@ def run(spark: SparkSession, mode: str, config: JobConfig) -> list[RunReport]:
     """
     if mode not in MODES:
         raise ValueError(f"Unknown mode {mode!r}; use one of {', '.join(MODES)}")
-    lines = read_lines(spark, config.input_path)
-    schema = _inferred_schema(lines) if config.infer_schema else RECORD_SCHEMA
-    tallies = _tally(descriptions(lines), config.targets if mode == "targets" else None)
-    if mode != "both":
-        return [_publish(tallies, mode, config, schema)]
-
-    tallies = materialize(tallies)
-    reports = [_publish(tallies, each, config, schema) for each in RESULT_NAMES]
-    check_modes(spark, config)
+    tallies = _tally(read_lines(spark, config.input_path), config.targets if mode == "targets" else None)
+    is_mark = F.col("word").startswith(_RECORD)
+    holds = {"targets": ~is_mark & F.col("word").isin(*config.targets), "all": ~is_mark}
+    tallies, figures = materialize_measured(
+        tallies,
+        records=total("count", where=is_mark),
+        malformed=total("count", where=F.col("word") == _RECORD),
+        mark_bytes=total(F.octet_length("word"), where=is_mark),
+        **{name: F.array(total("count", where=held), F.count_if(held)) for name, held in holds.items()},
+    )
+    about_input = _input_schema(tallies.where(is_mark), figures["mark_bytes"]), figures["records"], figures["malformed"]
+
+    reports = []
+    for name in RESULT_NAMES if mode == "both" else [mode]:
+        path = result_table(spark, config.output_dir, name).path_of(config.run_date)
+        reports.append(RunReport(name, path, *about_input, *figures[name]))
+        _publish(tallies.where(holds[name]), config, reports[-1])
+    if mode == "both":
+        check_modes(spark, config)
     return reports
 
 
@@ -125,50 +133,34 @@ def report_table(spark: SparkSession, reports: Sequence[RunReport]) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
-def _inferred_schema(lines: DataFrame) -> str:
-    fields = infer_fields(lines).orderBy(F.desc("records"), "field").take(_REPORTED_FIELDS + 1)
-    named = sorted(f"{row.field}:{row.data_type}" for row in fields[:_REPORTED_FIELDS])
-    return f"struct<{','.join(named)}{',...' if len(fields) > _REPORTED_FIELDS else ''}>"
-
-
-def _tally(records: DataFrame, targets: Sequence[str] | None) -> DataFrame:
-    """Count words and records in one aggregation.
+def _tally(lines: DataFrame, targets: Sequence[str] | None) -> DataFrame:
+    """Count words, records and the records' skeletons in one aggregation.
 
     An accumulator on the scan would count records twice when a lost executor's tasks run again;
     marks that travel through the shuffle stay exact.
     """
-    mark = F.when(F.col("malformed"), _MALFORMED).otherwise(_VALID)
-    marked = records.select(F.explode(F.array_append(words("description", among=targets), mark)).alias("word"))
+    records = with_record(lines.where(~is_blank(F.col("raw_line"))), "description")
+    mark = F.concat_ws("", F.lit(_RECORD), F.when(F.col("record").isNotNull(), skeleton(F.col("raw_line"))))
+    marked = records.select(F.explode(F.array_append(words("record.description", among=targets), mark)).alias("word"))
     return marked.groupBy("word").count()
 
 
-def _publish(tallies: DataFrame, mode: str, config: JobConfig, input_schema: str) -> RunReport:
-    spark, word = tallies.sparkSession, F.col("word")
-    is_mark = word.isin(_VALID, _MALFORMED)
-    if mode == "targets":
-        tallies = tallies.where(word.isin(_VALID, _MALFORMED, *config.targets))
-    if mode == "targets" or config.single_file:
-        tallies = tallies.repartition(1)
+def _input_schema(marks: DataFrame, size: int) -> str:
+    skeletons = marks.select(F.lit(0).alias("group"), F.substr("word", F.lit(len(_RECORD) + 1)).alias("skeleton"))
+    return struct_type(field_types(skeletons.where(F.col("skeleton") != ""), size).get(0, {}))
 
-    tallies, observation = observed(
-        tallies,
-        records=total("count", where=is_mark),
-        malformed=total("count", where=word == _MALFORMED),
-        tokens=total("count", where=~is_mark),
-        distinct_words=F.count_if(~is_mark),
-    )
-    table = result_table(spark, config.output_dir, mode)
-    table.publish(tallies.where(~is_mark).withColumn("run_date", F.lit(config.run_date)), [config.run_date])
 
-    report = RunReport(mode, table.path_of(config.run_date), input_schema, **observation.get)
-    _verify(spark, report)
+def _publish(counts: DataFrame, config: JobConfig, report: RunReport) -> None:
+    if report.mode == "targets" or config.single_file:
+        counts = counts.repartition(1)
+    table = result_table(counts.sparkSession, config.output_dir, report.mode)
+    dated = counts.withColumn("run_date", F.lit(config.run_date))
+    table.publish(dated, [config.run_date], verify=lambda written: _verify(written, report))
     log.info("Published %s", report)
-    return report
 
 
-def _verify(spark: SparkSession, report: RunReport) -> None:
-    published = read_parquet(spark, report.path)
-    require_count_schema(published)
-    distinct_words, tokens = published.agg(F.count("*"), total("count")).first()
+def _verify(written: DataFrame, report: RunReport) -> None:
+    require_count_schema(written)
+    distinct_words, tokens = written.agg(F.count("*"), total("count")).first()
     if (distinct_words, tokens) != (report.distinct_words, report.tokens):
-        raise ResultError(f"Read back {distinct_words} words and {tokens} occurrences, but wrote {report}")
+        raise ResultError(f"Read back {distinct_words} words and {tokens} occurrences, but counted {report}")

@@ -1,6 +1,6 @@
 """Results that are published per date and replaced per date."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from wordtide.sources.frames import empty_table
 from wordtide.sources.scratch import observed
 
 PUBLISHED_MARK = "_SUCCESS"
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class DatedTable:
@@ -37,10 +38,13 @@ class DatedTable:
         markers = self._folder.matches(f"{self._date_column}=*/{PUBLISHED_MARK}")
         return sorted(date.fromisoformat(name.split("/")[0].partition("=")[2]) for name in markers)
 
-    def publish(self, rows: DataFrame, dates: Iterable[date] = ()) -> list[date]:
+    def publish(
+        self, rows: DataFrame, dates: Iterable[date] = (), verify: Callable[[DataFrame], None] | None = None
+    ) -> list[date]:
         """Replace the result of every date found in ``rows`` or listed in ``dates``; return those dates.
 
-        A listed date without rows gets an empty result, so no stale one survives a rerun.
+        A listed date without rows gets an empty result, so no stale one survives a rerun. ``verify`` is
+        given each date's rows as read back; if it raises, that date does not count as published.
         """
         rows, observation = observed(rows.select(*self._schema.names), dates=F.collect_set(self._date_column))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -51,7 +55,9 @@ class DatedTable:
         for day in published:
             if day not in filled:
                 no_rows = empty_table(self._spark, self._schema).drop(self._date_column)
-                no_rows.write.mode("overwrite").parquet(self.path_of(day))
+                no_rows.write.mode("overwrite").option(_MARKS_SUCCESS, "false").parquet(self.path_of(day))
+            if verify:
+                verify(read_parquet(self._spark, self.path_of(day)))
             self._folder.touch(f"{self._date_column}={day.isoformat()}/{PUBLISHED_MARK}")
         return published
 

@@ -13,7 +13,6 @@ from wordtide.functions.json import is_blank, kind_of, object_of, outline, parse
 from wordtide.sources.files import Folder, decoded, glob_escape
 from wordtide.sources.tables import batch_bytes
 
-RECORD_SCHEMA = "struct<description:string,label:bigint,title:string>"
 _LINE_SCHEMA = "raw_line string"
 
 
@@ -52,7 +51,7 @@ def _with_origin(scan: DataFrame, day: Column) -> DataFrame:
 def with_record(lines: DataFrame, *fields: str) -> DataFrame:
     """Add ``record``: the line's fields as text, or null if it is no valid JSON object."""
     parsed = lines.withColumn("record", parse_line(F.col("raw_line"), list(fields)))
-    return parsed.withColumn("record", object_of(F.col("record")))
+    return parsed.withColumn("record", object_of(F.col("record"), F.col("raw_line"), list(fields)))
 
 
 def descriptions(lines: DataFrame) -> DataFrame:
