@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, failing, frame, rows_of
 from wordtide.sources import keyed
+from wordtide.sources.files import Folder
 from wordtide.sources.keyed import KeyedTable
 from wordtide.sources.scratch import materialize_measured, shared_folder
 from wordtide.sources.tables import spread, stream_table
@@ -57,6 +58,49 @@ def test_many_changes_are_folded_into_one_version(spark, table, monkeypatch):
     assert table.superseded_folders() and in_use.isdisjoint(table.superseded_folders())
 
 
+@pytest.fixture
+def listed(monkeypatch):
+    """Every name that a listing of a folder has returned."""
+    names, matches = [], Folder.matches
+
+    def noting(folder, pattern):
+        found = list(matches(folder, pattern))
+        names.extend(found)
+        return iter(found)
+
+    monkeypatch.setattr(Folder, "matches", noting)
+    return names
+
+
+def test_a_late_batch_lists_no_more_markers_than_an_early_one(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr(keyed, "MAX_PENDING_CHANGES", 1)
+    per_batch = []
+    for number in range(12):
+        listed.clear()
+        table = KeyedTable(spark, tmp_path, SCHEMA, ["word"])
+        table.upsert(frame(spark, SCHEMA, [("a", number)]), str(number))
+        per_batch.append(len(listed))
+    assert per_batch[-2:] == per_batch[2:4]
+    assert all(table.has(str(number)) for number in range(12)) and rows_of(table.read()) == [("a", 11)]
+
+
+def test_a_stop_before_the_first_marker_of_a_generation_loses_nothing(spark, table, tmp_path):
+    table.replace(frame(spark, SCHEMA, [("a", 1)]), "first")
+    (tmp_path / "table/_commits/1").mkdir()
+    table.upsert(frame(spark, SCHEMA, [("b", 1)]), "second")
+    assert rows_of(table.read()) == [("a", 1), ("b", 1)]
+    table.replace(frame(spark, SCHEMA, [("c", 1)]), "third")
+    assert rows_of(table.read()) == [("c", 1)] and table.has("second")
+
+
+def test_a_look_back_lists_only_the_latest_notes(spark, tmp_path, listed):
+    timeline = Timeline(spark, tmp_path, "at timestamp", "at")
+    for day in range(1, 9):
+        latest = timeline.add(frame(spark, "at timestamp", [(at(f"2025-01-0{day}"),)]), day)
+    assert rows_of(timeline.since(latest)) == [(at("2025-01-08"), 8)]
+    assert sum("." in name for name in listed) == 2
+
+
 def test_batch_names_cannot_be_paths_or_patterns(table):
     for name in ("", "*", "a/b", "a.b"):
         with pytest.raises(ValueError, match="batch name"):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import total
+from wordtide.functions.ranges import IDS_PER_RANGE, id_range
 from wordtide.operators.counting import COUNTS_SCHEMA
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.tokens import word_rows
@@ -30,22 +31,25 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 class ArticleStore:
     """The current text of every article.
 
-    A merge writes only the articles that it changes. Retracted ones stay as hidden rows, so that an
-    older correction that arrives late cannot bring them back.
+    The store is divided into ranges of ``ids_per_range`` ids, a number that must not change once it has
+    been written. A merge reads only the ranges of its articles and writes only the articles that it
+    changes. Retracted ones stay as hidden rows, so that an older correction that arrives late cannot
+    bring them back.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _STORE_SCHEMA, ["article_id"])
+    def __init__(self, spark: SparkSession, path: str, ids_per_range: int = IDS_PER_RANGE):
+        self._table = KeyedTable(spark, path, _STORE_SCHEMA, ["article_id"], id_range("article_id", ids_per_range))
 
     def unknown(self, articles: DataFrame) -> DataFrame:
         """The articles that the store has not heard of, each once."""
         distinct = articles.select(*_ARTICLE_COLUMNS).dropDuplicates(["article_id"])
-        return distinct.join(self._table.read(), "article_id", "left_anti")
+        return distinct.join(self._table.read_around(articles), "article_id", "left_anti")
 
     def pending(self, revisions: DataFrame) -> DataFrame:
         """The winning revisions that are newer than those applied."""
         version = F.struct("revised_at", "revision_id")
-        applied = self._table.read().dropna(subset="revision_id").select("article_id", version.alias("applied"))
+        revised = self._table.read_around(revisions).dropna(subset="revision_id")
+        applied = revised.select("article_id", version.alias("applied"))
         offered = latest_revisions(revisions).join(applied, "article_id", "left")
         return offered.where(F.col("applied").isNull() | (version > F.col("applied"))).drop("applied")
 
@@ -58,10 +62,13 @@ class ArticleStore:
         """Update, insert and delete articles by the pending revisions."""
         self._table.upsert(self.pending(revisions), batch)
 
-    def read(self) -> DataFrame:
-        """The articles that are not retracted, with the ``revision_id`` that last changed them."""
-        standing = self._table.read().where(~F.col("change_kind").eqNullSafe(RETRACT))
-        return standing.select(*_ARTICLE_COLUMNS, "revision_id")
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The articles that are not retracted, with the ``revision_id`` that last changed them.
+
+        With ``around``, only those in the ranges where its ``article_id`` values lie.
+        """
+        stored = self._table.read() if around is None else self._table.read_around(around)
+        return stored.where(~F.col("change_kind").eqNullSafe(RETRACT)).select(*_ARTICLE_COLUMNS, "revision_id")
 
 
 class AdjustableCounts:
@@ -114,6 +121,6 @@ class CurrentEdition:
         arrived, revised = f"articles-{batch}", f"revisions-{batch}"
         self.counts.add(self.articles.unknown(articles), arrived)
         self.articles.add(articles, arrived)
-        changed = self.counts.adjust(self.articles.read(), self.articles.pending(revisions), revised)
+        changed = self.counts.adjust(self.articles.read(around=revisions), self.articles.pending(revisions), revised)
         self.articles.merge(revisions, revised)
         return changed

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ def glob_escape(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def batch_name(batch: str) -> str:
+    """The name of a batch, checked to be fit for the name of a file."""
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
+        raise ValueError(f"A batch name consists of letters, digits, '_' and '-', not {batch!r}")
+    return batch
+
+
 def read_parquet(spark: SparkSession, *paths: str, schema: StructType | str | None = None, **options) -> DataFrame:
     """Read exactly these paths. Spark writes to a path as it is spelled, but would read it as a pattern."""
     return spark.read.load([glob_escape(str(path)) for path in paths], "parquet", schema, **options)
@@ -32,9 +40,9 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._fs.exists(self._root)
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or something of this name in it, is there."""
+        return self._fs.exists(self._hadoop_path(f"{self.path}/{name}"))
 
     def matches(self, pattern: str) -> Iterator[str]:
         """The relative paths below the folder that match a pattern, the greatest name first."""
@@ -47,9 +55,15 @@ class Folder:
         """The number of names in the folder's full address, the scheme and host among them."""
         return len([name for name in self._fs.makeQualified(self._root).toString().split("/") if name])
 
-    def touch(self, name: str) -> None:
-        """Create an empty file; it appears in one step on every file system."""
-        self._fs.create(self._hadoop_path(f"{self.path}/{name}"), True).close()
+    def touch(self, name: str, text: str = "") -> None:
+        """Create a small file; an empty one appears in one step on every file system."""
+        with closing(self._fs.create(self._hadoop_path(f"{self.path}/{name}"), True)) as stream:
+            stream.write(text.encode())
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._fs.open(self._hadoop_path(f"{self.path}/{name}"))) as stream:
+            return stream.readAllBytes().decode()
 
     def size(self) -> int:
         """The bytes held by all files below the folder."""

@@ -1,39 +1,47 @@
 """Tables that change batch by batch, on plain Parquet."""
 
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.sources.files import Folder, read_parquet
+from wordtide.sources.files import Folder, batch_name, read_parquet
 from wordtide.sources.frames import empty_table
 
-# After this many batches of changes, the next one rewrites the table so that reads stay cheap.
+# After this many batches of changes, the next one rewrites the changed ranges so that reads stay cheap.
 MAX_PENDING_CHANGES = 16
 
+_KEPT = "_kept"
+
 
 class KeyedTable:
     """One row per key, changed in named batches that each apply exactly once.
 
-    A batch writes a folder of its own, holding either all rows or only the changed ones, and takes
-    effect when an empty file of the same name appears in ``_commits``. Nothing is overwritten, so
-    a stop at any point leaves the earlier rows readable. One job writes a table at a time.
+    A batch writes a folder of its own and takes effect when an empty file of the same name appears
+    below ``_commits``. Nothing is overwritten, so a stop at any point leaves the earlier rows readable.
+    One job writes a table at a time.
+
+    ``ranged_by``, a whole number derived from the keys, divides the rows into ranges. Most batches write
+    only their changes. Now and then one starts a new generation: it writes the changed ranges in full
+    and notes where the others are kept. Only the latest generation is ever listed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], ranged_by: Column | None = None
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
+        self._ranged_by = ranged_by
+        self._generation = 0
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
-            raise ValueError(f"A batch name consists of letters, digits, '_' and '-', not {batch!r}")
-        return any(self._folder.matches(f"_commits/*.{batch}"))
+        is_live = batch_name(batch) in map(_batch_of, self._live_commits())
+        return is_live or self._folder.exists(f"_batches/{batch}")
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make ``rows`` the table's whole content, unless the batch has been applied."""
@@ -45,55 +53,97 @@ class KeyedTable:
         if self.has(batch):
             return
         live = self._live_commits()
-        if not live:
-            self._commit(rows, "all", batch)
-        elif len(live) > MAX_PENDING_CHANGES:
-            staged = self._write(rows, "changes", batch)
-            self._commit(self._combine([staged, *live]), "all", batch)
+        if len(live) <= MAX_PENDING_CHANGES:
+            self._commit(rows, "changes" if live else "all", batch)
         else:
-            self._commit(rows, "changes", batch)
-
-    def read(self) -> DataFrame:
-        """The rows as of the latest batch; later batches do not affect the returned plan."""
-        live = self._live_commits()
-        return self._combine(live) if live else empty_table(self._spark, self._schema)
+            kept, outdated, changes = self._parts([self._write(rows, "changes", batch), *live])
+            self._commit(self._combine(outdated, changes), "all", batch, kept)
+
+    def read(self, ranges: Container[int] | None = None) -> DataFrame:
+        """The rows as of the latest batch, or those of some ``ranges``; later batches do not affect the plan."""
+        kept, outdated, changes = (
+            [part for part in parts if ranges is None or _range_of(part) in ranges]
+            for parts in self._parts(self._live_commits())
+        )
+        rows = self._scan(kept).drop("commit")
+        return rows.unionByName(self._combine(outdated, changes)) if changes else rows
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The ranges in which the keys of ``rows`` lie."""
+        if self._ranged_by is None or not self._live_commits():
+            return self.read()
+        return self.read(set(rows.agg(F.collect_set(self._ranged_by)).first()[0]))
 
     def superseded_folders(self) -> list[str]:
         """Folders that ``read`` no longer needs, for the owner's retention policy to remove."""
         live = self._live_commits()
-        oldest = f"commit={live[-1]}" if live else ""
-        return [f"{self._folder.path}/{name}" for name in self._folder.matches("commit=*") if name < oldest]
+        oldest, kept = f"commit={live[-1]}" if live else "", set(self._parts(live)[0])
+        parts = self._folder.matches("commit=*/range=*")
+        return [f"{self._folder.path}/{part}" for part in parts if part < oldest and part not in kept]
 
     def _live_commits(self) -> list[str]:
-        """The commits from the latest one back to the latest that holds all rows."""
-        live = []
-        for marker in self._folder.matches("_commits/[0-9]*"):
-            live.append(marker.partition("/")[2])
-            if live[-1].split(".")[1] == "all":
-                break
-        return live
+        """The commits of the latest generation, the latest first. It is found in doubling steps from the last known."""
+        step = 1
+        while step:
+            if self._folder.exists(f"_commits/{self._generation + step}"):
+                self._generation, step = self._generation + step, 2 * step
+            else:
+                step //= 2
+        markers = list(self._folder.matches(f"_commits/{self._generation}/[0-9]*"))
+        if self._generation and not markers:
+            # A stop left the folder of a new generation without its first marker.
+            self._generation -= 1
+            markers = self._folder.matches(f"_commits/{self._generation}/[0-9]*")
+        return [marker.rpartition("/")[2] for marker in markers]
+
+    def _parts(self, live: list[str]) -> tuple[list[str], list[str], list[str]]:
+        """The folders of the ranges without changes, of the other ranges, and of their changes."""
+        if not live:
+            return [], [], []
+        *changed, full = live
+        changes = [part for commit in changed for part in self._folder.matches(f"commit={commit}/range=*")]
+        parts = [*self._folder.matches(f"commit={full}/range=*"), *self._folder.read(f"commit={full}/{_KEPT}").split()]
+        touched = set(map(_range_of, changes))
+        kept = [part for part in parts if _range_of(part) not in touched]
+        return kept, [part for part in parts if _range_of(part) in touched], changes
 
     def _write(self, rows: DataFrame, kind: str, batch: str) -> str:
         live = self._live_commits()
         number = int(live[0].partition(".")[0]) + 1 if live else 0
         commit = f"{number:010d}.{kind}.{uuid.uuid4().hex[:8]}.{batch}"
-        rows.select(*self._schema.names).write.parquet(f"{self._folder.path}/commit={commit}")
+        rows = rows.select(*self._schema.names)
+        if self._ranged_by is None:
+            rows.write.parquet(f"{self._folder.path}/commit={commit}/range=0")
+        else:
+            rows = rows.withColumn("range", self._ranged_by).hint("rebalance", "range")
+            rows.write.partitionBy("range").parquet(f"{self._folder.path}/commit={commit}")
         return commit
 
-    def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
-        self._folder.touch(f"_commits/{self._write(rows, kind, batch)}")
+    def _commit(self, rows: DataFrame, kind: str, batch: str, kept: Sequence[str] = ()) -> None:
+        commit, live = self._write(rows, kind, batch), self._live_commits()
+        if kind == "all":
+            self._folder.touch(f"commit={commit}/{_KEPT}", "\n".join(kept))
+            for ending in live:
+                self._folder.touch(f"_batches/{_batch_of(ending)}")
+        self._folder.touch(f"_commits/{self._generation + (kind == 'all' and bool(live))}/{commit}")
 
-    def _scan(self, commits: list[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/commit={commit}" for commit in commits]
-        return read_parquet(self._spark, *paths, schema=self._schema, basePath=self._folder.path)
+    def _scan(self, parts: list[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add("commit", "string")
+        if not parts:
+            return empty_table(self._spark, schema)
+        paths = [f"{self._folder.path}/{part}" for part in parts]
+        return read_parquet(self._spark, *paths, schema=schema, basePath=self._folder.path).drop("range")
 
-    def _combine(self, live: list[str]) -> DataFrame:
-        """Lay the changes over the full rows, which are not shuffled while the changes are few."""
-        *changed, full = live
-        rows = self._scan([full]).drop("commit")
-        if not changed:
-            return rows
-        changes = self._scan(changed)
-        latest = changes.groupBy(*self._keys).agg(F.max_by(F.struct(*rows.columns), "commit").alias("row"))
-        untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
-        return latest.select("row.*").unionByName(untouched)
+    def _combine(self, outdated: list[str], changes: list[str]) -> DataFrame:
+        """Lay the changes over the rows of their ranges."""
+        rows, changed = self._scan(outdated).drop("commit"), self._scan(changes)
+        latest = changed.groupBy(*self._keys).agg(F.max_by(F.struct(*rows.columns), "commit").alias("row"))
+        return latest.select("row.*").unionByName(rows.join(changed.select(*self._keys), self._keys, "left_anti"))
+
+
+def _batch_of(commit: str) -> str:
+    return commit.rpartition(".")[2]
+
+
+def _range_of(part: str) -> int:
+    return int(part.rpartition("=")[2])

@@ -1,6 +1,7 @@
 """The rows of past micro-batches, kept so that later ones can look back in time."""
 
 import uuid
+from collections.abc import Iterator
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from wordtide.sources.scratch import observed
 class Timeline:
     """A Parquet table with one folder per micro-batch, read from a point in time onwards.
 
-    The latest time in each batch is noted in the name of an empty file, so a look back opens only
-    the batches that reach into its period, however long the stream has been running.
+    The latest time in each batch is noted in the path of an empty file, so a look back lists and opens
+    only the batches that reach into its period, however long the stream has been running.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
@@ -38,16 +39,22 @@ class Timeline:
 
     def since(self, micros: int) -> DataFrame:
         """The rows at or after a time that some stored batch reaches, with the ``batch`` they came in."""
-        notes = (name.partition("/")[2].split(".") for name in self._folder.matches("_latest/[0-9]*"))
+        notes = (name.partition("/")[2].split(".") for name in self._notes("_latest", depth=4))
         reaching = takewhile(lambda note: note[0] >= _sortable(micros), notes)
         paths = {batch_id: self._path_of(batch_id, attempt) for _, batch_id, attempt in reaching}
         rows = read_parquet(self._spark, *paths.values(), schema=self._schema, basePath=self._folder.path)
         return rows.where(F.col(self._time_column) >= F.timestamp_micros(F.lit(micros))).drop("attempt")
 
+    def _notes(self, folder: str, depth: int) -> Iterator[str]:
+        """The notes below a folder, the latest first; a subfolder is listed only when it is reached."""
+        for name in self._folder.matches(f"{folder}/[0-9]*"):
+            yield from self._notes(name, depth - 1) if depth > 1 else [name]
+
     def _path_of(self, batch_id: int | str, attempt: str) -> str:
         return f"{self._folder.path}/batch={batch_id}/attempt={attempt}"
 
 
 def _sortable(micros: int) -> str:
-    """A time as text that sorts like the time, also before 1970."""
-    return f"{micros + 2**63:020d}"
+    """A time as a path that sorts like the time, in folders of about four months, a day and a quarter of an hour."""
+    digits = f"{micros + 2**63:020d}"
+    return f"{digits[:7]}/{digits[7:9]}/{digits[9:11]}/{digits[11:]}"
