@@ -93,6 +93,12 @@ def test_screen_shows_why_lines_were_quarantined(run, landing, tmp_path):
     assert pq.read_table(tmp_path / "lines/verdict=quarantined")["file_name"].to_pylist() == ["a.jsonl"]
 
 
+def test_schemas_shows_a_renamed_field(run, landing, tmp_path):
+    write_lines(landing / "delivery_date=2025-03-03/a.jsonl", {"body": "the end"})
+    printed = run("schemas", "--input", landing, "--output", tmp_path / "schemas")
+    assert "|2025-03-03|1      |[body]|[description]|" in printed
+
+
 def article(article_id, text, received="2025-03-01 12:00"):
     return (article_id, 1, at("2025-03-01 11:00"), at(received), 1, None, text)
 
@@ -126,7 +132,8 @@ def test_revise_applies_a_revision_once_even_under_another_batch_name(run, folde
 
 def test_a_closed_day_is_restated(run, folders, tmp_path):
     assert run("close", *folders) == "Published 1 days\n"
-    assert run("restate", *folders) == "Restated 1 days\n"
+    assert run("restate", *folders, "--batch", "first") == "Restated 1 days\n"
+    assert run("restate", *folders, "--batch", "first") == "Restated 0 days\n"
     assert rows_of(pq.read_table(tmp_path / "output/day=2025-03-01")) == [("moon", 0, 1), ("sun", 1, 1), ("the", 1, 2)]
 
 

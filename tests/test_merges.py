@@ -18,6 +18,7 @@ from wordtide.operators.quality import ResultError
 from wordtide.operators.stored import validate_files, with_run
 from wordtide.plans.archive import STORED_RESULTS_MIGRATION_SQL
 from wordtide.plans.revisions import ARTICLE_REVISION_UPSERT_SQL
+from wordtide.sources import keyed
 from wordtide.sources.result_files import read_result_files
 from wordtide.sources.tables import read_articles, read_table
 
@@ -113,13 +114,48 @@ def test_restating_rewrites_only_the_days_with_late_articles(spark, tmp_path):
     assert daily.publish_on_time(articles) == [first, second]
     untouched = files_below(tmp_path / f"day={second}")
 
-    for _ in range(2):
-        assert daily.restate(articles) == [first, third]
+    for days in ([first, third], []):
+        assert daily.restate(articles, "late") == days
         assert rows_of(daily.restated()) == [(first, "a", 1, 2), (first, "c", 0, 1), (third, "d", 0, 1)]
     assert daily.read().count() == 5
     assert files_below(tmp_path / f"day={second}") == untouched
 
 
+def test_late_batches_add_up_across_a_stop_and_a_second_closing(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    on_time = articles_of(spark, ("2025-01-01", "2025-01-01", "a"))
+    earlier, later = (articles_of(spark, ("2025-01-01", "2025-01-05", text)) for text in ("a b", "c"))
+    daily = DailyCounts(spark, tmp_path)
+    daily.publish_on_time(on_time)
+    daily.restate(earlier, "earlier")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(daily._applied, "touch", stop)
+        daily.restate(later, "later")
+    daily.restate(later, "later")
+
+    expected = [("a", 1, 2), ("b", 0, 1), ("c", 0, 1)]
+    assert rows_of(daily.read().drop("day")) == expected
+    daily.publish_on_time(on_time)
+    assert rows_of(daily.read().drop("day")) == expected
+
+
+def test_merges_and_compactions_leave_other_ranges_of_ids_unwritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PENDING_CHANGES", 1)
+    store = ArticleStore(spark, tmp_path, ids_per_range=10)
+    store.add(articles_of(spark, *[("2025-01-01", "2025-01-01", "old")] * 30), "articles")
+    untouched = sorted(tmp_path.glob("commit=*/range=[02]/part-*"))
+    for number in range(4):
+        revision = (number, 10 + number, at("2025-01-02"), "correct", None, None, "new")
+        store.merge(frame(spark, SCHEMAS["article_revisions"], [revision]), str(number))
+
+    assert len(list(tmp_path.glob("commit=*.all.*"))) == 3
+    assert sorted(tmp_path.glob("commit=*/range=[02]/part-*")) == untouched
+    assert [row[3] for row in rows_of(store.read())] == ["old"] * 10 + ["new"] * 4 + ["old"] * 16
+    assert all(folder.endswith("range=1") for folder in store._table.superseded_folders())
+
+
 def test_migration_accounts_for_every_row_and_adds_only_what_is_missing(spark, odd_dir, tmp_path):
     stored = read_table(spark, odd_dir, "stored_counts")
     archive.migrate(stored.where("dataset_id = 2"), tmp_path)

@@ -69,8 +69,8 @@ def close(spark: SparkSession, args: Namespace) -> None:
 
 
 def restate(spark: SparkSession, args: Namespace) -> None:
-    """Add the articles that came late to the counts of their closed days."""
-    days = DailyCounts(spark, args.output).restate(read_deliveries(spark, args.tables))
+    """Add a batch of late articles to the counts of their closed days, exactly once."""
+    days = DailyCounts(spark, args.output).restate(read_deliveries(spark, args.tables), args.batch)
     print(f"Restated {len(days)} days")
 
 
@@ -96,9 +96,10 @@ def add_commands(commands) -> None:
     parser = _on_tables(commands, accumulate)
     parser.add_argument("--batch", required=True, help=batch_help)
     parser.add_argument("--start-from", nargs="+", help="folders of daily results to add first, once")
-    _on_tables(commands, revise).add_argument("--batch", required=True, help=batch_help)
+    for action in (revise, restate):
+        _on_tables(commands, action).add_argument("--batch", required=True, help=batch_help)
 
-    for action in (close, restate, index):
+    for action in (close, index):
         _on_tables(commands, action)
 
     parser = add_command(commands, lookup)

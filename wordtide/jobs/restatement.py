@@ -1,5 +1,6 @@
 """Daily word counts that are restated when articles arrive after their day has closed."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from wordtide.functions.numbers import total
 from wordtide.operators.counting import count_words
 from wordtide.operators.trends import with_day
 from wordtide.sources.dated import DatedTable
+from wordtide.sources.day_log import DayLog
+from wordtide.sources.files import Folder, batch_name
 from wordtide.sources.scratch import materialize_measured
 
 
@@ -18,30 +21,38 @@ def _is_late() -> Column:
 
 
 class DailyCounts:
-    """Per UTC ``day`` of publication, each word's current ``count`` and the ``first_count`` published."""
+    """Per UTC ``day`` of publication, each word's current ``count`` and the ``first_count`` published.
+
+    The counts of every late batch are kept by day. A day is always rebuilt from its first counts and all
+    of these, so any step may be repeated after a stop, and no step reads or writes another day.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = DatedTable(spark, path, "word string, first_count bigint, count bigint", "day")
+        self._late = DayLog(spark, f"{path}/_late/counts", "word string, late_count bigint")
+        self._applied = Folder(spark, f"{path}/_late/applied")
 
     def publish_on_time(self, articles: DataFrame) -> list[date]:
-        """Publish the counts of the articles that arrived by the end of their day; return those days."""
+        """Publish the counts of the articles that arrived by the end of their day; return those days.
+
+        Closing a day again replaces its first counts and keeps its restatements.
+        """
         counts = count_words(with_day(articles).where(~_is_late()), by=["day"])
-        return self._publish(counts.withColumn("first_count", F.col("count")))
+        counts, found = materialize_measured(counts, days=F.collect_set("day"))
+        return self._rebuild(counts.withColumnRenamed("count", "first_count"), found["days"])
 
-    def restate(self, articles: DataFrame) -> list[date]:
-        """Add the late articles to their own days and rewrite only those; return the days.
+    def restate(self, articles: DataFrame, batch: str) -> list[date]:
+        """Add the late ones of a named batch of articles to their own days; return those days.
 
-        ``articles`` must hold all late arrivals of the days concerned. They are added to the counts
-        as first published, so restating twice adds nothing twice.
+        A name that was applied before changes nothing.
         """
-        late = count_words(with_day(articles).where(_is_late()), by=["day"]).withColumnRenamed("count", "late_count")
-        late, found = materialize_measured(late, days=F.collect_set("day"))
-        published = self._table.read(set(found["days"]).intersection(self._table.dates()))
-        merged = published.unionByName(late, allowMissingColumns=True).groupBy("day", "word")
-        first_count = total("first_count")
-        return self._publish(
-            merged.agg(first_count.alias("first_count"), (first_count + total("late_count")).alias("count"))
-        )
+        if self._applied.exists(batch_name(batch)):
+            return []
+        late = count_words(with_day(articles).where(_is_late()), by=["day"])
+        days = self._late.add(late.withColumnRenamed("count", "late_count"), batch)
+        self._rebuild(self._table.read(set(days).intersection(self._table.dates())), days)
+        self._applied.touch(batch)
+        return days
 
     def read(self) -> DataFrame:
         """The counts of all days."""
@@ -51,5 +62,8 @@ class DailyCounts:
         """The counts that have changed since they were first published."""
         return self.read().where(F.col("count") > F.col("first_count"))
 
-    def _publish(self, counts: DataFrame) -> list[date]:
+    def _rebuild(self, first_counts: DataFrame, days: Collection[date]) -> list[date]:
+        merged = first_counts.unionByName(self._late.read(days), allowMissingColumns=True).groupBy("day", "word")
+        first_count = total("first_count")
+        counts = merged.agg(first_count.alias("first_count"), (first_count + total("late_count")).alias("count"))
         return self._table.publish(counts.hint("rebalance", "day"))

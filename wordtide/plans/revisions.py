@@ -49,7 +49,7 @@ def late_row_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = read_deliveries(spark, data_dir)
     daily = DailyCounts(spark, scratch_folder(spark, "output"))
     daily.publish_on_time(articles)
-    daily.restate(articles)
+    daily.restate(articles, batch="late")
     return daily.restated()
 
 
