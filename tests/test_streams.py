@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -147,6 +148,40 @@ def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(second_batch)).select("records")) == [(0,), (2,), (4,)]
 
 
+def rows_written(folder, batch):
+    """The rows that a batch wrote to any of a job's tables and logs."""
+    files = [*folder.glob(f"*/commit=*.{batch}/*/part-*"), *folder.glob(f"*/day=*/batch={batch}/part-*")]
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_a_batch_writes_only_the_windows_that_it_changes(spark, tmp_path):
+    job = SlidingTopWords(spark, tmp_path, frame(spark, "word string", []))
+    for batch in range(6):
+        counts = [(at(f"2025-0{batch + 1}-01"), word, 1) for word in "ab"]
+        job.store(frame(spark, "window_start timestamp, word string, count bigint", counts), batch)
+    assert [rows_written(tmp_path, batch) for batch in range(6)] == [2] * 6
+    assert job.read().count() == 12
+
+
+def test_a_batch_of_mentions_touches_only_its_words_and_the_days_of_their_thresholds(large_cluster, tmp_path):
+    def store(batch, *mentions):
+        rows = [(word, at(time)) for word, time, times in mentions for _ in range(times)]
+        job.store(frame(large_cluster, "word string, received_at timestamp", rows), batch)
+
+    watch_terms = frame(large_cluster, "list_id bigint, term string", [(1, word) for word in "abcd"])
+    job = WatchlistAlerts(large_cluster, tmp_path, watch_terms)
+    for batch, word in enumerate("abcd"):
+        store(batch, (word, f"2025-01-0{batch + 1} 08:00", 9), (word, f"2025-01-0{batch + 1} 09:00", 1))
+    assert [rows_written(tmp_path, batch) for batch in range(4)] == [5] * 4
+
+    # Damaged on purpose: the late mention below must not need the log of the later days.
+    for file in tmp_path.glob("mentions/day=2025-01-0[234]/*/part-*"):
+        file.write_text("unreadable")
+    store(4, ("a", "2024-06-01", 1))
+    assert rows_written(tmp_path, 4) == 4
+    assert rows_of(job.read())[:2] == [(1, "a", 10, at("2025-01-01 08:00")), (1, "b", 10, at("2025-01-02 09:00"))]
+
+
 def test_first_deliveries_keeps_one_row_per_id(spark):
     rows = frame(spark, "id bigint, text string", [(2**62 + 1, "a"), (2**62, None)] * 50)
     assert rows_of(first_deliveries(rows, "id")) == [(2**62, None), (2**62 + 1, "a")]

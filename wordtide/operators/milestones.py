@@ -15,13 +15,13 @@ from wordtide.operators.skew import possible_matches
 THRESHOLDS = [10**exponent for exponent in range(1, 19)]
 
 
-def milestone_days(mentions: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each ``threshold`` that a ``word`` reaches in ``mentions``, with that day's ``start`` and the count ``before``.
+def milestone_days(daily: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each ``threshold`` that a ``word`` reaches in ``daily``, with that day's ``start`` and the count ``before``.
 
-    ``mentions`` has a ``count`` per ``word`` and ``received_at``, from some moment up to now.
-    ``totals`` has each word's ``count`` of all time, so earlier mentions need not be read.
+    ``daily`` has a word's ``count`` for the day from each ``midnight``, from some day up to now.
+    ``totals`` has each word's ``count`` of all time, so earlier days need not be read.
     """
-    days = mentions.groupBy("word", _period(DAY).alias("start")).agg(F.sum("count").alias("within"))
+    days = daily.select("word", F.unix_micros("midnight").alias("start"), F.col("count").alias("within"))
     from_here_on = F.sum("within").over(Window.partitionBy("word").orderBy(F.desc("start")))
     days = days.join(totals, "word").withColumn("before", F.col("count") - from_here_on)
     thresholds = F.array(*[F.lit(threshold).cast("long") for threshold in THRESHOLDS])

@@ -1,19 +1,22 @@
 """Events worth telling someone about, found on live feeds."""
 
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.dates import HOUR
+from wordtide.functions.dates import DAY, HOUR, period_start, utc_date
+from wordtide.functions.ranges import id_range, time_range
 from wordtide.functions.text import TARGET_WORDS, target_counts, words
 from wordtide.jobs.revisions import CORRECT, RETRACT
 from wordtide.operators.counting import COUNTS_SCHEMA
 from wordtide.operators.milestones import milestone_days, milestone_moments
 from wordtide.operators.sessions import SESSION_KEY, session_changes, session_fragments
-from wordtide.operators.skew import possible_matches
+from wordtide.operators.skew import possible_matches, split_join
 from wordtide.operators.tokens import word_rows
 from wordtide.operators.watchlists import watched_words
+from wordtide.sources.day_log import DayLog
 from wordtide.sources.keyed import KeyedTable
 from wordtide.sources.scratch import cached
 from wordtide.sources.timeline import Timeline
@@ -54,8 +57,10 @@ class WatchlistAlerts(StreamJob):
     """An alert per list whenever a watched word's count reaches 10, 100, 1,000 and so on.
 
     ``reached_at`` follows the articles' times of arrival, not the order of reading: an article that is
-    read late moves the alerts after it forward. A batch looks back only as far as its earliest
-    article. A word that joins the lists later is counted from then on.
+    read late moves the alerts after it forward. A word that joins the lists later is counted from then on.
+
+    A batch updates the totals and the daily counts of its own words. These tell on which days thresholds
+    fall that the batch may have moved, and only those days are opened in the log of mention times.
     """
 
     schema = "list_id bigint, word string, threshold bigint, reached_at timestamp"
@@ -66,7 +71,9 @@ class WatchlistAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, watch_terms: DataFrame):
         super().__init__(spark, folder)
         self._watch_terms = watch_terms
-        self._mentions = Timeline(spark, f"{folder}/mentions", "word string, received_at timestamp", "received_at")
+        self._mentions = DayLog(spark, f"{folder}/mentions", f"{COUNTS_SCHEMA}, received_at timestamp")
+        daily_schema = f"{COUNTS_SCHEMA}, midnight timestamp"
+        self._daily = KeyedTable(spark, f"{folder}/daily", daily_schema, ["word", "midnight"], time_range("midnight"))
         self._totals = KeyedTable(spark, f"{folder}/totals", COUNTS_SCHEMA, ["word"])
 
     def transform(self, articles: DataFrame) -> DataFrame:
@@ -74,16 +81,28 @@ class WatchlistAlerts(StreamJob):
         return possible_matches(word_rows(fresh, keep=["received_at"]), watched_words(self._watch_terms), ["word"])
 
     def store(self, mentions: DataFrame, batch_id: int) -> None:
-        earliest = self._mentions.add(mentions, batch_id)
-        if earliest is None:
+        batch, times = str(batch_id), mentions.groupBy("word", "received_at").count()
+        days = self._mentions.add(times.withColumn("day", utc_date("received_at")), batch)
+        if not days:
             return
-        recent = self._mentions.since(earliest).withColumn("count", F.lit(1))
-        added = recent.where(F.col("batch") == batch_id).select("word", "count")
-        totals = self._totals.read().unionByName(added).groupBy("word").agg(F.sum("count").alias("count"))
-        self._totals.replace(totals, str(batch_id))
-        with cached(milestone_days(recent, self._totals.read())) as days:
-            alerts = watched_words(self._watch_terms).join(milestone_moments(recent, days), "word")
-            self.table.upsert(alerts, str(batch_id))
+        added = self._mentions.read(days, batch).withColumn("midnight", period_start("received_at", DAY))
+        (first_range,) = added.agg(F.min(time_range("midnight"))).first()
+        since = range(first_range, sys.maxsize)
+        self._daily.upsert(_increased(self._daily.read(since), added, ["word", "midnight"]), batch)
+        self._totals.upsert(_increased(self._totals.read(), added, ["word"]), batch)
+
+        changed = self._daily.read(since).join(added.groupBy("word").agg(F.min("midnight").alias("first")), "word")
+        changed = changed.where(F.col("midnight") >= F.col("first"))
+        with cached(milestone_days(changed, self._totals.read())) as found:
+            (due,) = found.agg(F.collect_set(utc_date(F.timestamp_micros("start")))).first()
+            moments = milestone_moments(self._mentions.read(due), found)
+            self.table.upsert(split_join(watched_words(self._watch_terms), moments, ["word"], "list_id"), batch)
+
+
+def _increased(counts: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
+    """The new ``count`` of each key that has ``added`` ones."""
+    sums = added.groupBy(keys).agg(F.sum("count").alias("added")).join(counts, keys, "left")
+    return sums.withColumn("count", F.zeroifnull("count") + F.col("added"))
 
 
 class RevisionAlerts(StreamJob):
@@ -91,7 +110,7 @@ class RevisionAlerts(StreamJob):
 
     Takes a feed of articles and a feed of revisions; either side of a pair may come first. Both are
     reduced to their target counts and kept on a timeline. Unlike a stream-stream join without a
-    watermark, this keeps no rows in memory, and Spark can split a much-revised article over tasks.
+    watermark, this keeps no rows in memory, and a much-revised article is split over tasks.
     """
 
     schema = "revision_id bigint, word string, article_id bigint, old_count bigint, new_count bigint"
@@ -107,6 +126,9 @@ class RevisionAlerts(StreamJob):
         self._targets = targets
         self._events = Timeline(spark, f"{folder}/events", self._EVENTS, "at")
 
+    def ranged_by(self) -> Column:
+        return id_range("revision_id")
+
     def transform(self, articles: DataFrame, revisions: DataFrame) -> DataFrame:
         def events(feed: DataFrame, key: str, time: str) -> DataFrame:
             split = feed.withColumn("words", words("description", among=self._targets))
@@ -134,7 +156,7 @@ class RevisionAlerts(StreamJob):
 
     def _changes(self, revisions: DataFrame, articles: DataFrame) -> DataFrame:
         originals = articles.select("article_id", F.col("at").alias("received_at"), F.col("counts").alias("original"))
-        pairs = revisions.join(originals, "article_id")
+        pairs = split_join(revisions, originals, ["article_id"], spread_by="revision_id")
         early = pairs.where(F.abs(F.unix_micros("at") - F.unix_micros("received_at")) <= self._REACH)
         counts = early.select("revision_id", "article_id", "original", F.inline("counts").alias("word", "new_count"))
         compared = counts.withColumn("old_count", F.try_element_at(F.map_from_entries("original"), "word"))

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wordtide.functions.dates import DAY, HOUR, period_start
 from wordtide.functions.json import is_blank
 from wordtide.functions.numbers import total
+from wordtide.functions.ranges import time_range
 from wordtide.functions.text import TARGET_WORDS, length_in_words
 from wordtide.operators.counting import COUNTS_SCHEMA, count_words
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.tokens import without_stop_words, word_rows
 from wordtide.sources.json_lines import descriptions, with_record
+from wordtide.sources.scratch import cached
 from wordtide.streaming.job import StreamJob, first_deliveries
 
 
@@ -39,6 +41,9 @@ class IngestMonitor(StreamJob):
     keys = ("delivery_date", "file_name")
     feed_tables = ("news_lines",)
 
+    def ranged_by(self) -> Column:
+        return 100 * F.year("delivery_date") + F.month("delivery_date")
+
     def transform(self, lines: DataFrame) -> DataFrame:
         parsed = with_record(lines, "description").withColumn("is_record", ~is_blank(F.col("raw_line")))
         files = parsed.groupBy(*self.keys).agg(
@@ -74,6 +79,9 @@ class HourlyTargets(StreamJob):
         super().__init__(spark, folder)
         self._targets = targets
 
+    def ranged_by(self) -> Column:
+        return time_range("window_start")
+
     def transform(self, articles: DataFrame) -> DataFrame:
         timely = self._with_reason(articles).where(F.col("reason").isNull())
         hourly = timely.withColumn("window_start", period_start("published_at", HOUR))
@@ -99,7 +107,7 @@ class SlidingTopWords(StreamJob):
     """The most frequent words, ten by default, of each 24 hours starting at 0, 6, 12 and 18 o'clock UTC.
 
     Counts only grow, so a window's new top words are among its old ones and those that the batch
-    changed. A batch therefore ranks just these, however large the window's vocabulary is.
+    changed. A batch therefore ranks just these, and writes only the windows that it has words for.
     """
 
     schema = "window_start timestamp, rank int, word string, count bigint"
@@ -111,15 +119,19 @@ class SlidingTopWords(StreamJob):
         self._stop_words = stop_words
         self._size = size
 
+    def ranged_by(self) -> Column:
+        return time_range("window_start")
+
     def transform(self, articles: DataFrame) -> DataFrame:
         rows = without_stop_words(word_rows(articles, keep=["published_at"]), self._stop_words)
         windows = rows.select(F.window("published_at", "24 hours", "6 hours")["start"].alias("window_start"), "word")
         return windows.groupBy("window_start", "word").count()
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        contenders = self._top(changed).unionByName(self.read())
-        latest = contenders.groupBy("window_start", "word").agg(F.max("count").alias("count"))
-        self.table.replace(self._top(latest), str(batch_id))
+        with cached(self._top(changed)) as risen:
+            earlier = self.table.read_around(risen).join(risen, "window_start", "left_semi")
+            latest = risen.unionByName(earlier).groupBy("window_start", "word").agg(F.max("count").alias("count"))
+            self.table.upsert(self._top(latest), str(batch_id))
 
     def _top(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["window_start"], [F.desc("count"), F.asc("word")], self._size)

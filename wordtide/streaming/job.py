@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordtide.sources.keyed import KeyedTable
@@ -41,7 +41,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys, self.ranged_by())
 
     @classmethod
     def on_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> "StreamJob":
@@ -52,6 +52,10 @@ class StreamJob:
         """The job's feeds, as streams of the files in a folder of tables."""
         return [stream_table(self.spark, data_dir, name) for name in self.feed_tables]
 
+    def ranged_by(self) -> Column | None:
+        """How a table that grows with time is divided, so that its older rows are not written again."""
+        return None
+
     def transform(self, *feeds: DataFrame) -> DataFrame:
         """The stream whose micro-batches go to ``store``."""
         raise NotImplementedError
