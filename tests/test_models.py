@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import ROWS
 from tests.support import frame, plain_words, rows_of
+from wordtide import settings
 from wordtide.models import clusters, naive_bayes, themes, word_vectors
 from wordtide.models.features import Features
-from wordtide.operators.neighbours import nearest_words
+from wordtide.operators.neighbours import WordIndex
 from wordtide.plans import models
 from wordtide.sources.tables import read_articles, read_table
 
@@ -67,10 +68,10 @@ def test_clusters_are_settled(spark, odd_dir):
     assert_settled_clusters(rows_of(models.article_clusters(spark, odd_dir)), vectors, used=8)
 
 
-def test_clusters_are_settled_when_features_have_to_share_slots(large_cluster):
+def test_clusters_are_settled_when_every_block_holds_few_articles(large_cluster):
     texts = {number: f"{'abcdefghi'[number % 9]} {'x ' * (number % 9 == 0)}" for number in range(90)}
     articles = frame(large_cluster, "article_id bigint, description string", texts.items())
-    found = clusters.cluster_articles(Features(articles, no_stop_words(large_cluster), max_slots=6))
+    found = clusters.cluster_articles(Features(articles, no_stop_words(large_cluster)))
     assert_settled_clusters(rows_of(found), unit_vectors(texts, set()), used=8)
 
 
@@ -126,8 +127,11 @@ def test_the_classifier_learns_the_topics_of_the_sample(spark, medium_dir):
     assert np.mean([label == predicted for _, label, predicted in predictions]) > commonest_share + 0.3
 
 
-def test_themes_recover_the_topics(spark, topical):
-    learned = themes.learn_themes(Features(topical, no_stop_words(spark)), themes=3, top=10)
+@pytest.mark.parametrize("rows_per_task", [2_000_000, 40_000])
+def test_themes_recover_the_topics_from_one_block_or_many(large_cluster, topical, rows_per_task):
+    large_cluster.conf.set(settings.ROWS_PER_TASK, rows_per_task)
+    articles = large_cluster.createDataFrame(topical.toArrow())
+    learned = themes.learn_themes(Features(articles, no_stop_words(large_cluster)), themes=3, top=10)
     table = learned.as_one_table()
     topics_of = defaultdict(set)
     for theme, word in rows_of(table.where("kind = 'theme_word'").select("theme", "word")):
@@ -149,8 +153,8 @@ def test_themes_of_the_sample_follow_the_labels_that_they_never_saw(spark, mediu
 
 
 def test_themes_of_odd_articles(spark, odd_dir):
-    features = Features(read_articles(spark, odd_dir), read_table(spark, odd_dir, "stop_words"), max_slots=16)
-    learned = themes.learn_themes(features, iterations=3)
+    features = Features(read_articles(spark, odd_dir), read_table(spark, odd_dir, "stop_words"))
+    learned = themes.learn_themes(features, steps=(3,))
     assert learned.top_words.count() == 8 * 15
     assert learned.mixes.count() == 8 * features.articles.count()
 
@@ -166,29 +170,48 @@ def test_suggestions_come_from_the_watched_words_topic_and_are_new_to_the_list(s
         assert suggestion[:5] == word[:5] and (list_id, suggestion) not in terms and 0 < similarity <= 1
 
 
+def test_cutting_the_rows_of_common_words_keeps_the_topics_apart(large_cluster, topical):
+    large_cluster.conf.set(settings.ROWS_PER_TASK, 20_000)
+    words, _, vectors = zip(*rows_of(word_vectors.learn_word_vectors(large_cluster.createDataFrame(topical.toArrow()))))
+    nearest = np.argsort(-np.array(vectors) @ np.array(vectors).T)[:, 1]
+    assert all(word[:5] == words[other][:5] for word, other in zip(words, nearest) if word[:5] in TOPICS)
+
+
 def random_unit_vectors(count):
-    points = np.random.default_rng(0).standard_normal((count, 4)).astype("f4")
+    points = np.random.default_rng(0).standard_normal((count, 6)).astype("f4")
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
 def vector_table(spark, points):
-    return frame(spark, "word string, vector array<float>", [(str(at), list(point)) for at, point in enumerate(points)])
-
-
-@pytest.mark.parametrize("cell_size", [100, 20, 3])
-def test_nearest_words_equal_a_comparison_of_all_pairs(spark, cell_size):
-    points = random_unit_vectors(600)
-    table = vector_table(spark, points)
-    expected = [(str(at), str(other)) for at, point in enumerate(points) for other in np.argsort(-points @ point)[1:4]]
-    assert [row[:2] for row in rows_of(nearest_words(table, table, size=3, cell_size=cell_size))] == sorted(expected)
-
-
-def test_nearest_words_when_a_third_of_the_vectors_are_equal(spark):
-    points = random_unit_vectors(300)
-    points[:100] = points[0]
-    table = vector_table(spark, points)
-    found = defaultdict(list)
-    for word, _, similarity in rows_of(nearest_words(table, table, size=3, cell_size=30)):
-        found[int(word)].append(similarity)
-    expected = np.sort(points @ points.T)[:, -4:-1]
-    np.testing.assert_allclose([sorted(found[at]) for at in range(len(points))], expected, atol=1e-6)
+    rows = [(str(at), 1, list(point)) for at, point in enumerate(points)]
+    return frame(spark, "word string, contexts bigint, vector array<float>", rows)
+
+
+def test_a_list_that_holds_a_words_nearest_still_gets_ten_new_ones(spark):
+    points = random_unit_vectors(200)
+    by_nearness = [str(at) for at in np.argsort(-points @ points[0])]
+    terms = [(1, "0"), *[(2, word) for word in by_nearness[:11]], *[(3, word) for word in by_nearness[:100]]]
+    found = word_vectors.suggest_words(vector_table(spark, points), frame(spark, "list_id bigint, term string", terms))
+    assert found.count() == 10 * len(terms)
+    suggested = [row[3] for row in rows_of(found.where("word = '0'"))]
+    assert suggested == by_nearness[1:11] + by_nearness[11:21] + by_nearness[100:110]
+
+
+@pytest.mark.parametrize("equal", [0, 1000])
+def test_the_index_finds_most_true_neighbours_even_if_a_third_of_the_vectors_are_equal(spark, equal):
+    points = random_unit_vectors(3000)
+    points[:equal] = points[0]
+    table, products = vector_table(spark, points), points @ points.T
+    found = rows_of(WordIndex(table, bucket_size=64).nearest(table.select("word"), depth=3))
+    third_best = np.sort(products)[:, -4]
+    assert len(found) == 3 * len(points)
+    assert all(abs(similarity - products[int(word), int(other)]) < 1e-6 for word, other, similarity in found)
+    assert np.mean([similarity > third_best[int(word)] - 1e-6 for word, _, similarity in found]) > 0.95
+
+
+@pytest.mark.parametrize("words", [1000, 8000])
+def test_comparisons_grow_in_proportion_to_the_words(spark, words):
+    points = random_unit_vectors(words)
+    points[: words // 3] = points[0]
+    sizes = WordIndex(vector_table(spark, points), tables=4, bucket_size=50).buckets().groupBy("bucket").count()
+    assert sum(size * size for _, size in rows_of(sizes)) == 4 * 50 * words

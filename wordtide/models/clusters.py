@@ -1,48 +1,63 @@
 """Clusters of articles by word use."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.hashes import digest
 from wordtide.functions.numbers import total
+from wordtide.models.block_matrix import Block, BlockMatrix
 from wordtide.models.features import Features
+from wordtide.models.themes import fit_themes, infer_mixes
 from wordtide.operators.skew import Lookup
 from wordtide.sources.scratch import materialize, materialize_measured
 
 # Squared distances are compared at this many decimals, so that summation order decides nothing.
 _DECIMALS = 13
 
+_THEME_STEPS = (30, 10)
+_LOCAL_STEPS = 20
+
 
 def cluster_articles(features: Features, clusters: int = 8, tolerance: float = 0.01, seed: int = 1) -> DataFrame:
     """k-means on unit-length count vectors: each article's ``cluster`` and ``distance`` to its centre.
 
     Articles with equal counts become one weighted point, so a much-copied text is worked on once.
-    MLlib finds a first grouping on vectors of bounded size. Lloyd's steps over the full vocabulary,
-    with the centres as a table, then run until at most ``tolerance`` of the articles have a nearer
-    centre and no cluster that could be used is empty.
+    The points are first grouped by their main theme. Lloyd's steps, with the centres as a table over
+    the whole vocabulary, then run until at most ``tolerance`` of the articles have a nearer centre and
+    no cluster that could be used is empty.
     """
     articles = features.articles.withColumn("digest", digest("terms"))
     points = articles.groupBy("digest", "terms").agg(F.min("article_id").alias("point"), F.count("*").alias("copies"))
     norm = F.sqrt(F.aggregate("terms.count", F.lit(0.0), lambda squares, count: squares + count * count))
     points = materialize(points.withColumn("norm", norm))
 
-    settled = _settle(points, _first_grouping(features, points, clusters, seed), clusters, tolerance)
+    settled = _settle(points, _first_grouping(points, clusters, seed), clusters, tolerance)
     by_digest = Lookup(settled.join(points.select("point", "digest"), "point"), ["digest"], "copies")
     return by_digest.join(articles, spread_by="article_id").select("article_id", "cluster", "distance")
 
 
-def _first_grouping(features: Features, points: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """A ``cluster`` for every ``point``."""
-    if features.size == 0:
-        return points.select("point", F.lit(0).alias("cluster"))
-    vectors = features.as_vectors(points.select("point", "copies", "terms"))
-    vectors = materialize(Normalizer(inputCol="features", outputCol="unit").transform(vectors).drop("features"))
-    # Sparse texts lie far apart, so the default seeding, which favours distant points, leaves clusters of one.
-    k_means = KMeans(featuresCol="unit", weightCol="copies", predictionCol="cluster", initMode="random")
-    k_means.setParams(k=clusters, maxIter=40, tol=1e-3, seed=seed)
-    return k_means.fit(vectors).transform(vectors).select("point", "cluster")
+def _first_grouping(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """A ``cluster`` for every ``point``: its main theme, improved by Lloyd's steps within its block.
+
+    Sparse texts lie far apart, so centres seeded with single texts would leave clusters of one.
+    """
+    matrix = BlockMatrix(points.drop("digest"), ["point"], clusters)
+    weights = fit_themes(matrix, clusters, _THEME_STEPS, seed)
+    chances = weights.chances()
+
+    def group(block: Block) -> pa.Table:
+        cluster, copies = infer_mixes(block, chances(block)).argmax(axis=0), block.rows["copies"].to_numpy()
+        units = block._replace(values=block.values / block.rows["norm"].to_numpy()[block.owners])
+        for _ in range(_LOCAL_STEPS):
+            used = np.unique(cluster)
+            members = (cluster == used[:, None]) * copies
+            centres = units.by_feature(members / members.sum(axis=1, keepdims=True))
+            cluster = used[(2 * units.by_row(centres) - np.square(centres).sum(axis=1, keepdims=True)).argmax(axis=0)]
+        return block.rows.select(["point", "copies"]).append_column("cluster", pa.array(cluster, pa.int32()))
+
+    return materialize(matrix.map_blocks(weights.counts, group, "point bigint, copies bigint, cluster int"))
 
 
 def _settle(points: DataFrame, assignment: DataFrame, clusters: int, tolerance: float) -> DataFrame:
@@ -55,7 +70,7 @@ def _settle(points: DataFrame, assignment: DataFrame, clusters: int, tolerance:
     just_seeded = False
     while True:
         distances, state = materialize_measured(
-            _squared_distances(points.drop("digest").join(assignment, "point"), clusters),
+            _squared_distances(points, assignment, clusters),
             articles=total("copies"),
             misplaced=total("copies", where=nearest < own),
             tied=F.count_if((nearest == own) & (F.col("cluster") != best)),
@@ -68,20 +83,19 @@ def _settle(points: DataFrame, assignment: DataFrame, clusters: int, tolerance:
             return distances.select("point", "copies", "cluster", F.sqrt(own).alias("distance"))
 
         cluster = F.when(F.col("point") == state["farthest"], unused[0]).otherwise(best) if needs_seed else best
-        assignment, just_seeded = distances.select("point", cluster.alias("cluster")), needs_seed
+        assignment, just_seeded = distances.select("point", "copies", cluster.alias("cluster")), needs_seed
 
 
-def _squared_distances(placed: DataFrame, clusters: int) -> DataFrame:
+def _squared_distances(points: DataFrame, assignment: DataFrame, clusters: int) -> DataFrame:
     """Each point's ``squared`` distances to the means of all clusters; null for an empty cluster."""
     members = [F.col("cluster") == index for index in range(clusters)]
-    placed, measured = materialize_measured(placed, sizes=F.array(*[total("copies", inside) for inside in members]))
+    sizes = assignment.agg(*[total("copies", inside) for inside in members]).first()
+    placed = points.drop("copies").join(assignment, "point")
     terms = placed.select("point", "copies", "cluster", "norm", F.inline("terms"))
     weight = F.col("count") / F.col("norm")
 
-    means = [
-        F.try_divide(total(weight * F.col("copies"), where=inside), F.lit(size))
-        for inside, size in zip(members, measured["sizes"])
-    ]
+    sums = [total(weight * F.col("copies"), where=inside) for inside in members]
+    means = [F.try_divide(summed, F.lit(size)) for summed, size in zip(sums, sizes)]
     centres = terms.groupBy("feature").agg(F.count("*").alias("points"), F.array(*means).alias("means"))
     centres = Lookup(centres, ["feature"], "points")
     mean = [F.col("means")[index] for index in range(clusters)]

@@ -1,18 +1,13 @@
 """Articles as vectors of word counts."""
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wordtide.operators.ranking import with_running_totals
 from wordtide.operators.skew import Lookup
 from wordtide.operators.tokens import term_rows, without_stop_words
 from wordtide.sources.scratch import materialize
 
-# MLlib keeps a model on one machine and broadcasts it, so its vectors get at most this many slots.
-MAX_SLOTS = 1 << 18
-
 
 class Features:
     """The words, stop words apart, that at least ``min_articles`` articles hold.
@@ -22,35 +17,11 @@ class Features:
     ``feature`` and ``count``.
     """
 
-    def __init__(self, articles: DataFrame, stop_words: DataFrame, min_articles: int = 5, max_slots: int = MAX_SLOTS):
+    def __init__(self, articles: DataFrame, stop_words: DataFrame, min_articles: int = 5):
         counts = materialize(without_stop_words(term_rows(articles, keep=["article_id"]).drop("term"), stop_words))
         spread = counts.groupBy("word").agg(F.count("*").alias("articles")).where(F.col("articles") >= min_articles)
         ranked = with_running_totals(spread, [F.desc("articles"), F.asc("word")], rank=F.lit(1))
         numbered = Lookup(ranked.select("word", "articles", (F.col("rank") - 1).alias("feature")), ["word"], "articles")
         self.vocabulary = numbered.table
-        self.articles = materialize(numbered.join(counts, spread_by="article_id").groupBy("article_id").agg(_terms()))
-        self.size = numbered.size
-        self.slots = min(self.size, max_slots)
-
-    def as_vectors(self, rows: DataFrame) -> DataFrame:
-        """Replace ``terms`` by an MLlib vector ``features``; the other columns must tell the rows apart.
-
-        No feature is dropped: if there are more than slots, the rarer ones share those of the others.
-        """
-        keys = [name for name in rows.columns if name != "terms"]
-        if self.size > self.slots:
-            shared = rows.select(*keys, F.inline("terms")).withColumn("feature", F.col("feature") % self.slots)
-            rows = shared.groupBy(*keys, "feature").agg(F.sum("count").alias("count")).groupBy(*keys).agg(_terms())
-        # Parsing a sparse vector's JSON form is the one way to build it without a Python UDF.
-        sparse = F.struct(
-            F.lit(0).alias("type"),
-            F.lit(self.slots).alias("size"),
-            F.col("terms.feature").alias("indices"),
-            F.col("terms.count").alias("values"),
-        )
-        vector = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
-        return rows.select(*keys, vector["features"].alias("features"))
-
-
-def _terms() -> Column:
-    return F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("terms")
+        terms = F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("terms")
+        self.articles = materialize(numbered.join(counts, spread_by="article_id").groupBy("article_id").agg(terms))

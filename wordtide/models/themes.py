@@ -1,19 +1,34 @@
-"""Themes by latent Dirichlet allocation."""
+"""Themes by latent Dirichlet allocation, with the words' weights in a table."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from wordtide.functions.numbers import total
+from wordtide.models.block_matrix import Block, BlockMatrix, as_lists
 from wordtide.models.features import Features
-from wordtide.sources.frames import empty_table
-from wordtide.sources.scratch import materialize_measured
+from wordtide.operators.ranking import top_per_group
+from wordtide.operators.skew import Lookup
 
-# A batch of fewer articles shows too few of the words for an iteration to learn much.
-_SMALLEST_BATCH = 5000
+# Under a flat Dirichlet prior, variational inference weighs a count n by exp(digamma(n + 1)), which is near n + 0.5.
+_SMOOTHING = 0.5
+_INFERENCE_STEPS = 8
+
+
+class ThemeWeights(NamedTuple):
+    """How often each theme used each feature, and all features together."""
+
+    counts: Lookup
+    sizes: np.ndarray
+
+    def chances(self) -> Callable[[Block], np.ndarray]:
+        """A function for tasks that gives, per theme, the probabilities of a block's features."""
+        divisors = (self.sizes + _SMOOTHING * self.counts.size)[:, None]
+        return lambda block: (block.weights + _SMOOTHING) / divisors
 
 
 class Themes(NamedTuple):
@@ -29,28 +44,65 @@ class Themes(NamedTuple):
         return both.select("kind", "theme", "rank", "word", "article_id", "weight")
 
 
-def learn_themes(features: Features, themes: int = 8, top: int = 15, iterations: int = 20, seed: int = 1) -> Themes:
-    """Each theme's ``top`` words, and the mix of themes, adding up to 1, of each article with a feature.
+def learn_themes(
+    features: Features, themes: int = 8, top: int = 15, steps: Sequence[int] = (30, 20, 10, 1), seed: int = 1
+) -> Themes:
+    """Each theme's ``top`` words, and the mix of themes, adding up to 1, of each article with a feature."""
+    matrix = BlockMatrix(features.articles, ["article_id"], themes)
+    weights = fit_themes(matrix, themes, steps, seed)
+    chances = weights.chances()
 
-    The online optimizer learns from a fresh batch of articles in each iteration, together at least as
-    many as there are, and sends only the themes-by-slots matrix between machines.
-    """
-    if features.size == 0:
-        schemas = ("theme int, rank int, word string, weight double", "article_id bigint, theme int, weight double")
-        return Themes(*[empty_table(features.articles.sparkSession, StructType.fromDDL(schema)) for schema in schemas])
-
-    vectors, measured = materialize_measured(features.as_vectors(features.articles), articles=F.count("*"))
-    rate = min(max(1 / iterations, _SMALLEST_BATCH / measured["articles"]), 1.0)
-    lda = LDA(k=themes, maxIter=iterations, seed=seed, optimizer="online", subsamplingRate=rate, learningOffset=1.0)
-    # With the default sparse priors, texts as short as these stay with their random first themes.
-    lda.setParams(docConcentration=[1.0], topicConcentration=1.0, optimizeDocConcentration=False)
-    model = lda.fit(vectors)
-
-    described = model.describeTopics(top).select(
-        F.col("topic").alias("theme"), F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "term")
-    )
-    top_words = described.join(features.vocabulary, F.col("term.termIndices") == F.col("feature")).select(
-        "theme", (F.col("place") + 1).alias("rank"), "word", F.col("term.termWeights").alias("weight")
+    def mixes(block: Block):
+        return block.rows.append_column("mix", as_lists(infer_mixes(block, chances(block))))
+
+    used = weights.counts.table.select("feature", F.posexplode("weights").alias("theme", "count"))
+    best = top_per_group(used, ["theme"], [F.desc("count"), F.asc("feature")], top).join(features.vocabulary, "feature")
+    share = F.col("count") / F.lit(weights.sizes.tolist())[F.col("theme")]
+    mixed = matrix.map_blocks(weights.counts, mixes, "article_id bigint, mix array<double>")
+    return Themes(
+        best.select("theme", "rank", "word", share.alias("weight")),
+        mixed.select("article_id", F.posexplode("mix").alias("theme", "weight")),
     )
-    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme", "weight")
-    return Themes(top_words, model.transform(vectors).select("article_id", mix))
+
+
+def fit_themes(matrix: BlockMatrix, themes: int, steps: Sequence[int], seed: int) -> ThemeWeights:
+    """Learn from every row and every feature, in one pass over the matrix for each number of ``steps``.
+
+    In a pass, each block starts from the common themes and takes that many steps of expectation and
+    maximisation on its own rows. The blocks' counts are then added up to the new common themes.
+    """
+
+    def measured(counts: Lookup) -> ThemeWeights:
+        sizes = counts.table.agg(*[total(F.col("weights")[theme]) for theme in range(themes)]).first()
+        return ThemeWeights(counts, np.array(sizes))
+
+    weights = measured(matrix.random_weights(seed, 0, 1))
+    for own_steps in steps:
+        weights = measured(matrix.new_weights(weights.counts, partial(_improve, weights.chances(), own_steps)))
+    return weights
+
+
+def infer_mixes(block: Block, chances: np.ndarray) -> np.ndarray:
+    """Per theme, its share of each row."""
+    mixes = np.ones((len(chances), len(block.rows)))
+    for _ in range(_INFERENCE_STEPS):
+        mixes = mixes * _explained(block, chances, mixes).by_row(chances) + _SMOOTHING
+    return mixes / mixes.sum(axis=0)
+
+
+def _improve(common: Callable[[Block], np.ndarray], steps: int, block: Block) -> np.ndarray:
+    """Per theme, how many of the block's occurrences of each feature it accounts for."""
+    chances = common(block)
+    mixes = infer_mixes(block, chances)
+    for _ in range(steps):
+        explained = _explained(block, chances, mixes)
+        counts = chances * explained.by_feature(mixes)
+        mixes = mixes * explained.by_row(chances) + _SMOOTHING
+        chances = (counts + _SMOOTHING) / (counts + _SMOOTHING).sum(axis=1, keepdims=True)
+    return counts
+
+
+def _explained(block: Block, chances: np.ndarray, mixes: np.ndarray) -> Block:
+    """The block with each count divided by what all themes together expect there."""
+    expected = sum(words[block.columns] * shares[block.owners] for words, shares in zip(chances, mixes))
+    return block._replace(values=block.values / expected)

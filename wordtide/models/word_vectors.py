@@ -6,6 +6,7 @@ holds all vectors on one machine, this keeps them in a table and needs no limit
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +15,20 @@ from pyspark.sql import functions as F
 
 from wordtide import settings
 from wordtide.functions.hashes import hash_slot
-from wordtide.operators.neighbours import nearest_words
+from wordtide.functions.numbers import total
+from wordtide.models.block_matrix import Block, BlockMatrix, as_lists
+from wordtide.operators.neighbours import WordIndex
 from wordtide.operators.ranking import top_per_group
-from wordtide.operators.skew import attach
+from wordtide.operators.skew import Lookup, split_join
 from wordtide.operators.tokens import word_runs
 from wordtide.operators.watchlists import watched_words
-from wordtide.sources.scratch import materialize
-
-# Context words are hashed into this many slots. That bounds each word's row, however common the word
-# is, and all that is collected and broadcast: one row of the basis and one total per slot.
-CONTEXT_SLOTS = 1 << 14
+from wordtide.sources.scratch import materialize, materialize_measured
 
 # Raising context counts to this power keeps rare contexts from dominating.
 _SMOOTHING = 0.75
 
-# From a batch of words to the entries of their rows in the matrix: row numbers, slots and weights.
-_Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# The row of a common word is cut into pieces, each of about this share of a task's rows.
+_PIECES_PER_TASK = 16
 
 
 def learn_word_vectors(
@@ -38,102 +37,103 @@ def learn_word_vectors(
     """A unit ``vector`` for every ``word`` that has company, with the number of its ``contexts``.
 
     The decomposition is a randomized subspace iteration: each pass multiplies a random basis by the
-    matrix and its transpose, task by task, and makes the summed result orthonormal again.
+    matrix and its transpose, and makes the result orthonormal again. The basis is a table with one row
+    per context word.
     """
-    rows = materialize(_context_rows(texts, window))
-    entries = _mutual_information(rows)
-    basis = np.random.default_rng(seed).standard_normal((dimensions, CONTEXT_SLOTS))
+    matrix = BlockMatrix(materialize(_context_rows(texts, window)), ["word", "piece"], dimensions)
+    basis = matrix.random_weights(seed, -1, 1)
+    project = _projection(np.eye(dimensions))
     for _ in range(passes):
-        basis = np.linalg.svd(_there_and_back(rows, entries, basis), full_matrices=False)[2]
-    return materialize(_project(rows, entries, basis))
+        basis = matrix.new_weights(basis, lambda block, project=project: block.by_feature(project(block)))
+        project = _projection(_orthonormalizer(basis.table, dimensions))
+
+    def coordinates(block: Block) -> pa.Table:
+        return block.rows.select(["word", "contexts"]).append_column("part", as_lists(project(block)))
+
+    pieces = matrix.map_blocks(basis, coordinates, "word string, contexts bigint, part array<double>")
+    summed = F.array(*[F.sum(F.col("part")[index]) for index in range(dimensions)])
+    words = pieces.groupBy("word", "contexts").agg(summed.alias("vector"))
+    words = words.withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda squares, x: squares + x * x)))
+    unit = F.transform("vector", lambda x: (x / F.col("length")).cast("float")).alias("vector")
+    return materialize(words.where(F.col("length") > 0).select("word", "contexts", unit))
 
 
-def suggest_words(vectors: DataFrame, watch_terms: DataFrame, size: int = 10, min_contexts: int = 30) -> DataFrame:
-    """For each list and watched ``word``, those of its ``size`` nearest words that the list lacks.
+def suggest_words(vectors: DataFrame, watch_terms: DataFrame, size: int = 10, min_contexts: int = 0) -> DataFrame:
+    """For each list and watched ``word``, the ``size`` nearest words found that the list lacks.
 
-    A ``suggestion`` must have ``min_contexts`` contexts, about five occurrences, which keeps typos out.
-    A watched word that no text holds has no vector and gets no rows.
+    Where a list already holds too many of a word's neighbours, that word is searched again, deeper. Every
+    word can be a ``suggestion``; ask for ``min_contexts``, such as 30, to keep typos out. A watched word
+    that no text holds has no vector and gets no rows.
     """
     watched = materialize(watched_words(watch_terms))
-    nearest = nearest_words(
-        vectors.join(watched.select("word").distinct(), "word", "left_semi"),
-        vectors.where(F.col("contexts") >= min_contexts),
-        size,
-    )
-    per_word = nearest.groupBy("word").agg(F.collect_list(F.struct("neighbour", "similarity")).alias("nearest"))
-    offered = attach(watched, per_word, ["word"], spread_by="list_id")
-    offered = offered.select("list_id", "word", F.inline("nearest").alias("suggestion", "similarity"))
-    new = offered.join(watched.toDF("list_id", "suggestion"), ["list_id", "suggestion"], "left_anti")
-    ranked = top_per_group(new, ["list_id", "word"], [F.desc("similarity"), F.asc("suggestion")], size)
-    return ranked.select("list_id", "word", "rank", "suggestion", "similarity")
+    flagged = vectors.join(watched.select("word", F.lit(True).alias("is_watched")).distinct(), "word", "left")
+    index = WordIndex(flagged.where(F.col("is_watched") | (F.col("contexts") >= min_contexts)))
+
+    pending, depth, finished = watched, 4 * size, []
+    while True:
+        nearest = index.nearest(pending.select("word").distinct(), depth).withColumnRenamed("neighbour", "suggestion")
+        offered = split_join(pending, nearest, ["word"], spread_by="list_id", fan_out=depth)
+        new = offered.join(watched.toDF("list_id", "suggestion"), ["list_id", "suggestion"], "left_anti")
+        ranked = top_per_group(new, ["list_id", "word"], [F.desc("similarity"), F.asc("suggestion")], size)
+        ranked = materialize(ranked.select("list_id", "word", "rank", "suggestion", "similarity"))
+
+        served = ranked.where(F.col("rank") == size).select("list_id", "word")
+        short = pending.join(served, ["list_id", "word"], "left_anti")
+        pending, measured = materialize_measured(
+            split_join(short, vectors.select("word"), ["word"], spread_by="list_id"), pairs=F.count("*")
+        )
+        if not measured["pairs"] or depth >= index.size:
+            return reduce(DataFrame.unionByName, finished, ranked)
+        finished.append(ranked.join(served, ["list_id", "word"], "left_semi"))
+        depth *= 16
 
 
 def _context_rows(texts: DataFrame, window: int) -> DataFrame:
-    """Per word, its number of ``contexts`` and its ``cells``.
+    """Per ``word`` and ``piece`` of its row, the number of the word's ``contexts`` and the piece's ``terms``.
 
-    A cell packs a slot and its count as ``count * CONTEXT_SLOTS + slot``, because Spark gathers plain
-    numbers much faster than structs.
+    A term's ``feature`` is the 64-bit hash of a context word. Its weight tells how much more often that
+    stands near this word than near any word.
     """
     names = [f"word_{distance}" for distance in range(window + 1)]
     both_ways = [name for other in names[1:] for name in (names[0], other, other, names[0])]
     pairs = word_runs(texts, names).select(F.stack(F.lit(2 * window), *both_ways).alias("word", "context")).dropna()
-    counts = pairs.groupBy("word", hash_slot("context", slots=CONTEXT_SLOTS).alias("slot")).count()
-    by_word = counts.repartition(settings.shuffle_partitions(texts.sparkSession), "word").groupBy("word")
-    cell = F.col("count") * CONTEXT_SLOTS + F.col("slot")
-    return by_word.agg(F.sum("count").alias("contexts"), F.collect_list(cell).alias("cells"))
-
-
-def _mutual_information(rows: DataFrame) -> _Entries:
-    """Weigh each cell by how much more often its slot stands near its word than near any word."""
-    cells = rows.select(F.explode("cells").alias("cell"))
-    count = F.call_function("div", F.col("cell"), F.lit(CONTEXT_SLOTS))
-    used, totals = cells.groupBy(F.col("cell") % CONTEXT_SLOTS).agg(F.sum(count)).toArrow().columns
-    mass = np.bincount(used.to_numpy(), totals.to_numpy() ** _SMOOTHING, CONTEXT_SLOTS)
-    chance = mass / max(mass.sum(), 1)
-
-    def entries(batch):
-        owner = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
-        counts, slots = np.divmod(batch["cells"].flatten().to_numpy(), CONTEXT_SLOTS)
-        weights = np.log(counts / (batch["contexts"].to_numpy()[owner] * chance[slots]))
-        favoured = weights > 0
-        return owner[favoured], slots[favoured], weights[favoured]
+    words = pairs.groupBy("word").agg(F.count("*").alias("contexts"))
+    words = Lookup(words.withColumn("key", F.xxhash64("word")), ["key"], "contexts")
+    (mass,) = words.table.agg(total(F.pow("contexts", _SMOOTHING))).first()
+
+    cells = pairs.groupBy(F.xxhash64("word").alias("owner"), F.xxhash64("context").alias("key")).count()
+    cells = words.join(cells, spread_by="owner").select(
+        F.col("owner").alias("key"),
+        F.col("key").alias("feature"),
+        (F.col("count") * mass / F.pow("contexts", _SMOOTHING)).alias("lift"),
+    )
+    cells = words.join(cells, spread_by="feature").where(F.col("lift") > F.col("contexts"))
 
-    return entries
+    spark = texts.sparkSession
+    pieces = F.ceil(F.col("contexts") * _PIECES_PER_TASK / settings.rows_per_task(spark))
+    cells = cells.withColumn("piece", hash_slot("feature", slots=pieces))
+    rows = cells.repartition(settings.shuffle_partitions(spark), "word", "piece").groupBy("word", "piece", "contexts")
+    term = F.struct("feature", F.log(F.col("lift") / F.col("contexts")).cast("float").alias("weight"))
+    return rows.agg(F.collect_list(term).alias("terms"))
 
 
-def _there_and_back(rows: DataFrame, entries: _Entries, basis: np.ndarray) -> np.ndarray:
-    """The basis multiplied by the matrix and then by its transpose; each task adds its own words' share."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
-    names = [f"dimension_{index}" for index in range(len(basis))]
+def _orthonormalizer(basis: DataFrame, dimensions: int) -> np.ndarray:
+    """The small matrix that makes the directions of a basis orthonormal, from their products with each other."""
 
     def multiply(batches):
-        sums = np.zeros_like(shared.value)
-        for owner, slots, weights in map(entries, batches):
-            for direction, summed in zip(shared.value, sums):
-                per_word = np.bincount(owner, weights * direction[slots])
-                summed += np.bincount(slots, weights * per_word[owner], CONTEXT_SLOTS)
-        touched = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([touched, *sums[:, touched].astype("f4")], names=["slot", *names])
-
-    shares = rows.mapInArrow(multiply, ", ".join(["slot bigint", *[f"{name} float" for name in names]]))
-    used, *totals = [column.to_numpy() for column in shares.groupBy("slot").sum(*names).toArrow().columns]
-    product = np.zeros_like(basis)
-    product[:, used] = totals
-    return product
+        products = np.zeros((dimensions, dimensions))
+        for batch in batches:
+            rows = batch["weights"].flatten().to_numpy().reshape(-1, dimensions)
+            products += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
 
+    shares = basis.select("weights").mapInArrow(multiply, "cell bigint, product double")
+    cells, sums = (column.to_numpy() for column in shares.groupBy("cell").sum("product").toArrow())
+    strengths, directions = np.linalg.eigh(np.bincount(cells, sums, dimensions**2).reshape(dimensions, -1))
+    is_real = strengths > 1e-12 * strengths.max()
+    return (directions * is_real / np.sqrt(np.where(is_real, strengths, 1))).T
 
-def _project(rows: DataFrame, entries: _Entries, basis: np.ndarray) -> DataFrame:
-    """Each word's row in terms of the basis, as a unit ``vector``."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
 
-    def multiply(batches):
-        for batch in batches:
-            owner, slots, weights = entries(batch)
-            per_word = [np.bincount(owner, weights * direction[slots], len(batch)) for direction in shared.value]
-            lengths = np.linalg.norm(per_word, axis=0)
-            placed = lengths > 0
-            units = (np.column_stack(per_word)[placed] / lengths[placed, None]).astype("f4")
-            vectors = pa.ListArray.from_arrays(np.arange(0, units.size + 1, len(per_word)), units.ravel())
-            yield batch.select(["word", "contexts"]).filter(placed).append_column("vector", vectors)
-
-    return rows.mapInArrow(multiply, "word string, contexts bigint, vector array<float>")
+def _projection(orthonormalizer: np.ndarray) -> Callable[[Block], np.ndarray]:
+    """A function for tasks that gives a block's rows in terms of the basis."""
+    return lambda block: orthonormalizer @ block.by_row(block.weights)

@@ -1,127 +1,67 @@
-"""Exact nearest neighbours among word vectors, cell by cell."""
-
-import math
-from collections.abc import Iterator
+"""Nearest neighbours among word vectors, in buckets made by random hyperplanes."""
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wordtide import settings
-from wordtide.functions.hashes import hash_slot
-from wordtide.operators.ranking import top_per_group
-from wordtide.sources.frames import empty_table
-from wordtide.sources.scratch import materialize
-
-# The most cell centres that are collected and broadcast. With more words, cells just grow.
-MAX_CELLS = 1 << 16
+from wordtide.operators.ranking import top_per_group, with_running_totals
 
-_SCHEMA = "word string, neighbour string, similarity double"
+_CODE_BITS = 48
 _WORDS_PER_PRODUCT = 256
 
-# Well above the rounding error of a product of two unit vectors in single precision.
-_SLACK = 1e-5
-
 
-def nearest_words(queries: DataFrame, candidates: DataFrame, size: int, cell_size: int = 8192) -> DataFrame:
-    """The ``size`` nearest other candidates of each query; both tables hold a ``word`` and a unit ``vector``.
+class WordIndex:
+    """All ``word`` and unit ``vector`` of a stored table, filed once in each of several ``tables``.
 
-    Candidates are filed in cells around randomly drawn centres. A query first searches its own cell,
-    which shows how far away its neighbours are at most, and then every cell that comes that close.
-    A crowded cell is cut into tiles of about ``cell_size`` words a side.
+    A table sorts the words by the sides of its hyperplanes on which they lie, and is cut into buckets of
+    equal size. Where words crowd, later hyperplanes split them, so a search compares each of its words
+    with a fixed number of others, however large and uneven the vocabulary is.
     """
-    spark = queries.sparkSession
-    cells = min(math.ceil(candidates.count() / cell_size), MAX_CELLS)
-    if cells == 0:
-        return empty_table(spark, StructType.fromDDL(_SCHEMA))
-    drawn = candidates.orderBy(F.xxhash64("word"), "word").select("vector").take(cells)
-    centres = spark.sparkContext.broadcast(np.array([row.vector for row in drawn], dtype=float))
-
-    def filed(rows: DataFrame, cell: Column) -> DataFrame:
-        return materialize(rows.select("word", "vector", cell.alias("cell")))
-
-    offered, asked = filed(candidates, _own_cell(centres)), filed(queries, _own_cell(centres))
-    nearby = _search(asked, offered, size, cell_size)
-    if cells == 1:
-        return nearby.drop("rank")
-    floors = nearby.where(F.col("rank") == size).select("word", F.col("similarity").alias("floor"))
-    asked = filed(asked.join(floors, "word", "left").fillna({"floor": -1.0}), F.explode(_cells_in_reach(centres)))
-    return _search(asked, offered, size, cell_size).drop("rank")
-
-
-def _own_cell(centres: Broadcast) -> Column:
-    """The cell whose centre is nearest to ``vector``."""
-
-    @F.pandas_udf("int")
-    def nearest_centre(vectors: pd.Series) -> pd.Series:
-        chunks = np.array_split(np.stack(vectors), math.ceil(len(vectors) / _WORDS_PER_PRODUCT))
-        return pd.Series(np.concatenate([(chunk @ centres.value.T).argmax(axis=1) for chunk in chunks]))
-
-    return nearest_centre("vector")
-
-
-def _cells_in_reach(centres: Broadcast) -> Column:
-    """The cells that can hold a word whose similarity to ``vector`` is ``floor`` or more.
-
-    Another cell lies wholly beyond the plane that parts its centre from that of the own cell. It is
-    out of reach if that plane already is.
-    """
-
-    @F.pandas_udf("array<int>")
-    def reachable(vectors: pd.Series, floors: pd.Series) -> pd.Series:
-        reaches = np.sqrt(1 - (floors - _SLACK).clip(0, 1) ** 2)
-        cells = []
-        for vector, reach in zip(vectors, reaches):
-            normals = centres.value[(centres.value @ vector).argmax()] - centres.value
-            cells.append(np.flatnonzero(normals @ vector <= np.linalg.norm(normals, axis=1) * reach + _SLACK))
-        return pd.Series(cells)
-
-    return reachable("vector", "floor")
-
-
-def _search(asked: DataFrame, offered: DataFrame, size: int, side: int) -> DataFrame:
-    """Each asked word's best ``size`` among the other words offered in its cells, with their ``rank``."""
-
-    def best_pairs(queries: pd.DataFrame, candidates: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        matrix, names = np.stack(candidates["vector"]).T, candidates["word"].to_numpy()
-        kept = min(size + 1, len(names))
-        for _, chunk in queries.groupby(np.arange(len(queries)) // _WORDS_PER_PRODUCT):
-            similarity = np.stack(chunk["vector"]) @ matrix
-            best = np.argpartition(similarity, -kept)[:, -kept:]
-            yield pd.DataFrame(
-                {
-                    "word": np.repeat(chunk["word"].to_numpy(), kept),
-                    "neighbour": names[best.ravel()],
-                    "similarity": np.take_along_axis(similarity, best, axis=1).ravel().clip(-1, 1).astype(float),
-                }
-            )
-
-    def search_tile(rows: pd.DataFrame) -> pd.DataFrame:
-        queries, candidates = rows[rows["is_query"]], rows[~rows["is_query"]]
-        return pd.DataFrame() if queries.empty or candidates.empty else pd.concat(best_pairs(queries, candidates))
-
-    both = asked.withColumn("is_query", F.lit(True)).union(offered.withColumn("is_query", F.lit(False)))
-    tile = ["cell", "query_part", "candidate_part"]
-    tiles = _cut_into_tiles(both, side).repartition(settings.shuffle_partitions(asked.sparkSession), *tile)
-    found = tiles.groupBy(*tile).applyInPandas(search_tile, _SCHEMA).where(F.col("word") != F.col("neighbour"))
-    return top_per_group(found, ["word"], [F.desc("similarity"), F.asc("neighbour")], size)
-
-
-def _cut_into_tiles(filed: DataFrame, side: int) -> DataFrame:
-    """Put each word in one part of its own side of its cell, and copy it to meet every part of the other."""
-    is_query = F.col("is_query")
-    parts = filed.groupBy("cell").agg(
-        F.ceil(F.count_if(is_query) / side).alias("query_parts"),
-        F.ceil(F.count_if(~is_query) / side).alias("candidate_parts"),
-    )
-    sized = filed.join(F.broadcast(parts.where(F.least("query_parts", "candidate_parts") > 0)), "cell")
-
-    def part(own_side: Column, count: str) -> Column:
-        one, every = F.array(hash_slot("word", slots=F.col(count))), F.sequence(F.lit(0), F.col(count) - 1)
-        return F.explode(F.when(own_side, one).otherwise(every))
 
-    with_query_part = sized.withColumn("query_part", part(is_query, "query_parts"))
-    return with_query_part.withColumn("candidate_part", part(~is_query, "candidate_parts"))
+    def __init__(self, vectors: DataFrame, tables: int = 8, bucket_size: int = 4096, seed: int = 1):
+        self.size, self._bucket_size = vectors.count(), bucket_size
+        coded = vectors.select("word", "vector", F.posexplode(_codes(tables, seed)).alias("table", "code"))
+        self._filed = with_running_totals(coded, [F.col("table"), F.col("code"), F.col("word")], place=F.lit(1))
+
+    def buckets(self, depth: int = 1) -> DataFrame:
+        """Each word with its ``bucket`` in every table. A bucket holds at least twice ``depth`` words, or all."""
+        per_table = max(1, self.size // max(self._bucket_size, 2 * depth))
+        bucket = F.call_function("div", (F.col("place") - 1) * per_table, F.lit(self.size))
+        return self._filed.select("word", "vector", bucket.alias("bucket"))
+
+    def nearest(self, words: DataFrame, depth: int) -> DataFrame:
+        """For each distinct ``word``, the ``depth`` nearest in its buckets: ``neighbour`` and exact ``similarity``."""
+
+        def search(bucket):
+            names, found = bucket["word"], []
+            matrix = bucket["vector"].combine_chunks().flatten().to_numpy().reshape(len(bucket), -1).astype(np.float64)
+            asked, kept = np.flatnonzero(bucket["is_asked"].is_valid()), min(depth + 1, len(bucket))
+            for some in np.array_split(asked, 1 + len(asked) // _WORDS_PER_PRODUCT):
+                similarity = matrix[some] @ matrix.T
+                best = np.argpartition(similarity, -kept)[:, -kept:]
+                scores = np.take_along_axis(similarity, best, axis=1).ravel().clip(-1, 1)
+                pairs = {"word": names.take(np.repeat(some, kept)), "neighbour": names.take(best.ravel())}
+                found.append(pa.table({**pairs, "similarity": scores}))
+            return pa.concat_tables(found)
+
+        filed = self.buckets(depth).join(words.select("word", F.lit(True).alias("is_asked")), "word", "left")
+        filed = filed.repartition(settings.shuffle_partitions(words.sparkSession), "bucket").groupBy("bucket")
+        found = filed.applyInArrow(search, "word string, neighbour string, similarity double")
+        found = found.where(F.col("word") != F.col("neighbour")).groupBy("word", "neighbour")
+        found = found.agg(F.max("similarity").alias("similarity"))
+        return top_per_group(found, ["word"], [F.desc("similarity"), F.asc("neighbour")], depth).drop("rank")
+
+
+def _codes(tables: int, seed: int) -> Column:
+    """Per table, the sides of its hyperplanes on which ``vector`` lies, as the bits of a number."""
+
+    @F.arrow_udf("array<bigint>")
+    def codes(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], tables * _CODE_BITS), np.float32)
+        numbers = (matrix @ planes > 0).reshape(-1, _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
+        return pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, tables), numbers)
+
+    return codes("vector")
