@@ -2,10 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.jobs.digests import publish_digests
 from wordtide.jobs.index import InvertedIndex
 from wordtide.operators import targets, watchlists
 from wordtide.plans.counts import word_count_all
-from wordtide.plans.sql import ARTICLE_TOKENS, COUNTS, DATED, STOP_WORDS, TARGET_TABLE, TARGETS, tokens_of, words_of
+from wordtide.plans.sql import (
+    ARTICLE_TOKENS,
+    COUNTS,
+    DATED,
+    STOP_WORDS,
+    TARGET_TABLE,
+    TARGETS,
+    tokens_of,
+    utc,
+    words_of,
+)
 from wordtide.sources.scratch import scratch_folder
 from wordtide.sources.tables import read_articles, read_deliveries, read_table
 
@@ -146,3 +157,22 @@ WITH listed AS (
 SELECT list_id, phrase, count(article_id) AS count, count(DISTINCT article_id) AS articles
 FROM listed LEFT JOIN found USING (phrase) GROUP BY list_id, phrase
 """
+
+
+def watchlist_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write for each list every day's ten newest articles that mention a watched word, and read them back."""
+    articles, watch_terms = read_articles(spark, data_dir), read_table(spark, data_dir, "watch_terms")
+    return publish_digests(articles, watch_terms, scratch_folder(spark, "output"))
+
+
+WATCHLIST_DAILY_DIGEST_SQL = f"""
+SELECT list_id, day,
+       row_number() OVER (PARTITION BY list_id, day ORDER BY received_at DESC, article_id DESC)::INT AS rank,
+       article_id, title, matched_words, mentions
+FROM (
+    SELECT list_id, {utc("received_at")}::DATE AS day, received_at, article_id, title,
+           list_sort(list(DISTINCT word)) AS matched_words, count(*) AS mentions
+    FROM {ARTICLE_TOKENS} JOIN (SELECT DISTINCT list_id, term AS word FROM watch_terms) USING (word) GROUP BY ALL
+)
+QUALIFY rank <= 10
+"""
