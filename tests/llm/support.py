@@ -41,7 +41,8 @@ def prose(words: int, seed: int) -> str:
     """Invented words of a few syllables, with some punctuation."""
     chance, syllables = random.Random(seed), "ba ce di fo gu la me ni po ru sa te vi".split()
     ends = [" "] * 10 + [", ", ". ", ".\n"]
-    return "".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) + chance.choice(ends) for _ in range(words))
+    drawn = ("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    return "".join(word + chance.choice(ends) for word in drawn)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -25,7 +25,8 @@ def test_each_reply_is_one_example_with_all_earlier_turns(spark):
 
 
 def test_texts_and_roles_that_imitate_markers_read_back_unchanged(spark):
-    said = [(role, text) for text in [*IMITATIONS, *ODD_TEXTS[1:], "long " * 50_000] for role in (text[:40], "assistant")]
+    texts = [*IMITATIONS, *ODD_TEXTS[1:], "long " * 50_000]
+    said = [(role, text) for text in texts for role in (text[:40], "assistant")]
     last = prefix_examples(frame(spark, SCHEMA, [(1, turn, *row) for turn, row in enumerate(said)])).where("is_last")
     assert [tuple(turn) for turn in last.select(parse_turns(F.col("text"))).first()[0]] == said
 

@@ -94,6 +94,12 @@ def test_learned_mixing_beats_an_even_mix_of_the_same_counts(spark, model):
     assert bits_per_byte(spark, model, texts)[0] < bits_per_byte(spark, even, texts)[0]
 
 
+def test_the_order_in_which_rows_reach_a_task_does_not_matter(spark):
+    docs = documents(spark, [prose(50, seed) for seed in range(50)]).repartition(1)
+    one, other = (train_context_model(docs.sortWithinPartitions(order), table_bits=12) for order in ("doc_id", "text"))
+    assert (one.weights == other.weights).all() and (one.counts == other.counts).all()
+
+
 def test_without_training_every_byte_costs_eight_bits(spark, tmp_path):
     untrained = train_context_model(documents(spark, []), table_bits=8)
     scored = score_texts(with_clashes(documents(spark, ["abc"]), "score"), untrained)

@@ -26,7 +26,8 @@ def exact_targets(sizes, weights, budget):
 
 
 @pytest.mark.parametrize(
-    ("budget", "targets"), [(16, [10, 4, 2, 0]), (50, [20, 20, 10, 0]), (200, [20, 60, 120, 0]), (999, [20, 60, 200, 0])]
+    ("budget", "targets"),
+    [(16, [10, 4, 2, 0]), (50, [20, 20, 10, 0]), (200, [20, 60, 120, 0]), (999, [20, 60, 200, 0])],
 )
 def test_excess_is_shared_until_no_source_is_above_its_cap(spark, budget, targets):
     rows = [("a", 10, 5.0), ("b", 30, 2.0), ("c", 100, 1.0), ("empty", 0, 9.0)]

@@ -47,6 +47,12 @@ def test_every_token_lies_in_one_piece_and_leftovers_are_merged(spark, path, ids
     assert max(lengths) == 64 and np.mean(lengths) > 0.95 * 64
 
 
+def test_a_lost_executor_loses_and_repeats_no_piece(spark, path, losing_executor):
+    docs = documents(spark, [prose(number % 40, number) for number in range(200)]).repartition(3)
+    pieces = pack_documents(docs, path, end_id=1, capacity=64, open_windows=4)
+    assert rows_of(losing_executor(pieces)) == rows_of(pieces)
+
+
 def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_way():
     windows = _Windows(capacity=10, most_open=2)
     emitted = windows.fill(_Piece(0, 0, length, length, b"") for length in (6, 7, 2, 10, 5, 4))

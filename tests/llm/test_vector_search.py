@@ -90,7 +90,7 @@ def test_recall_on_the_sample(spark, medium_dir):
     rows = rows_of(vectors.select("vec_id", "embedding"))
     expected = {(row[0], row[2]): row[3] for row in brute_force(rows, rows[::20], 10, distance)}
     found = rows_of(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=10))
-    hits = [(score, expected[query_id, vec_id]) for query_id, _, vec_id, score in found if (query_id, vec_id) in expected]
+    hits = [(score, expected[query, other]) for query, _, other, score in found if (query, other) in expected]
     assert len(found) == len(expected) and len(hits) >= 0.9 * len(expected)
     np.testing.assert_allclose(*zip(*hits), rtol=1e-12)
 

@@ -1,8 +1 @@
 """Operators that prepare a corpus for training language models. Nothing else in wordtide imports them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code of these tasks travels with them, so executors need no copy of wordtide.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -89,7 +89,7 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 
 
 def positions_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
-    """Where each of some distinct values stands in ``known``, or -1. Only the smaller side, ``distinct``, is indexed."""
+    """Where each of some distinct values stands in ``known``, or -1. Only ``distinct`` is indexed."""
     found = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
     positions = np.full(len(distinct), -1)
     positions[found[found >= 0]] = np.flatnonzero(found >= 0)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.arrays import even_slices
@@ -20,6 +20,15 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text")
 
 
+def texts_in_fixed_order(docs: DataFrame, text: str) -> DataFrame:
+    """The whole texts, ordered within each partition by their hash.
+
+    Rows reach a task from a shuffle in any order. If a lost task runs again, some of its earlier output
+    may already have been used, so work that depends on the order must see the same one.
+    """
+    return docs.select(whole_text(text)).sortWithinPartitions(F.xxhash64("text"))
+
+
 def text_slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Slices of whole texts that hold about ``block_bytes`` each."""
     return even_slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, block_bytes)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wordtide.llm.arrays import GOLDEN, raw_bytes, split_words, starts_run
-from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, whole_text
+from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, texts_in_fixed_order
 from wordtide.llm.task_sums import sum_over_tasks
 
 # A gram is a byte and the bytes before it. It shares 64 bits with the row of its text in the block.
@@ -158,7 +158,7 @@ def train_context_model(
         return [own.counts, own.weights * uses, uses, own.refinement * read, read]
 
     model = ContextModel.untrained(orders, table_bits)
-    if sums := sum_over_tasks(docs.select(whole_text(text)), learn):
+    if sums := sum_over_tasks(texts_in_fixed_order(docs, text), learn):
         counts, weights, uses, refinement, read = sums
         model.counts = counts.reshape(-1, 2)
         np.divide(weights.reshape(model.weights.shape), uses[:, None], out=model.weights, where=uses[:, None] > 0)

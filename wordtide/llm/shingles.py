@@ -21,7 +21,7 @@ from wordtide.llm.arrays import (
     starts_run,
     unpacked,
 )
-from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, whole_text
+from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, texts_in_fixed_order
 
 # Few enough bytes that 16 bits can number a block's texts with words.
 _BLOCK_BYTES = 4 * MEGABYTE
@@ -73,7 +73,7 @@ def shared_shingles(texts: DataFrame, width: int, shingles: int) -> DataFrame:
             if sets:
                 yield _postings(list(sets.values()), buckets, TaskContext.get().partitionId() << 32 | number)
 
-    postings = texts.select(whole_text("text")).mapInArrow(post, f"bucket int, fingerprints binary, {_REPLY}")
+    postings = texts_in_fixed_order(texts, "text").mapInArrow(post, f"bucket int, fingerprints binary, {_REPLY}")
     replies = postings.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_shared_places, _REPLY)
     counts = replies.groupBy("block").applyInArrow(_count_places, "high bigint, shared bigint")
     return counts.groupBy("high").agg(F.max("shared").alias("shared"))
