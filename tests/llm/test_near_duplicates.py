@@ -18,13 +18,17 @@ CASES = [(0.75, 5, 2, None), (0.75, 5, 2, 0), (0.75, 2, 3, 9), (0.5, 1, 2, 4)]
 
 
 def corpus():
-    """Odd texts, short ones from few words, copies, a family of near copies, a chain, and a common passage."""
+    """Odd texts, short ones from few words, copies, a family of near copies, a chain, a passage and twins."""
     chance, base = random.Random(0), prose(60, 0).split()
     short = [" ".join(chance.choices("abcdef"[: chance.randint(2, 6)], k=chance.randint(1, 14))) for _ in range(120)]
-    family = [" ".join(f"edit{at}" if chance.random() < 0.02 else word for at, word in enumerate(base)) for _ in range(60)]
+    family = [" ".join(f"{word}-edited" if chance.random() < 0.02 else word for word in base) for _ in range(60)]
     chain = [" ".join(map(str, range(start, start + 32))) for start in range(0, 120, 4)]
     passage = [prose(own, own) + prose(40, -1) for own in range(30)]
-    return [*ODD_TEXTS, *ODD_TEXTS, *short, *family, *chain, *passage, *["The SAME text"] * 40, "the same  text"]
+    # With ten words of their own, twins link only through the bare form; the second form has none.
+    forms = [(50, 0), (50, 1), (50, 10), (51, 10)] * 4
+    twins = [prose(40, form) + prose(own, 1000 + number) for number, (form, own) in enumerate(forms)]
+    copies = ["The SAME text"] * 40 + ["the same  text"]
+    return [*ODD_TEXTS, *ODD_TEXTS, *short, *family, *chain, *passage, *twins, *copies]
 
 
 def brute_force(texts, threshold, width):
@@ -32,9 +36,9 @@ def brute_force(texts, threshold, width):
     sets = []
     for words in map(words_of, texts):
         sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
-    links = [
-        [at for at, other in enumerate(sets) if one and len(one & other) >= threshold * len(one | other)] for one in sets
-    ]
+    links = []
+    for one in sets:
+        links.append([at for at, other in enumerate(sets) if one and len(one & other) >= threshold * len(one | other)])
     components = list(range(len(texts)))
     for _ in texts:
         components = [min(components[at] for at in [own, *linked]) for own, linked in enumerate(links)]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide import settings
-from wordtide.functions.hashes import hash_slot
+from wordtide.functions.hashes import digest, hash_slot
 from wordtide.llm.arrays import even_slices, run_indices, starts_run
 from wordtide.llm.shingles import least_overlap
 from wordtide.operators.skew import Lookup, with_group_totals
@@ -40,10 +40,15 @@ def link_sets(sets: DataFrame, threshold: Fraction, subset_size: int, boundary:
     Returns rows of ``node``, ``root`` and ``links``. A node's ``links`` add up to the copies of all sets
     that resemble it, and the edges from nodes to roots connect exactly what the links connect. No
     step lists pairs: sets meet in tiles of bounded size, and two tiles return one row per linked set.
+    Twins, which have one size and differ only in elements that no other set holds, are compared as one.
 
     Sets of up to ``boundary`` elements are small. It changes only the cost, and is chosen by it if not given.
     """
-    profiles = materialize(_profiles(sets, threshold))
+    every_profile = materialize(_profiles(sets, threshold))
+    profiles = every_profile.groupBy("size", "needed", "lists").agg(
+        F.min("node").alias("node"), F.sum("copies").alias("copies"), F.count("*").alias("twins")
+    )
+    profiles = materialize(profiles)
     if boundary is None:
         boundary = cheapest_boundary(profiles, subset_size)
     visits = _visits(_signatures(profiles, threshold, subset_size, boundary))
@@ -52,7 +57,9 @@ def link_sets(sets: DataFrame, threshold: Fraction, subset_size: int, boundary:
     )
     tasks = settings.shuffle_partitions(sets.sparkSession)
     meetings = visitors.repartition(tasks, "low", "high").groupBy("low", "high")
-    return meetings.applyInArrow(lambda rows: _compare(rows, threshold), "node bigint, root bigint, links bigint")
+    links = meetings.applyInArrow(lambda rows: _compare(rows, threshold), "node bigint, root bigint, links bigint")
+    links = materialize(links)
+    return links.union(_twin_links(every_profile, profiles, links, threshold))
 
 
 def cheapest_boundary(profiles: DataFrame, subset_size: int) -> int:
@@ -200,6 +207,23 @@ def _visits(signatures: DataFrame) -> DataFrame:
     )
 
 
+def _twin_links(every_profile: DataFrame, compared: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links of twins with each other, and those that they have in common with the one that was ``compared``."""
+    profile = digest(F.struct("size", "lists")).alias("profile")
+    overlap = F.col("lists")[0]["slack"] + F.col("needed")
+    are_linked = overlap * threshold.denominator >= (2 * F.col("size") - overlap) * threshold.numerator
+    families = compared.where(F.col("twins") > 1).select(
+        profile, "twins", "node", F.col("copies").alias("all_copies"), are_linked.alias("are_linked")
+    )
+    families = families.join(links.groupBy("node").agg(F.sum("links").alias("outer")), "node", "left")
+    families = Lookup(families.withColumnRenamed("node", "root"), ["profile"], "twins")
+
+    inner = F.when(F.col("are_linked"), F.col("all_copies") - F.col("copies")).otherwise(0)
+    outer = F.when(F.col("node") != F.col("root"), F.zeroifnull("outer")).otherwise(0)
+    twins = families.join(every_profile.select(profile, "node", "copies"), spread_by="node")
+    return twins.select("node", "root", (inner + outer).alias("links")).where(F.col("links") > 0)
+
+
 def _compare(rows: pa.Table, threshold: Fraction) -> pa.Table:
     """Link the sets of one tile with those of another, or of itself."""
     tiles, nodes, sizes, copies = (rows[name].to_numpy() for name in ("tile", "node", "size", "copies"))
