@@ -1,6 +1,7 @@
 """Find and mask personal data: checked patterns, and a conditional random field for what they cannot see."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,14 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.arrays import python_strings, run_indices
+from wordtide.llm.arrays import even_slices, python_strings, run_indices
 from wordtide.llm.blocks import MEGABYTE, per_text, whole_text
 from wordtide.llm.crf import Crf, train_crf
-from wordtide.llm.pii_patterns import NEEDED_CHARACTER, pattern_spans
+from wordtide.llm.pii_patterns import NEEDED_CHARACTER, PATTERN_KINDS, pattern_spans
 from wordtide.llm.word_shapes import Tokens, character_classes, tokenize
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 _BLOCK_BYTES = MEGABYTE
+_WHOLE_LINES = re.compile(r".{1,200000}[^\n]*", re.DOTALL)
 
 # For each attribute of a token (shape, size, word), the neighbours whose attribute is a feature of it.
 _WINDOWS = ((-2, -1, 0, 1, 2), (-1, 0, 1), (-3, -2, -1, 0, 1, 2))
@@ -37,18 +39,26 @@ class PiiTagger:
     crf: Crf
 
     def tag(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
-        """The kind, start and end of the spans in each text. Every line is one sequence."""
+        """The kind, start and end of the spans in each text.
+
+        Every line is one sequence, so a long text is read in parts that end with a line.
+        """
+        parts = [(row, part) for row, text in enumerate(texts) for part in _WHOLE_LINES.finditer(text)]
+        spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]
+        for batch in even_slices([part.end() - part.start() for _, part in parts], _BLOCK_BYTES):
+            for index, kind, start, end in self._decode([part[0] for _, part in parts[batch]]):
+                row, part = parts[batch.start + index]
+                spans[row].append((kind, part.start() + start, part.start() + end))
+        return spans
+
+    def _decode(self, texts: list[str]) -> Iterator[tuple[int, str, int, int]]:
         tokens = tokenize(texts, self.classes)
         states = self.crf.decode(_features(tokens, self.known_values), tokens.line_lengths)
         continues = (states > 0) & (states % 2 == 0)
         firsts, lasts = np.flatnonzero(states % 2), np.flatnonzero((states > 0) & ~np.roll(continues, -1))
         rows = np.searchsorted(tokens.text_offsets, tokens.starts[firsts], side="right") - 1
         starts, ends = tokens.starts[firsts] - tokens.text_offsets[rows], tokens.ends[lasts] - tokens.text_offsets[rows]
-
-        spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-        for row, state, start, end in zip(rows, states[firsts], starts.tolist(), ends.tolist()):
-            spans[row].append((self.kinds[state // 2], start, end))
-        return spans
+        return zip(rows.tolist(), [self.kinds[state // 2] for state in states[firsts]], starts.tolist(), ends.tolist())
 
 
 def train_tagger(examples: DataFrame, max_characters: int = 2_000_000, epochs: int = 4) -> PiiTagger:
@@ -83,8 +93,8 @@ def train_tagger(examples: DataFrame, max_characters: int = 2_000_000, epochs: i
 def find_personal_data(docs: DataFrame, tagger: PiiTagger, text: str = "text") -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and exclusive ``end`` in code points of all personal data in a text.
 
-    The matches of the patterns come first, by kind and start, with ``by_pattern`` true. Then follow the
-    tagger's spans that touch none of them. Nothing is shuffled.
+    These are the matches of the patterns, with ``by_pattern`` true, and the tagger's spans that touch none
+    of them. They are ordered by kind, the patterns' kinds first, and then by start. Nothing is shuffled.
 
     A null or empty text has no spans, repeated rows get the same ones, and an empty table stays empty.
     Other columns pass through, except that an earlier ``spans`` is replaced.
@@ -122,7 +132,8 @@ def _combined(matched: list[tuple[str, int, int]], tagged: list[tuple[str, int,
         for _, start, end in matched:
             is_taken[start:end] = True
         tagged = [(kind, start, end) for kind, start, end in tagged if not is_taken[start:end].any()]
-    return [(*span, True) for span in matched] + [(*span, False) for span in tagged]
+    spans = [(*span, True) for span in matched] + [(*span, False) for span in tagged]
+    return sorted(spans, key=lambda span: ((*PATTERN_KINDS, span[0]).index(span[0]), span))
 
 
 def _masked(text: str, spans: list[Span]) -> str:
