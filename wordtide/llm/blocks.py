@@ -8,12 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.arrays import even_slices
+from wordtide.sources.tables import spread
 
 MEGABYTE = 1 << 20
 
 # What a row weighs beside its text; this bounds the rows of a block of empty texts.
 ROW_BYTES = 64
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def ready_for_tasks(docs: DataFrame) -> DataFrame:
+    """Prepare a job's documents: share a small scan among the cores, and keep Arrow batches to 8 MB.
+
+    Spark's default of 64 MB is held several times over, in the JVM and in Python. The size stays set
+    for the session, unless that has chosen its own.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
+    return spread(docs)
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as tasks expect it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -39,6 +53,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
     for batch in batches:
         for rows in text_slices(batch["text"], block_bytes):
             yield batch["text"][rows].cast(pa.string()), batch[rows]
+        _release_memory()
 
 
 def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int) -> Column:
@@ -46,7 +61,9 @@ def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], return
 
     @F.arrow_udf(returns)
     def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows].cast(pa.string())) for rows in text_slices(texts, block_bytes)])
+        results = [compute(texts[rows].cast(pa.string())) for rows in text_slices(texts, block_bytes)]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return by_block(whole_text(text))
 
@@ -54,3 +71,9 @@ def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], return
 def struct_of(**fields) -> pa.StructArray:
     """Arrays as the fields of a struct."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker serves many stages and would keep the peaks of them all."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

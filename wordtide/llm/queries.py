@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.approximate_search import nearest_neighbours
+from wordtide.llm.blocks import ready_for_tasks
 from wordtide.llm.context_mixing import score_texts, train_context_model
 from wordtide.llm.exact_search import top_inner_products
 from wordtide.llm.mixing import cyclic_weights, plan_mixture, word_count
@@ -17,7 +18,7 @@ from wordtide.llm.tokenizer import tokenizer_file
 from wordtide.llm.toxicity import labelled_texts, score_toxicity, train_toxicity
 from wordtide.llm.unigram import unigram_scores
 from wordtide.sources.scratch import materialize
-from wordtide.sources.tables import read_table, spread
+from wordtide.sources.tables import read_table
 
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2048
@@ -130,4 +131,4 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return ready_for_tasks(read_table(spark, data_dir, "documents"))

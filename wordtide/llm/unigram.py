@@ -13,7 +13,7 @@ from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, whol
 from wordtide.operators.skew import Lookup
 from wordtide.sources.scratch import materialize
 
-_BLOCK_BYTES = 8 * MEGABYTE
+_BLOCK_BYTES = 10 * MEGABYTE
 _LONGEST_COMMON_WORD = 64
 _SMOOTHING = 0.5
 
