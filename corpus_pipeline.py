@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm import queries
+from wordtide.llm.blocks import ready_for_tasks
 from wordtide.llm.mixing import cyclic_weights, plan_mixture, repeat_rows, word_count
 from wordtide.llm.near_duplicates import drop_near_duplicates
 from wordtide.llm.packing import pack_documents
@@ -18,12 +19,12 @@ from wordtide.llm.pii_examples import starter_examples
 from wordtide.llm.tokenizer import tokenizer_file
 from wordtide.llm.toxicity import labelled_texts, score_toxicity, train_toxicity
 from wordtide.sources.scratch import materialize
-from wordtide.sources.tables import read_table, spread
+from wordtide.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on ``labels`` finds toxic; without toxic labels, none."""
-    docs = spread(docs)
+    docs = ready_for_tasks(docs)
     labels = read_table(spark, sf_dir, "labels").where(~queries.in_fold(queries.TOXICITY_TEST_FOLD))
     model = train_toxicity(labelled_texts(docs, labels, "toxic"))
     return score_toxicity(_wrapped(docs, "text"), model).where(F.col("score") < queries.TOXIC_FROM).select("document.*")
@@ -31,12 +32,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies; wordless ones stay."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(ready_for_tasks(docs))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and correct ``n_chars`` where a text changed; every row stays."""
-    masked = mask_personal_data(_wrapped(spread(docs), "text"), train_tagger(starter_examples(spark)))
+    masked = mask_personal_data(_wrapped(ready_for_tasks(docs), "text"), train_tagger(starter_examples(spark)))
     length = F.when(F.col("text") != F.col("document.text"), F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", length)
     return masked.select(document.alias("document")).select("document.*")
@@ -45,7 +46,7 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, under their own id, until the sources have their target shares of words."""
     weights = cyclic_weights(docs, queries.SOURCE_WEIGHTS)
-    rows = _wrapped(spread(docs), "doc_id", "source", "text")
+    rows = _wrapped(ready_for_tasks(docs), "doc_id", "source", "text")
     planned = plan_mixture(
         rows, weights, word_count("text"), queries.MIX_SCALE, queries.MAX_EPOCHS, key=("doc_id", "text")
     )
@@ -55,7 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces in sequences; returns the pieces with their ids and a checksum."""
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
-    pieces = pack_documents(spread(docs), tokenizer, queries.END_ID, queries.SEQUENCE_TOKENS)
+    pieces = pack_documents(ready_for_tasks(docs), tokenizer, queries.END_ID, queries.SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
