@@ -38,7 +38,7 @@ def unigram_scores(docs: DataFrame, is_training: Column, common_words: int = 1 <
     train_tokens, kinds = words + ends, kinds + (ends > 0)
 
     scored = _score_common_words(text, _most_used(vocabulary.table, common_words))
-    rows = docs.select(F.struct("*", F.lit(0).alias(text)).alias("row"), scored.alias("common"))
+    rows = docs.select(F.struct("*").alias("row"), scored.alias("common"))
     rows = rows.withColumn("row", F.col("row").withField("n_tokens", F.col("common.words") + 1).dropFields(text))
     rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
 
