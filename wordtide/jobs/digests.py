@@ -31,7 +31,7 @@ def daily_digests(articles: DataFrame, watch_terms: DataFrame, size: int = 10) -
     postings = top_per_group(possible_matches(postings, watched, ["word"]), ["word", "day"], newest_first, size)
 
     offered = split_join(watched, postings.drop("rank", "term"), ["word"], "list_id", fan_out=_POSTINGS_PER_WORD)
-    matches = offered.repartition("list_id", "day").groupBy("list_id", "day", "article_id", "received_at")
+    matches = offered.groupBy("list_id", "day", "article_id", "received_at")
     matches = matches.agg(F.sort_array(F.collect_list("word")).alias("matched_words"), F.sum("count").alias("mentions"))
     chosen = materialize(top_per_group(matches, ["list_id", "day"], newest_first, size))
     titled = attach(chosen, articles.select("article_id", "title"), ["article_id"], spread_by="list_id")

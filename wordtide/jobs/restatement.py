@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.dates import utc_date
 from wordtide.functions.numbers import total
-from wordtide.operators.counting import count_words
+from wordtide.operators.counting import COUNTS_SCHEMA, count_words
 from wordtide.operators.trends import with_day
 from wordtide.sources.dated import DatedTable
 from wordtide.sources.day_log import DayLog
 from wordtide.sources.files import Folder, batch_name
-from wordtide.sources.scratch import materialize_measured
 
 
 def _is_late() -> Column:
@@ -23,14 +22,15 @@ def _is_late() -> Column:
 class DailyCounts:
     """Per UTC ``day`` of publication, each word's current ``count`` and the ``first_count`` published.
 
-    The counts of every late batch are kept by day. A day is always rebuilt from its first counts and all
-    of these, so any step may be repeated after a stop, and no step reads or writes another day.
+    The first counts and those of every late batch are logged by day. A day is always rebuilt from its own
+    logs, so any step may be repeated after a stop, and no step reads or writes another day.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = DatedTable(spark, path, "word string, first_count bigint, count bigint", "day")
-        self._late = DayLog(spark, f"{path}/_late/counts", "word string, late_count bigint")
-        self._applied = Folder(spark, f"{path}/_late/applied")
+        self._on_time = DayLog(spark, f"{path}/_logs/on_time", COUNTS_SCHEMA)
+        self._late = DayLog(spark, f"{path}/_logs/late", COUNTS_SCHEMA)
+        self._applied = Folder(spark, f"{path}/_logs/applied")
 
     def publish_on_time(self, articles: DataFrame) -> list[date]:
         """Publish the counts of the articles that arrived by the end of their day; return those days.
@@ -38,8 +38,7 @@ class DailyCounts:
         Closing a day again replaces its first counts and keeps its restatements.
         """
         counts = count_words(with_day(articles).where(~_is_late()), by=["day"])
-        counts, found = materialize_measured(counts, days=F.collect_set("day"))
-        return self._rebuild(counts.withColumnRenamed("count", "first_count"), found["days"])
+        return self._rebuild(self._on_time.add(counts, "closing"))
 
     def restate(self, articles: DataFrame, batch: str) -> list[date]:
         """Add the late ones of a named batch of articles to their own days; return those days.
@@ -49,8 +48,7 @@ class DailyCounts:
         if self._applied.exists(batch_name(batch)):
             return []
         late = count_words(with_day(articles).where(_is_late()), by=["day"])
-        days = self._late.add(late.withColumnRenamed("count", "late_count"), batch)
-        self._rebuild(self._table.read(set(days).intersection(self._table.dates())), days)
+        days = self._rebuild(self._late.add(late, batch))
         self._applied.touch(batch)
         return days
 
@@ -62,8 +60,8 @@ class DailyCounts:
         """The counts that have changed since they were first published."""
         return self.read().where(F.col("count") > F.col("first_count"))
 
-    def _rebuild(self, first_counts: DataFrame, days: Collection[date]) -> list[date]:
-        merged = first_counts.unionByName(self._late.read(days), allowMissingColumns=True).groupBy("day", "word")
-        first_count = total("first_count")
-        counts = merged.agg(first_count.alias("first_count"), (first_count + total("late_count")).alias("count"))
+    def _rebuild(self, days: Collection[date]) -> list[date]:
+        on_time = self._on_time.read(days).withColumn("first_count", F.col("count"))
+        merged = on_time.unionByName(self._late.read(days), allowMissingColumns=True).groupBy("day", "word")
+        counts = merged.agg(total("first_count").alias("first_count"), total("count").alias("count"))
         return self._table.publish(counts.hint("rebalance", "day"))

@@ -51,9 +51,9 @@ class Folder:
         for index in reversed(range(len(found))):
             yield "/".join(found[index].getPath().toString().split("/")[-depth:])
 
-    def depth(self) -> int:
-        """The number of names in the folder's full address, the scheme and host among them."""
-        return len([name for name in self._fs.makeQualified(self._root).toString().split("/") if name])
+    def names(self) -> list[str]:
+        """The names in the folder's full address, the scheme and host among them."""
+        return [name for name in self._fs.makeQualified(self._root).toString().split("/") if name]
 
     def touch(self, name: str, text: str = "") -> None:
         """Create a small file; an empty one appears in one step on every file system."""

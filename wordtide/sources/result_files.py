@@ -1,8 +1,10 @@
 """Output folders as one table of rows, for the checks in ``operators.stored`` and for the migration."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,16 +24,27 @@ def read_result_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFr
     as ``word_count_all_20250106.parquet``, so single-file results and published ones are read alike.
     A date that was written but never published is named like the leftovers of a stopped run.
     """
-    datasets = [
-        _read_folder(spark, Folder(spark, path)).select(F.lit(dataset_id).cast("long").alias("dataset_id"), "*")
-        for dataset_id, path in folders.items()
-    ]
-    return reduce(DataFrame.unionByName, datasets)
-
-
-def _read_folder(spark: SparkSession, folder: Folder) -> DataFrame:
-    rows = read_parquet(spark, folder.path, schema="word string, count bigint", recursiveFileLookup=True)
-    path = decoded(F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{folder.depth()}}}", ""))
-    published = [name.rpartition("/")[0] for name in folder.matches(f"*/run_date=*/{PUBLISHED_MARK}")]
-    name = F.when(F.substring_index(path, "/", 2).isin(published), _PUBLISHED_NAME).otherwise(_UNFINISHED_NAME)
-    return rows.select(F.regexp_replace(path, F.lit(_DATED_PART), name).alias("file_name"), "word", "count")
+    by_depth = defaultdict(dict)
+    for dataset_id, path in folders.items():
+        folder = Folder(spark, path)
+        by_depth[len(folder.names())][dataset_id] = folder
+    return reduce(DataFrame.unionByName, [_read_folders(spark, depth, alike) for depth, alike in by_depth.items()])
+
+
+def _read_folders(spark: SparkSession, depth: int, folders: Mapping[int, Folder]) -> DataFrame:
+    """One scan of any number of folders whose addresses consist of ``depth`` names."""
+    roots = {"/".join(folder.names()): folder for folder in folders.values()}
+    datasets = {"dataset_id": list(folders), "root": ["/".join(folder.names()) for folder in folders.values()]}
+    marks = [f"{root}/{mark}" for root in roots for mark in roots[root].matches(f"*/run_date=*/{PUBLISHED_MARK}")]
+    marks = spark.createDataFrame(pa.table({"mark": pa.array(marks, pa.string())}))
+
+    paths = [folder.path for folder in roots.values()]
+    rows = read_parquet(spark, *paths, schema="word string, count bigint", recursiveFileLookup=True)
+    rows = rows.withColumn("path", decoded(F.regexp_replace("_metadata.file_path", "/+", "/")))
+    rows = rows.join(spark.createDataFrame(pa.table(datasets)), F.substring_index("path", "/", depth) == F.col("root"))
+    own_mark = F.concat(F.substring_index("path", "/", depth + 2), F.lit(f"/{PUBLISHED_MARK}"))
+    rows = rows.join(marks, own_mark == F.col("mark"), "left")
+
+    name = F.when(F.col("mark").isNull(), _UNFINISHED_NAME).otherwise(_PUBLISHED_NAME)
+    file_name = F.regexp_replace(F.substr("path", F.length("root") + 2), F.lit(_DATED_PART), name)
+    return rows.select("dataset_id", file_name.alias("file_name"), "word", "count")

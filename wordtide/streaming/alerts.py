@@ -39,6 +39,9 @@ class MentionSessions(StreamJob):
         super().__init__(spark, folder)
         self._targets = targets
 
+    def ranged_by(self) -> Column:
+        return time_range("first_at")
+
     def transform(self, articles: DataFrame) -> DataFrame:
         return articles.select("source_id", "published_at", "description")
 
