@@ -19,9 +19,6 @@ from wordtide.functions.numbers import total
 from wordtide.operators.skew import Lookup
 from wordtide.sources.scratch import materialize
 
-# Models keep several numbers per entry, so a block holds only this share of a task's rows.
-_BLOCKS_PER_TASK = 16
-
 
 class Block(NamedTuple):
     """Some ``rows`` of the matrix. Entry i lies in row ``owners[i]`` and column ``columns[i]``.
@@ -45,12 +42,15 @@ class Block(NamedTuple):
 
 
 class BlockMatrix:
-    """Stored ``rows``, told apart by ``keys``, each with ``terms``: a non-empty array of ``feature`` and a value."""
+    """Stored ``rows``, told apart by ``keys``, each with ``terms``: a non-empty array of ``feature`` and a value.
+
+    A block holds as many entries as a task may hold rows, divided by the ``effort`` that a pass spends on one.
+    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], width: int):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], width: int, effort: int = 16):
         self._keys, self._width, spark = list(keys), width, rows.sparkSession
         (entries,) = rows.agg(total(F.size("terms"))).first()
-        blocks = max(1, math.ceil(entries * _BLOCKS_PER_TASK / settings.rows_per_task(spark)))
+        blocks = max(1, math.ceil(entries * effort / settings.rows_per_task(spark)))
         self._tasks = min(blocks, settings.tasks_for(spark, entries))
         self._rows = rows.withColumn("block", hash_slot(*keys, slots=blocks).cast("int"))
         self._features = materialize(self._rows.select("block", F.explode("terms.feature").alias("feature")).distinct())

@@ -43,8 +43,8 @@ def _first_grouping(points: DataFrame, clusters: int, seed: int) -> DataFrame:
 
     Sparse texts lie far apart, so centres seeded with single texts would leave clusters of one.
     """
-    matrix = BlockMatrix(points.drop("digest"), ["point"], clusters)
-    weights = fit_themes(matrix, clusters, _THEME_STEPS, seed)
+    points = points.drop("digest")
+    weights = fit_themes(BlockMatrix(points, ["point"], clusters), clusters, _THEME_STEPS, seed)
     chances = weights.chances()
 
     def group(block: Block) -> pa.Table:
@@ -57,6 +57,8 @@ def _first_grouping(points: DataFrame, clusters: int, seed: int) -> DataFrame:
             cluster = used[(2 * units.by_row(centres) - np.square(centres).sum(axis=1, keepdims=True)).argmax(axis=0)]
         return block.rows.select(["point", "copies"]).append_column("cluster", pa.array(cluster, pa.int32()))
 
+    # The larger the blocks, the closer their centres are to those of all points.
+    matrix = BlockMatrix(points, ["point"], clusters, effort=1)
     return materialize(matrix.map_blocks(weights.counts, group, "point bigint, copies bigint, cluster int"))
 
 
