@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "word",
     "  Spaces   at\tboth\n\nENDS.  ",
     "It's 3.5%, isn't it?... (Yes.)",
-    "Café ÉCOLE İstanbul ΟΔΟΣ, é. no break  wide\u0085 next\x1c end",
-    "中文。没有空格，也行 😀😀 👩‍👩‍👧",
+    "Café ÉCOLE İstanbul ΟΔΟΣ, e\u0301. no\u00a0break\u2003 wide\u0085 next\x1c end",
+    "中文。没有空格，也行 😀😀 👩\u200d👩\u200d👧",
     "a <|endoftext|> b<|endoftext|><|startoftext|>.",
     "\x00 nul\x00\x00",
     "x" * 5000,

@@ -36,7 +36,7 @@ def test_excess_is_shared_until_no_source_is_above_its_cap(spark, budget, target
 
 
 def test_every_source_comes_within_half_a_document_of_its_target(large_cluster, tmp_path):
-    chance, sources = random.Random(0), ["B", "a", "b", "é", "￿", "😀", None]
+    chance, sources = random.Random(0), ["B", "a", "b", "é", "\uffff", "😀", None]
     texts = [*ODD_TEXTS, *("w " * chance.randrange(40) for _ in range(500))]
     rows = [(number, text, None, chance.choice(sources + ["b"] * 4), None) for number, text in enumerate(texts)]
     sizes, taken = Counter(), Counter()

@@ -17,7 +17,7 @@ from wordtide.llm.arrays import even_slices
 from wordtide.llm.token_counts import count_tokens
 from wordtide.llm.tokenizer import Encoder, tokenizer_file
 
-FRAGMENTS = [*" \n\t\r.,。，'aZ7é中-_ \u0085́ \x1cΣİ😀", "  ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,。，'aZ7é中-_\u00a0\u0085\u0301\u2028\x1cΣİ😀", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER])

@@ -28,7 +28,7 @@ def model(spark):
     return train_toxicity(frame(spark, EXAMPLES, [*map(example, range(300)), (None, 0), ("zworkhead", None)]))
 
 
-def verdicts(docs, model):
+def flagged(docs, model):
     return [score >= 0.5 for _, score in rows_of(score_toxicity(docs, model).select("doc_id", "score"))]
 
 
@@ -43,12 +43,12 @@ def test_ngrams_stay_within_their_text_and_span_every_window():
 
 def test_unseen_texts_are_told_apart(spark, model):
     texts, labels = zip(*map(example, range(1000, 1100)))
-    assert verdicts(documents(spark, texts), model) == list(map(bool, labels))
+    assert flagged(documents(spark, texts), model) == list(map(bool, labels))
 
 
 def test_one_insult_at_the_end_of_a_very_long_text_is_found(spark, model):
     clean = prose(100_000, 1)
-    assert verdicts(documents(spark, [clean, f"{clean} zworkhead la"]), model) == [False, True]
+    assert flagged(documents(spark, [clean, f"{clean} zworkhead la"]), model) == [False, True]
 
 
 def test_odd_texts_are_clean_and_clashing_columns_pass_through(spark, model):
@@ -56,13 +56,13 @@ def test_odd_texts_are_clean_and_clashing_columns_pass_through(spark, model):
     scores = [row[2] for row in rows_of(scored)]
     assert scored.columns == ["doc_id", "text", "score", "label", "odd.name"]
     assert all(0 < score < 0.5 for score in scores) and scores[0] == scores[1]
-    assert verdicts(documents(spark, []), model) == []
+    assert flagged(documents(spark, []), model) == []
 
 
 @pytest.mark.parametrize(("labels", "is_toxic"), [([], False), ([0, 0], False), ([1, 1], True)])
 def test_without_both_classes_every_text_scores_alike(spark, labels, is_toxic):
     model = train_toxicity(frame(spark, EXAMPLES, [("some text", label) for label in labels]))
-    assert verdicts(documents(spark, ["some text", None]), model) == [is_toxic] * 2
+    assert flagged(documents(spark, ["some text", None]), model) == [is_toxic] * 2
 
 
 def test_repeated_and_missing_labels(large_cluster):

@@ -56,14 +56,14 @@ def drop_near_duplicates(
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
     linked = materialize(grouped.select("identity", "component", is_first).distinct())
     kept = linked.where("is_first").groupBy("component").agg(F.min("identity").alias("identity"))
-    verdicts = linked.join(kept.select("identity", F.lit(True).alias("stays")), "identity", "left")
+    fates = linked.join(kept.select("identity", F.lit(True).alias("stays")), "identity", "left")
 
     rows = docs.select(F.struct("*").alias("row"), _identity(F.col(doc_id), F.col(text)))
     slot = hash_slot("identity", slots=MAX_SLOT_ENTRIES)
     slots = F.broadcast(linked.select(slot.alias("slot")).distinct())
     may_link = (slot == F.col("slot")) & F.col("row")[text].rlike(r"[^\x20\x09-\x0D]")
     doubtful = top_per_group(rows.join(slots, may_link, "left_semi"), ["identity"], [F.col("identity")], 1)
-    doubtful = doubtful.join(verdicts, "identity", "left").where(F.col("component").isNull() | F.col("stays"))
+    doubtful = doubtful.join(fates, "identity", "left").where(F.col("component").isNull() | F.col("stays"))
     return rows.join(slots, may_link, "left_anti").select("row.*").union(doubtful.select("row.*"))
 
 

@@ -23,7 +23,7 @@ _REMEMBERED_BYTES = 48 * MEGABYTE
 _OTHER, _LETTER, _STOP, _BLANK, _RARE_SPACE = range(5)
 
 # Holds every kind of boundary at which texts are cut.
-_PROBE = "It's one,  two...\n\n Thrée.   4.5 <|endoftext|> 中文。字，x\n'll ΟΔΟΣ, end "
+_PROBE = "It's one,  two...\n\n Thrée. \u00a0 4.5 <|endoftext|> 中文。字，x\n'll ΟΔΟΣ, end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
