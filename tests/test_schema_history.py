@@ -31,7 +31,7 @@ def test_the_schema_is_the_joint_type_of_all_valid_lines(request, tmp_path, sess
     write_lines(tmp_path / "delivery_date=2025-02-01/a.jsonl", *lines, odd_keys, '{"cut": 1', '[{"listed": 1}]', " ")
 
     fields = [f"{key}:{kind or DEEP}" for key, (_, kind) in JOINT_TYPES.items()]
-    fields = [*fields[:-1], "twice:bigint", fields[-1], "é 1.50:bigint", "￿:bigint", "😀:bigint"]
+    fields = [*fields[:-1], "twice:bigint", fields[-1], "é 1.50:bigint", "\uffff:bigint", "😀:bigint"]
     found = rows_of(schema_history(request.getfixturevalue(session), tmp_path))
     assert found == [(date(2025, 2, 1), len(lines) + 3, f"struct<{','.join(fields)}>", [], [], [])]
 
