@@ -93,7 +93,8 @@ def _grouped(
     suspects = materialize(suspects.select("identity", "node", "size", "copies"))
     their_texts = possible_matches(texts.drop("doc_id"), suspects, ["identity"]).dropDuplicates(["identity"])
     suspects = their_texts.join(suspects, "identity").withColumn("elements", shingle_set("text", width))
-    links = link_sets(suspects.drop("identity", "text"), share, subset_size, boundary)
+    # Two Python steps in one stage would double the workers, and those stay for the rest of the application.
+    links = link_sets(materialize(suspects.drop("identity", "text")), share, subset_size, boundary)
 
     rows = Lookup(_with_components(sets, links), _SET, "copies").join(members, spread_by="identity")
     has_words = F.col("size") > 0
