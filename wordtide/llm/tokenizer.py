@@ -18,7 +18,7 @@ BLOCK_BYTES = 2 * MEGABYTE
 
 # The library holds about 100 bytes per token until a batch returns.
 _BATCH_BYTES = MEGABYTE // 8
-_REMEMBERED_BYTES = 48 * MEGABYTE
+_REMEMBERED_BYTES = 32 * MEGABYTE
 
 _OTHER, _LETTER, _STOP, _BLANK, _RARE_SPACE = range(5)
 
