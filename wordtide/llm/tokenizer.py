@@ -17,9 +17,12 @@ from wordtide.llm.blocks import MEGABYTE, text_slices
 BLOCK_BYTES = 2 * MEGABYTE
 
 # The library holds about 100 bytes per token until a batch returns.
-_BATCH_BYTES = MEGABYTE // 8
+_BATCH_BYTES = MEGABYTE // 2
 _REMEMBERED_BYTES = 32 * MEGABYTE
 
+_ONE_WORD = r"^[ \n][\p{Latin}\p{Greek}\p{Cyrillic}]+$"
+_WORDS_PER_RUN = 50
+
 _OTHER, _LETTER, _STOP, _BLANK, _RARE_SPACE = range(5)
 
 # Holds every kind of boundary at which texts are cut.
@@ -43,7 +46,7 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: bytes, suffix: str):
-        self._encode_batch = _load(vocabulary, suffix)
+        self._encode_batch, self._ends_word = _load(vocabulary, suffix)
         self._kinds = np.array([_kind_of(chr(point)) for point in range(PLANE)], np.uint8)
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         whole, *parts = self._encode_batch([_PROBE, *python_strings(self.cut(pa.array([_PROBE]))[0])])
@@ -83,11 +86,28 @@ class Encoder:
         entries = positions_in(self._pieces, coded.dictionary)
         new = coded.dictionary.filter(entries < 0)
         entries[entries < 0] = len(self._pieces) + np.arange(len(new))
-        batches = (python_strings(new[rows]) for rows in text_slices(new, _BATCH_BYTES))
-        encoded = [pa.array(self._encode_batch(batch), self._ids.type) for batch in batches]
+        encoded = [self._encode(new[rows]) for rows in text_slices(new, _BATCH_BYTES)]
         self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
         return entries[coded.indices.to_numpy()], first_pieces
 
+    def _encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of a batch of pieces.
+
+        The library spends as long on starting a text as on a word. So where tokens show the ends of
+        words, pieces of one word are encoded in runs and parted again at those ends.
+        """
+        if self._ends_word is not None and self.cuts_are_safe:
+            is_word = pc.match_substring_regex(pieces, _ONE_WORD).to_numpy(zero_copy_only=False)
+            words = python_strings(pieces.filter(is_word))
+            runs = ["".join(words[start : start + _WORDS_PER_RUN]) for start in range(0, len(words), _WORDS_PER_RUN)]
+            ids = np.fromiter(chain.from_iterable(self._encode_batch(runs)), np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                others = pa.array(self._encode_batch(python_strings(pieces.filter(~is_word))), self._ids.type)
+                both = pa.concat_arrays([others, pa.ListArray.from_arrays(np.append(0, ends), ids)])
+                return both.take(np.argsort(np.argsort(is_word, kind="stable")))
+        return pa.array(self._encode_batch(python_strings(pieces)), self._ids.type)
+
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """A function that gives tasks the encoder of a ``.json`` (tokenizers) or ``.model`` (sentencepiece) file.
@@ -107,13 +127,16 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     return encoder
 
 
-def _load(vocabulary: bytes, suffix: str) -> Callable[[list[str]], list[list[int]]]:
-    """The library's batch encoder, on one thread, because Spark already runs a task on every core."""
+def _load(vocabulary: bytes, suffix: str) -> tuple[Callable[[list[str]], list[list[int]]], np.ndarray | None]:
+    """The library's batch encoder and, if its tokens tell, whether each id ends a word.
+
+    It runs on one thread, because Spark already has a task on every core.
+    """
     if suffix == ".model":
         from sentencepiece import SentencePieceProcessor
 
         processor = SentencePieceProcessor(model_proto=vocabulary)
-        return lambda texts: processor.encode(texts, num_threads=1)
+        return lambda texts: processor.encode(texts, num_threads=1), None
 
     from tokenizers import Tokenizer
 
@@ -121,7 +144,11 @@ def _load(vocabulary: bytes, suffix: str) -> Callable[[list[str]], list[list[int
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    ends_word = None
+    if mark := getattr(tokenizer.model, "end_of_word_suffix", None):
+        tokens = tokenizer.get_vocab()
+        ends_word = np.bincount(list(tokens.values()), [token.endswith(mark) for token in tokens]) > 0
+    return lambda texts: [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ends_word
 
 
 def _kind_of(character: str) -> int:
