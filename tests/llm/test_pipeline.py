@@ -17,45 +17,45 @@ ODD = {400: None, 401: "", 402: "write to jo@mail.example.org soon", 403: prose(
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
+def outputs(spark, tmp_path_factory):
     """The input and the result of every stage."""
     texts, sources = CLEAN | TOXIC | COPIES | ODD, ["a", "b", "b", None]
     docs = [(key, text, None, sources[at % 4], len(text or "")) for at, (key, text) in enumerate(texts.items())]
     labels = [(doc_id, 1, int(doc_id in TOXIC)) for doc_id in [*CLEAN, *TOXIC] if doc_id % 10]
     folder = write_tables(tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels)
     docs = with_clashes(read_table(spark, folder, "documents"), "score", "document", "spans", "copies", "epoch", "size")
-    results = {"input": docs}
+    outputs = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
-        results[name] = docs = materialize(stage(spark, docs, folder))
-    return results
+        outputs[name] = docs = materialize(stage(spark, docs, folder))
+    return outputs
 
 
 def texts_of(docs):
     return dict(rows_of(docs.select("doc_id", "text")))
 
 
-def test_stages_pass_on_the_columns_of_the_documents(results):
+def test_stages_pass_on_the_columns_of_the_documents(outputs):
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        assert results[name].dtypes == results["input"].dtypes
-        assert {row[5:] for row in rows_of(results[name])} == {("clash",) * 7}
+        assert outputs[name].dtypes == outputs["input"].dtypes
+        assert {row[5:] for row in rows_of(outputs[name])} == {("clash",) * 7}
 
 
-def test_toxic_documents_and_then_copies_go(results):
-    assert texts_of(results["toxicity"]) == CLEAN | COPIES | ODD
-    assert texts_of(results["ngram_jaccard_join"]) == CLEAN | ODD
+def test_toxic_documents_and_then_copies_go(outputs):
+    assert texts_of(outputs["toxicity"]) == CLEAN | COPIES | ODD
+    assert texts_of(outputs["ngram_jaccard_join"]) == CLEAN | ODD
 
 
-def test_only_personal_data_is_masked(results):
-    assert texts_of(results["pii"]) == CLEAN | ODD | {402: "write to [EMAIL] soon"}
-    assert all(len(text or "") == n_chars for text, n_chars in rows_of(results["pii"].select("text", "n_chars")))
+def test_only_personal_data_is_masked(outputs):
+    assert texts_of(outputs["pii"]) == CLEAN | ODD | {402: "write to [EMAIL] soon"}
+    assert all(len(text or "") == n_chars for text, n_chars in rows_of(outputs["pii"].select("text", "n_chars")))
 
 
-def test_the_mix_repeats_no_document_more_than_twice_and_all_of_it_is_packed(results):
-    mixed = rows_of(results["mixing"].select("doc_id", "text"))
+def test_the_mix_repeats_no_document_more_than_twice_and_all_of_it_is_packed(outputs):
+    mixed = rows_of(outputs["mixing"].select("doc_id", "text"))
     copies, words = Counter(doc_id for doc_id, _ in mixed), sum(len(words_of(text)) for _, text in mixed)
     assert max(copies.values()) == 2
     assert words == pytest.approx(1.5 * sum(len(words_of(text)) for text in (CLEAN | ODD).values()), abs=15_100)
-    assert Counter(doc_id for (doc_id,) in rows_of(results["packing"].where("start = 0").select("doc_id"))) == copies
+    assert Counter(doc_id for (doc_id,) in rows_of(outputs["packing"].where("start = 0").select("doc_id"))) == copies
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
