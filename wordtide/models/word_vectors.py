@@ -40,7 +40,7 @@ def learn_word_vectors(
     matrix and its transpose, and makes the result orthonormal again. The basis is a table with one row
     per context word.
     """
-    matrix = BlockMatrix(materialize(_context_rows(texts, window)), ["word", "piece"], dimensions)
+    matrix = BlockMatrix(materialize(_context_rows(texts, window)), ["word", "piece"], dimensions, effort=4)
     basis = matrix.random_weights(seed, -1, 1)
     project = _projection(np.eye(dimensions))
     for _ in range(passes):

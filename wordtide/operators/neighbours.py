@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide import settings
 from wordtide.operators.ranking import top_per_group, with_running_totals
+from wordtide.sources.scratch import materialize
 
 _CODE_BITS = 48
 _WORDS_PER_PRODUCT = 256
@@ -22,8 +23,10 @@ class WordIndex:
 
     def __init__(self, vectors: DataFrame, tables: int = 8, bucket_size: int = 4096, seed: int = 1):
         self.size, self._bucket_size = vectors.count(), bucket_size
-        coded = vectors.select("word", "vector", F.posexplode(_codes(tables, seed)).alias("table", "code"))
-        self._filed = with_running_totals(coded, [F.col("table"), F.col("code"), F.col("word")], place=F.lit(1))
+        coded = materialize(vectors.select("word", F.posexplode(_codes(tables, seed)).alias("table", "code")))
+        places = with_running_totals(coded, [F.col("table"), F.col("code"), F.col("word")], place=F.lit(1))
+        places = places.groupBy("word").agg(F.collect_list("place").alias("places"))
+        self._filed = vectors.join(places, "word").withColumn("place", F.explode("places"))
 
     def buckets(self, depth: int = 1) -> DataFrame:
         """Each word with its ``bucket`` in every table. A bucket holds at least twice ``depth`` words, or all."""
