@@ -1,5 +1,6 @@
 """The toxicity classifier, judged on held-out texts. The insults are invented words."""
 
+import re
 import zlib
 from collections import Counter
 
@@ -33,10 +34,10 @@ def flagged(docs, model):
 
 
 def test_ngrams_stay_within_their_text_and_span_every_window():
-    texts = ["Ab\tc", "", prose(20_000, 0), "ab c"]
+    texts = ["Ab\tc", "", prose(20_000, 0), "ab c", "AB¿C"]
     rows, slots = NgramFinder((2, 3)).find(pa.array(texts))
-    assert slots[rows == 0].tolist() == slots[rows == 3].tolist()
-    padded = f"   {texts[2].replace(chr(10), ' ')}  "
+    assert slots[rows == 0].tolist() == slots[rows == 3].tolist() == slots[rows == 4].tolist()
+    padded = re.sub(r"[\n,.]", " ", f"   {texts[2]}  ")
     distinct = {padded[start : start + order] for order in (2, 3) for start in range(len(padded) - 2)}
     assert len(distinct) - 2 <= (rows == 2).sum() <= len(distinct)
 
@@ -51,6 +52,16 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_found(spark, model):
     assert flagged(documents(spark, [clean, f"{clean} zworkhead la"]), model) == [False, True]
 
 
+def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
+    def text(number):
+        return f"{prose(20, number)}{'snorp! ' * (1 + 2 * (number % 2))}{prose(20, -number)}"
+
+    model = train_toxicity(frame(spark, EXAMPLES, [(text(number), number % 2) for number in range(200)]))
+    scattered = " snorp ".join(prose(10, seed) for seed in range(4))
+    once, thrice = (row[2] for row in rows_of(score_toxicity(documents(spark, [text(1000), scattered]), model)))
+    assert once < min(thrice / 2, 0.5)
+
+
 def test_odd_texts_are_clean_and_clashing_columns_pass_through(spark, model):
     scored = score_toxicity(with_clashes(documents(spark, ODD_TEXTS), "score", "label"), model)
     scores = [row[2] for row in rows_of(scored)]

@@ -1,5 +1,6 @@
-"""Hashed character n-grams of whole texts, without regard to case or to the kind of white space."""
+"""Hashed character n-grams of whole texts, without regard to case; white space and punctuation count as blanks."""
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,8 +45,7 @@ class NgramFinder:
         return pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
 
     def _build_tables(self) -> None:
-        characters = map(chr, range(PLANE))
-        self._folded = np.array([ord(" " if one.isspace() else one.lower()[0]) for one in characters], np.uint32)
+        self._folded = np.array([ord(_fold(chr(point))) for point in range(PLANE)], np.uint32)
         slots = np.arange(1 << SLOT_BITS, dtype=np.int32) if self._slots is None else self._slots
         self._features = np.full(1 << SLOT_BITS, -1, np.int32)
         self._features[slots] = np.arange(len(slots), dtype=np.int32)
@@ -61,6 +61,11 @@ class NgramFinder:
                 yield hashes >> (32 - SLOT_BITS)
 
 
+def _fold(character: str) -> str:
+    is_blank = character.isspace() or unicodedata.category(character).startswith("P")
+    return " " if is_blank else character.lower()[0]
+
+
 def _at_most(values: np.ndarray, most: int) -> np.ndarray:
     """The values in rising order, with no more than ``most`` of each."""
     values = np.sort(values)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.functions.numbers import total
-from wordtide.llm.arrays import offsets_of
+from wordtide.llm.arrays import offsets_of, starts_run
 from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, whole_text
 from wordtide.llm.char_ngrams import SLOT_BITS, NgramFinder
 from wordtide.operators.skew import Lookup
@@ -31,12 +32,32 @@ _SIGNIFICANT = 16.0
 _FEWEST_FEATURES = 128
 
 
+@dataclass(frozen=True)
+class ScaledNgrams:
+    """The n-grams that ``finder`` knows, with their log-count ``ratios`` and occurrences per byte of clean text."""
+
+    finder: NgramFinder
+    ratios: np.ndarray
+    clean_rates: np.ndarray
+
+    def values(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of the texts, the features in them and their values: the count times the ratio.
+
+        A value is discounted by the chance that a clean text of that length holds the n-gram as well.
+        Otherwise ordinary n-grams would add up until every very long text seemed toxic.
+        """
+        rows, features = self.finder.find(texts, _MOST_PER_TEXT)
+        firsts = np.flatnonzero(starts_run(rows) | starts_run(features))
+        rows, features, counts = rows[firsts], features[firsts], np.diff(firsts, append=len(rows))
+        by_chance = self.clean_rates[features] * pc.binary_length(texts).to_numpy()[rows]
+        return rows, features, counts * self.ratios[features] * np.exp(-by_chance)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log-odds are ``bias`` plus the ``weights`` of the hashed n-gram ``slots`` that occur in it."""
+    """A text's log-odds are ``bias`` plus the values of its ``ngrams`` times their ``weights``."""
 
-    orders: tuple[int, ...]
-    slots: np.ndarray
+    ngrams: ScaledNgrams
     weights: np.ndarray
     bias: float
 
@@ -56,26 +77,33 @@ def train_toxicity(
 
     The first pass counts the n-grams of the given ``orders`` per class. The model uses up to ``features``
     of those that are significantly commoner in toxic texts, and none that mark clean ones, so that
-    harmless words cannot buy back an insult. The second pass gives each present n-gram its log-count
-    ratio as its value and fits the regression, with ``penalty`` on the squared weights.
+    harmless words cannot buy back an insult. The second pass scales each n-gram's count in a text by
+    its log-count ratio and fits the regression, with ``penalty`` on the squared weights.
 
     Null labels are skipped, null texts are empty, repeated rows count each time, and other columns are
     ignored. Without examples of both classes the model scores every text by the smoothed share of toxic
     examples, which is below one half if there are none at all.
     """
     examples = examples.select(whole_text("text"), (F.col("label").cast("int") != 0).cast("int").alias("label"))
-    examples, measured = materialize_measured(examples.dropna(subset="label"), size=F.count("*"), toxic=total("label"))
+    examples, measured = materialize_measured(
+        examples.dropna(subset="label"),
+        size=F.count("*"),
+        toxic=total("label"),
+        bytes=total(F.octet_length("text")),
+        clean_bytes=total(F.octet_length("text"), where=F.col("label") == 0),
+    )
     toxic, clean = measured["toxic"], measured["size"] - measured["toxic"]
 
     chosen = _log_count_ratios(examples, orders).orderBy(F.desc("evidence"), "slot").limit(features).toArrow()
     chosen = chosen.slice(0, max(_FEWEST_FEATURES, (chosen["evidence"].to_numpy() >= _SIGNIFICANT).sum()))
-    slots, ratios = chosen["slot"].to_numpy(), chosen["ratio"].to_numpy()
-    if not len(slots):
-        return ToxicityModel(orders, slots, ratios, math.log((toxic + 0.5) / (clean + 1)))
+    rates = _clean_rates(chosen, measured["clean_bytes"], measured["bytes"])
+    ngrams = ScaledNgrams(NgramFinder(orders, chosen["slot"].to_numpy()), chosen["ratio"].to_numpy(), rates)
+    if not len(chosen):
+        return ToxicityModel(ngrams, np.empty(0), math.log((toxic + 0.5) / (clean + 1)))
 
     regression = LogisticRegression(regParam=penalty / measured["size"], standardization=False, maxIter=50, tol=1e-4)
-    fitted = regression.fit(_scaled_features(examples, NgramFinder(orders, slots), ratios))
-    return ToxicityModel(orders, slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    fitted = regression.fit(_scaled_features(examples, ngrams))
+    return ToxicityModel(ngrams, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -84,18 +112,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     Only the text counts, so equal texts score equally. A null text scores as an empty one, an empty
     table stays empty, and other columns pass through, except that an earlier ``score`` is replaced.
     """
-    finder = NgramFinder(model.orders, model.slots)
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, features = finder.find(texts)
-        log_odds = model.bias + np.bincount(rows, model.weights[features], len(texts))
+        rows, features, values = model.ngrams.values(texts)
+        log_odds = model.bias + np.bincount(rows, values * model.weights[features], len(texts))
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
     return docs.withColumn("score", per_text(text, score, "double", _BLOCK_BYTES))
 
 
 def _log_count_ratios(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame:
-    """The ``ratio`` of each ``slot`` that is commoner in toxic texts, and the ``evidence`` for that (G statistic)."""
+    """Each ``slot`` that is commoner in toxic texts: its counts, ``ratio`` and ``evidence`` (G statistic)."""
     finder = NgramFinder(orders)
 
     def count(batches):
@@ -119,21 +146,28 @@ def _log_count_ratios(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame
 
     ratio = F.log1p(F.col("toxic") / shares["toxic"]) - F.log1p(F.col("clean") / shares["clean"])
     marking = counts.where(F.col("toxic") > expected("toxic"))
-    return marking.select("slot", ratio.alias("ratio"), (surprise("toxic") + surprise("clean")).alias("evidence"))
+    evidence = surprise("toxic") + surprise("clean")
+    return marking.select("slot", "clean", "toxic", ratio.alias("ratio"), evidence.alias("evidence"))
+
+
+def _clean_rates(chosen: pa.Table, clean_bytes: int, all_bytes: int) -> np.ndarray:
+    """Each n-gram's occurrences per byte of clean text; where the classes may not differ at all, of any text."""
+    clean, toxic, evidence = (chosen[name].to_numpy() for name in ("clean", "toxic", "evidence"))
+    return np.where(evidence >= _SIGNIFICANT, clean / max(clean_bytes, 1), (clean + toxic) / max(all_bytes, 1))
 
 
-def _scaled_features(examples: DataFrame, finder: NgramFinder, ratios: np.ndarray) -> DataFrame:
+def _scaled_features(examples: DataFrame, ngrams: ScaledNgrams) -> DataFrame:
     """Each example's ``label`` and sparse vector of ``features``."""
 
     def vectorize(batches):
         for texts, block in text_blocks(batches, _BLOCK_BYTES):
-            rows, features = finder.find(texts)
+            rows, features, values = ngrams.values(texts)
             offsets = pa.array(offsets_of(np.bincount(rows, minlength=len(texts))), pa.int32())
             vectors = struct_of(
                 type=np.zeros(len(texts), np.int8),
-                size=np.full(len(texts), len(ratios), np.int32),
+                size=np.full(len(texts), len(ngrams.ratios), np.int32),
                 indices=pa.ListArray.from_arrays(offsets, features.astype(np.int32)),
-                values=pa.ListArray.from_arrays(offsets, ratios[features]),
+                values=pa.ListArray.from_arrays(offsets, values),
             )
             yield pa.record_batch({"label": block["label"], "features": vectors})
 
