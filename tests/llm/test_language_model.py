@@ -4,17 +4,18 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words_of, write_tables
-from tests.support import rows_of
+from tests.support import frame, rows_of
+from wordtide import settings
 from wordtide.llm import queries
-from wordtide.llm.context_mixing import ContextModel, score_texts, train_context_model
-from wordtide.llm.task_sums import sum_over_tasks
+from wordtide.llm.bit_mixer import Counters, Mixer
+from wordtide.llm.context_mixing import score_texts, train_context_model
 from wordtide.llm.unigram import unigram_scores
 
 
@@ -36,6 +37,18 @@ def gram(context: bytes, byte: int) -> int:
     return int.from_bytes(context[-4:].rjust(4, b"\xff") + bytes([byte]), "little")
 
 
+def grams_of(text: str | None) -> list[int]:
+    read = " ".join(words_of(text)).encode() + b"\xff"
+    return [gram(read[:at], byte) for at, byte in enumerate(read)]
+
+
+def in_one_process(model):
+    """The code lengths of grams as a function that holds all counts."""
+    grams, counts = np.array(rows_of(model.counts)).T
+    counters = [Counters(grams, counts, order, 4) for order in model.mixer.orders]
+    return lambda asked: model.mixer.code_lengths(np.array(asked), counters)
+
+
 def bits_per_byte(spark, model, texts):
     return [row[-1] for row in rows_of(score_texts(documents(spark, texts), model))]
 
@@ -63,16 +76,38 @@ def test_only_training_documents_are_counted(spark, tmp_path):
 
 @pytest.mark.parametrize("context", [b"", b"ba ce", b"never seen"])
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
-    lengths = model.code_lengths(np.array([gram(context, byte) for byte in range(256)], np.uint64))
+    lengths = in_one_process(model)([gram(context, byte) for byte in range(256)])
     assert (2**-lengths).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_a_score_is_the_sum_over_the_bytes_of_the_whole_text(spark, model):
-    texts = [*ODD_TEXTS, prose(200, -1)]
-    for text, (*_, score, per_byte) in zip(texts, rows_of(score_texts(documents(spark, texts), model))):
-        read = " ".join(words_of(text)).encode() + b"\xff"
-        bits = model.code_lengths(np.array([gram(read[:at], byte) for at, byte in enumerate(read)], np.uint64)).sum()
-        assert (score, per_byte) == pytest.approx((-bits * math.log10(2), bits / len(read)), rel=1e-5)
+@pytest.mark.parametrize("order", [0, 1, 4])
+def test_counters_hold_the_bits_that_followed_each_context(order):
+    def path(one, bits):
+        return (one & 0xFFFFFFFF) >> 8 * (4 - order), one >> 40 - bits
+
+    seen, asked = Counter(grams_of(prose(200, 0) + "é 中文")), grams_of(prose(5, 1) + "è 中")
+    found = Counters(np.array(list(seen)), np.array(list(seen.values())), order, 4).of(np.array(asked))
+    for bit in range(8):
+        after = Counter((path(one, bit), one >> 39 - bit & 1) for one in seen.elements())
+        assert found[bit].tolist() == [[after[path(one, bit), value] for value in (0, 1)] for one in asked]
+
+
+def test_every_gram_is_counted_exactly_however_small_the_tasks_tables_are(spark):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(100, seed) for seed in range(20))]
+    model = train_context_model(documents(spark, texts).repartition(5), table_bits=8)
+    expected = Counter(one for text in texts for one in grams_of(text))
+    assert dict(rows_of(model.counts)) == expected and model.size == len(expected) > 2**8
+
+
+@pytest.mark.parametrize("common_grams", [0, 300, 1_000_000])
+def test_a_score_is_the_sum_over_the_bytes_of_the_whole_text(large_cluster, model, common_grams):
+    large_cluster.conf.set(settings.ROWS_PER_TASK, "2000")
+    model = replace(model, counts=frame(large_cluster, "gram bigint, count bigint", rows_of(model.counts)))
+    texts, code_lengths = [*ODD_TEXTS, *ODD_TEXTS, prose(200, -1)], in_one_process(model)
+    scored = rows_of(score_texts(documents(large_cluster, texts), model, common_grams))
+    for text, (*_, score, per_byte) in zip(texts, scored, strict=True):
+        bits = code_lengths(grams_of(text))
+        assert (score, per_byte) == pytest.approx((-bits.sum() * math.log10(2), bits.mean()), rel=1e-5)
 
 
 def test_a_text_of_several_windows_is_scored_to_its_end(spark, model):
@@ -88,8 +123,7 @@ def test_unseen_prose_costs_less_than_its_shuffled_letters(spark, model):
 
 
 def test_learned_mixing_beats_an_even_mix_of_the_same_counts(spark, model):
-    even = ContextModel.untrained(model.orders, 18)
-    even.counts = model.counts
+    even = replace(model, mixer=Mixer.untrained(model.mixer.orders))
     texts = [prose(2000, 999)]
     assert bits_per_byte(spark, model, texts)[0] < bits_per_byte(spark, even, texts)[0]
 
@@ -97,7 +131,7 @@ def test_learned_mixing_beats_an_even_mix_of_the_same_counts(spark, model):
 def test_the_order_in_which_rows_reach_a_task_does_not_matter(spark):
     docs = documents(spark, [prose(50, seed) for seed in range(50)]).repartition(1)
     one, other = (train_context_model(docs.sortWithinPartitions(order), table_bits=12) for order in ("doc_id", "text"))
-    assert (one.weights == other.weights).all() and (one.counts == other.counts).all()
+    assert (one.mixer.weights == other.mixer.weights).all() and rows_of(one.counts) == rows_of(other.counts)
 
 
 def test_without_training_every_byte_costs_eight_bits(spark, tmp_path):
@@ -105,12 +139,3 @@ def test_without_training_every_byte_costs_eight_bits(spark, tmp_path):
     scored = score_texts(with_clashes(documents(spark, ["abc"]), "score"), untrained)
     assert rows_of(scored) == [(0, "abc", pytest.approx(-32 * math.log10(2)), "clash", pytest.approx(8))]
     assert rows_of(queries.language_model_scores(spark, write_tables(tmp_path, documents=[]))) == []
-
-
-def test_arrays_of_many_tasks_are_added_in_levels(spark):
-    def compute(batches):
-        total = sum(pa.compute.sum(batch["id"]).as_py() for batch in batches)
-        return [np.arange(70_000) * total, np.ones(1)]
-
-    scaled, tasks = sum_over_tasks(spark.range(10, numPartitions=5), compute, fan_in=2)
-    assert scaled.tolist() == (45 * np.arange(70_000)).tolist() and tasks.tolist() == [5]

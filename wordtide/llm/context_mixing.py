@@ -6,129 +6,63 @@ refines the sum. See Mahoney, "Adaptive Weighing of Context Models for Lossless
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wordtide.llm.arrays import GOLDEN, raw_bytes, split_words, starts_run
+from wordtide import settings
+from wordtide.functions.hashes import hash_slot
+from wordtide.llm.arrays import offsets_of, starts_run
+from wordtide.llm.bit_mixer import Counters, Learner, Mixer, text_grams
 from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, texts_in_fixed_order
-from wordtide.llm.task_sums import sum_over_tasks
+from wordtide.llm.frequent import most_used
+from wordtide.operators.skew import Lookup
+from wordtide.sources.scratch import materialize, materialize_measured
 
-# A gram is a byte and the bytes before it. It shares 64 bits with the row of its text in the block.
+# A gram shares 64 bits with the row of its text in the block.
 _ROW_BITS = 16
 _MAX_ORDER = 5
 _BLOCK_BYTES = 2 * MEGABYTE
 
-# Ends every text and fills the context before its start; UTF-8 never uses this byte.
-_END = 0xFF
 
-_PRIOR_COUNT = np.float32(0.2)
-_CONFIDENCE_LEVELS = 8
-_KNOTS = 25
-_LEARNING_RATE = 0.05
-_GRAMS_PER_STEP = 2048
-_FIRST_STRETCH_BYTES = 256
-
-
-@dataclass
+@dataclass(frozen=True)
 class ContextModel:
-    """The state of the model; its size is set by its parameters, not by the corpus.
+    """A small ``mixer`` and a stored table of ``counts``, with one row for each of the corpus's ``size`` grams.
 
-    ``counts`` holds the zeros and ones seen in each hashed context, ``weights`` one set of mixing
-    weights per gate, and ``refinement`` a correction of the log-odds per partial byte and knot.
+    The table grows with the corpus, and neither a task nor the application holds all of it.
     """
 
-    orders: tuple[int, ...]
-    counts: np.ndarray
-    weights: np.ndarray
-    refinement: np.ndarray
-
-    @classmethod
-    def untrained(cls, orders: tuple[int, ...], table_bits: int) -> "ContextModel":
-        """A model to which every bit is a coin toss."""
-        gates = len(orders) * _CONFIDENCE_LEVELS * 2
-        weights = np.full((gates, len(orders)), 1 / len(orders), np.float32)
-        return cls(orders, np.zeros((1 << table_bits, 2), np.uint32), weights, np.zeros(256 * _KNOTS, np.float32))
-
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that the last byte of each gram costs."""
-        steps = np.array_split(grams, math.ceil(len(grams) / _GRAMS_PER_STEP))
-        return np.concatenate([_Prediction(self, step).code_lengths() for step in steps])
-
-
-class _Prediction:
-    """The model's view of some grams. Its arrays are indexed by [order,] bit of the byte, and gram."""
-
-    def __init__(self, model: ContextModel, grams: np.ndarray):
-        longest = max(model.orders)
-        byte = (grams >> (8 * longest)).astype(np.int32) | 256
-        shifts = np.arange(8, 0, -1, dtype=np.int32)[:, None]
-        partial_byte, self.bits = byte >> shifts, byte >> (shifts - 1) & 1
-        self.slots = np.stack([_slots(grams, byte, order, longest, len(model.counts)) for order in model.orders])
-
-        counts = model.counts.take(self.slots, axis=0).astype(np.float32, copy=False)
-        zeros, ones = counts[..., 0], counts[..., 1]
-        self.inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        self.gates = _gates(zeros, ones)
-        mixed = np.einsum("obg,bgo->bg", self.inputs, model.weights.take(self.gates, axis=0))
-
-        place = np.clip(mixed + _KNOTS // 2, 0, _KNOTS - 1.001)
-        knot = np.floor(place)
-        self.knots, self.upper_share = partial_byte * _KNOTS + knot.astype(np.int32), place - knot
-        lower, upper = model.refinement.take(self.knots), model.refinement.take(self.knots + 1)
-        self.log_odds = np.clip(mixed + lower + self.upper_share * (upper - lower), -16, 16)
-
-    def errors(self) -> np.ndarray:
-        """Each bit less the probability that it is 1."""
-        return self.bits.astype(np.float32) - 1 / (1 + np.exp(-self.log_odds))
-
-    def code_lengths(self) -> np.ndarray:
-        """The bits that each gram's byte costs."""
-        against = np.where(self.bits, -self.log_odds, self.log_odds)
-        return np.log1p(np.exp(against)).sum(axis=0, dtype=np.float64) / math.log(2)
-
-
-class _Learner:
-    """Reads text once. Each stretch is predicted before it is counted, so the mixer learns from true forecasts."""
-
-    def __init__(self, model: ContextModel):
-        self.model, self.bytes_read = model, 0
-        self.gate_uses = np.zeros(len(model.weights))
-        self._weight_squares, self._knot_squares = np.ones(model.weights.shape), np.ones(model.refinement.shape)
-
-    def read(self, grams: np.ndarray) -> None:
-        """Learn from the next grams, in stretches that grow as the model settles."""
-        while len(grams):
-            length = min(max(_FIRST_STRETCH_BYTES, self.bytes_read // 4), 2 * _BLOCK_BYTES)
-            stretch, grams = np.sort(grams[:length]), grams[length:]
-            first = np.flatnonzero(starts_run(stretch))
-            self._learn(stretch[first], np.diff(first, append=len(stretch)).astype(np.uint32))
-            self.bytes_read += len(stretch)
-
-    def _learn(self, grams: np.ndarray, times: np.ndarray) -> None:
-        steps, seen = math.ceil(len(grams) / _GRAMS_PER_STEP), []
-        for step in range(steps):
-            prediction = _Prediction(self.model, grams[step::steps])
-            self._adapt(prediction, times[step::steps].astype(np.float32))
-            seen.append((2 * prediction.slots + prediction.bits, times[step::steps]))
-        for cells, repeats in seen:
-            np.add.at(self.model.counts.reshape(-1), cells.ravel(), np.broadcast_to(repeats, cells.shape).ravel())
-
-    def _adapt(self, prediction: _Prediction, times: np.ndarray) -> None:
-        """One AdaGrad step down the code length, for the mixer and for the probability map."""
-        model, errors = self.model, (prediction.errors() * times).ravel()
-        gates, knots = prediction.gates.ravel().astype(np.intp), prediction.knots.ravel().astype(np.intp)
-        self.gate_uses += np.bincount(gates, np.tile(times, 8), len(self.gate_uses))
-
-        slopes = [np.bincount(gates, errors * inputs.ravel(), len(model.weights)) for inputs in prediction.inputs]
-        _descend(model.weights, np.stack(slopes, axis=1), self._weight_squares)
-        upper = np.bincount(knots, errors * prediction.upper_share.ravel(), len(model.refinement))
-        lower = np.bincount(knots, errors, len(model.refinement)) - upper
-        _descend(model.refinement, lower + np.roll(upper, 1), self._knot_squares)
+    mixer: Mixer
+    counts: DataFrame
+    size: int
+
+    def code_lengths(self, grams: DataFrame) -> DataFrame:
+        """Add to rows of ``gram`` and ``uses`` the ``bits`` that the gram's last byte costs.
+
+        Grams meet the counts in shards by the two bytes before their last, so a shard holds all that their
+        longer contexts have seen. However common two bytes are, they end only 2^24 grams at the default
+        orders. The shorter contexts come from the counts of byte pairs, 65,536 at most.
+        """
+        mixer, longest = self.mixer, max(self.mixer.orders)
+        pair = F.col("gram").bitwiseAND(0xFFFF << 8 * max(longest - 1, 0))
+        pairs = [column.to_numpy() for column in self.counts.groupBy(pair).sum("count").toArrow()]
+
+        def price(rows):
+            own, asked = [rows["gram"].to_numpy(), rows["count"].to_numpy()], rows.filter(pc.field("count") == 0)
+            counters = [Counters(*(pairs if order < 2 else own), order, longest) for order in mixer.orders]
+            bits = mixer.code_lengths(asked["gram"].to_numpy(), counters)
+            return pa.table({"gram": asked["gram"], "uses": asked["uses"], "bits": bits})
+
+        grams, measured = materialize_measured(grams.select("gram", F.col("uses").cast("bigint")), size=F.count("*"))
+        rows = self.counts.withColumn("uses", F.lit(0)).unionByName(grams.withColumn("count", F.lit(0)))
+        shards = settings.tasks_for(rows.sparkSession, (self.size + measured["size"]) * len(mixer.orders))
+        two_bytes = F.col("gram").bitwiseAND(0xFFFF << 8 * max(longest - 2, 0))
+        rows = rows.withColumn("shard", hash_slot(two_bytes, slots=shards).cast("int")).repartitionById(shards, "shard")
+        return rows.groupBy("shard").applyInArrow(price, "gram bigint, uses bigint, bits double")
 
 
 def train_context_model(
@@ -137,9 +71,9 @@ def train_context_model(
     """Learn from every byte of every text, with one predictor for each context length in ``orders``.
 
     The model reads a text as its words, with A-Z lower-cased, joined by single spaces and followed by
-    an end mark. Each task learns online from its own texts. Then the tasks' counts are added up, and
-    their weights are averaged by how much they were used; so the weights, though not the counts, depend
-    slightly on the partitioning. The contexts are hashed into ``2 ** table_bits`` pairs of counts.
+    an end mark. Each task learns online from its own texts, with ``2 ** table_bits`` counters as its
+    working memory. Then the tasks' exact counts are added up in a table, and their weights are averaged by
+    how much they were used; so the weights, though not the counts, depend slightly on the partitioning.
 
     Null texts are empty, repeated rows count each time, and no rows give a model of 8 bits per byte.
     """
@@ -148,92 +82,94 @@ def train_context_model(
     orders = tuple(sorted(set(orders)))
 
     def learn(batches):
-        learner = _Learner(ContextModel.untrained(orders, table_bits))
+        learner = Learner(orders, table_bits)
         for texts, _ in text_blocks(batches, _BLOCK_BYTES):
-            for grams, _ in _grams(texts, max(orders)):
-                learner.read(grams)
-        if not learner.bytes_read:
-            return []
-        own, uses, read = learner.model, learner.gate_uses[:, None], np.array([float(learner.bytes_read)])
-        return [own.counts, own.weights * uses, uses, own.refinement * read, read]
-
-    model = ContextModel.untrained(orders, table_bits)
-    if sums := sum_over_tasks(texts_in_fixed_order(docs, text), learn):
-        counts, weights, uses, refinement, read = sums
-        model.counts = counts.reshape(-1, 2)
-        np.divide(weights.reshape(model.weights.shape), uses[:, None], out=model.weights, where=uses[:, None] > 0)
-        model.refinement = refinement / read
-    return model
-
-
-def score_texts(docs: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
+            for grams, _ in text_grams(texts, max(orders)):
+                yield from (_tallies(distinct, times, 0.0) for distinct, times in learner.read(grams))
+        own = learner.mixer
+        uses = np.append(np.repeat(learner.gate_uses, len(orders)), np.full(len(own.refinement), learner.bytes_read))
+        yield _tallies(np.arange(-len(uses), 0), uses, np.append(own.weights, own.refinement))
+
+    tallies = texts_in_fixed_order(docs, text).mapInArrow(learn, "key bigint, count bigint, weighted double")
+    tallies = tallies.groupBy("key").agg(F.sum("count").alias("count"), F.sum("weighted").alias("weighted"))
+    is_gram = F.col("key") >= 0
+    tallies, measured = materialize_measured(tallies, size=F.count_if(is_gram))
+    counts = tallies.where(is_gram).select(F.col("key").alias("gram"), "count")
+    return ContextModel(_mean_mixer(tallies.where(~is_gram), orders), counts, measured["size"])
+
+
+def score_texts(docs: DataFrame, model: ContextModel, common_grams: int = 1 << 20, text: str = "text") -> DataFrame:
     """Add ``score``, the log10 probability of the whole text with its end, and ``bits_per_byte``.
 
+    Up to ``common_grams`` of the most frequent grams are broadcast and scored where the text lies; the
+    others are shuffled to their counts. That number changes only the cost. All columns are stored on the
+    way, so where the texts are not needed afterwards, drop them between ``begin_scores`` and ``finish_scores``.
+
     Scoring leaves the model unchanged, so a text's score does not depend on the rows around it, and
-    nothing is shuffled. A null or empty text is the end mark alone. An empty table stays empty. Other
+    repeated rows score alike. A null or empty text is the end mark alone. An empty table stays empty. Other
     columns pass through, except that those with the two new names are replaced.
     """
-    state = docs.sparkSession.sparkContext.broadcast([getattr(model, field.name) for field in fields(model)])
-
-    def score(texts: pa.Array) -> pa.Array:
-        shared, bits, lengths = ContextModel(*state.value), np.zeros(len(texts)), np.zeros(len(texts))
-        for grams, rows in _grams(texts, max(shared.orders)):
-            # Sorting brings equal grams together, so that each is predicted once.
-            keys = grams << _ROW_BITS | rows
-            keys.sort()
-            rows = keys.astype(np.uint16)
-            keys >>= _ROW_BITS
-            first = np.flatnonzero(starts_run(keys))
-            costs = np.repeat(shared.code_lengths(keys[first]), np.diff(first, append=len(keys)))
-            bits += np.bincount(rows, costs, len(texts))
-            lengths += np.bincount(rows, minlength=len(texts))
-        return struct_of(score=-bits * math.log10(2), bits_per_byte=bits / lengths)
-
-    scored = per_text(text, score, "score double, bits_per_byte double", _BLOCK_BYTES)
-    return docs.withColumns({name: scored[name] for name in ("score", "bits_per_byte")})
-
-
-def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Window by window, every byte to predict with the ``order`` bytes before it below it, and its text's row."""
-    data, offsets = raw_bytes(pc.binary_join(split_words(texts), " "))
-    marks = np.concatenate([np.repeat(offsets[:-1], order), offsets[1:], np.full(7, len(data))])
-    stream = np.insert(data, marks, _END)
-    lengths = np.diff(offsets) + order + 1
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint16), lengths)
-    is_gram = np.ones(len(rows), bool)
-    is_gram[(np.cumsum(lengths)[:, None] - np.arange(1, order + 1)).ravel()] = False
-
-    eight_bytes = np.ndarray(len(rows), "<u8", stream, strides=(1,))
-    for start in range(0, len(rows) - order, 2 * _BLOCK_BYTES):
-        window = slice(start, start + 2 * _BLOCK_BYTES)
-        grams = eight_bytes[window][is_gram[window]]
-        grams &= (1 << 8 * (order + 1)) - 1
-        yield grams, rows[window][is_gram[window]]
-
-
-def _slots(grams: np.ndarray, byte: np.ndarray, order: int, longest: int, size: int) -> np.ndarray:
-    """The counter of each bit in the context of one order. Those of a half byte lie together, for the CPU cache."""
-    context = grams >> (8 * (longest - order)) & ((1 << 8 * order) - 1)
-    shifts, halves = np.arange(4, 0, -1, dtype=np.int32)[:, None], []
-    for known, half in ((np.zeros_like(byte), byte >> 4), (byte >> 4, byte & 15 | 16)):
-        hashed = (context << 8 | (known << 3 | order).astype(np.uint64)) * GOLDEN
-        line = (hashed ^ hashed >> 32) * GOLDEN >> (65 - size.bit_length())
-        halves.append(line.astype(np.int32) ^ half >> shifts)
-    return np.concatenate(halves)
-
-
-def _gates(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Choose weight sets by the longest context that was seen, how often it was, and whether it ever varied."""
-    depth, fewer, more = np.zeros(zeros.shape[1:], np.int32), np.minimum(zeros, ones), np.maximum(zeros, ones)
-    rarer, commoner = fewer[0], more[0]
-    for level in range(1, len(zeros)):
-        seen = more[level] > 0
-        depth[seen] = level
-        rarer, commoner = np.where(seen, fewer[level], rarer), np.where(seen, more[level], commoner)
-    confidence = np.minimum(np.log(2 * commoner + 1), _CONFIDENCE_LEVELS - 1).astype(np.int32)
-    return (depth * _CONFIDENCE_LEVELS + confidence) * 2 + (rarer > 0)
-
-
-def _descend(values: np.ndarray, slopes: np.ndarray, squares: np.ndarray) -> None:
-    squares += slopes * slopes
-    values += _LEARNING_RATE * slopes / np.sqrt(squares)
+    return finish_scores(begin_scores(docs, model, common_grams, text), model)
+
+
+def begin_scores(docs: DataFrame, model: ContextModel, common_grams: int = 1 << 20, text: str = "text") -> DataFrame:
+    """Add an unfinished ``score``: the text's ``bytes``, the ``bits`` of its common grams, and the ``others``."""
+    common = model.code_lengths(most_used(model.counts.toDF("gram", "uses"), common_grams)).toArrow().sort_by("gram")
+    # The last entry lies beyond every gram, so that every search ends on one.
+    known = np.append(common["gram"].to_numpy(), -1).view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast((known, np.append(common["bits"].to_numpy(), 0)))
+    longest = max(model.mixer.orders)
+    returns = "bytes bigint, bits double, others array<struct<gram: bigint, times: bigint>>"
+    begun = per_text(text, lambda texts: _add_up(texts, longest, *shared.value), returns, _BLOCK_BYTES)
+    return docs.withColumn("score", begun)
+
+
+def finish_scores(begun: DataFrame, model: ContextModel) -> DataFrame:
+    """Turn the ``score`` of ``begin_scores`` into the two columns of ``score_texts``; the texts are not needed."""
+    rows = materialize(begun.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    others = rows.select("number", F.inline("row.score.others"))
+    priced = Lookup(model.code_lengths(others.groupBy("gram").agg(F.count("*").alias("uses"))), ["gram"], "uses")
+    rare = priced.join(others, spread_by="number").groupBy("number")
+    rare = rare.agg(F.sum(F.col("times") * F.col("bits")).alias("rare_bits"))
+
+    rows = rows.withColumn("row", F.col("row").dropFields("score.others")).join(rare, "number", "left")
+    bits = F.col("row.score.bits") + F.zeroifnull("rare_bits")
+    row = F.col("row").withField("bits_per_byte", bits / F.col("row.score.bytes"))
+    return rows.select(row.withField("score", -bits * math.log10(2)).alias("row")).select("row.*")
+
+
+def _tallies(keys: np.ndarray, counts: np.ndarray, values: np.ndarray | float) -> pa.RecordBatch:
+    """What a task has learned. A key is a gram, or if negative, the place of one of the mixer's ``values``."""
+    return pa.record_batch({"key": keys.view(np.int64), "count": counts.astype(np.int64), "weighted": counts * values})
+
+
+def _mean_mixer(tallies: DataFrame, orders: tuple[int, ...]) -> Mixer:
+    """The average of the tasks' mixers, from a few thousand rows; a value that none used stays as it began."""
+    start = Mixer.untrained(orders)
+    values = np.append(start.weights, start.refinement)
+    places, means = tallies.where(F.col("count") > 0).select("key", F.col("weighted") / F.col("count")).toArrow()
+    values[places.to_numpy()] = means.to_numpy()
+    weights, refinement = np.split(values, [start.weights.size])
+    return Mixer(orders, weights.reshape(start.weights.shape), refinement)
+
+
+def _add_up(texts: pa.Array, longest: int, known: np.ndarray, costs: np.ndarray) -> pa.Array:
+    """Per text, the sum of the ``costs`` of its ``known`` grams, and a tally of the others."""
+    bits, lengths, others = np.zeros(len(texts)), np.zeros(len(texts), np.int64), []
+    for grams, rows in text_grams(texts, longest):
+        # Sorting brings equal grams together, so that each is looked up once.
+        keys = grams << _ROW_BITS | rows
+        keys.sort()
+        grams, rows = keys >> _ROW_BITS, keys.astype(np.uint16)
+        first = np.flatnonzero(starts_run(grams))
+        places, times = np.searchsorted(known, grams[first]), np.diff(first, append=len(grams))
+        is_known = known[places] == grams[first]
+        bits += np.bincount(rows, np.repeat(costs[places] * is_known, times), len(texts))
+        lengths += np.bincount(rows, minlength=len(texts))
+        others.append(keys[np.repeat(~is_known, times)])
+
+    keys, times = np.unique(np.concatenate(others), return_counts=True)
+    rows = keys.astype(np.uint16)
+    tally = struct_of(gram=(keys >> _ROW_BITS).view(np.int64), times=times).take(np.argsort(rows, kind="stable"))
+    offsets = pa.array(offsets_of(np.bincount(rows, minlength=len(texts))), pa.int32())
+    return struct_of(bytes=lengths, bits=bits, others=pa.ListArray.from_arrays(offsets, tally))

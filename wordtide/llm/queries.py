@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.approximate_search import nearest_neighbours
 from wordtide.llm.blocks import ready_for_tasks
-from wordtide.llm.context_mixing import score_texts, train_context_model
+from wordtide.llm.context_mixing import begin_scores, finish_scores, train_context_model
 from wordtide.llm.exact_search import top_inner_products
 from wordtide.llm.mixing import cyclic_weights, plan_mixture, word_count
 from wordtide.llm.near_duplicates import similarity_groups
@@ -62,7 +62,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document by context mixing, beside that by word frequencies alone."""
     docs = _documents(spark, data_dir).select("doc_id", in_fold(LANGUAGE_TEST_FOLD).alias("held_out"), "text")
     is_training = ~F.col("held_out")
-    scored = unigram_scores(score_texts(docs, train_context_model(docs.where(is_training))), is_training)
+    model = train_context_model(docs.where(is_training))
+    # The baseline drops the texts, so both scores share one pass over them and none is stored.
+    scored = finish_scores(unigram_scores(begin_scores(docs, model), is_training), model)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.numbers import total
 from wordtide.llm.arrays import offsets_of, positions_in, run_indices, split_words
 from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, whole_text
+from wordtide.llm.frequent import most_used
 from wordtide.operators.skew import Lookup
 from wordtide.sources.scratch import materialize
 
@@ -37,7 +38,8 @@ def unigram_scores(docs: DataFrame, is_training: Column, common_words: int = 1 <
     words, kinds = vocabulary.table.agg(total("count"), F.count_if(F.col("count") > 0)).first()
     train_tokens, kinds = words + ends, kinds + (ends > 0)
 
-    scored = _score_common_words(text, _most_used(vocabulary.table, common_words))
+    short = vocabulary.table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    scored = _score_common_words(text, most_used(short, common_words).select("word", "count"))
     rows = docs.select(F.struct("*").alias("row"), scored.alias("common"))
     rows = rows.withColumn("row", F.col("row").withField("n_tokens", F.col("common.words") + 1).dropFields(text))
     rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
@@ -73,18 +75,6 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 
 
-def _most_used(vocabulary: DataFrame, most: int) -> DataFrame:
-    """At most so many short words, the most used ones. A histogram in powers of 1.1 finds the cut without a sort."""
-    short = vocabulary.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    level = F.floor(F.log(1.1, "uses"))
-    lowest, taken = math.inf, 0
-    for value, words in sorted(short.groupBy(level).count().collect(), reverse=True):
-        taken += words
-        if taken <= most:
-            lowest = value
-    return short.where(level >= lowest).select("word", "count")
-
-
 def _score_common_words(text: str, common: DataFrame) -> Column:
     """Per text its number of ``words``, the ``known`` and ``logs`` of the common ones, and the ``others``."""
     shared = common.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
