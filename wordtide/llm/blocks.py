@@ -53,7 +53,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
     for batch in batches:
         for rows in text_slices(batch["text"], block_bytes):
             yield batch["text"][rows].cast(pa.string()), batch[rows]
-        _release_memory()
+        release_memory()
 
 
 def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int) -> Column:
@@ -62,7 +62,7 @@ def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], return
     @F.arrow_udf(returns)
     def by_block(texts: pa.Array) -> pa.Array:
         results = [compute(texts[rows].cast(pa.string())) for rows in text_slices(texts, block_bytes)]
-        _release_memory()
+        release_memory()
         return pa.concat_arrays(results)
 
     return by_block(whole_text(text))
@@ -73,7 +73,7 @@ def struct_of(**fields) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. A worker serves many stages and would keep the peaks of them all."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

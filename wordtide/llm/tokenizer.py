@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from wordtide.llm.arrays import PLANE, code_points, offsets_of, packed, positions_in, python_strings, raw_bytes
-from wordtide.llm.blocks import MEGABYTE, text_slices
+from wordtide.llm.blocks import MEGABYTE, release_memory, text_slices
 
 BLOCK_BYTES = 2 * MEGABYTE
 
@@ -86,10 +86,15 @@ class Encoder:
         entries = positions_in(self._pieces, coded.dictionary)
         new = coded.dictionary.filter(entries < 0)
         entries[entries < 0] = len(self._pieces) + np.arange(len(new))
-        encoded = [self._encode(new[rows]) for rows in text_slices(new, _BATCH_BYTES)]
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
+        self._remember(new, [self._encode(new[rows]) for rows in text_slices(new, _BATCH_BYTES)])
         return entries[coded.indices.to_numpy()], first_pieces
 
+    def _remember(self, pieces: pa.Array, ids: list[pa.Array]) -> None:
+        """Add to the store. Each copy is larger than the last, so Arrow's own pool would keep old ones unused."""
+        self._pieces = pa.concat_arrays([self._pieces, pieces], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, *ids], pa.system_memory_pool())
+        release_memory()
+
     def _encode(self, pieces: pa.Array) -> pa.Array:
         """The ids of a batch of pieces.
 
