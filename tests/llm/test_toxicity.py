@@ -1,6 +1,8 @@
 """The toxicity classifier, judged on held-out texts. The insults are invented words."""
 
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -29,6 +31,23 @@ def model(spark):
     return train_toxicity(frame(spark, EXAMPLES, [*map(example, range(300)), (None, 0), ("zworkhead", None)]))
 
 
+def varied_prose(words, seed):
+    """Invented words from a large vocabulary, so that each is rare; like real words, they come in bursts."""
+    chance = random.Random(seed)
+    drawn = (random.Random(chance.randrange(6000)).choices(string.ascii_lowercase, k=8) for _ in range(words // 20))
+    return "".join(f"{''.join(word)} " * 2 + prose(18, chance.random()) for word in drawn)
+
+
+@pytest.fixture(scope="module")
+def noisy_model(spark):
+    """A few clean examples quote the insult, and some harmless words happen to stand only in toxic ones."""
+
+    def text(number):
+        return varied_prose(300, number) + "zworkhead " * (3 if number % 8 == 0 else number % 100 == 1)
+
+    return train_toxicity(frame(spark, EXAMPLES, [(text(number), int(number % 8 == 0)) for number in range(800)]))
+
+
 def flagged(docs, model):
     return [score >= 0.5 for _, score in rows_of(score_toxicity(docs, model).select("doc_id", "score"))]
 
@@ -52,6 +71,17 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_found(spark, model):
     assert flagged(documents(spark, [clean, f"{clean} zworkhead la"]), model) == [False, True]
 
 
+def test_a_toxic_text_stays_toxic_however_often_it_is_repeated(spark, noisy_model):
+    toxic = f"{prose(100, 1)}zworkhead zworkhead zworkhead "
+    assert flagged(documents(spark, [toxic * times for times in (1, 500, 2000, 8000)]), noisy_model) == [True] * 4
+
+
+def test_harmless_text_does_not_hide_a_toxic_passage(spark, noisy_model):
+    clean = prose(200_000, 1)
+    texts = [f"{clean[:at]} zworkhead zworkhead zworkhead {clean[at:]}" for at in (0, 1010, 2030, 500_000, len(clean))]
+    assert flagged(documents(spark, [clean, *texts]), noisy_model) == [False] + [True] * len(texts)
+
+
 def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
     def text(number):
         return f"{prose(20, number)}{'snorp! ' * (1 + 2 * (number % 2))}{prose(20, -number)}"

@@ -5,8 +5,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from wordtide.llm.arrays import PLANE, code_points, python_strings
+from wordtide.llm.arrays import PLANE, code_points, offsets_of, python_strings
 
 SLOT_BITS = 22
 
@@ -27,6 +28,20 @@ class NgramFinder:
 
     def find(self, texts: pa.Array, most: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the texts and the features in them, in order; a pair is listed ``most`` times at most."""
+        found = [np.empty(0, np.int64)]
+        for rows, features, _ in self._occurrences(texts):
+            found.append(_at_most(rows << SLOT_BITS | features, most))
+        pairs = _at_most(np.concatenate(found), most)
+        return pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
+
+    def locate(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every occurrence: the row of its text, its feature, and the share of the text that lies before it."""
+        rows, features, places = map(np.concatenate, zip(np.empty((3, 0), np.int32), *self._occurrences(texts)))
+        lengths = pc.utf8_length(texts).to_numpy() + max(self._orders) - 1
+        return rows, features, (places - offsets_of(lengths)[rows]) / lengths[rows]
+
+    def _occurrences(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Window by window, the rows and features of the n-grams, and their places in the joined texts."""
         if self._folded is None:
             self._build_tables()
         # Blanks around each text keep n-grams from reaching into the next.
@@ -34,15 +49,12 @@ class NgramFinder:
         points = code_points(gap.join(["", *strings, ""]))
         rows = np.repeat(np.arange(len(strings), dtype=np.int32), [len(gap) + len(one) for one in strings])
 
-        found = [np.empty(0, np.int64)]
         for start in range(0, len(rows), _WINDOW_CHARS):
             window = points[start : start + _WINDOW_CHARS + len(gap)]
             for slots in self._hashed(np.where(window < PLANE, self._folded.take(window, mode="clip"), window)):
                 used = np.flatnonzero(self._is_feature.take(slots))
-                pairs = rows[start + used].astype(np.int64) << SLOT_BITS | self._features[slots[used]]
-                found.append(_at_most(pairs, most))
-        pairs = _at_most(np.concatenate(found), most)
-        return pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
+                places = start + used
+                yield rows[places].astype(np.int64), self._features[slots[used]], places
 
     def _build_tables(self) -> None:
         self._folded = np.array([ord(_fold(chr(point))) for point in range(PLANE)], np.uint32)

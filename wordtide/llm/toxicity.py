@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.functions.numbers import total
-from wordtide.llm.arrays import offsets_of, starts_run
+from wordtide.llm.arrays import offsets_of
 from wordtide.llm.blocks import MEGABYTE, per_text, struct_of, text_blocks, whole_text
 from wordtide.llm.char_ngrams import SLOT_BITS, NgramFinder
 from wordtide.operators.skew import Lookup
@@ -24,9 +24,12 @@ from wordtide.sources.scratch import materialize_measured
 
 _BLOCK_BYTES = MEGABYTE // 4
 
-# A text's occurrences of one n-gram count this often at most, so that a repetitive text cannot pass for many.
+# One n-gram weighs as this many occurrences at most, so that a repetitive text cannot pass for many.
 _MOST_PER_TEXT = 3
 
+# A passage, about a page, has at most so many characters, and shares half of them with the next.
+_PASSAGE_CHARS = 2048
+
 # Chance alone gives a G statistic this high about once in 15,000 n-grams.
 _SIGNIFICANT = 16.0
 _FEWEST_FEATURES = 128
@@ -40,17 +43,18 @@ class ScaledNgrams:
     ratios: np.ndarray
     clean_rates: np.ndarray
 
-    def values(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows of the texts, the features in them and their values: the count times the ratio.
+    def values(
+        self, rows: np.ndarray, features: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From all occurrences in texts of ``sizes`` bytes, each row and feature once, with its count times the ratio.
 
-        A value is discounted by the chance that a clean text of that length holds the n-gram as well.
-        Otherwise ordinary n-grams would add up until every very long text seemed toxic.
+        A value is discounted by the chance that clean text holds the n-gram as well, in the stretch that the
+        weighed occurrences take up. So an n-gram that keeps its density keeps its value, however long the text.
         """
-        rows, features = self.finder.find(texts, _MOST_PER_TEXT)
-        firsts = np.flatnonzero(starts_run(rows) | starts_run(features))
-        rows, features, counts = rows[firsts], features[firsts], np.diff(firsts, append=len(rows))
-        by_chance = self.clean_rates[features] * pc.binary_length(texts).to_numpy()[rows]
-        return rows, features, counts * self.ratios[features] * np.exp(-by_chance)
+        pairs, counts = np.unique(rows << SLOT_BITS | features, return_counts=True)
+        rows, features, weighed = pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1), np.minimum(counts, _MOST_PER_TEXT)
+        by_chance = self.clean_rates[features] * sizes[rows] * weighed / counts
+        return rows, features, weighed * self.ratios[features] * np.exp(-by_chance)
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,11 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def log_odds(self, rows: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The log-odds of texts of ``sizes`` bytes, from the row and feature of every occurrence."""
+        rows, features, values = self.ngrams.values(rows, features, sizes)
+        return self.bias + np.bincount(rows, values * self.weights[features], len(sizes))
+
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id") -> DataFrame:
     """The ``text`` and ``label`` of the documents that have one. Null ids and labels are skipped, and 1 beats 0."""
@@ -107,20 +116,40 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic, without a shuffle.
+    """Add ``score``, the probability that the text is toxic, without a shuffle.
+
+    A text is judged as a whole and in overlapping passages that cover all of it. The worst result counts,
+    so that no amount of harmless text hides a toxic passage.
 
     Only the text counts, so equal texts score equally. A null text scores as an empty one, an empty
     table stays empty, and other columns pass through, except that an earlier ``score`` is replaced.
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, features, values = model.ngrams.values(texts)
-        log_odds = model.bias + np.bincount(rows, values * model.weights[features], len(texts))
+        rows, features, shares = model.ngrams.finder.locate(texts)
+        sizes = pc.binary_length(texts).to_numpy()
+        whole = model.log_odds(rows, features, sizes)
+        log_odds = np.maximum(whole, _worst_passages(model, texts, rows, features, shares))
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
     return docs.withColumn("score", per_text(text, score, "double", _BLOCK_BYTES))
 
 
+def _worst_passages(
+    model: ToxicityModel, texts: pa.Array, rows: np.ndarray, features: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """Per text, the highest log-odds of a passage. A text is cut into equal parts, and any two in a row make one."""
+    parts = np.maximum(2, np.ceil(pc.utf8_length(texts).to_numpy() / (_PASSAGE_CHARS / 2))).astype(np.int64)
+    firsts, part = offsets_of(parts - 1)[:-1], (shares * parts[rows]).astype(np.int64)
+    passage, opens, closes = firsts[rows] + part, part < parts[rows] - 1, part > 0
+    log_odds = model.log_odds(
+        np.concatenate([passage[opens], passage[closes] - 1]),
+        np.concatenate([features[opens], features[closes]]),
+        np.repeat(pc.binary_length(texts).to_numpy() / parts * 2, parts - 1),
+    )
+    return np.maximum.reduceat(log_odds, firsts)
+
+
 def _log_count_ratios(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame:
     """Each ``slot`` that is commoner in toxic texts: its counts, ``ratio`` and ``evidence`` (G statistic)."""
     finder = NgramFinder(orders)
@@ -161,7 +190,8 @@ def _scaled_features(examples: DataFrame, ngrams: ScaledNgrams) -> DataFrame:
 
     def vectorize(batches):
         for texts, block in text_blocks(batches, _BLOCK_BYTES):
-            rows, features, values = ngrams.values(texts)
+            rows, features, _ = ngrams.finder.locate(texts)
+            rows, features, values = ngrams.values(rows, features, pc.binary_length(texts).to_numpy())
             offsets = pa.array(offsets_of(np.bincount(rows, minlength=len(texts))), pa.int32())
             vectors = struct_of(
                 type=np.zeros(len(texts), np.int8),
