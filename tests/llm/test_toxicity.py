@@ -31,10 +31,11 @@ def model(spark):
     return train_toxicity(frame(spark, EXAMPLES, [*map(example, range(300)), (None, 0), ("zworkhead", None)]))
 
 
-def varied_prose(words, seed):
+def varied_prose(words, seed, vocabulary=6000):
     """Invented words from a large vocabulary, so that each is rare; like real words, they come in bursts."""
     chance = random.Random(seed)
-    drawn = (random.Random(chance.randrange(6000)).choices(string.ascii_lowercase, k=8) for _ in range(words // 20))
+    numbers = (chance.randrange(vocabulary) for _ in range(words // 20))
+    drawn = (random.Random(number).choices(string.ascii_lowercase, k=8) for number in numbers)
     return "".join(f"{''.join(word)} " * 2 + prose(18, chance.random()) for word in drawn)
 
 
@@ -82,6 +83,24 @@ def test_harmless_text_does_not_hide_a_toxic_passage(spark, noisy_model):
     assert flagged(documents(spark, [clean, *texts]), noisy_model) == [False] + [True] * len(texts)
 
 
+def test_chance_hits_do_not_add_up_in_long_varied_texts(spark):
+    # Toxic texts are dense in a hundred words that clean ones hold only now and then.
+    examples = [(varied_prose(300, at, 6000 if at % 8 else 100), int(at % 8 == 0)) for at in range(800)]
+    clean = [varied_prose(words, -words) for words in (50_000, 100_000, 170_000)]
+    toxic = [text + varied_prose(300, 1000, 100) for text in clean]
+    model = train_toxicity(frame(spark, EXAMPLES, examples))
+    assert flagged(documents(spark, clean + toxic), model) == [False] * 3 + [True] * 3
+
+
+def test_evidence_from_distant_passages_adds_up(spark):
+    def text(number):
+        return prose(400, number) + " ".join(INSULTS if number % 2 else [INSULTS[number % 3]] * (number % 100 == 0))
+
+    model = train_toxicity(frame(spark, EXAMPLES, [(text(number), number % 2) for number in range(600)]))
+    apart = [f"{prose(500, 1000 + at)}{insult} " for at, insult in enumerate(INSULTS)]
+    assert flagged(documents(spark, [*apart, "".join(apart)]), model) == [False, False, False, True]
+
+
 def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
     def text(number):
         return f"{prose(20, number)}{'snorp! ' * (1 + 2 * (number % 2))}{prose(20, -number)}"

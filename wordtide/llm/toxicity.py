@@ -30,6 +30,9 @@ _MOST_PER_TEXT = 3
 # A passage, about a page, has at most so many characters, and shares half of them with the next.
 _PASSAGE_CHARS = 2048
 
+# N-grams come by whole words, and words in bursts, so chance is granted this many times its expected evidence.
+_CHANCE_MARGIN = 2
+
 # Chance alone gives a G statistic this high about once in 15,000 n-grams.
 _SIGNIFICANT = 16.0
 _FEWEST_FEATURES = 128
@@ -37,11 +40,15 @@ _FEWEST_FEATURES = 128
 
 @dataclass(frozen=True)
 class ScaledNgrams:
-    """The n-grams that ``finder`` knows, with their log-count ``ratios`` and occurrences per byte of clean text."""
+    """The n-grams that ``finder`` knows, with their log-count ``ratios`` and occurrences per byte of clean text.
+
+    They were picked for being rare in the clean examples, so other clean text holds each ``unseen_rate`` more often.
+    """
 
     finder: NgramFinder
     ratios: np.ndarray
     clean_rates: np.ndarray
+    unseen_rate: float
 
     def values(
         self, rows: np.ndarray, features: np.ndarray, sizes: np.ndarray
@@ -56,6 +63,17 @@ class ScaledNgrams:
         by_chance = self.clean_rates[features] * sizes[rows] * weighed / counts
         return rows, features, weighed * self.ratios[features] * np.exp(-by_chance)
 
+    def clean_values(self, size: float) -> np.ndarray:
+        """About the value that each feature is expected to have in ``size`` bytes of clean text, by Poisson's law."""
+        by_chance, mean = self.clean_rates * size, (self.clean_rates + self.unseen_rate) * size
+        few = np.arange(_MOST_PER_TEXT)
+        shares = np.array([np.exp(-mean) * mean**count / math.factorial(count) for count in few])
+        # All higher counts are taken together, at their mean.
+        rest = np.maximum(1 - shares.sum(axis=0), np.finfo(float).eps)
+        many = np.maximum((mean - few @ shares) / rest, _MOST_PER_TEXT)
+        of_many = rest * _MOST_PER_TEXT * np.exp(-by_chance * _MOST_PER_TEXT / many)
+        return self.ratios * (few @ shares * np.exp(-by_chance) + of_many)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -106,7 +124,8 @@ def train_toxicity(
     chosen = _log_count_ratios(examples, orders).orderBy(F.desc("evidence"), "slot").limit(features).toArrow()
     chosen = chosen.slice(0, max(_FEWEST_FEATURES, (chosen["evidence"].to_numpy() >= _SIGNIFICANT).sum()))
     rates = _clean_rates(chosen, measured["clean_bytes"], measured["bytes"])
-    ngrams = ScaledNgrams(NgramFinder(orders, chosen["slot"].to_numpy()), chosen["ratio"].to_numpy(), rates)
+    finder = NgramFinder(orders, chosen["slot"].to_numpy())
+    ngrams = ScaledNgrams(finder, chosen["ratio"].to_numpy(), rates, 1 / max(measured["clean_bytes"], 1))
     if not len(chosen):
         return ToxicityModel(ngrams, np.empty(0), math.log((toxic + 0.5) / (clean + 1)))
 
@@ -119,22 +138,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """Add ``score``, the probability that the text is toxic, without a shuffle.
 
     A text is judged as a whole and in overlapping passages that cover all of it. The worst result counts,
-    so that no amount of harmless text hides a toxic passage.
+    so that no amount of harmless text hides a toxic passage. The whole text counts only for what it holds
+    beyond a clean one of its length, so that chance hits do not add up.
 
     Only the text counts, so equal texts score equally. A null text scores as an empty one, an empty
     table stays empty, and other columns pass through, except that an earlier ``score`` is replaced.
     """
+    known_sizes, by_chance = _chance_evidence(model)
 
     def score(texts: pa.Array) -> pa.Array:
         rows, features, shares = model.ngrams.finder.locate(texts)
         sizes = pc.binary_length(texts).to_numpy()
-        whole = model.log_odds(rows, features, sizes)
+        whole = model.log_odds(rows, features, sizes) - np.interp(sizes, known_sizes, by_chance)
         log_odds = np.maximum(whole, _worst_passages(model, texts, rows, features, shares))
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
     return docs.withColumn("score", per_text(text, score, "double", _BLOCK_BYTES))
 
 
+def _chance_evidence(model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes up to the largest that a text can have, and the log-odds that such clean text may gain over a passage."""
+    sizes = np.geomspace(_PASSAGE_CHARS, 2**31, 81)
+    expected = np.array([model.ngrams.clean_values(size) @ model.weights for size in sizes])
+    return sizes, _CHANCE_MARGIN * np.maximum(expected - expected[0], 0)
+
+
 def _worst_passages(
     model: ToxicityModel, texts: pa.Array, rows: np.ndarray, features: np.ndarray, shares: np.ndarray
 ) -> np.ndarray:
