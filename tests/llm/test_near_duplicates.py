@@ -73,6 +73,13 @@ def test_small_sets_on_long_lists_enumerate_and_large_sets_scan(spark):
     assert cheapest_boundary(_profiles(sets, Fraction(3, 4)), subset_size=2) == 3
 
 
+def test_twins_share_one_profile(spark):
+    rows = [(node, 21, 1, [*range(20), 100 + node]) for node in range(50)]
+    sets = frame(spark, "node bigint, size bigint, copies bigint, elements array<bigint>", rows)
+    profiles = _profiles(sets, Fraction(3, 4)).groupBy("size", "needed", "lists").count()
+    assert rows_of(profiles.select("count")) == [(50,)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = prose(150_000, 1)
     kept = [(1, long), (3, "twice"), (4, None), (4, None), (5, ""), (5, "same id, other text"), (None, "no id at all")]

@@ -89,7 +89,7 @@ def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     same_element = Window.partitionBy("element")
     length, all_holders = F.sum("count").over(same_element), F.bit_xor("holders").over(same_element)
     lists = postings.select("holders", length.alias("length"), all_holders.alias("list"))
-    lists = lists.groupBy("holders", "length", "list").agg(F.count("*").alias("weight"))
+    lists = lists.where(F.col("length") > 1).groupBy("holders", "length", "list").agg(F.count("*").alias("weight"))
 
     from_the_end = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("list"))
     entries = (
