@@ -5,7 +5,6 @@ by a truncated singular value decomposition (Levy and Goldberg, 2014). Unlike ML
 holds all vectors on one machine, this keeps them in a table and needs no limit on the vocabulary.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -13,22 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide import settings
-from wordtide.functions.hashes import hash_slot
-from wordtide.functions.numbers import total
-from wordtide.models.block_matrix import Block, BlockMatrix, as_lists
+from wordtide.models.context_matrix import ContextMatrix
 from wordtide.operators.neighbours import WordIndex
 from wordtide.operators.ranking import top_per_group
-from wordtide.operators.skew import Lookup, split_join
-from wordtide.operators.tokens import word_runs
+from wordtide.operators.skew import split_join
 from wordtide.operators.watchlists import watched_words
-from wordtide.sources.scratch import materialize, materialize_measured
-
-# Raising context counts to this power keeps rare contexts from dominating.
-_SMOOTHING = 0.75
-
-# The row of a common word is cut into pieces, each of about this share of a task's rows.
-_PIECES_PER_TASK = 16
+from wordtide.sources.scratch import WorkingTable, materialize, materialize_measured, short_lived_shuffles
 
 
 def learn_word_vectors(
@@ -40,21 +29,24 @@ def learn_word_vectors(
     matrix and its transpose, and makes the result orthonormal again. The basis is a table with one row
     per context word.
     """
-    matrix = BlockMatrix(materialize(_context_rows(texts, window)), ["word", "piece"], dimensions, effort=4)
-    basis = matrix.random_weights(seed, -1, 1)
-    project = _projection(np.eye(dimensions))
-    for _ in range(passes):
-        basis = matrix.new_weights(basis, lambda block, project=project: block.by_feature(project(block)))
-        project = _projection(_orthonormalizer(basis.table, dimensions))
+    with short_lived_shuffles(texts.sparkSession):
+        return _decompose(ContextMatrix(texts, window), dimensions, passes, seed)
 
-    def coordinates(block: Block) -> pa.Table:
-        return block.rows.select(["word", "contexts"]).append_column("part", as_lists(project(block)))
 
-    pieces = matrix.map_blocks(basis, coordinates, "word string, contexts bigint, part array<double>")
-    summed = F.array(*[F.sum(F.col("part")[index]) for index in range(dimensions)])
-    words = pieces.groupBy("word", "contexts").agg(summed.alias("vector"))
-    words = words.withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda squares, x: squares + x * x)))
-    unit = F.transform("vector", lambda x: (x / F.col("length")).cast("float")).alias("vector")
+def _decompose(matrix: ContextMatrix, dimensions: int, passes: int, seed: int) -> DataFrame:
+    spark, turn = matrix.vocabulary.sparkSession, np.eye(dimensions)
+    per_row, per_column = WorkingTable(spark), WorkingTable(spark)
+    draws = [F.xxhash64(F.lit(seed), F.lit(index), F.xxhash64("word")) / 2.0**63 for index in range(dimensions)]
+    basis = matrix.vocabulary.select("key", F.array(*draws).alias("weights"))
+    for _ in range(passes):
+        projected = per_row.replace(matrix.by_row(basis, turn))
+        basis = per_column.replace(matrix.by_column(projected, dimensions))
+        turn = _orthonormalizer(basis, dimensions)
+
+    words = per_row.replace(matrix.by_word(basis, turn).join(matrix.vocabulary, "key"))
+    parts = [F.col("weights")[index] for index in range(dimensions)]
+    words = words.withColumn("length", F.sqrt(sum(part * part for part in parts)))
+    unit = F.array(*[F.try_divide(part, F.col("length")).cast("float") for part in parts]).alias("vector")
     return materialize(words.where(F.col("length") > 0).select("word", "contexts", unit))
 
 
@@ -65,14 +57,18 @@ def suggest_words(vectors: DataFrame, watch_terms: DataFrame, size: int = 10, mi
     word can be a ``suggestion``; ask for ``min_contexts``, such as 30, to keep typos out. A watched word
     that no text holds has no vector and gets no rows.
     """
-    watched = materialize(watched_words(watch_terms))
+    with short_lived_shuffles(vectors.sparkSession):
+        return _suggest(vectors, materialize(watched_words(watch_terms)), size, min_contexts)
+
+
+def _suggest(vectors: DataFrame, watched: DataFrame, size: int, min_contexts: int) -> DataFrame:
     flagged = vectors.join(watched.select("word", F.lit(True).alias("is_watched")).distinct(), "word", "left")
     index = WordIndex(flagged.where(F.col("is_watched") | (F.col("contexts") >= min_contexts)))
 
     pending, depth, finished = watched, 4 * size, []
     while True:
         nearest = index.nearest(pending.select("word").distinct(), depth).withColumnRenamed("neighbour", "suggestion")
-        offered = split_join(pending, nearest, ["word"], spread_by="list_id", fan_out=depth)
+        offered = split_join(pending, materialize(nearest), ["word"], spread_by="list_id", fan_out=depth)
         new = offered.join(watched.toDF("list_id", "suggestion"), ["list_id", "suggestion"], "left_anti")
         ranked = top_per_group(new, ["list_id", "word"], [F.desc("similarity"), F.asc("suggestion")], size)
         ranked = materialize(ranked.select("list_id", "word", "rank", "suggestion", "similarity"))
@@ -88,35 +84,6 @@ def suggest_words(vectors: DataFrame, watch_terms: DataFrame, size: int = 10, mi
         depth *= 16
 
 
-def _context_rows(texts: DataFrame, window: int) -> DataFrame:
-    """Per ``word`` and ``piece`` of its row, the number of the word's ``contexts`` and the piece's ``terms``.
-
-    A term's ``feature`` is the 64-bit hash of a context word. Its weight tells how much more often that
-    stands near this word than near any word.
-    """
-    names = [f"word_{distance}" for distance in range(window + 1)]
-    both_ways = [name for other in names[1:] for name in (names[0], other, other, names[0])]
-    pairs = word_runs(texts, names).select(F.stack(F.lit(2 * window), *both_ways).alias("word", "context")).dropna()
-    words = pairs.groupBy("word").agg(F.count("*").alias("contexts"))
-    words = Lookup(words.withColumn("key", F.xxhash64("word")), ["key"], "contexts")
-    (mass,) = words.table.agg(total(F.pow("contexts", _SMOOTHING))).first()
-
-    cells = pairs.groupBy(F.xxhash64("word").alias("owner"), F.xxhash64("context").alias("key")).count()
-    cells = words.join(cells, spread_by="owner").select(
-        F.col("owner").alias("key"),
-        F.col("key").alias("feature"),
-        (F.col("count") * mass / F.pow("contexts", _SMOOTHING)).alias("lift"),
-    )
-    cells = words.join(cells, spread_by="feature").where(F.col("lift") > F.col("contexts"))
-
-    spark = texts.sparkSession
-    pieces = F.ceil(F.col("contexts") * _PIECES_PER_TASK / settings.rows_per_task(spark))
-    cells = cells.withColumn("piece", hash_slot("feature", slots=pieces))
-    rows = cells.repartition(settings.shuffle_partitions(spark), "word", "piece").groupBy("word", "piece", "contexts")
-    term = F.struct("feature", F.log(F.col("lift") / F.col("contexts")).cast("float").alias("weight"))
-    return rows.agg(F.collect_list(term).alias("terms"))
-
-
 def _orthonormalizer(basis: DataFrame, dimensions: int) -> np.ndarray:
     """The small matrix that makes the directions of a basis orthonormal, from their products with each other."""
 
@@ -132,8 +99,3 @@ def _orthonormalizer(basis: DataFrame, dimensions: int) -> np.ndarray:
     strengths, directions = np.linalg.eigh(np.bincount(cells, sums, dimensions**2).reshape(dimensions, -1))
     is_real = strengths > 1e-12 * strengths.max()
     return (directions * is_real / np.sqrt(np.where(is_real, strengths, 1))).T
-
-
-def _projection(orthonormalizer: np.ndarray) -> Callable[[Block], np.ndarray]:
-    """A function for tasks that gives a block's rows in terms of the basis."""
-    return lambda block: orthonormalizer @ block.by_row(block.weights)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide import settings
 from wordtide.operators.ranking import top_per_group, with_running_totals
+from wordtide.operators.skew import possible_matches
 from wordtide.sources.scratch import materialize
 
 _CODE_BITS = 48
@@ -25,14 +26,24 @@ class WordIndex:
         self.size, self._bucket_size = vectors.count(), bucket_size
         coded = materialize(vectors.select("word", F.posexplode(_codes(tables, seed)).alias("table", "code")))
         places = with_running_totals(coded, [F.col("table"), F.col("code"), F.col("word")], place=F.lit(1))
-        places = places.groupBy("word").agg(F.collect_list("place").alias("places"))
-        self._filed = vectors.join(places, "word").withColumn("place", F.explode("places"))
+        self._places = materialize(places.groupBy("word").agg(F.collect_list("place").alias("places")))
+        self._vectors = vectors
 
-    def buckets(self, depth: int = 1) -> DataFrame:
-        """Each word with its ``bucket`` in every table. A bucket holds at least twice ``depth`` words, or all."""
+    def buckets(self, depth: int = 1, words: DataFrame | None = None) -> DataFrame:
+        """Each word with its ``bucket`` in every table. A bucket holds at least twice ``depth`` words, or all.
+
+        If ``words`` are given, most buckets that hold none of them are left out.
+        """
         per_table = max(1, self.size // max(self._bucket_size, 2 * depth))
-        bucket = F.call_function("div", (F.col("place") - 1) * per_table, F.lit(self.size))
-        return self._filed.select("word", "vector", bucket.alias("bucket"))
+
+        def in_buckets(placed: DataFrame) -> DataFrame:
+            bucket = F.call_function("div", (F.col("place") - 1) * per_table, F.lit(self.size))
+            return placed.withColumn("place", F.explode("places")).withColumn("bucket", bucket)
+
+        filed = in_buckets(self._vectors.join(self._places, "word"))
+        if words is not None:
+            filed = possible_matches(filed, in_buckets(self._places.join(words, "word", "left_semi")), ["bucket"])
+        return filed.select("word", "vector", "bucket")
 
     def nearest(self, words: DataFrame, depth: int) -> DataFrame:
         """For each distinct ``word``, the ``depth`` nearest in its buckets: ``neighbour`` and exact ``similarity``."""
@@ -49,7 +60,7 @@ class WordIndex:
                 found.append(pa.table({**pairs, "similarity": scores}))
             return pa.concat_tables(found)
 
-        filed = self.buckets(depth).join(words.select("word", F.lit(True).alias("is_asked")), "word", "left")
+        filed = self.buckets(depth, words).join(words.select("word", F.lit(True).alias("is_asked")), "word", "left")
         filed = filed.repartition(settings.shuffle_partitions(words.sparkSession), "bucket").groupBy("bucket")
         found = filed.applyInArrow(search, "word string, neighbour string, similarity double")
         found = found.where(F.col("word") != F.col("neighbour")).groupBy("word", "neighbour")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wordtide.sources.files import Folder, read_parquet
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -48,6 +50,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, schema=rows.schema)
 
 
+class WorkingTable:
+    """A scratch table for an iteration, which keeps only its latest rows."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = f"{scratch_folder(spark, 'table')}/rows"
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` in place of the earlier rows, which nothing may read any more, not even ``rows``."""
+        rows.write.parquet(self._path, mode="overwrite")
+        return read_parquet(rows.sparkSession, self._path, schema=rows.schema)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, for a plan that reads them several times."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
@@ -59,6 +73,17 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows), observation.get
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; what a lost executor held is computed again."""
