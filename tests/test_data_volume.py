@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from wordtide import settings
+from wordtide.models import clusters
 from wordtide.models.context_matrix import ContextMatrix
+from wordtide.models.features import Features
 from wordtide.operators.neighbours import WordIndex
+from wordtide.operators.skew import Lookup
 from wordtide.sources.scratch import WorkingTable
 
 
@@ -54,3 +57,19 @@ def test_a_working_table_keeps_only_its_latest_rows(spark):
     earlier = [Path(urlparse(file).path) for file in table.replace(spark.range(5)).inputFiles()]
     assert rows_of(table.replace(spark.range(2))) == [(0,), (1,)]
     assert earlier and not any(file.exists() for file in earlier)
+
+
+def test_clustering_joins_weights_once_per_task_not_per_block_or_term(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(settings.ROWS_PER_TASK, 1000)
+    features = Features(made_up_articles(session, 600, vocabulary=20)[1], frame(session, "word string", []))
+    joined, join = [], Lookup.join
+
+    def counted_join(lookup, rows, spread_by):
+        if lookup.keys == ["feature"]:
+            joined.append(rows.count())
+        return join(lookup, rows, spread_by)
+
+    monkeypatch.setattr(Lookup, "join", counted_join)
+    assert clusters.cluster_articles(features, clusters=2, tolerance=1).count() == features.articles.count()
+    assert max(joined) <= 20 * spark.sparkContext.defaultParallelism

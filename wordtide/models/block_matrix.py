@@ -1,100 +1,162 @@
 """A sparse matrix in blocks of rows, for models whose weights are a table with one row per feature.
 
-In each pass, a block is joined with the weights of just its own features and worked on in NumPy. Neither
-a task nor the application ever holds anything as large as the vocabulary.
+The blocks are packed once. In each pass, a task's bundle of blocks is joined with one copy of the weights of
+just its own features, and worked on block by block in NumPy. The application never holds the vocabulary.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide import settings
 from wordtide.functions.hashes import hash_slot
 from wordtide.functions.numbers import total
+from wordtide.models.packed import as_lines, pack, pack_counts, unpack, unpack_counts
 from wordtide.operators.skew import Lookup
 from wordtide.sources.scratch import materialize
 
+# A packed entry is much smaller than a row, so a bundle holds this many for each row that a task may hold.
+_ENTRIES_PER_ROW = 4
+
 
 class Block(NamedTuple):
-    """Some ``rows`` of the matrix. Entry i lies in row ``owners[i]`` and column ``columns[i]``.
+    """Some ``rows`` of the matrix, the shortest first. Entry i lies in column ``columns[i]``.
 
-    ``weights`` has a column for each of the block's features.
+    Each row has the next ``lengths`` entries. ``weights`` has a column for each of the block's features.
     """
 
     rows: pa.Table
-    owners: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     weights: np.ndarray
 
+    def bands(self, per_feature: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The rows of each length as dense arrays: their places, their values, and the numbers of their features."""
+        numbers, start = np.ascontiguousarray(per_feature.T), 0
+        for first, last in pairwise(np.flatnonzero(np.diff(self.lengths, prepend=0, append=0)).tolist()):
+            end = start + (last - first) * int(self.lengths[first])
+            columns = self.columns[start:end].reshape(last - first, -1)
+            yield slice(first, last), self.values[start:end].reshape(columns.shape), numbers.take(columns, axis=0)
+            start = end
+
     def by_row(self, per_feature: np.ndarray) -> np.ndarray:
         """The product of each line of numbers, one per feature, with every row."""
-        return np.stack([np.bincount(self.owners, self.values * line[self.columns]) for line in per_feature])
+        return np.concatenate([(values[:, None] @ numbers)[:, 0] for _, values, numbers in self.bands(per_feature)]).T
 
     def by_feature(self, per_row: np.ndarray) -> np.ndarray:
         """The product of each line of numbers, one per row, with every column."""
-        return np.stack([np.bincount(self.columns, self.values * line[self.owners]) for line in per_row])
+        return np.stack([np.bincount(self.columns, self.values * line.repeat(self.lengths)) for line in per_row])
 
 
 class BlockMatrix:
-    """Stored ``rows``, told apart by ``keys``, each with ``terms``: a non-empty array of ``feature`` and a value.
+    """Stored ``rows``, told apart by ``keys``, each with ``terms``: a non-empty array of ``feature`` and ``count``.
 
     A block holds as many entries as a task may hold rows, divided by the ``effort`` that a pass spends on one.
+    A pass may bring ``labels``, a table of every row's keys and its ``label``, which the blocks' rows then carry.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], width: int, effort: int = 16):
         self._keys, self._width, spark = list(keys), width, rows.sparkSession
-        (entries,) = rows.agg(total(F.size("terms"))).first()
-        blocks = max(1, math.ceil(entries * effort / settings.rows_per_task(spark)))
-        self._tasks = min(blocks, settings.tasks_for(spark, entries))
-        self._rows = rows.withColumn("block", hash_slot(*keys, slots=blocks).cast("int"))
-        self._features = materialize(self._rows.select("block", F.explode("terms.feature").alias("feature")).distinct())
+        self._names = names = [name for name in rows.columns if name != "terms"]
+        (entries,) = rows.agg(total(F.size("terms.count"))).first()
+        limit, cores = settings.rows_per_task(spark), spark.sparkContext.defaultParallelism
+        blocks = max(1, math.ceil(entries * effort / limit))
+        self._tasks = min(blocks, cores * max(1, math.ceil(entries / (_ENTRIES_PER_ROW * limit * cores))))
+        self._block = hash_slot(*keys, slots=blocks).cast("int").alias("block")
+
+        def pack_block(block):
+            block = block.append_column("length", block["features"].combine_chunks().value_lengths())
+            block = block.sort_by([(name, "ascending") for name in ("length", *keys)]).combine_chunks().to_batches()[0]
+            features, columns = np.unique(block["features"].flatten().to_numpy(), return_inverse=True)
+            lengths, counts = block["length"].to_numpy(), block["counts"].flatten().to_numpy()
+            packed = pack_counts(np.diff(features, prepend=0), lengths, columns, counts)
+            own = pack(*block.select(names).columns)
+            return pa.table({"block": block["block"][:1], "features": [features], "rows": [own], "entries": [packed]})
+
+        placed = rows.select(self._block, *names, *flat_terms())
+        placed = placed.repartitionById(min(blocks, settings.tasks_for(spark, entries)), "block").groupBy("block")
+        packed = placed.applyInArrow(pack_block, "block int, features array<int>, rows binary, entries binary")
+        self._packed = materialize(packed.withColumn("bundle", F.col("block") % self._tasks))
+        features = self._packed.select("bundle", F.explode(F.col("features").cast("array<bigint>")).alias("feature"))
+        self._features = materialize(features.distinct())
 
     def random_weights(self, seed: int, low: float, high: float) -> Lookup:
         """For every feature, ``width`` seeded numbers between two bounds."""
         draws = [F.xxhash64(F.lit(seed), F.lit(index), "feature") / 2.0**64 + 0.5 for index in range(self._width)]
         weights = F.array(*[low + (high - low) * draw for draw in draws])
-        features = self._features.groupBy("feature").agg(F.count("*").alias("blocks"))
-        return Lookup(features.withColumn("weights", weights), ["feature"], "blocks")
-
-    def new_weights(self, weights: Lookup, step: Callable[[Block], np.ndarray]) -> Lookup:
-        """The sum over all blocks of the weights that ``step`` returns for their features."""
-
-        def share(block: Block, features: pa.Array) -> pa.Table:
-            return pa.table({"feature": features, "share": as_lists(step(block))})
-
-        shares = self._apply(weights, share, "feature bigint, share array<double>").groupBy("feature")
-        summed = F.array(*[F.sum(F.col("share")[index]) for index in range(self._width)])
-        return Lookup(shares.agg(F.count("*").alias("blocks"), summed.alias("weights")), ["feature"], "blocks")
-
-    def map_blocks(self, weights: Lookup, step: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+        features = self._features.groupBy("feature").agg(F.count("*").alias("bundles"))
+        return Lookup(features.withColumn("weights", weights), ["feature"], "bundles")
+
+    def new_weights(
+        self, weights: Lookup | None, step: Callable[[Block], np.ndarray], labels: DataFrame | None = None
+    ) -> Lookup:
+        """The sum over all blocks of the weights that ``step`` returns for their features; no weights are zeros."""
+        width = self._width
+
+        def share(blocks: Iterator[tuple[Block, np.ndarray]], features: np.ndarray) -> pa.Table:
+            sums = np.zeros((width, len(features)))
+            for block, places in blocks:
+                sums[:, places] += step(block)
+            return pa.table({"feature": features, "share": as_lists(sums)})
+
+        shares = self._apply(weights, labels, share, "feature bigint, share array<double>").groupBy("feature")
+        summed = F.array(*[F.sum(F.col("share")[index]) for index in range(width)])
+        return Lookup(shares.agg(F.count("*").alias("bundles"), summed.alias("weights")), ["feature"], "bundles")
+
+    def map_blocks(
+        self, weights: Lookup, step: Callable[[Block], pa.Table], schema: str, labels: DataFrame | None = None
+    ) -> DataFrame:
         """The rows that ``step`` returns for each block."""
-        return self._apply(weights, lambda block, _: step(block), schema)
-
-    def _apply(self, weights: Lookup, step: Callable[[Block, pa.Array], pa.Table], schema: str) -> DataFrame:
-        order = [(key, "ascending") for key in self._keys]
-
-        def on_block(rows, given):
-            rows, given = rows.sort_by(order), given.sort_by("feature")
-            terms = rows["terms"].combine_chunks()
-            features, values = (field.to_numpy() for field in terms.flatten().flatten())
-            block = Block(
-                rows.drop_columns(["terms", "block"]),
-                np.repeat(np.arange(len(rows)), terms.value_lengths()),
-                np.searchsorted(given["feature"].to_numpy(), features),
-                values.astype(np.float64),
-                given["weights"].combine_chunks().flatten().to_numpy().reshape(len(given), -1).T.copy(),
-            )
-            return step(block, given["feature"])
-
-        given = weights.join(self._features, spread_by="block").select("block", "feature", "weights")
-        rows, given = (side.repartitionById(self._tasks, "block").groupBy("block") for side in (self._rows, given))
-        return rows.cogroup(given).applyInArrow(on_block, schema)
+        return self._apply(weights, labels, lambda blocks, _: pa.concat_tables(step(one) for one, _ in blocks), schema)
+
+    def _apply(self, weights: Lookup | None, labels: DataFrame | None, step: Callable, schema: str) -> DataFrame:
+        names, width, by_keys = self._names, self._width, [(key, "ascending") for key in self._keys]
+
+        def on_bundle(stored, given):
+            features, order = np.unique(given["feature"].to_numpy(), return_inverse=True)
+            lines, labelled = np.zeros((width, len(features))), {}
+            if "weights" in given.column_names:
+                lines = as_lines(given["weights"], order, width, len(features))
+            if "labels" in stored.column_names:
+                labelled = {key: own.values for key, own in zip(stored["block"], stored["labels"]) if own.is_valid}
+
+            def opened(at: int) -> tuple[Block, np.ndarray]:
+                gaps, lengths, columns, counts = unpack_counts(stored["entries"][at])
+                rows, places = pa.table(unpack(stored["rows"][at]), names), np.searchsorted(features, np.cumsum(gaps))
+                if labelled:
+                    ranks = np.argsort(pc.sort_indices(rows, by_keys, null_placement="at_start").to_numpy())
+                    rows = rows.append_column("label", labelled[stored["block"][at]].take(ranks))
+                return Block(rows, lengths, columns, counts.astype(np.float64), lines.take(places, axis=1)), places
+
+            by_number = np.argsort(stored["block"].to_numpy()).tolist()
+            return step((opened(at) for at in by_number if stored["entries"][at].is_valid), features)
+
+        stored, given = self._packed.drop("features"), self._features
+        if weights is not None:
+            given = weights.join(given, spread_by="bundle").select("bundle", "feature", "weights")
+        if labels is not None:
+            stored = stored.unionByName(self._by_block(labels), allowMissingColumns=True)
+        stored, given = (side.repartitionById(self._tasks, "bundle").groupBy("bundle") for side in (stored, given))
+        return stored.cogroup(given).applyInArrow(on_bundle, schema)
+
+    def _by_block(self, labels: DataFrame) -> DataFrame:
+        """Each block's ``labels`` in the order of its rows' keys."""
+        in_order = F.sort_array(F.collect_list(F.struct(*self._keys, "label")))["label"].alias("labels")
+        blocks = labels.select(self._block, *self._keys, "label").repartition("block").groupBy("block")
+        return blocks.agg(in_order).withColumn("bundle", F.col("block") % self._tasks)
+
+
+def flat_terms() -> list[Column]:
+    """``terms`` as arrays of ``features`` and ``counts``, which take a quarter of the room in a shuffled row."""
+    return [F.col(f"terms.{field}").cast("array<int>").alias(f"{field}s") for field in ("feature", "count")]
 
 
 def as_lists(lines: np.ndarray) -> pa.Array:

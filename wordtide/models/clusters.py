@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.hashes import digest
 from wordtide.functions.numbers import total
-from wordtide.models.block_matrix import Block, BlockMatrix
+from wordtide.models.block_matrix import Block, BlockMatrix, flat_terms
 from wordtide.models.features import Features
 from wordtide.models.themes import fit_themes, infer_mixes
 from wordtide.operators.skew import Lookup
@@ -29,16 +29,20 @@ def cluster_articles(features: Features, clusters: int = 8, tolerance: float = 0
     no cluster that could be used is empty.
     """
     articles = features.articles.withColumn("digest", digest("terms"))
-    points = articles.groupBy("digest", "terms").agg(F.min("article_id").alias("point"), F.count("*").alias("copies"))
-    norm = F.sqrt(F.aggregate("terms.count", F.lit(0.0), lambda squares, count: squares + count * count))
-    points = materialize(points.withColumn("norm", norm))
+    points = articles.select("article_id", "digest", *flat_terms()).groupBy("digest", "features", "counts")
+    points = points.agg(F.min("article_id").alias("point"), F.count("*").alias("copies"))
+    norm = F.sqrt(F.aggregate("counts", F.lit(0.0), lambda squares, count: squares + count.cast("long") * count))
+    terms = F.arrays_zip(F.col("features").alias("feature"), F.col("counts").alias("count"))
+    points = materialize(points.select("digest", "point", "copies", norm.alias("norm"), terms.alias("terms")))
 
-    settled = _settle(points, _first_grouping(points, clusters, seed), clusters, tolerance)
+    # The larger the blocks, the closer their centres are to those of all points.
+    matrix = BlockMatrix(points.drop("digest"), ["point"], clusters, effort=1)
+    settled = _settle(matrix, _first_grouping(points, matrix, clusters, seed), clusters, tolerance)
     by_digest = Lookup(settled.join(points.select("point", "digest"), "point"), ["digest"], "copies")
     return by_digest.join(articles, spread_by="article_id").select("article_id", "cluster", "distance")
 
 
-def _first_grouping(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _first_grouping(points: DataFrame, matrix: BlockMatrix, clusters: int, seed: int) -> DataFrame:
     """A ``cluster`` for every ``point``: its main theme, improved by Lloyd's steps within its block.
 
     Sparse texts lie far apart, so centres seeded with single texts would leave clusters of one.
@@ -49,7 +53,7 @@ def _first_grouping(points: DataFrame, clusters: int, seed: int) -> DataFrame:
 
     def group(block: Block) -> pa.Table:
         cluster, copies = infer_mixes(block, chances(block)).argmax(axis=0), block.rows["copies"].to_numpy()
-        units = block._replace(values=block.values / block.rows["norm"].to_numpy()[block.owners])
+        units = _unit_rows(block)
         for _ in range(_LOCAL_STEPS):
             used = np.unique(cluster)
             members = (cluster == used[:, None]) * copies
@@ -57,22 +61,19 @@ def _first_grouping(points: DataFrame, clusters: int, seed: int) -> DataFrame:
             cluster = used[(2 * units.by_row(centres) - np.square(centres).sum(axis=1, keepdims=True)).argmax(axis=0)]
         return block.rows.select(["point", "copies"]).append_column("cluster", pa.array(cluster, pa.int32()))
 
-    # The larger the blocks, the closer their centres are to those of all points.
-    matrix = BlockMatrix(points, ["point"], clusters, effort=1)
     return materialize(matrix.map_blocks(weights.counts, group, "point bigint, copies bigint, cluster int"))
 
 
-def _settle(points: DataFrame, assignment: DataFrame, clusters: int, tolerance: float) -> DataFrame:
+def _settle(matrix: BlockMatrix, assignment: DataFrame, clusters: int, tolerance: float) -> DataFrame:
     """Move points to their nearest centre until few are misplaced; an empty cluster gets the farthest point.
 
     Ties go to the first centre, so multiples of one vector cannot stay split between two equal centres.
     """
-    own, nearest = F.get("squared", F.col("cluster")), F.array_min("squared")
-    best = (F.array_position("squared", nearest) - 1).cast("int")
+    own, nearest, best = F.col("own"), F.col("nearest"), F.col("best")
     just_seeded = False
     while True:
         distances, state = materialize_measured(
-            _squared_distances(points, assignment, clusters),
+            _squared_distances(matrix, assignment, clusters),
             articles=total("copies"),
             misplaced=total("copies", where=nearest < own),
             tied=F.count_if((nearest == own) & (F.col("cluster") != best)),
@@ -88,23 +89,31 @@ def _settle(points: DataFrame, assignment: DataFrame, clusters: int, tolerance:
         assignment, just_seeded = distances.select("point", "copies", cluster.alias("cluster")), needs_seed
 
 
-def _squared_distances(points: DataFrame, assignment: DataFrame, clusters: int) -> DataFrame:
-    """Each point's ``squared`` distances to the means of all clusters; null for an empty cluster."""
-    members = [F.col("cluster") == index for index in range(clusters)]
-    sizes = assignment.agg(*[total("copies", inside) for inside in members]).first()
-    placed = points.drop("copies").join(assignment, "point")
-    terms = placed.select("point", "copies", "cluster", "norm", F.inline("terms"))
-    weight = F.col("count") / F.col("norm")
-
-    sums = [total(weight * F.col("copies"), where=inside) for inside in members]
-    means = [F.try_divide(summed, F.lit(size)) for summed, size in zip(sums, sizes)]
-    centres = terms.groupBy("feature").agg(F.count("*").alias("points"), F.array(*means).alias("means"))
-    centres = Lookup(centres, ["feature"], "points")
-    mean = [F.col("means")[index] for index in range(clusters)]
-    lengths = centres.table.agg(*[F.sum(value * value) for value in mean]).first()
-
-    squared = [
-        F.abs(F.round(1 - 2 * F.sum(weight * value) + F.lit(length), _DECIMALS)) for value, length in zip(mean, lengths)
-    ]
-    joined = centres.join(terms, spread_by="point")
-    return joined.groupBy("point", "copies", "cluster").agg(F.array(*squared).alias("squared"))
+def _squared_distances(matrix: BlockMatrix, assignment: DataFrame, clusters: int) -> DataFrame:
+    """Each point's squared distances to the mean of its ``own`` cluster and to the ``nearest``, that of ``best``."""
+    numbers = np.arange(clusters)
+    sizes = assignment.agg(*[total("copies", F.col("cluster") == index) for index in range(clusters)]).first()
+    is_used, divisors = np.array(sizes) > 0, np.maximum(sizes, 1).astype(np.float64)
+    labels = assignment.select("point", F.col("cluster").alias("label"))
+
+    def add_up(block: Block) -> np.ndarray:
+        members = (block.rows["label"].to_numpy() == numbers[:, None]) * block.rows["copies"].to_numpy()
+        return _unit_rows(block).by_feature(members)
+
+    sums = matrix.new_weights(None, add_up, labels)
+    lengths = sums.table.agg(*[total((F.col("weights")[at] / size) ** 2) for at, size in enumerate(divisors.tolist())])
+    lengths = np.where(is_used, lengths.first(), np.inf)
+
+    def measure(block: Block) -> pa.Table:
+        products, cluster = _unit_rows(block).by_row(block.weights / divisors[:, None]), block.rows["label"].to_numpy()
+        squared = np.abs(np.round(1 - 2 * products + lengths[:, None], _DECIMALS))
+        own, best = squared[cluster, np.arange(len(cluster))], squared.argmin(axis=0).astype(np.int32)
+        found = {"cluster": cluster, "own": own, "nearest": squared.min(axis=0), "best": best}
+        return pa.table({"point": block.rows["point"], "copies": block.rows["copies"], **found})
+
+    schema = "point bigint, copies bigint, cluster int, own double, nearest double, best int"
+    return matrix.map_blocks(sums, measure, schema, labels)
+
+
+def _unit_rows(block: Block) -> Block:
+    return block._replace(values=block.values / block.rows["norm"].to_numpy().repeat(block.lengths))

@@ -1,6 +1,10 @@
 """Articles as vectors of word counts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.ranking import with_running_totals
@@ -8,6 +12,8 @@ from wordtide.operators.skew import Lookup
 from wordtide.operators.tokens import term_rows, without_stop_words
 from wordtide.sources.scratch import materialize
 
+_BITS = 32
+
 
 class Features:
     """The words, stop words apart, that at least ``min_articles`` articles hold.
@@ -23,5 +29,22 @@ class Features:
         ranked = with_running_totals(spread, [F.desc("articles"), F.asc("word")], rank=F.lit(1))
         numbered = Lookup(ranked.select("word", "articles", (F.col("rank") - 1).alias("feature")), ["word"], "articles")
         self.vocabulary = numbered.table
-        terms = F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("terms")
-        self.articles = materialize(numbered.join(counts, spread_by="article_id").groupBy("article_id").agg(terms))
+        # A feature and its count are shuffled as one number, a quarter of the size of a struct.
+        term = (F.shiftleft("feature", _BITS) + F.col("count")).alias("term")
+        terms = numbered.join(counts, spread_by="article_id").select("article_id", term)
+        parts = terms.mapInArrow(_gathered, f"article_id {dict(terms.dtypes)['article_id']}, part array<bigint>")
+        terms = parts.groupBy("article_id").agg(F.sort_array(F.flatten(F.collect_list("part"))).alias("terms"))
+        self.articles = materialize(terms.withColumn("terms", F.transform("terms", _as_term)))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring terms of one article as one row, so that no task has to sort single terms."""
+    for batch in batches:
+        owners = batch["article_id"].dictionary_encode("encode").indices.to_numpy()
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        parts = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["term"])
+        yield pa.record_batch({"article_id": batch["article_id"].take(starts), "part": parts})
+
+
+def _as_term(number: Column) -> Column:
+    return F.struct(F.shiftright(number, _BITS).alias("feature"), number.bitwiseAND((1 << _BITS) - 1).alias("count"))

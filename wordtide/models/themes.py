@@ -104,5 +104,5 @@ def _improve(common: Callable[[Block], np.ndarray], steps: int, block: Block) ->
 
 def _explained(block: Block, chances: np.ndarray, mixes: np.ndarray) -> Block:
     """The block with each count divided by what all themes together expect there."""
-    expected = sum(words[block.columns] * shares[block.owners] for words, shares in zip(chances, mixes))
+    expected = sum(words[block.columns] * shares.repeat(block.lengths) for words, shares in zip(chances, mixes))
     return block._replace(values=block.values / expected)
