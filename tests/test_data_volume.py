@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import at, frame, rows_of
 from wordtide import settings
+from wordtide.jobs import digests
 from wordtide.models import clusters
 from wordtide.models.context_matrix import ContextMatrix
 from wordtide.models.features import Features
@@ -73,3 +74,20 @@ def test_clustering_joins_weights_once_per_task_not_per_block_or_term(spark, mon
     monkeypatch.setattr(Lookup, "join", counted_join)
     assert clusters.cluster_articles(features, clusters=2, tolerance=1).count() == features.articles.count()
     assert max(joined) <= 20 * spark.sparkContext.defaultParallelism
+
+
+def test_lists_that_share_words_share_one_copy_of_their_postings(spark, monkeypatch):
+    rows = [(number, at("2025-01-06 10:30"), f"title {number}", "b a b") for number in range(30)]
+    articles = frame(spark, "article_id bigint, received_at timestamp, title string, description string", rows)
+    terms = frame(spark, "list_id bigint, term string", [(number, word) for number in range(200) for word in "ab"])
+    offered, join = [], digests.split_join
+
+    def kept_join(*arguments, **options):
+        offered.append(join(*arguments, **options))
+        return offered[-1]
+
+    monkeypatch.setattr(digests, "split_join", kept_join)
+    found = rows_of(digests.daily_digests(articles, terms).drop("day"))
+    newest = [(rank, 30 - rank, f"title {30 - rank}", ["a", "b"], 3) for rank in range(1, 11)]
+    assert found == [(number, *row) for number in range(200) for row in newest]
+    assert [table.count() for table in offered] == [2]

@@ -1,19 +1,27 @@
 """Daily digests that show the owner of a watch list the articles behind its counts."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide import settings
 from wordtide.functions.dates import utc_date
+from wordtide.functions.hashes import hash_slot
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.skew import attach, possible_matches, split_join
 from wordtide.operators.tokens import term_rows
 from wordtide.operators.watchlists import watched_words
 from wordtide.sources.dated import DatedTable
-from wordtide.sources.scratch import materialize
+from wordtide.sources.scratch import materialize, materialize_measured
 
 _SCHEMA = "list_id bigint, rank int, article_id bigint, title string, matched_words array<string>, mentions bigint"
+_CHOSEN = "list_id {}, day date, rank int, article_id {}, matched_words array<string>, mentions bigint"
 
-# About how many postings a watched word brings to each list that holds it: a year of full digests.
+# About how many postings a watched word brings to each block of lists that holds it: a year of full digests.
 _POSTINGS_PER_WORD = 4000
 
 
@@ -23,17 +31,23 @@ def daily_digests(articles: DataFrame, watch_terms: DataFrame, size: int = 10) -
     Each comes with its ``rank``, ``title``, all ``matched_words`` of the list and their ``mentions``.
 
     An article among a list's newest is also among the newest for each of the list's words that it holds.
-    So every word is cut to its own newest articles first, and only those meet the lists.
+    So every word is cut to its own newest articles first, and only those meet the lists. They are sent once
+    to each block of lists, not to each list, and only the finished digests leave the block.
     """
-    newest_first = [F.desc("received_at"), F.desc("article_id")]
-    watched = materialize(watched_words(watch_terms))
+    spark, newest_first = articles.sparkSession, [F.desc("received_at"), F.desc("article_id")]
+    watched, measured = materialize_measured(watched_words(watch_terms), terms=F.count("*"))
     postings = term_rows(articles, keep=["article_id", "received_at"]).withColumn("day", utc_date("received_at"))
     postings = top_per_group(possible_matches(postings, watched, ["word"]), ["word", "day"], newest_first, size)
+    posting = F.struct(F.unix_micros("received_at").alias("received_at"), "article_id", "count")
+    postings = postings.groupBy("word", "day").agg(F.collect_list(posting).alias("postings"))
 
-    offered = split_join(watched, postings.drop("rank", "term"), ["word"], "list_id", fan_out=_POSTINGS_PER_WORD)
-    matches = offered.groupBy("list_id", "day", "article_id", "received_at")
-    matches = matches.agg(F.sort_array(F.collect_list("word")).alias("matched_words"), F.sum("count").alias("mentions"))
-    chosen = materialize(top_per_group(matches, ["list_id", "day"], newest_first, size))
+    blocks = max(1, math.ceil(measured["terms"] * size / settings.rows_per_task(spark)))
+    holders = watched.groupBy(hash_slot("list_id", slots=blocks).alias("block"), "word")
+    holders = holders.agg(F.collect_list(F.struct("list_id"))["list_id"].alias("lists"))
+    offered = split_join(holders, postings, ["word"], "block", fan_out=_POSTINGS_PER_WORD)
+    offered = offered.repartition(settings.shuffle_partitions(spark), "block", "day").groupBy("block", "day")
+    schema = _CHOSEN.format(dict(watched.dtypes)["list_id"], dict(articles.dtypes)["article_id"])
+    chosen = materialize(offered.applyInArrow(lambda words: _newest_per_list(words, size), schema))
     titled = attach(chosen, articles.select("article_id", "title"), ["article_id"], spread_by="list_id")
     return titled.select("list_id", "day", "rank", "article_id", "title", "matched_words", "mentions")
 
@@ -43,3 +57,37 @@ def publish_digests(articles: DataFrame, watch_terms: DataFrame, path: str) -> D
     digests, table = daily_digests(articles, watch_terms), DatedTable(articles.sparkSession, path, _SCHEMA, "day")
     table.publish(digests.hint("rebalance", "day"))
     return table.read().select(digests.columns)
+
+
+def _newest_per_list(words: pa.Table, size: int) -> pa.Table:
+    """One day's digests, without titles, from each ``word`` with its ``postings`` and the ``lists`` that hold it."""
+    words = words.sort_by("word")
+    per_word, holders = words["postings"].combine_chunks(), words["lists"].combine_chunks()
+    postings = pa.RecordBatch.from_struct_array(per_word.flatten())
+    newest_first = pc.sort_indices(postings, [("received_at", "descending"), ("article_id", "descending")])
+    articles = postings["article_id"].take(newest_first).dictionary_encode("encode")
+    ages = articles.indices.to_numpy()[np.argsort(newest_first.to_numpy())]
+    lists, held = holders.flatten().dictionary_encode("encode"), holders.value_parent_indices().to_numpy()
+
+    # Every list meets the postings of its words. A stable sort keeps the words of one match in their order.
+    offers, ends = per_word.value_lengths().to_numpy()[held], per_word.offsets.to_numpy()[1:][held]
+    met = np.arange(offers.sum()) + np.repeat(ends - np.cumsum(offers), offers)
+    keys = np.repeat(lists.indices.to_numpy().astype(np.int64), offers) * len(ages) + ages[met]
+    met = met[np.argsort(keys, kind="stable")]
+    matches, lengths = np.unique(keys, return_counts=True)
+    owners, matched = np.divmod(matches, len(ages))
+    ranks = np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)
+
+    kept = ranks <= size
+    met, offsets = met[np.repeat(kept, lengths)], np.append(0, np.cumsum(lengths[kept]))
+    matched_words = words["word"].combine_chunks().take(per_word.value_parent_indices().take(met))
+    return pa.table(
+        {
+            "list_id": lists.dictionary.take(owners[kept]),
+            "day": pa.repeat(words["day"][0], len(offsets) - 1),
+            "rank": ranks[kept].astype(np.int32),
+            "article_id": articles.dictionary.take(matched[kept]),
+            "matched_words": pa.ListArray.from_arrays(offsets, matched_words),
+            "mentions": np.add.reduceat(postings["count"].to_numpy()[met], offsets[:-1]),
+        }
+    )
