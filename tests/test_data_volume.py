@@ -5,13 +5,15 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from wordtide import settings
 from wordtide.jobs import digests
-from wordtide.models import clusters
+from wordtide.models import clusters, themes
+from wordtide.models.block_matrix import Block
 from wordtide.models.context_matrix import ContextMatrix
 from wordtide.models.features import Features
 from wordtide.operators.neighbours import WordIndex
@@ -91,3 +93,19 @@ def test_lists_that_share_words_share_one_copy_of_their_postings(spark, monkeypa
     newest = [(rank, 30 - rank, f"title {30 - rank}", ["a", "b"], 3) for rank in range(1, 11)]
     assert found == [(number, *row) for number in range(200) for row in newest]
     assert [table.count() for table in offered] == [2]
+
+
+def test_inferring_mixes_looks_up_the_chances_once_for_all_steps(monkeypatch):
+    chance = np.random.default_rng(0)
+    dense, chances = chance.integers(0, 3, (40, 15)).astype(float), chance.random((4, 15))
+    dense = dense[np.argsort(np.count_nonzero(dense, axis=1))]
+    expected = np.ones((4, 40))
+    for _ in range(8):
+        expected = expected * (chances @ (dense / (expected.T @ chances)).T) + 0.5
+
+    lookups, bands = [], Block.bands
+    monkeypatch.setattr(Block, "bands", lambda block, numbers: lookups.append(numbers) or bands(block, numbers))
+    rows, lengths = pa.table({"row": np.arange(40)}), np.count_nonzero(dense, axis=1)
+    block = Block(rows, lengths, dense.nonzero()[1], dense[dense > 0], chances)
+    assert themes.infer_mixes(block, chances) == pytest.approx(expected / expected.sum(axis=0))
+    assert len(lookups) == 1

@@ -84,9 +84,7 @@ def fit_themes(matrix: BlockMatrix, themes: int, steps: Sequence[int], seed: int
 
 def infer_mixes(block: Block, chances: np.ndarray) -> np.ndarray:
     """Per theme, its share of each row."""
-    mixes = np.ones((len(chances), len(block.rows)))
-    for _ in range(_INFERENCE_STEPS):
-        mixes = mixes * _explained(block, chances, mixes).by_row(chances) + _SMOOTHING
+    _, mixes = _explained(block, chances, np.ones((len(chances), len(block.rows))), _INFERENCE_STEPS)
     return mixes / mixes.sum(axis=0)
 
 
@@ -95,14 +93,24 @@ def _improve(common: Callable[[Block], np.ndarray], steps: int, block: Block) ->
     chances = common(block)
     mixes = infer_mixes(block, chances)
     for _ in range(steps):
-        explained = _explained(block, chances, mixes)
-        counts = chances * explained.by_feature(mixes)
-        mixes = mixes * explained.by_row(chances) + _SMOOTHING
-        chances = (counts + _SMOOTHING) / (counts + _SMOOTHING).sum(axis=1, keepdims=True)
+        explained, improved = _explained(block, chances, mixes)
+        counts, mixes = chances * explained.by_feature(mixes), improved
+        chances = counts + _SMOOTHING
+        chances /= chances.sum(axis=1, keepdims=True)
     return counts
 
 
-def _explained(block: Block, chances: np.ndarray, mixes: np.ndarray) -> Block:
-    """The block with each count divided by what all themes together expect there."""
-    expected = sum(words[block.columns] * shares.repeat(block.lengths) for words, shares in zip(chances, mixes))
-    return block._replace(values=block.values / expected)
+def _explained(block: Block, chances: np.ndarray, mixes: np.ndarray, steps: int = 1) -> tuple[Block, np.ndarray]:
+    """The block with each count divided by what all themes together expect there, and the mixes that follow.
+
+    The chances of a row's words are looked up once, however many ``steps`` improve its mix.
+    """
+    by_row, explained = mixes.T.copy(), []
+    for rows, counts, words in block.bands(chances):
+        mix = by_row[rows]
+        for _ in range(steps):
+            ratios = counts / (words @ mix[:, :, None])[:, :, 0]
+            mix *= (ratios[:, None] @ words)[:, 0]
+            mix += _SMOOTHING
+        explained.append(ratios.ravel())
+    return block._replace(values=np.concatenate(explained)), by_row.T
