@@ -16,8 +16,9 @@ from wordtide.models import clusters, themes
 from wordtide.models.block_matrix import Block
 from wordtide.models.context_matrix import ContextMatrix
 from wordtide.models.features import Features
+from wordtide.operators import keywords
 from wordtide.operators.neighbours import WordIndex
-from wordtide.operators.skew import Lookup
+from wordtide.operators.skew import Lookup, with_group_totals
 from wordtide.sources.scratch import WorkingTable
 
 
@@ -109,3 +110,28 @@ def test_inferring_mixes_looks_up_the_chances_once_for_all_steps(monkeypatch):
     block = Block(rows, lengths, dense.nonzero()[1], dense[dense > 0], chances)
     assert themes.infer_mixes(block, chances) == pytest.approx(expected / expected.sum(axis=0))
     assert len(lookups) == 1
+
+
+def test_only_rows_of_rare_keys_are_shuffled_to_a_table_too_large_to_broadcast(large_cluster, monkeypatch):
+    large_cluster.conf.set(settings.BROADCAST_BYTES, 4000)
+    keys = ["hot"] * 4000 + [None] * 2000 + [f"key{number}" for number in range(3000)]
+    shuffled, split = [], Lookup.split
+
+    def counted_split(lookup, rows, spread_by):
+        shuffled.append(rows.count())
+        return split(lookup, rows, spread_by)
+
+    monkeypatch.setattr(Lookup, "split", counted_split)
+    rows = frame(large_cluster, "id int, key string", enumerate(keys))
+    found = rows_of(with_group_totals(rows, ["key"], spread_by="id", size=F.count("*")))
+    assert found == [(number, key, {"hot": 4000, None: 2000}.get(key, 1)) for number, key in enumerate(keys)]
+    assert shuffled == [3000]
+
+
+def test_only_words_that_can_be_keywords_are_ranked_ties_included(spark, monkeypatch):
+    articles = frame(spark, "article_id bigint, description string", [(1, "x y z c b a a"), (2, "x y z d e")])
+    ranked, top = [], keywords.top_per_group
+    monkeypatch.setattr(keywords, "top_per_group", lambda rows, *rest: ranked.append(rows.count()) or top(rows, *rest))
+    found = rows_of(keywords.article_keywords(articles, size=2))
+    assert [row[:3] for row in found] == [(1, 1, "a"), (1, 2, "b"), (2, 1, "d"), (2, 2, "e")]
+    assert ranked == [5]

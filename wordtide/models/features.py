@@ -31,7 +31,7 @@ class Features:
         self.vocabulary = numbered.table
         # A feature and its count are shuffled as one number, a quarter of the size of a struct.
         term = (F.shiftleft("feature", _BITS) + F.col("count")).alias("term")
-        terms = numbered.join(counts, spread_by="article_id").select("article_id", term)
+        terms = numbered.join_stored(counts, spread_by="article_id").select("article_id", term)
         parts = terms.mapInArrow(_gathered, f"article_id {dict(terms.dtypes)['article_id']}, part array<bigint>")
         terms = parts.groupBy("article_id").agg(F.sort_array(F.flatten(F.collect_list("part"))).alias("terms"))
         self.articles = materialize(terms.withColumn("terms", F.transform("terms", _as_term)))

@@ -1,5 +1,10 @@
 """The words that characterise single articles."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +14,8 @@ from wordtide.operators.skew import with_group_totals
 from wordtide.operators.tokens import term_rows
 from wordtide.sources.scratch import materialize_measured
 
+_DECIMALS = 9
+
 
 def article_keywords(articles: DataFrame, size: int = 5) -> DataFrame:
     """Each article's ``size`` best words by tf-idf ``score``; ``articles`` holds each article once."""
@@ -16,5 +23,17 @@ def article_keywords(articles: DataFrame, size: int = 5) -> DataFrame:
     terms, corpus = materialize_measured(terms, articles=F.count_if(F.col("term") == 0))
     spread = with_group_totals(terms, ["word"], spread_by="article_id", articles=F.count("*"))
     scored = spread.withColumn("score", F.col("count") * F.log(corpus["articles"] / F.col("articles")))
-    best = top_per_group(scored, ["article_id"], [highest_first("score"), F.asc("word")], size)
+    scored = scored.select("article_id", "word", "count", "score")
+    contenders = scored.mapInArrow(partial(_contenders, size), scored.schema)
+    best = top_per_group(contenders, ["article_id"], [highest_first("score", _DECIMALS), F.asc("word")], size)
     return best.select("article_id", "rank", "word", "count", "score")
+
+
+def _contenders(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the words that ``size`` others of their article and batch outscore, so that no task sorts all its terms."""
+    for batch in batches:
+        owners = batch["article_id"].dictionary_encode("encode").indices.to_numpy()
+        scores = np.rint(batch["score"].to_numpy() * 10.0**_DECIMALS)
+        lengths = np.bincount(owners)
+        last_kept = np.lexsort((-scores, owners))[np.cumsum(lengths) - lengths + np.minimum(lengths, size) - 1]
+        yield batch.filter(scores >= scores[last_kept][owners])

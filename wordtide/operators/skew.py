@@ -40,7 +40,8 @@ class Lookup:
         measured = observation.get
         self.size: int = measured["size"]
         self.matches: int = measured["matches"]
-        self._small = self.size <= MAX_BROADCAST_ROWS and Folder(spark, path).size() <= settings.broadcast_bytes(spark)
+        self._matches, self._bytes = matches, Folder(spark, path).size()
+        self._small = self.size <= MAX_BROADCAST_ROWS and self._bytes <= settings.broadcast_bytes(spark)
 
         fair_share = self.matches / (_SHARDS_PER_TASK * settings.shuffle_partitions(spark))
         shard_rows = max(min(settings.rows_per_task(spark), fair_share), self.matches / MAX_HOT_KEYS, 1)
@@ -71,9 +72,35 @@ class Lookup:
             keys, table = self.keys, F.broadcast(self.table)
         else:
             keys, table, rows = self.shard_keys, self.replicate(self.table), self.split(rows, spread_by)
-        renamed = {key: f"_lookup_{key}" for key in keys}
-        same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-        return rows.join(table.withColumnsRenamed(renamed), same_key).drop(SHARD, *renamed.values())
+        return _join_with_nulls(rows, table, keys).drop(SHARD)
+
+    def join_stored(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """``join`` for ``rows`` that are cheap to read twice.
+
+        Of a table too large to broadcast, the commonest keys still are. Only the rows of the others are shuffled.
+        """
+        common = None if self._small else self._commonest()
+        if common is None or not common._small:
+            return self.join(rows, spread_by)
+        others = _join_with_nulls(rows, F.broadcast(common.table.select(*self.keys)), self.keys, "left_anti")
+        return common.join(rows, spread_by).unionByName(self.join(others, spread_by))
+
+    def _commonest(self) -> "Lookup | None":
+        """The keys with most matches that fill up to half a broadcast, if they match at least half of all rows."""
+        fitting = self.size * settings.broadcast_bytes(self.table.sparkSession) // max(self._bytes, 1)
+        room = min(MAX_BROADCAST_ROWS, fitting) // 2
+        if not room:
+            return None
+        level = F.floor(F.log2(self._matches))
+        levels = self.table.groupBy(level).agg(F.count("*"), F.sum(self._matches)).toDF("level", "keys", "matches")
+        lowest, matched = None, 0
+        for number, keys, matches in sorted(levels.dropna().collect(), reverse=True):
+            if keys > room:
+                break
+            lowest, room, matched = number, room - keys, matched + matches
+        if lowest is None or 2 * matched < self.matches:
+            return None
+        return Lookup(self.table.where(level >= lowest), self.keys, self._matches)
 
 
 def split_join(
@@ -97,7 +124,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column |
     """
     aggregates = [value.alias(name) for name, value in totals.items()]
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_matches"), *aggregates)
-    return Lookup(groups, keys, "_matches").join(rows, spread_by).drop("_matches")
+    return Lookup(groups, keys, "_matches").join_stored(rows, spread_by).drop("_matches")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
@@ -106,7 +133,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Co
     ``rows`` are read twice, so they should be a stored table.
     """
     needed = rows.groupBy(*keys).agg(F.count("*").alias("_matches")).join(table, list(keys), "left")
-    return Lookup(needed, keys, "_matches").join(rows, spread_by).drop("_matches")
+    return Lookup(needed, keys, "_matches").join_stored(rows, spread_by).drop("_matches")
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,6 +146,12 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
 
 
+def _join_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def _split(rows: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Column | str) -> DataFrame:
     return _with_shard(rows, keys, hot, lambda shards: hash_slot(spread_by, slots=shards))
 
