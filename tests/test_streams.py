@@ -2,7 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_tables import ROWS, SCHEMAS, add_file
 from tests.support import assert_same_table, at, frame, rows_of, run_sql, write_lines
 from wordtide.plans import streams
+from wordtide.sources.day_log import DayLog
 from wordtide.sources.json_lines import stream_daily_lines
 from wordtide.sources.tables import read_table, stream_table
 from wordtide.streaming.alerts import MentionSessions, RevisionAlerts, WatchlistAlerts
@@ -182,6 +183,39 @@ def test_a_batch_of_mentions_touches_only_its_words_and_the_days_of_their_thresh
     assert rows_of(job.read())[:2] == [(1, "a", 10, at("2025-01-01 08:00")), (1, "b", 10, at("2025-01-02 09:00"))]
 
 
+def test_a_batch_reads_the_log_of_mentions_twice_and_leaves_nothing_cached(spark, tmp_path, monkeypatch):
+    scanned, read = spark.sparkContext.accumulator(0), DayLog.read
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def counted_read(*arguments):
+        rows = read(*arguments)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(DayLog, "read", counted_read)
+    times = [at("2025-01-01 23:59:50") + timedelta(milliseconds=300 * step) for step in range(120)]
+    job = WatchlistAlerts(spark, tmp_path, frame(spark, "list_id bigint, term string", [(1, "a")]))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    job.store(frame(spark, "word string, received_at timestamp", [("a", moment) for moment in times]), 0)
+
+    assert rows_of(job.read()) == [(1, "a", 10, times[9]), (1, "a", 100, times[99])]
+    assert scanned.value == 2 * len(times)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_alerts_ignore_replays_and_null_or_empty_texts_and_terms(spark, tmp_path):
+    # The texts are made up for the test.
+    texts = [None, "", " -- ", "a " * 9, "A! " * 91]
+    rows = [(hour, None, None, at(f"2025-01-01 0{hour}:00"), None, None, text) for hour, text in enumerate(texts)]
+    add_file(tmp_path, "news_articles", rows * 2)
+    add_file(tmp_path, "watch_terms", [(1, "a"), (1, "a"), (1, None), (2, ""), (2, "A")])
+    found = rows_of(streams.stream_watchlist_alerts(spark, str(tmp_path)))
+    assert found == [(1, "a", threshold, at("2025-01-01 04:00")) for threshold in (10, 100)]
+
+
 def test_first_deliveries_keeps_one_row_per_id(spark):
     rows = frame(spark, "id bigint, text string", [(2**62 + 1, "a"), (2**62, None)] * 50)
     assert rows_of(first_deliveries(rows, "id")) == [(2**62, None), (2**62 + 1, "a")]

Scan the mention log twice per alert batch, not seven times

Symptom: stream_watchlist_alerts read 75.9 million rows to process 500,000 articles.
Evidence: Each batch scanned its 10.7 million logged mentions seven times: four times for sums by word or day, twice for the same search for a threshold's second, and once for the exact time.
Fix: Keep the batch's daily sums, the mentions on threshold days and the seconds found on executor disk until the batch ends, and reuse them; milestone_moments is now a context manager.
Effect: at 1 GB of input CPU 3208 -> 2950 s, shuffle 4.45 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 4.03 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 244 -> 244 MB; at 6 GB of input CPU 15580 -> 9079 s, shuffle 28.78 -> 23.05 GB, spill 0.00 -> 0.00 GB, read 58.15 -> 23.77 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 4230 -> 2910 s, shuffle 4.45 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 4.03 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -5,11 +5,15 @@ which a threshold is passed, then to the second, then to the microsecond. No win
 there are such periods, and few mentions outside the periods found are shuffled.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.dates import DAY, SECOND, floor_to
 from wordtide.operators.skew import possible_matches
+from wordtide.sources.scratch import cached
 
 # Every power of ten from 10 that a 64-bit count can reach.
 THRESHOLDS = [10**exponent for exponent in range(1, 19)]
@@ -28,15 +32,28 @@ def milestone_days(daily: DataFrame, totals: DataFrame) -> DataFrame:
     return _passing(days.withColumn("threshold", F.explode(thresholds)))
 
 
-def milestone_moments(mentions: DataFrame, days: DataFrame) -> DataFrame:
-    """The exact time, ``reached_at``, for each row of ``milestone_days``, which is read several times."""
-    moments = _narrow(mentions, _narrow(mentions, days, DAY, SECOND), SECOND, 1)
-    return moments.select("word", "threshold", F.timestamp_micros("start").alias("reached_at"))
+@contextmanager
+def milestone_moments(mentions: DataFrame, days: DataFrame) -> Iterator[DataFrame]:
+    """The exact time, ``reached_at``, for each row of ``milestone_days``, which is read several times.
+
+    Within the block, ``mentions`` are read once: both steps of the search use those on their word's ``days``.
+    """
+    with (
+        cached(_near(mentions, days, DAY), on_disk=True) as near,
+        cached(_narrow(near, days, SECOND), on_disk=True) as seconds,
+    ):
+        moments = _narrow(_near(near, seconds, SECOND), seconds, 1)
+        yield moments.select("word", "threshold", F.timestamp_micros("start").alias("reached_at"))
+
+
+def _near(mentions: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """The mentions that may lie in the ``found`` periods of this ``length``, with their period's ``start``."""
+    placed = mentions.select("word", "received_at", "count", _period(length).alias("start"))
+    return possible_matches(placed, found, ["word", "start"])
 
 
-def _narrow(mentions: DataFrame, found: DataFrame, coarse: int, fine: int) -> DataFrame:
-    """From the ``coarse`` periods in which thresholds are passed to the ``fine`` periods within them."""
-    near = possible_matches(mentions.withColumn("start", _period(coarse)), found, ["word", "start"])
+def _narrow(near: DataFrame, found: DataFrame, fine: int) -> DataFrame:
+    """From the periods in which thresholds are passed to the ``fine`` periods within them."""
     periods = near.groupBy("word", "start", _period(fine).alias("at")).agg(F.sum("count").alias("within"))
     so_far = F.sum("within").over(Window.partitionBy("word", "start", "threshold").orderBy("at"))
     inside = found.join(periods, ["word", "start"]).withColumn("before", F.col("before") + so_far - F.col("within"))

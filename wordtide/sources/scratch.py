@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wordtide.sources.files import Folder, read_parquet
@@ -85,9 +86,12 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block; what a lost executor held is computed again."""
-    rows.persist()
+def cached(rows: DataFrame, on_disk: bool = False) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block; what a lost executor held is computed again.
+
+    Rows that grow with the input belong ``on_disk``, where they take no memory from the tasks.
+    """
+    rows.persist(StorageLevel.DISK_ONLY if on_disk else StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
     finally:

@@ -88,18 +88,22 @@ class WatchlistAlerts(StreamJob):
         days = self._mentions.add(times.withColumn("day", utc_date("received_at")), batch)
         if not days:
             return
-        added = self._mentions.read(days, batch).withColumn("midnight", period_start("received_at", DAY))
-        (first_range,) = added.agg(F.min(time_range("midnight"))).first()
-        since = range(first_range, sys.maxsize)
-        self._daily.upsert(_increased(self._daily.read(since), added, ["word", "midnight"]), batch)
-        self._totals.upsert(_increased(self._totals.read(), added, ["word"]), batch)
-
-        changed = self._daily.read(since).join(added.groupBy("word").agg(F.min("midnight").alias("first")), "word")
-        changed = changed.where(F.col("midnight") >= F.col("first"))
+        logged = self._mentions.read(days, batch).withColumn("midnight", period_start("received_at", DAY))
+        with cached(logged.groupBy("word", "midnight").agg(F.sum("count").alias("count")), on_disk=True) as added:
+            (first_range,) = added.agg(F.min(time_range("midnight"))).first()
+            since = range(first_range, sys.maxsize)
+            self._daily.upsert(_increased(self._daily.read(since), added, ["word", "midnight"]), batch)
+            self._totals.upsert(_increased(self._totals.read(), added, ["word"]), batch)
+
+            changed = self._daily.read(since).join(added.groupBy("word").agg(F.min("midnight").alias("first")), "word")
+            self._update_alerts(changed.where(F.col("midnight") >= F.col("first")), batch)
+
+    def _update_alerts(self, changed: DataFrame, batch: str) -> None:
+        """Write the alerts for the thresholds that fall within the ``changed`` daily counts."""
         with cached(milestone_days(changed, self._totals.read())) as found:
             (due,) = found.agg(F.collect_set(utc_date(F.timestamp_micros("start")))).first()
-            moments = milestone_moments(self._mentions.read(due), found)
-            self.table.upsert(split_join(watched_words(self._watch_terms), moments, ["word"], "list_id"), batch)
+            with milestone_moments(self._mentions.read(due), found) as moments:
+                self.table.upsert(split_join(watched_words(self._watch_terms), moments, ["word"], "list_id"), batch)
 
 
 def _increased(counts: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
