@@ -1,25 +1,61 @@
 """Runs of consecutive words."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide import settings
+from wordtide.functions.hashes import hash_slot
 from wordtide.functions.numbers import exact_product, total
 from wordtide.operators.skew import Lookup
 from wordtide.operators.tokens import word_runs
 from wordtide.sources.scratch import materialize_measured
 
+# Pairs are tallied in so many hash slots to find the very common ones, which bounds the tally and its broadcast.
+_PAIR_SLOTS = 1 << 15
+
 
 def count_ngrams(texts: DataFrame, longest: int = 3, min_count: int = 3) -> DataFrame:
-    """Each ``ngram`` of ``n`` = 2 to ``longest`` words that occurs at least ``min_count`` times."""
-    names = [f"word_{place}" for place in range(longest)]
-    # Unlike concat_ws, concat gives null for a run that the end of the text cuts short.
-    spaced = [part for name in names for part in (F.col(name), F.lit(" "))]
-    ngrams = F.array(*[F.concat(*spaced[: 2 * n - 1]) for n in range(2, longest + 1)])
-    rows = word_runs(texts, names).select(F.explode(ngrams).alias("ngram")).dropna()
-    counts = rows.groupBy("ngram").count().where(F.col("count") >= min_count)
+    """Each ``ngram`` of ``n`` = 2 to ``longest`` words that occurs at least ``min_count`` times.
+
+    Most n-grams occur once, so counting them where they are read takes a table many times the size of the text
+    and saves few rows. They are counted in tasks of bounded size instead, where the rare ones can be dropped.
+    ``texts`` are read twice.
+    """
+    openings = [F.substring_index("run", " ", n) for n in range(2, longest + 1)]
+    # A run that the end of the text cuts short would give its last opening again.
+    ngrams = F.array(openings[0], *[F.nullif(longer, shorter) for shorter, longer in pairwise(openings)])
+    rows = _runs_by_task(texts, longest).select("task", "scattered", F.explode(ngrams).alias("ngram")).dropna()
+    is_frequent = F.col("count") >= min_count
+    per_task = rows.groupBy("task", "scattered", "ngram").count().where(is_frequent | F.col("scattered"))
+    counts = per_task.groupBy("ngram").agg(F.sum("count").alias("count")).where(is_frequent)
     return counts.select("ngram", F.size(F.split("ngram", " ")).alias("n"), "count")
 
 
+def _runs_by_task(texts: DataFrame, longest: int) -> DataFrame:
+    """For every pair of words, the ``run`` of up to ``longest`` words that it opens, partitioned by ``task``.
+
+    The runs of one pair share a task, unless they would crowd it; those are ``scattered`` over all tasks.
+    """
+    slot = hash_slot("first_word", "second_word", slots=_PAIR_SLOTS)
+    tally, measured = materialize_measured(word_pairs(texts).groupBy(slot.alias("slot")).count(), runs=total("count"))
+    # A task holds its n-grams twice, in Spark's partial and final aggregate.
+    tasks = settings.tasks_for(texts.sparkSession, 2 * (longest - 1) * measured["runs"])
+    # A slot is crowded above a quarter of a task's share, provided that it stands out from the mean slot.
+    crowded = tally.where(F.col("count") > measured["runs"] * max(0.25 / tasks, 2 / _PAIR_SLOTS)).select("slot")
+
+    names = ["first_word", "second_word", *[f"word_{place}" for place in range(2, longest)]]
+    runs = word_runs(texts, names).dropna(subset="second_word").withColumn("run", F.concat_ws(" ", *names))
+    runs = runs.join(F.broadcast(crowded), slot == F.col("slot"), "left")
+    scattered = F.col("slot").isNotNull()
+    # The number of the reading task also sets apart the copies of one very common run.
+    anywhere = hash_slot("run", F.spark_partition_id(), slots=tasks)
+    task = F.when(scattered, anywhere).otherwise(hash_slot("first_word", "second_word", slots=tasks))
+    placed = runs.select(task.cast("int").alias("task"), scattered.alias("scattered"), "run")
+    return placed.repartitionById(tasks, "task")
+
+
 def word_pairs(texts: DataFrame) -> DataFrame:
     """One row for every ``first_word`` that is directly followed by a ``second_word``."""
     return word_runs(texts, ["first_word", "second_word"]).dropna()
